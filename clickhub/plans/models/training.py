@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickhub.sources.scratch import materialize
+from clickhub.sources.scratch import materialize, scratch_folder
 
 # Models learn from what happened before this moment and are judged on what came after.
 TRAINING_END = datetime(2024, 3, 4)
@@ -36,5 +36,9 @@ def add_chance(
     model = LogisticRegression(
         featuresCol="_x", labelCol="_label", regParam=1 / rows, standardization=False, maxIter=25
     ).fit(vectors.where(is_training))
+    # A model fresh from training holds on to its session, which can't always be sent to tasks.
+    path = f"{scratch_folder(examples.sparkSession, 'model')}/model"
+    model.save(path)
+    model = LogisticRegressionModel.load(path)
     score = vector_to_array(F.col("probability"))[1].alias("score")
     return model.transform(vectors).select(*examples.columns, score).drop("_label")

@@ -3,8 +3,7 @@
 import re
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from clickhub.sources.filesystem import Folder
 from clickhub.sources.scratch import store
@@ -39,15 +38,12 @@ class DayTable:
 
     def replace_days(self, rows: DataFrame, days: Collection[str] = ()) -> None:
         """Replace each day that occurs in the rows' ``dt``, and empty the rest of ``days``."""
-        written = Observation()
-        (
-            rows.hint("rebalance", "dt")
-            .observe(written, F.collect_set("dt").alias("days"))
-            .write.partitionBy("dt")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
-        )
-        for dt in (self.days() & set(days)) - set(written.get["days"]):
+        emptied = self.days() & set(days)
+        if emptied:
+            emptied -= {day.dt for day in rows.select("dt").distinct().collect()}
+        writer = rows.hint("rebalance", "dt").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy="dt")
+        for dt in emptied:
             self.replace_day(rows.drop("dt").limit(0), dt)
 
     def _folder(self, dt: str) -> str:
