@@ -1,11 +1,9 @@
 """What a request or a referer says about the site."""
 
-import string
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickhub.functions.text import is_given
+from clickhub.functions.text import ascii_lower, is_given
 
 SITE_HOST = "shop.example"
 HOME_PAGE = "/"
@@ -42,11 +40,7 @@ def is_confirmation(request: Column | str) -> Column:
 def traffic_source(referer: Column, site_host: str = SITE_HOST) -> Column:
     """The referring host in lower case, or ``direct``, ``internal`` or ``other``."""
     address = F.replace(referer, F.lit('"'))
-    host = F.translate(
-        F.regexp_extract(address, r"\A(?i:https?)://([^/:?#]*)", 1),
-        string.ascii_uppercase,
-        string.ascii_lowercase,
-    )
+    host = ascii_lower(F.regexp_extract(address, r"\A(?i:https?)://([^/:?#]*)", 1))
     return (
         F.when(~is_given(address), "direct")
         .when(host == site_host, "internal")

@@ -6,6 +6,7 @@ the wire format here, on Arrow batches.
 
 import sys
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -87,8 +88,7 @@ def to_payload(layout: str) -> Column:
     def encode_change(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         message = _message_class(layout)
         for changes in batches:
-            payloads = [message(**change).SerializeToString() for change in changes.to_pylist()]
-            yield pa.array(payloads, pa.binary())
+            yield pa.array(_serialize_all(changes, message), pa.binary())
 
     return encode_change(F.struct(*LAYOUTS[layout]))
 
@@ -100,12 +100,29 @@ def from_payload(payload: Column, layout: Column) -> Column:
     def decode_change(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         messages = {name: _message_class(name) for name in LAYOUTS}
         for payloads, layouts in batches:
-            classes = [messages[name] for name in layouts.to_pylist()]
-            yield pa.array(_parse_all(payloads.to_pylist(), classes), _CHANGE_TYPE)
+            classes = [messages[name] for name in _values(layouts)]
+            yield pa.array(_parse_all(_values(payloads), classes), _CHANGE_TYPE)
 
     return decode_change(payload, layout)
 
 
+def _values(column: pa.Array) -> list:
+    """A flat column as Python values, several times faster than by ``to_pylist``."""
+    filled = column.fill_null(0) if pa.types.is_integer(column.type) else column
+    return filled.to_numpy(zero_copy_only=False).tolist()
+
+
+def _serialize_all(changes: pa.StructArray, message: type) -> Iterator[bytes]:
+    *header, cols = changes.flatten()
+    names = _CHANGE_TYPE.names
+    cells = zip(*map(_values, cols.flatten().flatten()))
+    for values, count in zip(zip(*map(_values, header)), _values(cols.value_lengths())):
+        change = message(**dict(zip(names, values)))
+        for name, value in islice(cells, count):
+            change.cols.add(col_name=name, col_value=value)
+        yield change.SerializeToString()
+
+
 def _parse_all(payloads: list[bytes | None], classes: list[type]) -> Iterator[tuple | None]:
     from google.protobuf.message import DecodeError
 

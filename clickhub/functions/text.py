@@ -1,5 +1,7 @@
 """Strict readings of text, for fields that Spark's own casts would read too generously."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def signed_integer(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(r"\A[+-]?\d+\z"), text.try_cast(data_type))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case and all other letters as they are."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null turned into the empty string."""
     return F.coalesce(text, F.lit(""))

@@ -9,6 +9,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickhub.functions.text import ascii_lower
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -19,7 +21,7 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 _EPOCH = datetime(1970, 1, 1)
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_LOG_TIME = rf"\d\d/[A-Za-z]{{3}}/\d{{4}}:{_CLOCK}"
+_SERVER_TIME = rf"\A\d\d/[A-Za-z]{{3}}/(?!0000)\d{{4}}:{_CLOCK}(?: [+-]\d\d[0-5]\d)?\z"
 _MAX_ZONE_OFFSET = 18 * HOUR
 
 
@@ -37,6 +39,10 @@ def _epoch() -> Column:
     return timestamp_literal(_EPOCH)
 
 
+def _seconds(iso: Column) -> Column:
+    return (iso.try_cast("timestamp_ntz") - _epoch()).cast("bigint")
+
+
 def period(amount: Column, length: int) -> Column:
     """The number of the period that holds ``amount``: an exact division that floors."""
     return F.call_function("div", amount - F.pmod(amount, F.lit(length)), F.lit(length))
@@ -57,26 +63,34 @@ def parse_date(text: Column) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """Epoch seconds of a real UTC time written exactly ``yyyy-MM-dd HH:mm:ss``, else null."""
-    seconds = (text.try_cast("timestamp_ntz") - _epoch()).cast("bigint")
-    return F.when(text.rlike(rf"\A{_DATE} {_CLOCK}\z"), seconds)
+    return F.when(text.rlike(rf"\A{_DATE} {_CLOCK}\z"), _seconds(text))
+
+
+def parse_server_time(text: Column) -> Column:
+    """Epoch seconds of a real time written exactly ``dd/MMM/yyyy:HH:mm:ss``, else null.
+
+    The time is UTC unless a space and an offset ``+HHMM`` of at most 18 hours follow. Months are
+    English, in any case.
+    """
+    months = F.lit([name.lower() for name in MONTHS])
+    month = F.lpad(F.array_position(months, ascii_lower(text.substr(4, 3))).cast("string"), 2, "0")
+    day = F.concat_ws("-", text.substr(8, 4), month, text.substr(1, 2))
+    wall_clock = _seconds(F.concat_ws(" ", day, text.substr(13, 8)))
+
+    zone = F.lpad(text.substr(22, 5), 5, "0").try_cast("int")
+    offset = F.call_function("div", zone, F.lit(100)) * HOUR + zone % 100 * MINUTE
+    is_valid = text.rlike(_SERVER_TIME) & (F.abs(offset) <= _MAX_ZONE_OFFSET)
+    return F.when(is_valid, wall_clock - offset)
 
 
 def parse_log_time(text: Column) -> Column:
-    """Epoch seconds of a real UTC time written exactly ``dd/MMM/yyyy:HH:mm:ss``, else null."""
-    month = F.array_position(F.lit(list(MONTHS)), F.initcap(text.substr(4, 3)))
-    iso = F.format_string(
-        "%s-%02d-%s %s", text.substr(8, 4), month, text.substr(1, 2), text.substr(13, 8)
-    )
-    return F.when(text.rlike(rf"\A{_LOG_TIME}\z"), parse_iso_time(iso))
+    """:func:`parse_server_time` for text without an offset."""
+    return F.when(~text.contains(" "), parse_server_time(text))
 
 
 def parse_gmt_time(text: Column) -> Column:
-    """Epoch seconds of ``dd/MMM/yyyy:HH:mm:ss +HHMM`` with an offset of at most 18 hours."""
-    hours, minutes = text.substr(23, 2).try_cast("int"), text.substr(25, 2).try_cast("int")
-    offset = hours * HOUR + minutes * MINUTE
-    east = F.when(text.substr(22, 1) == "+", offset).otherwise(-offset)
-    is_gmt = text.rlike(rf"\A{_LOG_TIME} [+-]\d\d[0-5]\d\z") & (offset <= _MAX_ZONE_OFFSET)
-    return F.when(is_gmt, parse_log_time(text.substr(1, 20)) - east)
+    """:func:`parse_server_time` for text with an offset."""
+    return F.when(text.contains(" "), parse_server_time(text))
 
 
 def day_of(seconds: Column) -> Column:
@@ -107,8 +121,9 @@ def hour_text(seconds: Column) -> Column:
 def log_text(seconds: Column) -> Column:
     """Epoch seconds as ``dd/MMM/yyyy:HH:mm:ss``."""
     month = F.get(F.lit(list(MONTHS)), F.month(day_of(seconds)) - 1)
-    layout = F.concat(F.lit("$2/"), month, F.lit("/$1:"))
-    return F.regexp_replace(iso_text(seconds), F.lit(r"\A(.+)-\d\d-(\d\d) "), layout)
+    iso = iso_text(seconds)
+    day, year, clock = iso.substr(-11, 2), F.substring_index(iso, "-", 1), iso.substr(-8, 8)
+    return F.concat(day, F.lit("/"), month, F.lit("/"), year, F.lit(":"), clock)
 
 
 def gmt_text(seconds: Column) -> Column:

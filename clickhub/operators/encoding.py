@@ -6,7 +6,7 @@ A row change is the six :data:`~clickhub.operators.changes.HEADER` columns and `
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickhub.functions.cells import cell, tidy_cells
+from clickhub.functions.cells import CELLS_TYPE, cell, tidy_cells
 from clickhub.functions.json_objects import json_text, nested_members, object_members
 from clickhub.functions.protobuf import from_payload, to_payload
 from clickhub.functions.text import signed_integer
@@ -57,6 +57,16 @@ def decode_changes(messages: DataFrame, layout: Column | str, payload: str = "va
     return decoded.withColumns(fields).drop("_change")
 
 
+def decode_json_changes(messages: DataFrame, text: str) -> DataFrame:
+    """Add the row change in JSON that :func:`encode_changes` wrote."""
+    fields = [f"{key} {'bigint' if name in _NUMBERS else 'string'}" for name, key in JSON_KEYS.items()]
+    change = F.from_json(text, f"{', '.join(fields)}, {JSON_CELLS_KEY} map<string,string>")
+    header = {name: F.col("_change")[key] for name, key in JSON_KEYS.items()}
+    cols = F.sort_array(F.map_entries(F.col("_change")[JSON_CELLS_KEY]).cast(CELLS_TYPE))
+    parsed = evaluate_once(messages, "_change", change)
+    return parsed.withColumns({**header, "cols": cols}).drop("_change")
+
+
 def decode_topic_messages(messages: DataFrame) -> DataFrame:
     """:func:`decode_changes` for consumed messages, whose topic tells their layout."""
     layout = F.when(F.col("topic") == LEGACY_TOPIC, "legacy").otherwise("standard")

@@ -4,6 +4,10 @@ Links are rows of ``source``, ``target`` and, where it matters, ``weight``. No n
 ever gathered in one row, and lineage is cut in scratch tables as the iterations go.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,29 +82,54 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return ranked.select("node", "score", "in_links", "out_links")
 
 
-def breadth_first(roots: DataFrame, links: DataFrame) -> DataFrame:
+def breadth_first(roots: DataFrame, links: DataFrame, tail_links: int = 100_000) -> DataFrame:
     """Every ``node`` that links lead to from a root, with its ``depth``, however great.
 
     ``via`` is the lowest node one level up that links to it. Links into visited nodes are dropped
-    as the search goes, so the long, thin tail of a site costs little.
+    as the search goes. Once at most ``tail_links`` are left, one task finishes it, so that a chain
+    of a thousand archive pages doesn't cost a thousand stages.
     """
-    frontier = roots.select("node", F.lit(0).alias("depth"), F.lit(None).cast("string").alias("via"))
+    no_node = F.lit(None).cast("string")
+    frontier = roots.select("node", F.lit(0).alias("depth"), no_node.alias("via"))
     # A link of length 0 keeps a node in the running result without a union, which would double
     # the plan with every step.
-    links = stack(
-        links.select("source", "target", F.lit(1).alias("length")),
-        links.select(F.col("target").alias("source"), "target", F.lit(0).alias("length")).distinct(),
-    )
+    stays = links.select(F.col("target").alias("source"), "target", F.lit(0).alias("length"))
+    links = stack(links.select("source", "target", F.lit(1).alias("length")), stays.distinct())
     found, depth = [frontier], 0
-    while not frontier.isEmpty():
+    while True:
         visited = found[-1].select(F.col("node").alias("target"))
         links = materialize(links.join(visited, "target", "left_anti"))
+        if depth and links.count() <= tail_links:
+            return stack(*found, _search_tail(frontier, links, depth))
         for _ in range(_STEPS_PER_PLAN):
             frontier = _descend(frontier, links, depth)
             depth += 1
         found.append(materialize(frontier))
         frontier = found[-1].where(F.col("depth") == depth)
-    return stack(*found)
+        if frontier.isEmpty():
+            return stack(*found)
+
+
+def _search_tail(frontier: DataFrame, links: DataFrame, frontier_depth: int) -> DataFrame:
+    """Finish a search in one task, over links that are known to be few."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        targets, level = defaultdict(list), set()
+        for batch in batches:
+            level.update(batch.source[batch.depth.notna()])
+            for source, target in zip(batch.source, batch.target):
+                targets[source].append(target)
+        found, depth = {}, frontier_depth
+        while level:
+            depth += 1
+            routes = [(node, via) for via in sorted(level, reverse=True) for node in targets[via]]
+            level = {node: (node, depth, via) for node, via in routes if node not in found}
+            found.update(level)
+        if found:
+            yield pd.DataFrame(found.values(), columns=["node", "depth", "via"])
+
+    marked = links.join(frontier.withColumnRenamed("node", "source"), "source", "left")
+    return marked.repartition(1).mapInPandas(search, "node string, depth int, via string")
 
 
 def _descend(reached: DataFrame, links: DataFrame, depth: int) -> DataFrame:

@@ -4,17 +4,17 @@ The cuts come from a sample, as in a distributed sort. They only decide which ta
 results built on the slices are the same for any choice of cuts.
 """
 
-import itertools
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickhub.session import MIN_SLICE_ROWS
 
 SLICE = "_slice"
+IS_HOT = "_is_hot"
 
 # Bounds the sample, the collected cuts and every table that is broadcast for the slices.
 MAX_CUTS = 32_000
@@ -25,25 +25,29 @@ _FAN_OUT = 32
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``_slice``, which rises along a hot key's rows and is null for all other keys.
+    """Add ``_is_hot`` and ``_slice``, which rises along a hot key's rows and is 0 for other keys.
 
-    If no key is hot, the rows come back without the column. They are scanned several times, so
+    If no key is hot, the rows come back without these columns. They are scanned several times, so
     they should be stored rather than computed.
     """
-    key, point = F.xxhash64(*keys), F.struct(*order)
-    cuts = _sample_cuts(rows.select(key.alias("key"), point.alias("point")))
+    points = rows.withColumns({"_key": F.xxhash64(*keys), "_point": F.struct(*order)})
+    sampled = _sample_cuts(points.select("_key", "_point"))
     cuts_of_key = defaultdict(list)
-    for cut in cuts.sort_by("rank").to_pylist():
-        cuts_of_key[cut["key"]].append(cut["point"])
-    hot = {hashed: points for hashed, points in cuts_of_key.items() if len(points) > 1}
+    for cut in sampled.sort_by("rank").to_pylist():
+        cuts_of_key[cut["_key"]].append(cut["_point"])
+    hot = {key: cuts for key, cuts in cuts_of_key.items() if len(cuts) > 1}
     if not hot:
         return rows
 
-    rows = rows.withColumn(SLICE, F.lit(0))
-    for stride in _strides(max(map(len, hot.values())) + 1):
-        ranges = _ranges(hot, stride, cuts.schema.field("point").type)
-        rows = _narrow_slice(rows, key, point, rows.sparkSession.createDataFrame(ranges))
-    return rows
+    # A key's cuts form a search tree, so that no joined row has to carry thousands of them.
+    strides = [1]
+    while strides[0] * _FAN_OUT <= max(map(len, hot.values())):
+        strides.insert(0, strides[0] * _FAN_OUT)
+    points = points.withColumn(SLICE, F.lit(0))
+    for stride in strides:
+        nodes = _tree_level(hot, stride, sampled.schema.field("_point").type)
+        points = _descend(points, rows.sparkSession.createDataFrame(nodes), stride)
+    return points.select(*rows.columns, IS_HOT, SLICE)
 
 
 def _sample_cuts(points: DataFrame) -> pa.Table:
@@ -56,44 +60,33 @@ def _sample_cuts(points: DataFrame) -> pa.Table:
     samples_per_slice = int(min(_SAMPLES_PER_SLICE, slice_rows))
     return (
         points.sample(fraction=samples_per_slice / slice_rows, seed=1)
-        .withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("point")))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("_key").orderBy("_point")))
         .where(F.col("rank") % samples_per_slice == 0)
         .limit(MAX_CUTS)
         .toArrow()
     )
 
 
-def _strides(slices: int) -> Iterator[int]:
-    """Slices per range on each level of a search tree, from the root down to single slices."""
-    powers = (_FAN_OUT**level for level in itertools.count())
-    return reversed(list(itertools.takewhile(lambda stride: stride < slices, powers)))
-
-
-def _ranges(hot: dict[int, list], stride: int, point_type: pa.DataType) -> pa.Table:
-    """One level of the tree. A range is named after its first slice; open ends are null."""
-    ranges = [
-        {
-            "_key": hashed,
-            "_parent": first - first % (stride * _FAN_OUT),
-            "_first": first,
-            "_from": points[first - 1] if first else None,
-            "_until": points[first + stride - 1] if first + stride <= len(points) else None,
-        }
-        for hashed, points in hot.items()
-        for first in range(0, len(points) + 1, stride)
+def _tree_level(hot: dict[int, list], stride: int, point_type: pa.DataType) -> pa.Table:
+    """The nodes whose children span ``stride`` slices. A node is named after its first slice."""
+    span = stride * _FAN_OUT
+    nodes = [
+        {"_key": key, SLICE: first, "_cuts": cuts[first + stride - 1 : first + span - 1 : stride]}
+        for key, cuts in hot.items()
+        for first in range(0, len(cuts) + 1, span)
     ]
-    numbers = {"_key": pa.int64(), "_parent": pa.int32(), "_first": pa.int32()}
-    schema = pa.schema({**numbers, "_from": point_type, "_until": point_type})
-    return pa.Table.from_pylist(ranges, schema)
-
-
-def _narrow_slice(rows: DataFrame, key: Column, point: Column, ranges: DataFrame) -> DataFrame:
-    """Move each hot row one level down the tree, comparing it with at most 32 ranges."""
-    lies_in_range = (
-        (key == F.col("_key"))
-        & (F.col(SLICE) == F.col("_parent"))
-        & (F.col("_from").isNull() | (point >= F.col("_from")))
-        & (F.col("_until").isNull() | (point < F.col("_until")))
-    )
-    located = rows.join(F.broadcast(ranges), lies_in_range, "left")
-    return located.withColumn(SLICE, F.col("_first")).drop(*ranges.columns)
+    schema = pa.schema({"_key": pa.int64(), SLICE: pa.int32(), "_cuts": pa.list_(point_type)})
+    return pa.Table.from_pylist(nodes, schema)
+
+
+def _descend(points: DataFrame, nodes: DataFrame, stride: int) -> DataFrame:
+    """Move each hot row from its node to one of the node's children, by binary search."""
+    passed = F.col("_passed")
+    points = points.join(F.broadcast(nodes), ["_key", SLICE], "left")
+    points = points.withColumns({IS_HOT: F.col("_cuts").isNotNull(), "_passed": F.lit(0)})
+    step = _FAN_OUT // 2
+    while step:
+        is_beyond = F.get("_cuts", passed + (step - 1)) <= F.col("_point")
+        points = points.withColumn("_passed", passed + F.when(is_beyond, step).otherwise(0))
+        step //= 2
+    return points.withColumn(SLICE, F.col(SLICE) + passed * stride).drop("_cuts", "_passed")

@@ -9,7 +9,7 @@ the same results in three steps:
    a slice needs to know about the others, such as the total so far.
 3. The carries are joined back and folded into the window functions.
 
-Other keys have no slice and no carry. Without hot keys the plan is just the plain window.
+Other keys are one slice without a carry. Without hot keys the plan is just the plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickhub.operators.slicing import SLICE, slice_hot_keys
+from clickhub.operators.slicing import IS_HOT, SLICE, slice_hot_keys
 from clickhub.sources.scratch import has_small_input, materialize
 
 
@@ -124,7 +124,7 @@ class Timeline:
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(SLICE)
+        return self._rows.drop(IS_HOT, SLICE)
 
     def where(self, condition: Column) -> "Timeline":
         """Keep some rows; later scans see only those."""
@@ -138,7 +138,7 @@ class Timeline:
         if SLICE not in self._rows.columns:
             return self.with_columns(**_without_carry(scans, self._window()))
 
-        window = self._window(SLICE)
+        window = self._window(SLICE, IS_HOT)
         results = {
             name: scan.evaluate(window, F.col("_carry")[name]) for name, scan in scans.items()
         }
@@ -151,14 +151,15 @@ class Timeline:
         return Window.partitionBy(*self._keys, *more_keys).orderBy(*self._order)
 
     def _slice_id(self) -> Column:
-        return F.when(F.col(SLICE).isNotNull(), F.struct(SLICE, *self._keys))
+        return F.when(F.col(IS_HOT), F.struct(SLICE, *self._keys))
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
+        """Reads only hot rows: every window is partitioned by the flag, so its filter passes them."""
         order = F.struct(*self._order)
         summaries = (
-            self._rows.where(F.col(SLICE).isNotNull())
-            .withColumns(_without_carry(scans, self._window(SLICE), prefix="_lone_"))
-            .groupBy(*self._keys, SLICE)
+            self._rows.where(F.col(IS_HOT))
+            .withColumns(_without_carry(scans, self._window(SLICE, IS_HOT), prefix="_lone_"))
+            .groupBy(SLICE, IS_HOT, *self._keys)
             .agg(*[s.summarize(F.col(f"_lone_{n}"), order).alias(n) for n, s in scans.items()])
         )
         slices = Window.partitionBy(*self._keys).orderBy(SLICE)

@@ -56,13 +56,14 @@ def _with_day(tagged: DataFrame) -> DataFrame:
 
 
 def _sort_out_days(lines: DataFrame, warehouse: Warehouse, load: str) -> DataFrame:
-    """Set aside the lines that belong to no day, and count the others."""
-    dated = _with_day(tag_event_date(lines))
-    undated = dated.where(F.col("dt").isNull()).select(*lines.columns, F.lit(load).alias("load"))
-    writer = undated.write.partitionBy("load").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(f"{warehouse.path}/undated_lines", mode="overwrite")
-    per_day = dated.where(F.col("dt").isNotNull()).groupBy("dt")
-    return materialize(per_day.agg(F.count("*").alias("lines")))
+    """Set aside the lines that belong to no day and count the others, in one pass over them."""
+    undated = F.when(F.col("dt").isNull(), F.struct(*lines.columns)).alias("undated")
+    tally = _with_day(tag_event_date(lines)).groupBy("dt", undated)
+    tally = materialize(tally.agg(F.count("*").alias("lines")))
+    aside = tally.where(F.col("dt").isNull()).select("undated.*", F.lit(load).alias("load"))
+    writer = aside.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(f"{warehouse.path}/undated_lines", mode="overwrite", partitionBy="load")
+    return tally.where(F.col("dt").isNotNull()).drop("undated")
 
 
 def _days(lines_per_day: DataFrame) -> list[str]:

@@ -55,14 +55,12 @@ def read_bracketed_times(lines: DataFrame) -> DataFrame:
 
     The layout is ``gmt`` with a zone offset, ``log`` without one, or ``invalid``.
     """
-    bracketed = F.regexp_substr("line", F.lit(r"(?<=\[)[^\]]*+(?=\])"))
-    has_brackets = F.col("line").rlike(r"\A[^\[]*+\[[^\]]*+\]")
-    found = F.when(has_brackets, F.coalesce(bracketed, F.lit("")))
+    bracketed = F.get(F.regexp_extract_all("line", F.lit(r"\A[^\[]*+\[([^\]]*+)\]"), 1), 0)
     text = F.col("time_text")
-    seconds = F.coalesce(times.parse_log_time(text), times.parse_gmt_time(text))
-    layout = F.when(F.col("ts").isNull(), "invalid").when(text.contains(" "), "gmt").otherwise("log")
-    timed = evaluate_once(evaluate_once(lines, "time_text", found), "ts", seconds)
-    return timed.withColumn("layout", layout)
+    found = evaluate_once(lines, "time_text", bracketed)
+    timed = evaluate_once(found, "ts", times.parse_server_time(text))
+    layout = F.when(F.col("ts").isNull(), "invalid").when(text.contains(" "), "gmt")
+    return timed.withColumn("layout", layout.otherwise("log"))
 
 
 def convert_legacy_log_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small files and folder listings on any storage that the cluster's Hadoop settings can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,6 +9,7 @@ class Folder:
     """A folder on HDFS, an object store or the local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._jvm = spark.sparkContext._jvm
         self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
@@ -15,13 +18,6 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self._path.toString())
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
-
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it doesn't exist."""
         if not self.exists():
@@ -44,4 +40,18 @@ class Folder:
         finally:
             stream.close()
         if not self._files.rename(draft, self._new_path(self._path, name)):
-            raise OSError(f"could not publish {name} in {self._path.toString()}")
+            raise OSError(f"could not publish {name} in {self.path}")
+
+
+class TemporaryFolder(Folder):
+    """A folder that is created here under a new, random name, and goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)

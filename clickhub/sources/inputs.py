@@ -5,9 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from clickhub.sources.schemas import INPUT_TABLES
 
 
+def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet with a declared schema, so that no file is opened to infer it."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table with its declared schema, so that no file is opened to infer it."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
 
 
 def stream_source(data_dir: str, name: str) -> str:

@@ -1,12 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickhub.session import SMALL_INPUT_BYTES
-from clickhub.sources.filesystem import Folder
+from clickhub.sources.filesystem import TemporaryFolder
+
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -22,10 +26,23 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts as long as the application."""
-    path = f"{shared_root(spark).rstrip('/')}/clickhub-{label}-{uuid.uuid4().hex}"
-    Folder(spark, path).create_for_this_run()
-    return path
+    """A new, empty folder. It lasts as long as the current :func:`scratch_scope` or the application."""
+    folder = TemporaryFolder(spark, shared_root(spark), f"clickhub-{label}")
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders that are made inside the block, so that long runs don't pile up."""
+    made = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.discard()
 
 
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickhub.sources.scratch import scratch_folder
+from clickhub.sources.scratch import materialize, scratch_folder, scratch_scope
 
 TEXT_SCHEMA = "value string"
 
+Handler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -45,15 +47,29 @@ class Pace:
         writer = rows.writeStream.format(file_format).option("path", path)
         return self.start(writer.partitionBy(partition_by) if partition_by else writer, checkpoint)
 
-    def for_each_batch(
-        self,
-        rows: DataFrame,
-        handle: Callable[[DataFrame, int], None],
-        checkpoint: str,
-        output_mode: str = "append",
-    ) -> StreamingQuery:
+    def for_each_batch(self, rows: DataFrame, handle: Handler, checkpoint: str) -> StreamingQuery:
         """Hand over each micro-batch and its number. After a crash the last one comes again."""
-        return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint)
+
+        def handle_in_scope(batch_rows: DataFrame, batch: int) -> None:
+            with scratch_scope():
+                handle(batch_rows, batch)
+
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle_in_scope)
+        return self.start(writer, checkpoint)
+
+    def for_each_update(self, rows: DataFrame, handle: Handler, checkpoint: str) -> StreamingQuery:
+        """Hand over the rows of a streaming aggregate that a micro-batch changed, if it did.
+
+        Spark saves a batch's state only while computing its rows. They are therefore stored first,
+        which lets the handler skip a batch that it has seen before.
+        """
+
+        def handle_stored(changed: DataFrame, batch: int) -> None:
+            changed = materialize(changed)
+            if batch == 0 or not changed.isEmpty():
+                handle(changed, batch)
+
+        return self.for_each_batch(rows, handle_stored, checkpoint)
 
 
 UNTIL_DRAINED = Pace()

@@ -1,7 +1,5 @@
 """Route, clean, de-duplicate and count log lines as they arrive."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +29,7 @@ from clickhub.sources.streams import TEXT_SCHEMA, UNTIL_DRAINED, Pace, await_all
 # A line is on time if the collector received it at most this long before or after its own time.
 MAX_DELAY_SECONDS = 2 * HOUR
 
-_SALTS = 64
+_SALTS = 256
 
 
 def is_on_time() -> Column:
@@ -48,12 +46,6 @@ def _watermarked(timed: DataFrame) -> DataFrame:
     return events.withWatermark("event_at", f"{2 * MAX_DELAY_SECONDS + 1} seconds")
 
 
-def _first_of_each(events: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``dropDuplicates``, with a salted pass first so that a flood of copies spreads over tasks."""
-    salted = events.withColumn("_salt", F.pmod(F.spark_partition_id(), _SALTS))
-    return salted.dropDuplicates([*columns, "_salt"]).drop("_salt").dropDuplicates(list(columns))
-
-
 def route_log_stream(
     spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_DRAINED
 ) -> list[StreamingQuery]:
@@ -116,10 +108,15 @@ def dedup_log_stream(
     """
     lines = pace.read(spark, source, ACCESS_LOG)
     timed = add_time(split_fields(lines))
-    # The state holds a digest in place of each line.
-    events = _watermarked(timed).withColumn("digest", F.unhex(F.sha2("line", 256)))
-    events = events.select("line", "guid", "time_local", "digest", "event_at")
-    once = _first_of_each(events, ["digest", "event_at"]).drop("digest", "event_at")
+    # The state holds digests in place of lines. A salted pass first spreads a flood of copies.
+    once = (
+        _watermarked(timed)
+        .select("line", "guid", "time_local", "event_at", "seq")
+        .withColumns({"digest": F.unhex(F.sha2("line", 256)), "salt": F.pmod("seq", _SALTS)})
+        .dropDuplicates(["digest", "event_at", "salt"])
+        .dropDuplicates(["digest", "event_at"])
+        .select("line", "guid", "time_local")
+    )
     others = timed.where(~is_on_time()).select(*lines.columns)
     return [
         pace.append(once, f"{output}/lines", f"{checkpoint}/lines"),
@@ -135,7 +132,7 @@ def stream_dedup_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_window_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, output, ["window_start"])
+    return KeyedTable(spark, f"{output}/windows", ["window_start"])
 
 
 def count_traffic_stream(
@@ -143,32 +140,40 @@ def count_traffic_stream(
 ) -> list[StreamingQuery]:
     """Keep on-time traffic counts current, in ten-minute windows that start every five minutes.
 
-    Streams have no exact distinct count. So a visitor's first request in a window also yields a
-    row of its own, and counting those gives the visitors.
+    Streams have no exact distinct count. So the query counts per window and visitor, into the
+    table ``visitors``, and the windows that changed are then summed up into ``windows``.
     """
     served = add_time(drop_malformed_lines(parse_lines(pace.read(spark, source, ACCESS_LOG))))
-    requests = _watermarked(served).select(
-        F.window("event_at", "10 minutes", "5 minutes"), "guid", "valid", bytes_sent().alias("bytes")
-    )
-    arrivals = _first_of_each(requests.select("window", "guid"), ["window", "guid"])
-    counts = (
-        stack(requests.drop("guid"), arrivals)
-        .groupBy("window")
+    per_visitor = (
+        _watermarked(served.withColumn("bytes", bytes_sent()))
+        .groupBy(F.window("event_at", "10 minutes", "5 minutes"), "guid")
         .agg(
-            F.count("valid").alias("requests"),
+            F.count("*").alias("requests"),
             F.count_if(~F.col("valid")).alias("errors"),
-            F.count("guid").alias("visitors"),
             F.sum("bytes").alias("bytes_sent"),
         )
-        .select(iso_text(F.unix_seconds("window.start")).alias("window_start"), "*")
-        .drop("window")
+        .withColumn("window", F.unix_seconds("window.start"))
     )
-    table = traffic_window_table(spark, output)
+    visitors = KeyedTable(spark, f"{output}/visitors", ["window", "guid"], cluster_by=["window"])
+    windows = traffic_window_table(spark, output)
 
     def merge(changed: DataFrame, batch: int) -> None:
-        table.merge(batch, changed)
+        visitors.merge(batch, changed)
+        oldest = visitors.upserted(batch).select(F.min("window")).scalar()
+        totals = (
+            visitors.read(before=batch + 1)
+            .where(F.col("window") >= oldest)
+            .groupBy(iso_text(F.col("window")).alias("window_start"))
+            .agg(
+                F.sum("requests").alias("requests"),
+                F.sum("errors").alias("errors"),
+                F.count("*").alias("visitors"),
+                F.sum("bytes_sent").alias("bytes_sent"),
+            )
+        )
+        windows.merge(batch, totals)
 
-    return [pace.for_each_batch(counts, merge, checkpoint, "update")]
+    return [pace.for_each_update(per_visitor, merge, checkpoint)]
 
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:

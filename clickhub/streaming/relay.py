@@ -15,8 +15,8 @@ from clickhub.operators.encoding import (
     JSON_TOPIC,
     STANDARD_TOPIC,
     decode_changes,
+    decode_json_changes,
     encode_changes,
-    typed_changes,
 )
 from clickhub.operators.polls import last_change_per_batch
 from clickhub.sources.change_feed import read_change_feed
@@ -88,7 +88,7 @@ def relay_changes_json(spark: SparkSession, data_dir: str) -> DataFrame:
     source, topic = stream_source(data_dir, "change_entries"), Topic(sink, JSON_TOPIC)
     await_all(relay_change_stream(spark, source, topic, checkpoint, encoding="json"))
     messages = read_published(spark, sink).withColumn("json_text", F.col("value").cast("string"))
-    return typed_changes(messages, "json_text").select("topic", "json_text", *CHANGE)
+    return decode_json_changes(messages, "json_text").select("topic", "json_text", *CHANGE)
 
 
 def relay_last_change_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:

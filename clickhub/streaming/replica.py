@@ -44,7 +44,7 @@ def replicate_topics(
         table.apply(batch, changed, "deleted")
 
     return [
-        pace.for_each_batch(winners, merge, f"{checkpoint}/replica", "update"),
+        pace.for_each_update(winners, merge, f"{checkpoint}/replica"),
         pace.append(corrupt, f"{output}/quarantine", f"{checkpoint}/quarantine"),
     ]
 
