@@ -21,23 +21,31 @@ def add_segment(rows: DataFrame, counts: Sequence[str], segments: int = 5) -> Da
     """
     rows = materialize(rows)
     logs = [F.log1p(name) for name in counts]
-    total, means, deviations = rows.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
+    distinct, means, deviations = rows.agg(
+        F.count_distinct(*counts), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
     ).first()
-    if total == 0:
+    if distinct < 2:
         return rows.withColumn("segment", F.lit(0))
 
-    scaled = [(x - mean) / (deviation or 1.0) for x, mean, deviation in zip(logs, means, deviations)]
-    points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
+    scaled = [(log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, deviations)]
+    features = array_to_vector(F.array(*scaled))
     # Most visitors share their point with many others, so the fit runs on weighted distinct points.
-    distinct_points = points.groupBy(*counts).agg(
-        F.first("features").alias("features"), F.count("*").alias("weight")
-    )
-    model = KMeans(k=segments, weightCol="weight", maxIter=50, tol=1e-3, seed=1).fit(distinct_points)
+    points = rows.groupBy(*counts).count().withColumn("features", features)
+    model = KMeans(
+        k=min(segments, distinct),
+        # Among a handful of points, the parallel start can come up with too few centres.
+        initMode="k-means||" if distinct > 10 * segments else "random",
+        weightCol="count",
+        maxIter=50,
+        tol=0.01,
+        seed=1,
+    ).fit(points)
+
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     segment = F.array_position(F.lit(by_activity), F.col("prediction")).cast("int") - 1
-    return model.transform(points).select(*rows.columns, segment.alias("segment"))
+    assigned = model.transform(rows.withColumn("features", features))
+    return assigned.select(*rows.columns, segment.alias("segment"))
 
 
 def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:

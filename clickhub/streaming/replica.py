@@ -17,35 +17,41 @@ def replica_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/replica", SOURCE_ROW)
 
 
+def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:
+    return KeyedTable(spark, f"{output}/quarantine", MESSAGE)
+
+
 def replicate_topics(
     spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_DRAINED
 ) -> list[StreamingQuery]:
-    """Merge the newest change of each row into ``replica``; copy corrupt messages to ``quarantine``.
+    """Merge each row's newest change into ``replica``, and corrupt messages into ``quarantine``.
 
     The query's state remembers every row's newest change, deletes included. So an older change
     that comes later does nothing, and a micro-batch never has to read the replica.
     """
     messages = pace.read(spark, source, TOPIC_MESSAGES)
     decoded = decode_topic_messages(messages)
-    newest = F.max(F.struct(*POSITION, *MESSAGE, "event_type", "execute_time", "cols"))
+    deleted = is_event("delete").alias("deleted")
     winners = (
         decoded.where(is_event(*ROW_EVENTS))
         .withColumn("row_id", cell("id"))
         .where(F.col("row_id").isNotNull())
         .groupBy(*reversed(SOURCE_ROW))
-        .agg(newest.alias("newest"))
+        .agg(F.max(F.struct(*POSITION, *MESSAGE, "execute_time", "cols", deleted)).alias("newest"))
         .select(*SOURCE_ROW, "newest.*")
-        .select(*SOURCE_ROW, *POSITION, "execute_time", "cols", is_event("delete").alias("deleted"))
+        .drop(*MESSAGE)
     )
     corrupt = decoded.where(F.col("corrupt")).select(*messages.columns)
-    table = replica_table(spark, output)
 
     def merge(changed: DataFrame, batch: int) -> None:
-        table.apply(batch, changed, "deleted")
+        replica_table(spark, output).apply(batch, changed, "deleted")
+
+    def set_aside(payloads: DataFrame, batch: int) -> None:
+        quarantine_table(spark, output).merge(batch, payloads.distinct())
 
     return [
         pace.for_each_update(winners, merge, f"{checkpoint}/replica"),
-        pace.append(corrupt, f"{output}/quarantine", f"{checkpoint}/quarantine"),
+        pace.for_each_batch(corrupt, set_aside, f"{checkpoint}/quarantine"),
     ]
 
 

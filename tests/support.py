@@ -31,7 +31,7 @@ class Dataset:
         self.spark = spark
         self.path = path
         self._results: dict[str, Future] = {}
-        self._duckdb = duckdb.connect()
+        self._duckdb = duckdb.connect(config={"threads": 2})
         for name in INPUT_TABLES:
             self._duckdb.sql(f"CREATE VIEW {name} AS FROM '{path}/{name}.parquet'")
 
@@ -45,9 +45,12 @@ class Dataset:
         self.start(name)
         return self._results[name].result().to_pylist()
 
-    def expected(self, name: str, *more_folders: Path) -> list[dict]:
+    def expected(self, name: str, columns: str = "*") -> list[dict]:
         """The rows of a SQL definition."""
-        relation = self._duckdb.sql(definition(name, *more_folders))
+        return self.query(f"SELECT {columns} FROM ({definition(name)})")
+
+    def query(self, sql: str) -> list[dict]:
+        relation = self._duckdb.sql(sql)
         columns = relation.columns
         return [dict(zip(columns, row)) for row in relation.fetchall()]
 
