@@ -13,7 +13,7 @@ Report = Callable[[SparkSession, str], DataFrame]
 
 
 def reports() -> dict[str, Report]:
-    """Every function in ``plans`` and ``streaming`` whose parameters start ``(spark, data_dir)``."""
+    """The functions in ``plans`` and ``streaming`` whose parameters start ``(spark, data_dir)``."""
     found = {}
     for package in (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

@@ -1,4 +1,4 @@
-"""The command line. Each command is a function whose parameters, after ``spark``, are its options."""
+"""The command line. A command is a function whose parameters, after ``spark``, are its options."""
 
 import argparse
 import inspect
@@ -115,7 +115,10 @@ def relay_changes(
     producer=(),
     one_per_poll=False,
 ):
-    """Publish subscribed changes to a folder or to kafka://BROKERS, with KEY=VALUE producer settings."""
+    """Publish subscribed changes to a topic.
+
+    The sink is a folder or kafka://BROKERS, and producer settings are written KEY=VALUE.
+    """
     target = Topic(sink, topic, dict(setting.split("=", 1) for setting in producer))
     job = relay.relay_poll_stream if one_per_poll else relay.relay_change_stream
     return job(spark, source, target, checkpoint, subscription, encoding, source_format, pace)

@@ -7,6 +7,9 @@ from clickhub.functions.text import ascii_lower, is_given
 
 SITE_HOST = "shop.example"
 HOME_PAGE = "/"
+SEARCH_PAGE = "/search"
+CART_PAGE = "/cart"
+CHECKOUT_PAGE = "/checkout"
 CONFIRMATION_PAGE = "/checkout/done"
 ASSET_PREFIX = "/static/"
 ITEM_PREFIX = "/item/"
@@ -37,6 +40,12 @@ def is_confirmation(request: Column | str) -> Column:
     return page_of(request) == CONFIRMATION_PAGE
 
 
+def query_parameter(request: Column | str, name: str) -> Column:
+    """The decoded value of a query parameter, empty if absent. A broken escape stays as it is."""
+    value = F.regexp_extract(request, rf"[?&]{name}=([^&]*)", 1)
+    return F.coalesce(F.try_url_decode(value), value)
+
+
 def traffic_source(referer: Column, site_host: str = SITE_HOST) -> Column:
     """The referring host in lower case, or ``direct``, ``internal`` or ``other``."""
     address = F.replace(referer, F.lit('"'))

@@ -32,6 +32,7 @@ SHOP_SUBSCRIPTION = (r"shop\..*", r"test\.user")
 ORDERS = ("shop", "orders")
 ORDER_ITEMS = ("shop", "order_items")
 PAYMENTS = ("shop", "payments")
+STOCK = ("shop", "stock")
 USERS = ("test", "user")
 
 

@@ -59,7 +59,7 @@ def decode_changes(messages: DataFrame, layout: Column | str, payload: str = "va
 
 def decode_json_changes(messages: DataFrame, text: str) -> DataFrame:
     """Add the row change in JSON that :func:`encode_changes` wrote."""
-    fields = [f"{key} {'bigint' if name in _NUMBERS else 'string'}" for name, key in JSON_KEYS.items()]
+    fields = [f"{JSON_KEYS[name]} {'bigint' if name in _NUMBERS else 'string'}" for name in HEADER]
     change = F.from_json(text, f"{', '.join(fields)}, {JSON_CELLS_KEY} map<string,string>")
     header = {name: F.col("_change")[key] for name, key in JSON_KEYS.items()}
     cols = F.sort_array(F.map_entries(F.col("_change")[JSON_CELLS_KEY]).cast(CELLS_TYPE))

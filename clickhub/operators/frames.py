@@ -41,12 +41,6 @@ def top_overall(rows: DataFrame, order: Sequence[Column | str], count: int) -> D
     return rows.orderBy(*order).limit(count).select(place.alias("place"), "*")
 
 
-def most_frequent(value: Column, count: Column) -> Column:
-    """Aggregate: the non-null value with the highest count, the lowest one on a tie."""
-    candidate = F.struct((-count).alias("rarity"), value.alias("value"))
-    return F.min(F.when(value.isNotNull(), candidate))["value"]
-
-
 def share_of_total(rows: DataFrame, name: str) -> Column:
     """A column of ``rows`` divided by its sum over all of them."""
     return F.col(name) / rows.select(F.sum(name)).scalar()
@@ -58,7 +52,7 @@ def join_summary(
     """Join rows to an aggregate that has one row per key, even if one key has most of the rows.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
-    a fresh aggregate on the join keys doesn't. Stored, it does, or proves small enough to broadcast.
+    a fresh aggregate on the join keys doesn't. Once stored it does, and its true size is known.
     """
     return rows.join(materialize_if_large(summary), list(keys), how)
 

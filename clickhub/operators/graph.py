@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickhub.operators.frames import join_summary, stack
@@ -57,7 +57,10 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     spread_share = F.when(F.col("out_links") == 0, 1.0).otherwise(1 - damping)
 
     # Nodes get a prefix, which leaves the empty name free for the hub.
-    hub, named = F.lit(""), lambda column: F.concat(F.lit("n"), column)
+    def named(column: str) -> Column:
+        return F.concat(F.lit("n"), column)
+
+    hub = F.lit("")
     followed = links.join(nodes.select(F.col("node").alias("source"), "out_weight"), "source")
     into_nodes = stack(
         followed.select(
@@ -86,8 +89,8 @@ def breadth_first(roots: DataFrame, links: DataFrame, tail_links: int = 100_000)
     """Every ``node`` that links lead to from a root, with its ``depth``, however great.
 
     ``via`` is the lowest node one level up that links to it. Links into visited nodes are dropped
-    as the search goes. Once at most ``tail_links`` are left, one task finishes it, so that a chain
-    of a thousand archive pages doesn't cost a thousand stages.
+    as the search goes. If it gets deep and at most ``tail_links`` are left, one task finishes it,
+    so that a chain of a thousand archive pages doesn't cost a thousand stages.
     """
     no_node = F.lit(None).cast("string")
     frontier = roots.select("node", F.lit(0).alias("depth"), no_node.alias("via"))
@@ -99,7 +102,7 @@ def breadth_first(roots: DataFrame, links: DataFrame, tail_links: int = 100_000)
     while True:
         visited = found[-1].select(F.col("node").alias("target"))
         links = materialize(links.join(visited, "target", "left_anti"))
-        if depth and links.count() <= tail_links:
+        if depth > _STEPS_PER_PLAN and links.count() <= tail_links:
             return stack(*found, _search_tail(frontier, links, depth))
         for _ in range(_STEPS_PER_PLAN):
             frontier = _descend(frontier, links, depth)

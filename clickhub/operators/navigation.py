@@ -8,9 +8,9 @@ from clickhub.operators.sessions import VISIT, by_visitor, sessionize
 from clickhub.operators.timeline import Timeline, following, previous, trailing
 
 
-def browsed_pages(requests: DataFrame) -> Timeline:
+def browsed_pages(requests: DataFrame, *keep: str) -> Timeline:
     """Sessionized views with their ``page``. Assets keep a visit alive, but are then dropped."""
-    views = requests.select("guid", "ts", "seq", page_of("request").alias("page"))
+    views = requests.select("guid", "ts", "seq", page_of("request").alias("page"), *keep)
     return sessionize(by_visitor(views)).where(~is_asset(F.col("page")))
 
 
@@ -22,11 +22,11 @@ def _if_same_visit(neighbour: Column) -> Column:
     return F.when(neighbour["visit_start"] == F.col("visit_start"), neighbour["value"])
 
 
-def page_moves(requests: DataFrame) -> DataFrame:
+def page_moves(requests: DataFrame, *keep: str) -> DataFrame:
     """Each browsed view's ``from_page`` and the visit's next ``to_page``, null if it left."""
-    views = browsed_pages(requests).scan(_next=following(_with_visit("page"))).rows
+    views = browsed_pages(requests, *keep).scan(_next=following(_with_visit("page"))).rows
     to_page = _if_same_visit(F.col("_next")).alias("to_page")
-    return views.select(*VISIT, "seq", F.col("page").alias("from_page"), to_page)
+    return views.select(*VISIT, "seq", F.col("page").alias("from_page"), to_page, *keep)
 
 
 def without_repeats(views: Timeline, column: str) -> Timeline:

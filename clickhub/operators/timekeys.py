@@ -49,7 +49,9 @@ def add_day_partition(rows: DataFrame, seconds: str = "ts") -> DataFrame:
     return rows.withColumn("dt", F.coalesce(day, F.lit(UNKNOWN_DAY)))
 
 
-def select_days(table: DataFrame, offsets: Sequence[int], run_date: date | None = None) -> DataFrame:
+def select_days(
+    table: DataFrame, offsets: Sequence[int], run_date: date | None = None
+) -> DataFrame:
     """The rows whose ``dt`` is the run date plus one of the offsets, with their ``day_offset``.
 
     The run date defaults to today in UTC. The days are literals, so only their partitions are read.

@@ -154,7 +154,7 @@ class Timeline:
         return F.when(F.col(IS_HOT), F.struct(SLICE, *self._keys))
 
     def _carries(self, scans: dict[str, Scan]) -> DataFrame:
-        """Reads only hot rows: every window is partitioned by the flag, so its filter passes them."""
+        """Shuffles only hot rows: windows are partitioned by the flag, so its filter passes."""
         order = F.struct(*self._order)
         summaries = (
             self._rows.where(F.col(IS_HOT))

@@ -45,11 +45,14 @@ UNKNOWN_DATE = "unknown"
 
 
 def _tokenize(lines: DataFrame) -> DataFrame:
-    return evaluate_once(lines, "_tokens", F.split(F.rtrim("line"), " ", TOKENS["agent"] + 1))
+    """Add ``_tokens``, which is null for a short line."""
+    tokens = F.col("_tokens")
+    split = evaluate_once(lines, "_tokens", F.split(F.rtrim("line"), " ", TOKENS["agent"] + 1))
+    return split.withColumn("_tokens", F.when(F.size(tokens) >= MIN_TOKENS, tokens))
 
 
 def _token(name: str) -> Column:
-    return F.when(F.size("_tokens") >= MIN_TOKENS, F.get("_tokens", TOKENS[name]))
+    return F.expr(f"get(_tokens, {TOKENS[name]})")
 
 
 def _event_date() -> Column:

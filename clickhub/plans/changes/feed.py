@@ -39,8 +39,10 @@ def change_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_audit(read_table(spark, data_dir, "change_entries"))
 
 
-def digest_polls(entries: DataFrame, subscription: Sequence[str], layout: str = "legacy") -> DataFrame:
-    """Merge each poll's subscribed changes into one Protobuf record, and show what it decodes to."""
+def digest_polls(
+    entries: DataFrame, subscription: Sequence[str], layout: str = "legacy"
+) -> DataFrame:
+    """Merge each poll's subscribed changes into one Protobuf record, and decode that again."""
     merged = merge_batch_columns(subscribe_tables(entries, subscription))
     messages = encode_changes(merged, layout).select("batch_id", "value")
     payload_hex = F.hex("value").alias("payload_hex")

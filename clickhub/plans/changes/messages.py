@@ -14,10 +14,14 @@ from clickhub.operators.encoding import (
     typed_changes,
 )
 from clickhub.operators.frames import stack
+from clickhub.operators.timeline import Timeline, previous
 from clickhub.sources.inputs import read_table
 from clickhub.sources.scratch import materialize, scratch_folder, store
 from clickhub.sources.topics import Topic, read_published
 
+# The headers that trace a republished change back to its legacy messages.
+ORIGIN_HEADERS = ("topic_partition", "topic_offset", "copies")
+
 
 def sort_records(records: DataFrame, output: str) -> DataFrame:
     """Write the ``accepted`` records typed and the others to ``quarantine``; return both."""
@@ -50,11 +54,11 @@ def decode_topic_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_legacy_changes(messages: DataFrame, topic: Topic, quarantine: str) -> None:
     """Publish in the standard layout, once each, the changes that only the legacy topic has.
 
-    The headers ``topic_partition``, ``topic_offset`` and ``copies`` trace a new message back.
     Corrupt legacy payloads go to ``quarantine`` unchanged.
     """
     is_legacy, corrupt = F.col("topic") == LEGACY_TOPIC, F.col("corrupt")
-    decoded = decode_distinct_messages(messages.where(is_legacy | (F.col("topic") == STANDARD_TOPIC)))
+    both_topics = messages.where(F.col("topic").isin(LEGACY_TOPIC, STANDARD_TOPIC))
+    decoded = decode_distinct_messages(both_topics)
     decoded = materialize(decoded.withColumn("msg_value", F.when(corrupt, F.col("msg_value"))))
     store(decoded.where(corrupt & is_legacy).select(*MESSAGE, "msg_value"), quarantine)
 
@@ -69,8 +73,7 @@ def republish_legacy_changes(messages: DataFrame, topic: Topic, quarantine: str)
         .where(F.col("only_legacy"))
         .select(*CHANGE, "origin.*", "copies")
     )
-    headers = ["topic_partition", "topic_offset", "copies"]
-    topic.publish_batch(encode_changes(missing, "standard"), headers=headers)
+    topic.publish_batch(encode_changes(missing, "standard"), headers=ORIGIN_HEADERS)
 
 
 def migrate_legacy_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +83,30 @@ def migrate_legacy_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "topic_messages")
     republish_legacy_changes(messages, topic, f"{folder}/quarantine")
 
-    headers = ["topic_partition", "topic_offset", "copies"]
-    published = decode_changes(read_published(spark, topic.sink, headers), "standard")
-    return published.select(*headers, F.hex("value").alias("payload_hex"), *CHANGE)
+    published = decode_changes(read_published(spark, topic.sink, ORIGIN_HEADERS), "standard")
+    return published.select(*ORIGIN_HEADERS, F.hex("value").alias("payload_hex"), *CHANGE)
+
+
+def check_offsets(messages: DataFrame) -> DataFrame:
+    """Per topic partition, the offsets that were read twice and those that were never read."""
+    partition, offset = ["topic", "topic_partition"], F.col("topic_offset")
+    in_order = Timeline.of(messages.groupBy(*MESSAGE).count(), partition, ["topic_offset"])
+    skipped = F.zeroifnull(offset - F.col("offset_before") - 1)
+    return (
+        in_order.scan(offset_before=previous(offset))
+        .rows.groupBy(*partition)
+        .agg(
+            F.min(offset).alias("first_offset"),
+            F.max(offset).alias("last_offset"),
+            F.count("*").alias("messages"),
+            F.sum(F.col("count") - 1).alias("rereads"),
+            F.sum(skipped).alias("missing"),
+            F.count_if(skipped > 0).alias("gaps"),
+            F.max(skipped).alias("longest_gap"),
+        )
+    )
+
+
+def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the consumer read every offset of every topic partition exactly once."""
+    return check_offsets(read_table(spark, data_dir, "topic_messages"))

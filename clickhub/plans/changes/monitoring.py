@@ -1,8 +1,9 @@
 """Is the change feed whole, timely and of a steady shape?"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickhub.functions.aggregates import sum_where
 from clickhub.functions.cells import tidy_cells
 from clickhub.functions.text import or_empty
 from clickhub.functions.times import epoch_millis
@@ -15,6 +16,7 @@ from clickhub.operators.changes import (
     SOURCE_TABLE,
     TRANSACTION_BEGIN,
     TRANSACTION_END,
+    change_audit,
     change_day,
     change_headers,
     first_deliveries,
@@ -46,7 +48,8 @@ def reassemble_transactions(entries: DataFrame) -> DataFrame:
     marked = in_file.scan(marker=latest(F.when(is_marker(), F.struct(kind, offset)), earlier)).rows
 
     opens, is_member = kind == TRANSACTION_BEGIN, ~is_marker()
-    open_since = F.when(F.col("marker.entry_type") == TRANSACTION_BEGIN, F.col("marker.logfile_offset"))
+    is_open = F.col("marker.entry_type") == TRANSACTION_BEGIN
+    open_since = F.when(is_open, F.col("marker.logfile_offset"))
     return (
         marked.withColumn("begin_offset", F.when(opens, offset).otherwise(open_since))
         .where(F.col("begin_offset").isNotNull())
@@ -56,7 +59,7 @@ def reassemble_transactions(entries: DataFrame) -> DataFrame:
             F.max(F.when(opens, F.col("execute_time"))).alias("execute_time"),
             F.bool_or(kind == TRANSACTION_END).alias("complete"),
             F.count_if(is_member).alias("entries"),
-            F.sum(F.when(is_member, F.col("images")).otherwise(0)).alias("changed_rows"),
+            sum_where(is_member, F.col("images")).alias("changed_rows"),
             F.count_distinct(F.when(is_member, F.col("table"))).alias("tables_touched"),
             F.count_distinct(F.when(is_member, F.col("batch_id"))).alias("batches"),
         )
@@ -73,8 +76,8 @@ def measure_feed(entries: DataFrame) -> DataFrame:
     is_first = ~F.col("redelivered")
     lag = F.when(is_first, epoch_millis(F.col("polled_at")) - F.col("execute_time"))
 
-    def rows_of(event_type: str):
-        return F.sum(F.when(is_first & is_event(event_type), record_count()).otherwise(0))
+    def rows_of(event_type: str) -> Column:
+        return sum_where(is_first & is_event(event_type), record_count())
 
     return (
         change_headers(flag_redeliveries(entries))
@@ -164,3 +167,21 @@ def find_chain_breaks(changes: DataFrame) -> DataFrame:
 def change_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signs of lost changes: places where a row's change doesn't follow from its previous one."""
     return find_chain_breaks(keyed_changes(read_table(spark, data_dir, "change_entries")))
+
+
+def count_column_updates(entries: DataFrame) -> DataFrame:
+    """Per source column, the updates that carried it, that changed it and that made it null."""
+    cells = change_audit(first_deliveries(entries))
+    cells = cells.where(is_event("update") & (F.col("image") == "after"))
+    changed = F.col("changed")
+    return cells.groupBy(*SOURCE_TABLE, "col_name").agg(
+        F.count("*").alias("updates"),
+        F.count_if(changed).alias("changes"),
+        F.count_if(changed & F.col("col_value").isNull()).alias("cleared"),
+        F.avg(changed.cast("int")).alias("change_rate"),
+    )
+
+
+def column_update_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns updates really change, for deciding what a history table should track."""
+    return count_column_updates(read_table(spark, data_dir, "change_entries"))

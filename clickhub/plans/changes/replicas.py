@@ -5,6 +5,7 @@ A new column is added and is null in older rows. A column that vanishes stays, a
 rows. A value that doesn't fit widens its column, which rewrites that one table.
 """
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -29,7 +30,7 @@ from clickhub.operators.changes import (
 )
 from clickhub.operators.frames import stack
 from clickhub.sources.filesystem import Folder
-from clickhub.sources.inputs import read_table
+from clickhub.sources.inputs import no_rows, read_table
 from clickhub.sources.keyed_table import KeyedTable
 from clickhub.sources.scratch import materialize, scratch_folder
 
@@ -77,7 +78,8 @@ class Replicas:
         self._path = path
 
     def table(self, schema_name: str, table_name: str) -> KeyedTable:
-        folder = ".".join(quote(name, safe="").replace(".", "%2E") for name in (schema_name, table_name))
+        names = (schema_name, table_name)
+        folder = ".".join(quote(name, safe="").replace(".", "%2E") for name in names)
         return self._table_in(f"replica-{folder}")
 
     def apply(self, entries: DataFrame, subscription: Sequence[str] = SHOP_SUBSCRIPTION) -> None:
@@ -92,7 +94,7 @@ class Replicas:
         """The rows of all replicas as typed JSON, beside their table's ``column_types``."""
         tables = map(self._table_in, Folder(self._spark, self._path).names())
         columns = [*SOURCE_TABLE, "column_types", "row_id", "row_json"]
-        parts = [self._spark.range(0).select(*[F.lit("").alias(name) for name in columns])]
+        parts = [no_rows(self._spark, ", ".join(f"{name} string" for name in columns))]
         for table in filter(KeyedTable.versions, tables):
             rows = table.read()
             values = rows.drop(ROW_ID)
@@ -160,7 +162,7 @@ def _evolve(columns: dict[str, dict], types: dict[str, set[str]]) -> dict[str, d
 
 def _free_name(name: str, taken: set[str]) -> str:
     """A plain, lower-case column name. Source columns may differ only in case or punctuation."""
-    plain = "".join(char if char.isalnum() else "_" for char in name.lower()).lstrip("_") or "column"
+    plain = re.sub(r"\W", "_", name.lower()).lstrip("_") or "column"
     while plain in taken:
         plain += "_"
     return plain

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickhub.functions.agents import device_class
-from clickhub.functions.pages import is_asset, is_item, page_of, section_of, traffic_source
+from clickhub.functions.pages import (
+    CART_PAGE,
+    is_asset,
+    is_item,
+    page_of,
+    section_of,
+    traffic_source,
+)
 from clickhub.functions.text import is_given
 from clickhub.functions.times import DAY, HOUR, iso_text, period, to_epoch_seconds
 from clickhub.operators.timeline import earlier
@@ -73,7 +80,7 @@ def robot_visitor_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_conversions(requests: DataFrame, training_end: datetime = TRAINING_END) -> DataFrame:
     """Every visit's chance to convert, from its first view and the visitor's earlier visits."""
     entry = first_view("request", "http_referer", "user_agent", "remote_user")
-    used_cart = Measure("used_cart", F.max, page_of("request") == "/cart")
+    used_cart = Measure("used_cart", F.max, page_of("request") == CART_PAGE)
     visits = find_visits(requests, [entry, converted(), used_cart])
 
     start = F.col("first_ts")
@@ -90,10 +97,11 @@ def score_conversions(requests: DataFrame, training_end: datetime = TRAINING_END
         "past_carts": F.log1p(F.count_if("used_cart").over(past)),
         "left_cart": F.lag(F.col("used_cart") & ~F.col("converted"), 1, False).over(in_order),
     }
+    is_training = start < to_epoch_seconds(training_end)
     examples = visits.select(
         "guid",
         iso_text(start).alias("intime"),
-        F.when(start < to_epoch_seconds(training_end), "train").otherwise("test").alias("split_name"),
+        F.when(is_training, "train").otherwise("test").alias("split_name"),
         "converted",
         *[value.alias(name) for name, value in features.items()],
     )

@@ -44,7 +44,7 @@ def predict_next_pages(
     evidence = stack(
         learned,
         pages.join(of_section, "section").withColumn("count", 0.9 / F.col("place")),
-        pages.select("from_page", F.inline(site_guesses)).withColumn("count", 0.01 / F.col("place")),
+        pages.select("*", F.inline(site_guesses)).withColumn("count", 0.01 / F.col("place")),
     )
     weighed = evidence.groupBy("from_page", "to_page").agg(total)
     places = list(range(1, count + 1))
@@ -63,7 +63,7 @@ def predict_next_pages(
 
 
 def next_page_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three likeliest next pages for each move after the training period, beside the true one."""
+    """The three likeliest next pages for each move after the training period, and the true one."""
     return predict_next_pages(read_timed_requests(spark, data_dir))
 
 

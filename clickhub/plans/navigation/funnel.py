@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickhub.functions.pages import CONFIRMATION_PAGE, ITEM_PREFIX, page_of
-from clickhub.functions.times import day_of
+from clickhub.functions import pages
+from clickhub.functions.times import DAY, day_of, iso_text
 from clickhub.operators.sessions import VISIT, by_visitor, sessionize
 from clickhub.operators.timeline import earlier, latest
+from clickhub.operators.visits import Measure, find_visits
 from clickhub.plans.weblog.requests import read_timed_requests
 
 
@@ -30,12 +31,12 @@ def reach_stages(requests: DataFrame, stages: Mapping[str, Column]) -> DataFrame
 
 def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the visits that get from an item through cart and checkout to a finished order."""
-    page = page_of("request")
+    page = pages.page_of("request")
     stages = {
-        "item": page.startswith(ITEM_PREFIX),
-        "cart": page == "/cart",
-        "checkout": page == "/checkout",
-        "done": page == CONFIRMATION_PAGE,
+        "item": page.startswith(pages.ITEM_PREFIX),
+        "cart": page == pages.CART_PAGE,
+        "checkout": page == pages.CHECKOUT_PAGE,
+        "done": page == pages.CONFIRMATION_PAGE,
     }
     visits = reach_stages(read_timed_requests(spark, data_dir), stages)
     return visits.groupBy(day_of(F.col("visit_start")).alias("log_day")).agg(
@@ -43,3 +44,41 @@ def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.count(stage).alias(f"reached_{stage}") for stage in stages],
         F.avg(F.col("done") - F.col("item")).alias("mean_seconds_to_done"),
     )
+
+
+def find_abandoned_carts(requests: DataFrame, recovery_days: int = 7) -> DataFrame:
+    """The visits in which no order followed the last view of the cart.
+
+    ``recovered_at`` is the start of the visitor's next visit with an order, if it came soon enough.
+    """
+    page = pages.page_of("request")
+
+    def last(name: str, condition: Column) -> Measure:
+        return Measure(name, F.max, F.when(condition, F.struct("ts", "seq", page.alias("page"))))
+
+    marks = [
+        last("cart", page == pages.CART_PAGE),
+        last("order", page == pages.CONFIRMATION_PAGE),
+        last("item", pages.is_item(page)),
+    ]
+    cart, order = F.col("cart"), F.col("order")
+    later_visits = earlier(Window.partitionBy("guid").orderBy(F.desc("first_ts")))
+    next_order = F.min(F.when(order.isNotNull(), F.col("first_ts"))).over(later_visits)
+    is_soon = F.col("next_order") - cart["ts"] <= recovery_days * DAY
+    return (
+        find_visits(requests, marks)
+        .withColumn("next_order", next_order)
+        .where(cart.isNotNull() & (order.isNull() | (order < cart)))
+        .select(
+            "guid",
+            iso_text(F.col("first_ts")).alias("intime"),
+            iso_text(cart["ts"]).alias("cart_time"),
+            F.col("item.page").alias("last_item"),
+            iso_text(F.when(is_soon, F.col("next_order"))).alias("recovered_at"),
+        )
+    )
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits that left a cart behind, and whether the visitor came back to order within a week."""
+    return find_abandoned_carts(read_timed_requests(spark, data_dir))

@@ -36,6 +36,7 @@ class PageGraph:
     def chances_to_reach(self, goal: str = CONFIRMATION_PAGE, moves: int = 20) -> DataFrame:
         """Every page's chance to lead to ``goal``, moving on or leaving as visitors did."""
         is_goal = F.col("node") == goal
+        start = self._pages.where(is_goal).select("node", F.lit(1.0).alias("value"))
         departures = self._links.toDF("node", "source", "transitions").where(~is_goal)
         # Chances flow against the direction of travel, and the goal keeps its own.
         flows = stack(
@@ -44,9 +45,8 @@ class PageGraph:
                 F.col("node").alias("target"),
                 (F.col("transitions") / F.col("pageviews")).alias("weight"),
             ),
-            self._pages.where(is_goal).select("node", "node", F.lit(1.0)).toDF(*self._links.columns),
+            start.select("node", "node", "value").toDF("source", "target", "weight"),
         )
-        start = self._pages.where(is_goal).select("node", F.lit(1.0).alias("value"))
         chances = self._pages.join(propagate(start, flows, moves), "node", "left")
         probability = F.least(F.zeroifnull("value"), F.lit(1.0)).alias("probability")
         return chances.select(F.col("node").alias("page"), "pageviews", probability)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickhub.functions.pages import SEARCH_PAGE, is_item, page_of, query_parameter
+from clickhub.functions.text import ascii_lower
 from clickhub.operators.frames import join_summary, stack, top_per_group
 from clickhub.operators.navigation import (
     browsed_pages,
@@ -19,7 +21,7 @@ from clickhub.sources.scratch import materialize
 
 
 def count_transitions(requests: DataFrame) -> DataFrame:
-    """Moves from page to page within visits, reloads included, and their share of all that leave."""
+    """Moves from page to page within visits, reloads included, and their share of all from it."""
     links = materialize(
         page_moves(requests)
         .where(F.col("to_page").isNotNull())
@@ -41,7 +43,7 @@ def rank_paths(requests: DataFrame, lengths: Sequence[int] = (3, 4), count: int
     pages = [f"page_{number}" for number in range(1, max(lengths) + 1)]
 
     def path_ending_here(length: int) -> Column:
-        steps = [F.get("recent", length - 1 - index).alias(name) for index, name in enumerate(pages)]
+        steps = [F.get("recent", length - step).alias(name) for step, name in enumerate(pages, 1)]
         return F.struct(F.lit(length).alias("path_length"), *steps)
 
     paths = (
@@ -77,3 +79,23 @@ def nearest_items(requests: DataFrame, count: int = 10, reach: int = 5) -> DataF
 def co_viewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each item, the ten items most often viewed close to it in the same visit."""
     return nearest_items(read_timed_requests(spark, data_dir))
+
+
+def follow_searches(requests: DataFrame) -> DataFrame:
+    """Per search term, what visitors did next: open an item, search again or leave."""
+    is_search = page_of("request") == SEARCH_PAGE
+    term = F.when(is_search, F.trim(ascii_lower(query_parameter("request", "q"))))
+    searches = page_moves(requests.withColumn("term", term), "term").where("term IS NOT NULL")
+    to_page = F.col("to_page")
+    return searches.groupBy("term").agg(
+        F.count("*").alias("searches"),
+        F.count_distinct("guid").alias("visitors"),
+        F.count_if(is_item(to_page)).alias("item_clicks"),
+        F.count_if(to_page == SEARCH_PAGE).alias("refinements"),
+        F.count_if(to_page.isNull()).alias("exits"),
+    )
+
+
+def site_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What visitors search the shop for, and which terms lead nowhere."""
+    return follow_searches(read_timed_requests(spark, data_dir))

@@ -1 +1 @@
-"""Reports on the orders that the change feed carries."""
+"""Reports on the orders, sales and stock that the change feed carries."""

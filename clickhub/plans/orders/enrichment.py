@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickhub.functions.aggregates import sum_where
 from clickhub.functions.cells import cell, cents
 from clickhub.functions.text import is_given, whole_number
 from clickhub.functions.times import DAY
@@ -27,7 +28,8 @@ def add_user_version(snapshot: DataFrame, entries: DataFrame) -> DataFrame:
         F.col("execute_time").alias("ordered_at"),
         whole_number(cell("user_id"), ID_DIGITS).alias("id"),
     )
-    users = user_events(snapshot, entries).select("id", *LOG_ORDER, F.struct("account").alias("event"))
+    event = F.struct("account").alias("event")
+    users = user_events(snapshot, entries).select("id", *LOG_ORDER, event)
     merged = Timeline.of(stack(orders, users), ["id"], LOG_ORDER).scan(known=latest(F.col("event")))
     state = (
         F.when(F.col("id").isNull(), "guest")
@@ -66,9 +68,9 @@ def attribute_revenue(entries: DataFrame, requests: DataFrame, lookback_days: in
     visits = visits_with_source(requests.where(is_given(F.col("guid")))).select(
         "guid", "source", (F.col("first_ts") * 1000).alias("started")
     )
-    ordered_at = F.col("execute_time")
-    since = ordered_at - lookback_days * DAY * 1000
-    touches = join_within(orders, visits, ["guid"], "started", since, lookback_days * DAY * 1000)
+    lookback = lookback_days * DAY * 1000
+    since = F.col("execute_time") - lookback
+    touches = join_within(orders, visits, ["guid"], "started", since, lookback)
 
     of_order = Window.partitionBy("row_id")
     started, revenue = F.col("started"), F.col("revenue")
@@ -84,9 +86,9 @@ def attribute_revenue(entries: DataFrame, requests: DataFrame, lookback_days: in
         .groupBy(F.coalesce("source", F.lit("unattributed")).alias("source"))
         .agg(
             F.count_if("is_first").alias("first_orders"),
-            F.sum(F.when(F.col("is_first"), revenue).otherwise(0)).alias("first_cents"),
+            sum_where(F.col("is_first"), revenue).alias("first_cents"),
             F.count_if("is_last").alias("last_orders"),
-            F.sum(F.when(F.col("is_last"), revenue).otherwise(0)).alias("last_cents"),
+            sum_where(F.col("is_last"), revenue).alias("last_cents"),
             F.sum(revenue / F.greatest("touches", F.lit(1))).alias("linear_cents"),
         )
     )

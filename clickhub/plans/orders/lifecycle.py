@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickhub.functions.aggregates import sum_where
 from clickhub.functions.cells import cell, cents
 from clickhub.functions.text import whole_number
 from clickhub.operators.changes import (
@@ -48,14 +49,16 @@ def rewind_orders(entries: DataFrame, days: Sequence[date]) -> DataFrame:
     return last.where(~is_event("delete")).select("as_of", "order_id", *fields)
 
 
-def orders_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = WEEK_STARTS) -> DataFrame:
+def orders_as_of(
+    spark: SparkSession, data_dir: str, days: Sequence[date] = WEEK_STARTS
+) -> DataFrame:
     """The orders table as it stood at the start of each of the given days."""
     return rewind_orders(read_table(spark, data_dir, "change_entries"), days)
 
 
 def status_moves(entries: DataFrame) -> DataFrame:
     """Each move of an order from one status to another, and the ``ms`` it spent in the first."""
-    status = F.when(is_event("delete"), "deleted").otherwise(F.coalesce(cell("status"), F.lit("unknown")))
+    status = F.coalesce(F.when(is_event("delete"), "deleted"), cell("status"), F.lit("unknown"))
     states = keyed_changes(entries, ORDERS).select(
         "row_id", *LOG_ORDER, "execute_time", status.alias("to_status")
     )
@@ -116,9 +119,9 @@ def reconcile_orders(entries: DataFrame) -> DataFrame:
         F.max(F.when(is_order, F.col("status"))).alias("status"),
         F.max(F.when(is_order, F.col("cents"))).alias("amount_cents"),
         F.count_if(is_item).alias("item_rows"),
-        F.zeroifnull(F.sum(F.when(is_item, F.col("cents")))).alias("items_cents"),
+        sum_where(is_item, F.col("cents")).alias("items_cents"),
         F.count_if(is_payment).alias("payments"),
-        F.zeroifnull(F.sum(F.when(is_payment, F.col("cents")))).alias("paid_cents"),
+        sum_where(is_payment, F.col("cents")).alias("paid_cents"),
     )
     amount = F.col("amount_cents")
     finding = (

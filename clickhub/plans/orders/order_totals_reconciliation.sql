@@ -1,6 +1,7 @@
 WITH items AS (
     SELECT cell['order_id'] AS row_id, count(*) AS n,
-        sum(CASE WHEN regexp_full_match(cell['quantity'], '[0-9]{1,4}') AND regexp_full_match(cell['price_cents'], '[0-9]{1,12}')
+        sum(CASE WHEN regexp_full_match(cell['quantity'], '[0-9]{1,4}')
+            AND regexp_full_match(cell['price_cents'], '[0-9]{1,12}')
             THEN cell['quantity']::BIGINT * cell['price_cents']::BIGINT END) AS cents
     FROM live_rows WHERE source_table = ['shop', 'order_items'] GROUP BY 1
 ), paid AS (

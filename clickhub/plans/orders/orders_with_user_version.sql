@@ -1,5 +1,6 @@
 WITH placed AS (
-    SELECT * REPLACE (CASE WHEN regexp_full_match(user_id, '[0-9]{1,18}') THEN user_id::BIGINT END AS user_id)
+    SELECT order_id, ordered_at, log_no,
+        CASE WHEN regexp_full_match(user_id, '[0-9]{1,18}') THEN user_id::BIGINT END AS user_id
     FROM placed_orders
 )
 SELECT order_id, ordered_at, user_id,

@@ -7,6 +7,7 @@ the calendar and not the traffic.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickhub.functions.aggregates import sum_where
 from clickhub.functions.times import MINUTE, day_of, hour_text, minute_text, period
 from clickhub.operators.visits import Measure, find_visits, link_pieces, visit_pieces
 from clickhub.operators.weblog import bytes_sent
@@ -142,19 +143,16 @@ def count_open_visits(visits: DataFrame) -> DataFrame:
         period(F.col("first_ts"), MINUTE).alias("first"),
         period(F.col("last_ts"), MINUTE).alias("last"),
     ).count()
-
-    def visits_at(end: str):
-        return F.sum(F.when(F.col("minute") == F.col(end), F.col("count")).otherwise(0))
-
+    minute, count = F.col("minute"), F.col("count")
     return (
         spans.withColumn("minute", F.explode(F.sequence("first", "last")))
         .groupBy("minute")
         .agg(
-            F.sum("count").alias("open_visits"),
-            visits_at("first").alias("started"),
-            visits_at("last").alias("ended"),
+            F.sum(count).alias("open_visits"),
+            sum_where(minute == F.col("first"), count).alias("started"),
+            sum_where(minute == F.col("last"), count).alias("ended"),
         )
-        .select(minute_text(F.col("minute") * MINUTE).alias("log_minute"), "*")
+        .select(minute_text(minute * MINUTE).alias("log_minute"), "*")
         .drop("minute")
     )
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickhub.functions.aggregates import most_frequent, sum_where
 from clickhub.functions.pages import page_of
 from clickhub.functions.times import HOUR, MINUTE, hour_text, iso_text, period
-from clickhub.operators.frames import most_frequent, top_overall
+from clickhub.operators.frames import top_overall
 from clickhub.operators.weblog import keep_timed
 from clickhub.plans.weblog.requests import read_served_requests
 
@@ -23,14 +24,12 @@ def count_hourly_errors(requests: DataFrame) -> DataFrame:
         F.when(failed, F.col("status_code") >= FIRST_SERVER_ERROR).alias("on_server"),
     ).count()
 
-    def requests_where(condition):
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
+    count, on_server = F.col("count"), F.col("on_server")
     hours = outcomes.groupBy("hour").agg(
-        F.sum("count").alias("requests"),
-        requests_where(~F.col("on_server")).alias("client_errors"),
-        requests_where(F.col("on_server")).alias("server_errors"),
-        (requests_where(F.col("on_server").isNotNull()) / F.sum("count")).alias("error_rate"),
+        F.sum(count).alias("requests"),
+        sum_where(~on_server, count).alias("client_errors"),
+        sum_where(on_server, count).alias("server_errors"),
+        (sum_where(on_server.isNotNull(), count) / F.sum(count)).alias("error_rate"),
         F.count_distinct("guid").alias("affected_visitors"),
     )
     worst_pages = (
@@ -64,7 +63,10 @@ def peak_request_rates(requests: DataFrame, key: str) -> DataFrame:
         .withColumn("rate", F.sum("count").over(next_minute))
         .where(F.col("hour") == period(ts, HOUR))
         .groupBy(key)
-        .agg(most_frequent(ts, F.col("rate")).alias("peak_ts"), F.max("rate").alias("peak_requests"))
+        .agg(
+            most_frequent(ts, F.col("rate")).alias("peak_ts"),
+            F.max("rate").alias("peak_requests"),
+        )
     )
 
 

@@ -10,5 +10,6 @@ SELECT today.log_day,
     today.page, today.pageviews, today.visitors,
     coalesce(yesterday.pageviews, 0) AS previous_pageviews
 FROM daily AS today
-LEFT JOIN daily AS yesterday ON yesterday.page = today.page AND yesterday.log_day = today.log_day - 1
+LEFT JOIN daily AS yesterday
+    ON yesterday.page = today.page AND yesterday.log_day = today.log_day - 1
 QUALIFY place <= 20

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickhub.functions.aggregates import most_frequent
 from clickhub.functions.pages import is_asset, page_of
 from clickhub.functions.text import is_given
 from clickhub.functions.times import DAY, iso_text, period
-from clickhub.operators.frames import join_summary, most_frequent
+from clickhub.operators.frames import join_summary
 from clickhub.operators.graph import connected_components
 from clickhub.operators.visits import Measure, converted, find_visits
 from clickhub.plans.weblog.requests import read_clean_requests, read_timed_requests

@@ -39,7 +39,8 @@ def user_changes(entries: DataFrame) -> DataFrame:
 
 def user_events(snapshot: DataFrame, entries: DataFrame) -> DataFrame:
     """:func:`user_changes` preceded by the snapshot's rows, whose null position sorts first."""
-    return stack(user_changes(entries), snapshot.select("id", F.struct(*USER_FIELDS).alias("account")))
+    start = snapshot.select("id", F.struct(*USER_FIELDS).alias("account"))
+    return stack(user_changes(entries), start)
 
 
 def start_user_replica(snapshot: DataFrame, path: str) -> KeyedTable:

@@ -29,7 +29,7 @@ LATE_LOAD_FROM = datetime(2024, 3, 4, 2)
 
 
 def backfill_days(lines: DataFrame, excluded: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace every day that has a line by what these lines say; return the ``lines`` per ``dt``."""
+    """Rebuild every day that has a line from these lines alone; return the ``lines`` per ``dt``."""
     lines_per_day = _sort_out_days(lines, warehouse, "backfill")
     _rebuild_days(warehouse, _dated_weblog(lines, excluded), _days(lines_per_day))
     return lines_per_day

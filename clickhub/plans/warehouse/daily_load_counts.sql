@@ -5,7 +5,8 @@ WITH dated AS (
         unnest(CASE WHEN received_at < '2024-03-04 02:00:00' THEN ['early', 'all'] ELSE ['all'] END)
             AS stage
     FROM judged_lines
-    WHERE regexp_full_match(event_time, '\d{4}-\d\d-\d\d') AND year(TRY_CAST(event_time AS DATE)) > 0
+    WHERE regexp_full_match(event_time, '\d{4}-\d\d-\d\d')
+        AND year(TRY_CAST(event_time AS DATE)) > 0
 ), gaps AS (
     SELECT *, date_diff('second', lag(ts) OVER (PARTITION BY stage, dt, guid ORDER BY ts, seq), ts)
         AS gap

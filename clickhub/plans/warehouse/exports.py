@@ -64,7 +64,8 @@ def cluster_weblog_by_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean log in even files ordered by visitor and time, and say where each row is."""
     clustered = cluster_by_visitor_time(clean_weblog(spark, data_dir))
     stored = store(clustered, f"{scratch_folder(spark, 'clustered')}/weblog")
-    return with_file_positions(stored).select("seq", "guid", "time_local", "row_position", "file_no")
+    placed = with_file_positions(stored)
+    return placed.select("seq", "guid", "time_local", "row_position", "file_no")
 
 
 def select_relative_day(

@@ -8,7 +8,9 @@ WITH bracketed AS (
     FROM bracketed
 ), moments AS (
     SELECT *,
-        CASE WHEN regexp_full_match(time_text, '\d\d/[A-Za-z]{3}/\d{4}:([01]\d|2[0-3])(:[0-5]\d){2}( [+-]\d\d[0-5]\d)?')
+        CASE WHEN regexp_full_match(
+                time_text, '\d\d/[A-Za-z]{3}/\d{4}:([01]\d|2[0-3])(:[0-5]\d){2}( [+-]\d\d[0-5]\d)?'
+            )
             AND abs(minutes_east) <= 18 * 60 AND year(wall_clock) > 0
             THEN wall_clock - to_minutes(minutes_east) END AS ts
     FROM parts

@@ -17,8 +17,10 @@ WITH tokenized AS (
 ), typed AS (
     SELECT *,
         split_part(request, '?', 1) AS page,
-        CASE WHEN regexp_full_match(status, '[+-]?[0-9]+') THEN TRY_CAST(status AS INTEGER) END AS status_code,
-        CASE WHEN regexp_full_match(body_bytes_sent, '[0-9]{1,12}') THEN body_bytes_sent::BIGINT ELSE 0 END AS bytes,
+        CASE WHEN regexp_full_match(status, '[+-]?[0-9]+')
+            THEN TRY_CAST(status AS INTEGER) END AS status_code,
+        CASE WHEN regexp_full_match(body_bytes_sent, '[0-9]{1,12}')
+            THEN body_bytes_sent::BIGINT ELSE 0 END AS bytes,
         try_strptime(time_local, '%Y-%m-%d %H:%M:%S') AS lenient_time
     FROM fields
 )

@@ -1,14 +1,18 @@
 """Account for every raw line, so that a drop in page views can be traced to its cause."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickhub.functions.times import HOUR
-from clickhub.operators.weblog import add_time, delay_seconds, judge_lines
+from clickhub.functions.aggregates import sum_where
+from clickhub.functions.times import DAY, HOUR, MINUTE, day_of
+from clickhub.operators.weblog import add_time, delay_seconds, judge_lines, keep_timed, split_fields
 from clickhub.sources.inputs import read_table
 from clickhub.sources.scratch import scratch_folder
 
 LATE_AFTER_SECONDS = 2 * HOUR
+COMPARED_WAITS = (MINUTE, 10 * MINUTE, HOUR, 2 * HOUR, 6 * HOUR, DAY, 3 * DAY)
 UNUSABLE = ("short", "bad_status", "bad_time")
 
 # The report's column for each thing that can become of a line.
@@ -23,13 +27,13 @@ FATES = {
 
 
 def audit_lines(lines: DataFrame, excluded: DataFrame, quarantine: str) -> DataFrame:
-    """Count each event date's lines by their fate, and write the unusable ones to ``quarantine``."""
+    """Count each event date's lines by their fate, and write unusable ones to ``quarantine``."""
     untimed = (F.col("outcome") == "clean") & F.col("ts").isNull()
     reason = F.when(untimed, "bad_time").otherwise(F.col("outcome"))
     judged = add_time(judge_lines(lines, excluded)).withColumn("reason", reason)
 
     unusable = judged.where(F.col("reason").isin(*UNUSABLE)).select("seq", "line", "reason")
-    unusable.write.mode("overwrite").parquet(quarantine)
+    unusable.write.parquet(quarantine)
 
     # Copies are found by digest, which keeps the lines themselves out of the shuffle.
     digest = F.unhex(F.sha2("line", 256)).alias("digest")
@@ -38,14 +42,10 @@ def audit_lines(lines: DataFrame, excluded: DataFrame, quarantine: str) -> DataF
         F.count_if(delay_seconds() > LATE_AFTER_SECONDS).alias("late"),
     )
     copies = F.col("copies")
-    fates = [
-        F.sum(F.when(F.col("reason") == fate, copies).otherwise(0)).alias(name)
-        for name, fate in FATES.items()
-    ]
     return distinct_lines.groupBy("event_time").agg(
         F.sum(copies).alias("raw_lines"),
-        *fates,
-        F.sum(F.when(F.col("digest").isNotNull(), copies - 1).otherwise(0)).alias("repeated_lines"),
+        *[sum_where(F.col("reason") == fate, copies).alias(name) for name, fate in FATES.items()],
+        sum_where(F.col("digest").isNotNull(), copies - 1).alias("repeated_lines"),
         F.sum("late").alias("late_lines"),
     )
 
@@ -57,3 +57,23 @@ def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "excluded_pages"),
         f"{scratch_folder(spark, 'log-quality')}/quarantine",
     )
+
+
+def profile_delays(lines: DataFrame, waits: Sequence[int] = COMPARED_WAITS) -> DataFrame:
+    """Per day of the lines' own times, the share that had arrived after each wait in seconds."""
+    timed = keep_timed(split_fields(lines)).withColumn("delay", delay_seconds())
+    arrived = F.array(*[F.count_if(F.col("delay") <= wait) for wait in waits])
+    return (
+        timed.groupBy(day_of(F.col("ts")).alias("log_day"))
+        .agg(
+            F.count("*").alias("lines"),
+            F.map_from_arrays(F.lit(list(waits)), arrived).alias("by_wait"),
+        )
+        .select("log_day", F.explode("by_wait").alias("wait_seconds", "arrived"), "lines")
+        .withColumn("completeness", F.col("arrived") / F.col("lines"))
+    )
+
+
+def log_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each day's log is after a given wait, for choosing watermarks and load times."""
+    return profile_delays(read_table(spark, data_dir, "access_log"))

@@ -1,10 +1,7 @@
 """Raw log lines as parsed, clean and timed requests: the start of every clickstream report."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clickhub.functions import times
-from clickhub.operators.frames import evaluate_once
 from clickhub.operators.timekeys import add_epoch_columns, add_time_keys
 from clickhub.operators.weblog import (
     WEBLOG_COLUMNS,
@@ -48,29 +45,3 @@ def weblog_time_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar keys and epoch columns of every clean request, null where its time is bad."""
     requests = add_time(read_clean_requests(spark, data_dir)).select("seq", "time_local", "ts")
     return add_epoch_columns(add_time_keys(requests)).drop("ts")
-
-
-def read_bracketed_times(lines: DataFrame) -> DataFrame:
-    """Add the ``time_text`` in each line's first brackets, its ``layout`` and its ``ts``.
-
-    The layout is ``gmt`` with a zone offset, ``log`` without one, or ``invalid``.
-    """
-    bracketed = F.get(F.regexp_extract_all("line", F.lit(r"\A[^\[]*+\[([^\]]*+)\]"), 1), 0)
-    text = F.col("time_text")
-    found = evaluate_once(lines, "time_text", bracketed)
-    timed = evaluate_once(found, "ts", times.parse_server_time(text))
-    layout = F.when(F.col("ts").isNull(), "invalid").when(text.contains(" "), "gmt")
-    return timed.withColumn("layout", layout.otherwise("log"))
-
-
-def convert_legacy_log_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bracketed times of the older servers' lines, as UTC text and epoch milliseconds."""
-    ts = F.col("ts")
-    return read_bracketed_times(read_table(spark, data_dir, "legacy_log")).select(
-        "seq",
-        "time_text",
-        "layout",
-        times.iso_text(ts).alias("time_local"),
-        times.log_text(ts).alias("log_time"),
-        (ts * 1000).alias("epoch_ms"),
-    )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickhub.functions.aggregates import most_frequent
 from clickhub.functions.times import HOUR, MINUTE, hour_text, iso_text, period
 from clickhub.operators.fragments import (
     chunk_sessions,
@@ -12,7 +13,7 @@ from clickhub.operators.fragments import (
     session_fragments,
     stitch_fragments,
 )
-from clickhub.operators.frames import most_frequent, share_of_total, top_overall
+from clickhub.operators.frames import share_of_total, top_overall
 from clickhub.operators.sessions import (
     PAGE_VIEW_COLUMNS,
     REQUEST_FIELDS,

@@ -6,6 +6,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from clickhub.sources.filesystem import Folder
+from clickhub.sources.inputs import no_rows
 from clickhub.sources.scratch import store
 
 UNKNOWN_DAY = "unknown"
@@ -27,14 +28,15 @@ class DayTable:
     def read(self, days: Collection[str] | None = None) -> DataFrame:
         """The rows of these days, by default of all, with their ``dt``. Others aren't listed."""
         chosen = self.days() if days is None else self.days() & set(days)
-        reader = self._spark.read.schema(f"{self._schema}, dt string")
-        if chosen:
-            reader = reader.option("basePath", self.path)
+        schema = f"{self._schema}, dt string"
+        if not chosen:
+            return no_rows(self._spark, schema)
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*[self._folder(dt) for dt in sorted(chosen)])
 
     def replace_day(self, rows: DataFrame, dt: str) -> DataFrame:
         """Make the rows, even none, the content of one day, and return them as stored."""
-        return store(rows, self._folder(dt))
+        return store(rows, self._folder(dt), mode="overwrite")
 
     def replace_days(self, rows: DataFrame, days: Collection[str] = ()) -> None:
         """Replace each day that occurs in the rows' ``dt``, and empty the rest of ``days``."""

@@ -22,7 +22,11 @@ class Folder:
         """The sorted names of the folder's entries; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # One string crosses over from the JVM far faster than thousands of objects.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._new_path(self._path, name))
@@ -44,7 +48,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A folder that is created here under a new, random name, and goes when the application ends."""
+    """A folder that is created under a new, random name, and goes when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")

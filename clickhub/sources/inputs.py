@@ -10,6 +10,11 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the planner knows to be empty."""
+    return spark.read.schema(schema).parquet().limit(0)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
 

@@ -1,17 +1,15 @@
 """Upserts and deletes on plain Parquet, for clusters without a table format that has ``MERGE``.
 
-A table is a snapshot plus the deltas merged since::
-
-    snapshot-000000000000/   delta-000000000001/   _versions/000000000001.json
-
-A merge writes only its own changes and then publishes a small manifest. Until then readers see
-the previous version, and merging a published version again does nothing, so a job that stops
-anywhere can simply be run again. A table has one writer at a time.
+A table is a snapshot folder plus the delta folders merged since. A merge writes only its own
+changes, to a new folder, and then publishes a small manifest under ``_versions``. Until then
+readers see the previous version, and merging a published version again does nothing, so a job that
+stops anywhere can simply be run again. A table has one writer at a time.
 """
 
 import json
+import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +22,7 @@ from clickhub.sources.filesystem import Folder
 class _Manifest:
     snapshot: str
     deltas: list[str]
+    own_delta: str | None
     schema: dict
     note: dict
 
@@ -78,8 +77,8 @@ class KeyedTable:
     def replace(self, version: int, rows: DataFrame, note: dict | None = None) -> None:
         """Publish the rows as the whole table."""
         if not self._is_published(version):
-            snapshot = self._write("snapshot", version, rows)
-            self._publish(version, _Manifest(snapshot, [], rows.schema.jsonValue(), note or {}))
+            snapshot, schema = self._write("snapshot", version, rows), rows.schema.jsonValue()
+            self._publish(version, _Manifest(snapshot, [], None, schema, note or {}))
 
     def merge(
         self,
@@ -106,36 +105,34 @@ class KeyedTable:
         if current is None:
             self.replace(version, upserts, note)
             return
-        delta = changes.withColumnRenamed(deleted, "_deleted")
-        delta = delta.withColumn("_version", F.lit(version).cast("bigint"))
-        deltas = [*current.deltas, self._write("delta", version, delta)]
-        merged = _Manifest(current.snapshot, deltas, upserts.schema.jsonValue(), note or {})
-        if len(deltas) > self._max_deltas:
-            self.replace(version, self._rows(merged), note)
-        else:
-            self._publish(version, merged)
+        marked = changes.withColumnRenamed(deleted, "_deleted")
+        marked = marked.withColumn("_version", F.lit(version).cast("bigint"))
+        delta, schema = self._write("delta", version, marked), upserts.schema.jsonValue()
+        merged = _Manifest(current.snapshot, [*current.deltas, delta], delta, schema, note or {})
+        if len(merged.deltas) > self._max_deltas:
+            snapshot = self._write("snapshot", version, self._rows(merged))
+            merged = replace(merged, snapshot=snapshot, deltas=[])
+        self._publish(version, merged)
 
     def fold(self, version: int, updates: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate updates with the stored rows of their keys; merge and return the results.
 
         The aggregates must give back the columns that they read, as ``min(x).alias("x")`` does.
         """
-        reduced = updates.groupBy(*self._keys).agg(*aggregates)
-        stored = self.read(before=version, like=reduced).join(reduced, self._keys, "left_semi")
+        touched = updates.select(*self._keys).distinct()
+        stored = self.read(before=version, like=updates).join(touched, self._keys, "left_semi")
         self.merge(version, stored.unionByName(updates).groupBy(*self._keys).agg(*aggregates))
         return self.upserted(version)
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that a published version wrote."""
         manifest = self._manifest(before=version + 1)
-        delta = _folder_name("delta", version)
-        if not Folder(self._spark, f"{self._path}/{delta}").exists():
+        if manifest.own_delta is None:
             return self._rows(manifest)
-        changes = self._read_deltas(manifest, [delta])
-        return changes.where(~F.col("_deleted")).drop("_deleted", "_version")
+        return _upserts(self._read_deltas(manifest, [manifest.own_delta]))
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
-        """Folders that the newest versions don't use. Removing them is left to the operator."""
+        """Folders that the newest versions don't use. The table never removes any itself."""
         kept = self.versions()[-keep_versions:]
         if not kept:
             return []
@@ -160,9 +157,9 @@ class KeyedTable:
         self._manifests.publish_text(f"{version:012}.json", json.dumps(asdict(manifest)))
 
     def _write(self, kind: str, version: int, rows: DataFrame) -> str:
-        name = _folder_name(kind, version)
+        name = f"{kind}-{version:012}-{uuid.uuid4().hex[:8]}"
         clustered = rows.sortWithinPartitions(*self._cluster_by) if self._cluster_by else rows
-        clustered.write.mode("overwrite").parquet(f"{self._path}/{name}")
+        clustered.write.parquet(f"{self._path}/{name}")
         return name
 
     def _read_deltas(self, manifest: _Manifest, names: Sequence[str]) -> DataFrame:
@@ -178,13 +175,12 @@ class KeyedTable:
         changes = self._read_deltas(manifest, manifest.deltas)
         newest = F.max_by(F.struct("*"), F.struct("_version", ~F.col("_deleted")))
         changed = changes.groupBy(*self._keys).agg(newest.alias("_row")).select("_row.*")
-        upserts = changed.where(~F.col("_deleted")).drop("_deleted", "_version")
-        return upserts.unionByName(snapshot.join(changes, self._keys, "left_anti"))
+        return _upserts(changed).unionByName(snapshot.join(changes, self._keys, "left_anti"))
 
 
-def _folder_name(kind: str, version: int) -> str:
-    return f"{kind}-{version:012}"
+def _upserts(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col("_deleted")).drop("_deleted", "_version")
 
 
 def _version_of(folder_name: str) -> int:
-    return int(folder_name.rpartition("-")[2])
+    return int(folder_name.split("-")[1])

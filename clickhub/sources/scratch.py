@@ -26,7 +26,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder. It lasts as long as the current :func:`scratch_scope` or the application."""
+    """A new, empty folder. It lasts as long as the :func:`scratch_scope`, or the application."""
     folder = TemporaryFolder(spark, shared_root(spark), f"clickhub-{label}")
     _made_in_scope.get([]).append(folder)
     return folder.path
@@ -34,7 +34,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the scratch folders that are made inside the block, so that long runs don't pile up."""
+    """Discard the scratch folders that are made inside the block, so that they don't pile up."""
     made = []
     token = _made_in_scope.set(made)
     try:
@@ -45,14 +45,17 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Make the rows the Parquet table at ``path``, and return them as stored.
+def store(
+    rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists"
+) -> DataFrame:
+    """Write the rows as a Parquet table, and return them as stored.
 
     A partitioned table is rebalanced first: small partitions get one file and large ones many.
     """
     arranged = rows.hint("rebalance", partition_by) if partition_by else rows
-    arranged.write.parquet(path, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    arranged.write.parquet(path, mode=mode, partitionBy=partition_by)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def has_small_input(rows: DataFrame) -> bool:
-    """Whether all that the rows are computed from fits one task. An unknown size is large."""
+    """Whether every source of the rows fits one task. An unknown size counts as large."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
     return max(int(str(size)) for size in sizes) <= SMALL_INPUT_BYTES.read(rows.sparkSession)

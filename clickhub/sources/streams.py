@@ -18,7 +18,7 @@ class Pace:
     """How a streaming job takes its input."""
 
     interval: str | None = None
-    """Look for new files this often, such as ``1 minute``. By default, take what is there and stop."""
+    """Look for new files this often, as in ``1 minute``. By default take what is there and stop."""
 
     files_per_batch: int | None = None
     """The most files in one micro-batch, oldest first. By default there is no limit."""

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickhub.operators.weblog import WEBLOG_COLUMNS
+from clickhub.sources.inputs import no_rows
+from clickhub.sources.schemas import EXCLUDED_PAGES
 
 FIELD_SEPARATOR = "\x01"
 
@@ -19,7 +21,7 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_excluded_pages(spark: SparkSession, path: str | None) -> DataFrame:
     """An exclusion list kept as text, one ``request`` per line. No path excludes nothing."""
     if path is None:
-        return spark.range(0).select(F.lit("").alias("request"))
+        return no_rows(spark, EXCLUDED_PAGES)
     return spark.read.text(path).select(F.col("value").alias("request"))
 
 
@@ -31,13 +33,13 @@ def delimited_record() -> Column:
 
 def write_delimited_log(weblog: DataFrame, path: str) -> None:
     """Write one :func:`delimited_record` per line."""
-    weblog.select(delimited_record()).write.mode("overwrite").text(path)
+    weblog.select(delimited_record()).write.text(path)
 
 
 def write_pageview_text(page_views: DataFrame, path: str) -> None:
     """Write lines of ``(record,session,visit_step,page_staylong)``, keeping the rows' order."""
     parts = F.concat_ws(",", delimited_record(), "session", "visit_step", "page_staylong")
-    page_views.select(F.concat(F.lit("("), parts, F.lit(")"))).write.mode("overwrite").text(path)
+    page_views.select(F.concat(F.lit("("), parts, F.lit(")"))).write.text(path)
 
 
 def read_pageview_text(spark: SparkSession, path: str) -> DataFrame:

@@ -54,7 +54,8 @@ class OrderMatches:
         columns = ["order_id", "placed.guid", "placed.at"]
         older = self._orders.read(before=batch, like=new_orders).select(*columns)
         reopened = keep_near(older, new_views, ["guid"], "at", TOLERANCE_MS, TOLERANCE_MS)
-        orders = stack(new_orders.select(*columns), reopened.join(new_orders, "order_id", "left_anti"))
+        reopened = reopened.join(new_orders, "order_id", "left_anti")
+        orders = stack(new_orders.select(*columns), reopened)
         views = self._views.read(before=batch + 1)
         self._matches.apply(batch, _match(orders, views), deleted="is_offline")
 

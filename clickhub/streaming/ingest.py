@@ -32,7 +32,7 @@ def read_loaded_entries(spark: SparkSession, output: str) -> DataFrame:
 
 
 def account_for_polls(entries: DataFrame) -> DataFrame:
-    """Per poll batch, counts to check a load against its source, and the position to resume from."""
+    """Per poll batch, counts to check a load against its source, and the position to resume at."""
     images = F.concat("row_images.before_cols", "row_images.after_cols")
     values = F.coalesce(F.flatten(F.array_compact(images))["col_value"], F.array())
     return (

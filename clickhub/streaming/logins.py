@@ -83,7 +83,7 @@ def alert_on_failed_logins(
 
 
 def stream_failed_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts on three failed credential lookups in a row within a minute, from the lookup stream."""
+    """Alerts on three failed credential lookups in a row within a minute, raised from a stream."""
     output, checkpoint = job_folders(spark)
     source = stream_source(data_dir, "user_lookups")
     accounts = read_table(spark, data_dir, "user_accounts")

@@ -21,7 +21,8 @@ from clickhub.operators.weblog import (
     tag_event_date,
 )
 from clickhub.plans.warehouse.tables import schema_of
-from clickhub.sources.inputs import read_table, stream_source
+from clickhub.sources.filesystem import Folder
+from clickhub.sources.inputs import no_rows, read_table, stream_source
 from clickhub.sources.keyed_table import KeyedTable
 from clickhub.sources.schemas import ACCESS_LOG
 from clickhub.sources.streams import TEXT_SCHEMA, UNTIL_DRAINED, Pace, await_all, job_folders
@@ -60,6 +61,9 @@ def route_log_stream(
 
 def read_routed_lines(spark: SparkSession, output: str) -> DataFrame:
     """Each landed ``line`` with its ``event_time``."""
+    is_empty = not any(name.startswith("event_time=") for name in Folder(spark, output).names())
+    if is_empty:
+        return no_rows(spark, "event_time string, line string")
     landed = spark.read.schema(f"{TEXT_SCHEMA}, event_time string").text(output)
     folder = F.col("folder")
     tag = F.when(is_digest_folder(folder), F.col("event_time")).otherwise(folder)
@@ -102,7 +106,7 @@ def stream_clean_weblog(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_log_stream(
     spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_DRAINED
 ) -> list[StreamingQuery]:
-    """Write each on-time line once to ``lines``, and all rows that aren't on time to ``not_on_time``.
+    """Write each on-time line once to ``lines``, and all other rows to ``not_on_time``.
 
     A line is forgotten as soon as no copy of it can be on time any more.
     """
@@ -179,5 +183,6 @@ def count_traffic_stream(
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors, visitors and bytes in sliding ten-minute windows of event time."""
     output, checkpoint = job_folders(spark)
-    await_all(count_traffic_stream(spark, stream_source(data_dir, "access_log"), output, checkpoint))
+    source = stream_source(data_dir, "access_log")
+    await_all(count_traffic_stream(spark, source, output, checkpoint))
     return traffic_window_table(spark, output).read()

@@ -30,7 +30,7 @@ PAYMENT_TERM_MS = 15 * MINUTE * 1000
 
 
 def unseen_entries(entries: DataFrame, batch: int, output: str) -> DataFrame:
-    """The entries of a micro-batch whose position was delivered neither before it nor earlier in it."""
+    """The entries of a micro-batch whose position hasn't come before, in it or an earlier one."""
     seen = KeyedTable(entries.sparkSession, f"{output}/positions", POSITION, cluster_by=POSITION)
     firsts = entries.groupBy(*reversed(POSITION)).agg(F.min(F.struct(*DELIVERY)).alias("first"))
     firsts = firsts.select(*POSITION, "first.*")
@@ -113,7 +113,8 @@ def flag_unpaid_orders(
     orders = KeyedTable(spark, f"{output}/orders", ["order_id"])
     unpaid = unpaid_orders_table(spark, output)
     is_order = is_table(ORDERS)
-    placed = in_log_order(F.col("execute_time").alias("ordered_at"), cell("user_id").alias("user_id"))
+    ordered_at = F.col("execute_time").alias("ordered_at")
+    placed = in_log_order(ordered_at, cell("user_id").alias("user_id"))
     deadline = F.col("placed.ordered_at") + term_ms
 
     def update(entries: DataFrame, batch: int) -> None:

@@ -30,7 +30,7 @@ POLL_HEADERS = ("batch_id", "records")
 def publish_changes(
     changes: DataFrame, topic: Topic, encoding: str, checkpoint: str, pace: Pace = UNTIL_DRAINED
 ) -> StreamingQuery:
-    """Publish a stream of row changes, one message each. They are keyless unless they have a ``key``."""
+    """Publish a stream of row changes as one message each, keyless unless they have a ``key``."""
     return topic.publish_stream(encode_changes(changes, encoding), checkpoint, pace)
 
 

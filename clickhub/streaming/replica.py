@@ -58,5 +58,6 @@ def replicate_topics(
 def stream_topic_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source tables' current rows, replicated from the Protobuf change topics as a stream."""
     output, checkpoint = job_folders(spark)
-    await_all(replicate_topics(spark, stream_source(data_dir, "topic_messages"), output, checkpoint))
+    source = stream_source(data_dir, "topic_messages")
+    await_all(replicate_topics(spark, source, output, checkpoint))
     return replica_table(spark, output).read()

@@ -4,7 +4,7 @@ Both jobs keep their state in tables and treat each micro-batch as a batch job.
 hand all rows of a robot to one task, and ``session_window`` drops lines behind its watermark.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,7 +14,7 @@ from clickhub.operators.sessions import STANDARD_RULE, by_visitor, sessionize
 from clickhub.operators.weblog import add_time, clean_lines, keep_timed
 from clickhub.plans.warehouse.visit_table import VisitTable
 from clickhub.sources.filesystem import Folder
-from clickhub.sources.inputs import read_table, stream_source
+from clickhub.sources.inputs import no_rows, read_parquet, read_table, stream_source
 from clickhub.sources.schemas import ACCESS_LOG
 from clickhub.sources.scratch import store
 from clickhub.sources.streams import UNTIL_DRAINED, Pace, await_all, job_folders
@@ -74,12 +74,12 @@ class PageViewLog:
         waiting, horizon = self._waiting_after(batch - 1)
         is_usable = is_on_time() if horizon is None else is_on_time() & (F.col("ts") >= horizon)
         set_aside = requests.where(~is_usable).select("seq", "received_at", "line")
-        store(set_aside, f"{self._path}/not_on_time/batch={batch}")
+        store(set_aside, f"{self._path}/not_on_time/batch={batch}", mode="overwrite")
 
         received = period(epoch_millis(F.col("received_at")), 1000).alias("received")
         new = requests.where(is_usable).select("guid", "ts", "seq", "request", received)
         views = sessionize(by_visitor(stack(waiting, new)), resume=True).rows
-        views = store(views.select(*waiting.columns), self._state_folder(batch))
+        views = store(views.select(*waiting.columns), self._state_folder(batch), mode="overwrite")
         self._append(views.where(_is_final(_horizon(views))), batch)
 
     def close(self) -> None:
@@ -92,17 +92,16 @@ class PageViewLog:
         self._append(self._waiting_after(last - 1)[0], last)
 
     def read(self) -> DataFrame:
-        return self._spark.read.schema(self._VIEWS).parquet(f"{self._path}/views").drop("batch")
+        return read_parquet(self._spark, f"{self._path}/views", self._VIEWS).drop("batch")
 
     def _state_folder(self, batch: int) -> str:
         """Two folders take turns, so a batch that is run again still finds the one before it."""
         return f"{self._path}/state/{batch % 2}"
 
     def _waiting_after(self, batch: int) -> tuple[DataFrame, int | None]:
-        reader = self._spark.read.schema(self._STATE)
         if batch < 0:
-            return reader.parquet(), None
-        views = reader.parquet(self._state_folder(batch))
+            return no_rows(self._spark, self._STATE), None
+        views = read_parquet(self._spark, self._state_folder(batch), self._STATE)
         horizon = _horizon(views)
         return views.where(~_is_final(horizon)), horizon
 
@@ -116,14 +115,14 @@ class PageViewLog:
             "visit_step",
             "page_staylong",
         )
-        store(rows, f"{self._path}/views/batch={batch}")
+        store(rows, f"{self._path}/views/batch={batch}", mode="overwrite")
 
 
 def _horizon(views: DataFrame) -> int | None:
     return views.agg(F.max("received") - MAX_DELAY_SECONDS).first()[0]
 
 
-def _is_final(horizon: int | None):
+def _is_final(horizon: int | None) -> Column:
     return F.col("ts") + STANDARD_RULE.max_gap < F.lit(horizon)
 
 

@@ -2,7 +2,8 @@ WITH attempts AS (
     SELECT DISTINCT lookup_id, username, requested_at,
         NOT EXISTS (
             SELECT 1 FROM user_accounts AS account
-            WHERE account.username = lookup.username AND account.password_hash = lookup.password_hash
+            WHERE account.username = lookup.username
+                AND account.password_hash = lookup.password_hash
         ) AS failed
     FROM user_lookups AS lookup
     WHERE lookup_kind = 'credentials' AND username IS NOT NULL

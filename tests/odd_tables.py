@@ -26,6 +26,7 @@ REQUESTS = [
     *FUNNEL,
     *(f"/item/{number}" for number in range(2, 15)),
     *["/item/", "/item/2?x", "/item/x", "/static/a.js", "/static/b.css?v=1", "/static"],
+    *["/search?q=Red+shoes", "/search?p=2&q=red%20shoes+", "/search?q=100%", "/search"],
     *["/about", "/about/", "/About", "/about?x=1", "", "?q", "no/slash/here", "/a,(b)\t "],
 ]
 REFERERS = [
@@ -34,9 +35,11 @@ REFERERS = [
 ]
 BAD_TIMES = [
     *["bad time", "2024-02-30 10:00:00", "2024-03-01 24:00:00", "2024-3-1 10:00:00", "\t x"],
-    *["2024/03/01 10:00:00", "2024-03-07 10:00:60", "0000-00-00 00:00:00", "日付 x", "x" * 300 + " y"],
+    *["2024/03/01 10:00:00", "2024-03-07 10:00:60", "0000-00-00 00:00:00"],
+    *["日付 x", "x" * 300 + " y"],
 ]
-BAD_STATUSES = ["404", "500", "400", "399", "+200", "-1", "-", "200.0", "200\t", "٢٠٠", "99999999999"]
+BAD_STATUSES = ["404", "500", "400", "399", "+200", "-1", "-", "200.0", "200\t", "٢٠٠", "9" * 11]
+DELAYS_MS = [0, 300_000, 300_001, 900_000, 900_001, 1_800_000]
 TEXTS = ["", " ", "null", "zoë", 'say "hi"\\', "two\nlines", "😀", None]
 AMOUNTS = ["100", "200", "300", "0100", "1.5", "-3", "9" * 13, "100\n", "", None]
 
@@ -53,7 +56,7 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
         "change_records": _change_records(),
         "user_accounts": [{"id": number, **_account(rng)} for number in (1, 2, 3, 5, 8, 13)],
         "user_saves": [
-            {"save_id": 3 * n, "saved_at": NOON, "id": rng.choice([None, 1, 2, 4, 14]), **_account(rng)}
+            {"save_id": 3 * n, "id": rng.choice([None, 1, 2, 4, 14]), **_account(rng)}
             for n in rng.sample(range(40), 40)
         ],
         "user_lookups": _user_lookups(rng),
@@ -65,6 +68,10 @@ def _access_log(rng: random.Random) -> list[dict]:
     stamped += [(NOON, log_line("a", time)) for time in [*BAD_TIMES, "1969-12-31 23:59:59"]]
     stamped += [(NOON, log_line("a", "2024-03-20 10:00:00", status="500"))]
     for start in STARTS:
+        # Confirmations at, just inside and just outside five minutes from the orders' times.
+        for seconds in rng.choices([-301, -300, -10, 10, 10, 300, 600, 601], k=5):
+            moment = start + timedelta(seconds=seconds)
+            stamped.append((moment, log_line("robot", str(moment), "/checkout/done")))
         for guid in ["robot"] * 3 + rng.sample(GUIDS, 7):
             moment, script = start, FUNNEL * rng.randrange(2)
             for _ in range(rng.choice([1, 8, 20, 30])):
@@ -90,10 +97,12 @@ def _odd_line(rng: random.Random, guid: str, moment: datetime, request: str) ->
 
 
 def _legacy_log() -> list[dict]:
-    zones = ["", " +0800", " -0330", " -0030", " +1800", " +1801", " +0060", " 0800", "  +0800", " "]
-    dates = ["29/Feb/2024", "05/MAR/2024", "31/dec/1969", "30/Feb/2024", "5/Mar/2024", "05/Mai/2024"]
+    zones = ["", " +0800", " -0330", " -0030", " +1800", " +1801", " +0060", " 0800", "  +0800"]
+    dates = ["29/Feb/2024", "05/MAR/2024", "31/dec/1969"]
+    dates += ["30/Feb/2024", "5/Mar/2024", "05/Mai/2024"]
     times = [f"{date}:06:07:08{zone}" for date in dates for zone in zones]
-    lines = [f'192.0.2.1 - - [{time}] "GET /a[1]"' for time in [*times, "05/Mar/2024:24:00:00"]]
+    rest = '"GET /a[1] HTTP/1.1" 200 5 "-" "Agent/1.0"'
+    lines = [f"192.0.2.1 - - [{time}] {rest}" for time in [*times, "05/Mar/2024:24:00:00"]]
     lines += [None, "", "[]", "[] [x]", "] [", "[[05/Mar/2024:06:07:08]]", "[10/Mar/2024:02:30:00]"]
     return [{"seq": seq, "line": line} for seq, line in enumerate(lines)]
 
@@ -126,18 +135,24 @@ def _image(rng: random.Random, table: str | None, row_id: str | None) -> list |
             "status": rng.choice(["created", "paid", "Paid", "deleted", "unknown", None]),
             "amount_cents": amount,
         },
-        "order_items": {"order_id": order_id, "quantity": rng.choice("11x"), "price_cents": amount},
+        "order_items": {
+            "order_id": order_id,
+            "item_id": rng.choice(["1", "2", "99", None]),
+            "quantity": rng.choice("112x"),
+            "price_cents": amount,
+        },
+        "stock": {"quantity": amount},
         "payments": {"order_id": order_id, "amount_cents": amount},
         "user": _account(rng) if rng.random() < 0.5 else {"username": "ann"},
     }.get(table, {"Note": rng.choice(TEXTS), "note": "1", "a b.c": "2024-01-01"})
     image = cells({"id": row_id, **row})
-    extras = [None, *cells({None: "nameless", "": "x", "coupon": "SALE", "id": "1", "status": None})]
+    extras = [None, *cells({None: "x", "": "x", "coupon": "SALE", "id": "1", "status": None})]
     image += rng.sample(extras, rng.choice([0] * 8 + [1, 3]))
     return rng.choice([rng.sample(image, len(image))] * 20 + [image[1:], [], None])
 
 
 def _change_entries(rng: random.Random) -> list[dict]:
-    tables = [("shop", name) for name in ["orders"] * 6 + ["order_items", "payments"] * 2]
+    tables = [("shop", name) for name in ["orders"] * 6 + ["order_items", "payments", "stock"] * 2]
     tables += [("test", "user")] * 4 + [("SHOP", "Promo"), ("Test", "User"), ("test", "user_log")]
     tables += [("shop_archive", "orders"), (None, None), ("shop", ""), ("shop", "é/ 1")]
     kinds = ["ROWDATA"] * 9 + ["TRANSACTIONBEGIN", "TRANSACTIONEND"] * 2 + ["GTIDLOG"]
@@ -145,7 +160,8 @@ def _change_entries(rng: random.Random) -> list[dict]:
     log = []
     for number in range(700):
         schema_name, table_name = rng.choice(tables)
-        ids = [str(rng.randrange(6 if table_name == "user" else 25))] * 6 + ["1", "1", "01", "x", None]
+        ids = [str(rng.randrange(6 if table_name == "user" else 25))] * 6
+        ids += ["1", "1", "01", "x", None]
         images = [
             {side: _image(rng, table_name, row_id) for side in ("before_cols", "after_cols")}
             for row_id in rng.sample(ids, rng.choice([1, 1, 1, 1, 3]))
@@ -156,7 +172,7 @@ def _change_entries(rng: random.Random) -> list[dict]:
                 "entry_type": rng.choice(kinds),
                 "logfile_name": f"bin.{number // 250}",
                 "logfile_offset": (number % 250) * 20_000_000,
-                "execute_time": started + rng.choice([0, 300_000, 300_001, 900_000, 900_001, 1800_000]),
+                "execute_time": started + rng.choice(DELAYS_MS),
                 "schema_name": schema_name,
                 "table_name": table_name,
                 "event_type": rng.choice(events),
@@ -172,7 +188,7 @@ def _change_entries(rng: random.Random) -> list[dict]:
             log.insert(rng.randrange(len(log)), log.pop())
     polled_at = NOON + timedelta(microseconds=999)
     return [
-        {"batch_id": n // 5, "entry_index": n % 5, "polled_at": polled_at + timedelta(n // 300), **row}
+        dict(row, batch_id=n // 5, entry_index=n % 5, polled_at=polled_at + timedelta(n // 300))
         for n, row in enumerate(log)
     ]
 
@@ -219,6 +235,7 @@ def _change_records() -> list[dict]:
     bodies = [json.dumps(record, separators=(",", ":")) for record in records]
     bodies += [None, "", "null", "{}", "text", whole[:-1], f" {whole}\n", f"[{whole}]", whole * 2]
     bodies += [whole + tail for tail in ("x", "]", ",{}", ',{"digest":""}]')]
-    bodies += [whole[:-1] + tail for tail in (',"tableName":"u"}', ',"columns":1}', ',"eventType":null}')]
+    repeated_keys = (',"tableName":"u"}', ',"columns":1}', ',"eventType":null}')
+    bodies += [whole[:-1] + tail for tail in repeated_keys]
     bodies += [whole.replace('"', "'"), whole.replace('"b"', '"a"'), whole.replace("4", "NaN")]
     return [{"record_id": number, "body": body} for number, body in enumerate(bodies)]

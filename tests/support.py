@@ -114,7 +114,8 @@ def log_line(guid="a", at=0, request="/", status="200", user="-", referer='"-"')
     """A log line. ``at`` is seconds after noon on 2024-03-01, or the time's text."""
     time = at if isinstance(at, str) else NOON + timedelta(seconds=at)
     agent = '"Agent/1.0 (X11; Linux)"'
-    return f'{guid} 192.0.2.1 {user} - {time} "GET {request} HTTP/1.1" {status} 10 {referer} {agent}'
+    outcome = f"{status} 10 {referer} {agent}"
+    return f'{guid} 192.0.2.1 {user} - {time} "GET {request} HTTP/1.1" {outcome}'
 
 
 def collected(lines: list[str], first_seq: int = 0) -> list[dict]:

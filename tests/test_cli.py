@@ -25,7 +25,8 @@ def test_list_names_every_report(run, capsys):
 
 def test_report_writes_its_result(run, spark, odd, tmp_path):
     run("report", "lookup_users_by_id", data_dir=odd.path, output=tmp_path / "out")
-    assert values(spark.read.parquet(f"{tmp_path}/out")) == values(odd.expected("lookup_users_by_id"))
+    expected = odd.expected("lookup_users_by_id")
+    assert values(spark.read.parquet(f"{tmp_path}/out")) == values(expected)
 
 
 def test_daily_job_then_yesterday(run, spark, tmp_path):
@@ -33,7 +34,8 @@ def test_daily_job_then_yesterday(run, spark, tmp_path):
     source.write_text(f"{log_line(request='/a')}\n{log_line(request='/b')}\n")
     excluded.write_text("/b\n")
     run("daily-etl", source=source, warehouse=warehouse, dt="20240229", excluded=excluded)
-    run("extract-days", warehouse=warehouse, output=tmp_path / "out", offsets=-1, run_date="2024-03-01")
+    days = {"offsets": -1, "run_date": "2024-03-01"}
+    run("extract-days", warehouse=warehouse, output=tmp_path / "out", **days)
     assert values(spark.read.parquet(f"{tmp_path}/out"), "request", "day_offset") == [("/a", -1)]
 
 

@@ -18,7 +18,8 @@ def test_unique_visitors(dataset):
     periods = defaultdict(list)
     for view in dataset.expected("timed_requests", "ts, guid, remote_addr"):
         day = view["ts"].date()
-        for key in [("day", str(day)), ("week", str(day - timedelta(day.weekday()))), ("all", "all")]:
+        monday = day - timedelta(day.weekday())
+        for key in [("day", str(day)), ("week", str(monday)), ("all", "all")]:
             periods[key].append(view)
 
     estimates = dataset.result("approx_unique_visitors")
@@ -27,7 +28,8 @@ def test_unique_visitors(dataset):
         views = periods[row["grain"], row["period"]]
         assert row["pageviews"] == len(views)
         for figure, field in (("visitors", "guid"), ("addresses", "remote_addr")):
-            assert row[figure] == pytest.approx(len({view[field] for view in views}), rel=0.05, abs=2)
+            exact = len({view[field] for view in views})
+            assert row[figure] == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_dwell_percentiles(dataset):

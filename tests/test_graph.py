@@ -17,7 +17,8 @@ def test_search_follows_a_ladder_to_its_end(spark, length, tail_links):
     ]
     links = spark.createDataFrame([*links, ("island", "a3")], "source string, target string")
     roots = spark.createDataFrame([("a0",)], "node string")
-    expected = [(f"{side}{rung}", rung, f"a{rung - 1}") for side in "ab" for rung in range(1, length + 1)]
+    rungs = range(1, length + 1)
+    expected = [(f"{side}{rung}", rung, f"a{rung - 1}") for side in "ab" for rung in rungs]
     assert values(breadth_first(roots, links, tail_links)) == sorted([("a0", 0, None), *expected])
 
 

@@ -120,7 +120,10 @@ def test_the_two_ways_to_collapse_a_poll(spark):
         rows = to_rows(operator(frame(spark, "change_entries", polls)).orderBy("batch_id"))
         return [(row["event_type"], row["cols"]) for row in rows]
 
-    assert collapsed(last_change_per_batch) == [("delete", cells({"id": "9", "y": "c"})), ("alter", [])]
+    assert collapsed(last_change_per_batch) == [
+        ("delete", cells({"id": "9", "y": "c"})),
+        ("alter", []),
+    ]
     assert collapsed(merge_batch_columns) == [
         ("delete", cells({"id": "9", "x": "b", "y": "c"})),
         ("alter", cells({"id": "1", "x": "b"})),
@@ -145,7 +148,8 @@ def read_record(body: str | None) -> dict:
     if None in header.values():
         return rejected("missing_field")
     for name in ("logfile_offset", "execute_time"):
-        if not re.fullmatch("[+-]?[0-9]+", header[name]) or not -(2**63) <= int(header[name]) < 2**63:
+        is_integer = re.fullmatch("[+-]?[0-9]+", header[name])
+        if not is_integer or not -(2**63) <= int(header[name]) < 2**63:
             return rejected("bad_number")
         header[name] = int(header[name])
     columns = record.get("columns")
@@ -163,7 +167,8 @@ def test_loose_records(dataset):
 
 def test_rejected_bodies_are_quarantined_unchanged(spark, odd, tmp_path):
     sort_records(odd.table("change_records"), str(tmp_path))
-    rejected = [row for row in odd.rows("change_records") if read_record(row["body"])["reject_reason"]]
+    records = odd.rows("change_records")
+    rejected = [row for row in records if read_record(row["body"])["reject_reason"]]
     stored = spark.read.parquet(f"{tmp_path}/quarantine")
     assert values(stored, "record_id", "body") == values(rejected)
 

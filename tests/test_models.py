@@ -7,7 +7,15 @@ import pandas as pd
 import pytest
 
 from clickhub.plans.models.training import TRAINING_END
-from tests.support import Dataset, assert_same_rows, collected, log_line, values, without, write_tables
+from tests.support import (
+    Dataset,
+    assert_same_rows,
+    collected,
+    log_line,
+    values,
+    without,
+    write_tables,
+)
 
 HABITS = ["visits", "pageviews", "total_seconds", "conversions"]
 MODELS = [
@@ -106,7 +114,8 @@ def test_conversion_scores_rank_well_and_are_calibrated(shop):
 def test_every_later_move_gets_distinct_known_guesses(dataset):
     learned, asked = moves_by_period(dataset)
     predicted = dataset.result("next_page_prediction")
-    assert values(predicted, "seq", "from_page", "next_page") == values(asked, "seq", "page", "next_page")
+    true_moves = values(asked, "seq", "page", "next_page")
+    assert values(predicted, "seq", "from_page", "next_page") == true_moves
     possible = min(3, len(learned))
     for guesses in set(values(predicted, "guess_1", "guess_2", "guess_3")):
         assert len(set(guesses[:possible]) & learned.keys()) == possible
@@ -152,7 +161,8 @@ def standardized(visitors: pd.DataFrame) -> pd.DataFrame:
 
 def test_visitors_lie_nearest_to_their_own_segment(dataset):
     rows = dataset.result("visitor_segments")
-    assert values(rows, "guid", *HABITS) == values(dataset.expected("visitor_profiles"), "guid", *HABITS)
+    profiles = dataset.expected("visitor_profiles")
+    assert values(rows, "guid", *HABITS) == values(profiles, "guid", *HABITS)
     visitors = pd.DataFrame(rows)
     assert visitors.segment.between(0, 4).all()
     assert visitors.groupby(HABITS).segment.nunique().max() == 1
@@ -176,7 +186,8 @@ def test_the_forecast_beats_a_constant(shop):
     started = Counter(row["intime"][:13] for row in shop.expected("visit_summaries", "intime"))
     mean = sum(n for hour, n in started.items() if "2024-02-19" <= hour < "2024-03-04") / 336
     week = pd.DataFrame(shop.result("hourly_visits_forecast"))
-    assert week.log_hour.nunique() == 168 and list(week.visits) == [started[x] for x in week.log_hour]
+    assert week.log_hour.nunique() == 168
+    assert list(week.visits) == [started[hour] for hour in week.log_hour]
     assert (week.forecast - week.visits).abs().mean() <= 0.8 * (mean - week.visits).abs().mean()
 
 
@@ -186,4 +197,4 @@ def test_nothing_leaks_from_after_the_training_period(spark, sample, tmp_path):
     tables = {"access_log": lines, "excluded_pages": sample.rows("excluded_pages")}
     cut = Dataset(spark, write_tables(tmp_path, tables))
     for name in ("hourly_visits_forecast", "item_recommendations"):
-        assert_same_rows(without(cut.result(name), "visits"), without(sample.result(name), "visits"))
+        assert_same_rows(*[without(tables.result(name), "visits") for tables in (cut, sample)])

@@ -7,7 +7,8 @@ from tests.support import REPORTS
 
 def plan_of(dataset, name: str) -> str:
     result = REPORTS[name](dataset.spark, dataset.path)
-    return dataset.spark._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+    execution = result._jdf.queryExecution()
+    return dataset.spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
 
 
 def shuffles(plan: str) -> int:
@@ -37,4 +38,5 @@ def test_relative_days_prune_partitions(sample):
 
 
 def test_a_table_filter_reaches_the_change_feed_scan(sample):
-    assert re.search(r"PushedFilters: .*EqualTo\(table_name,orders\)", plan_of(sample, "orders_as_of"))
+    plan = plan_of(sample, "orders_as_of")
+    assert re.search(r"PushedFilters: .*EqualTo\(table_name,orders\)", plan)

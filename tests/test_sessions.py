@@ -41,7 +41,8 @@ def test_stitched_chunks_equal_one_pass(requests, chunk_seconds, inclusive):
     provisional = chunk_sessions(requests, chunk_seconds, rule)
     corrections = stitch_fragments(session_fragments(provisional), rule)
     whole = sessionize(by_visitor(requests), rule).rows
-    assert values(repair_boundary_sessions(provisional, corrections), *STEPS) == values(whole, *STEPS)
+    repaired = repair_boundary_sessions(provisional, corrections)
+    assert values(repaired, *STEPS) == values(whole, *STEPS)
 
 
 def test_stitching_stores_the_views_before_and_after(spark, requests, tmp_path):

@@ -49,7 +49,8 @@ def test_a_version_is_published_once_and_in_order(spark, table):
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, table):
     table.merge(0, pairs(spark, a=1))
     with pytest.raises(Exception, match="task lost"):
-        table.merge(1, pairs(spark, a=2).withColumn("value", F.raise_error("task lost").cast("int")))
+        failure = F.raise_error("task lost").cast("int")
+        table.merge(1, pairs(spark, a=2).withColumn("value", failure))
     assert values(table.read()) == [("a", 1)]
     table.merge(1, pairs(spark, a=3))
     assert values(table.read()) == [("a", 3)]

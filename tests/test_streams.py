@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from clickhub.functions.times import iso_text
 from clickhub.operators.encoding import CHANGE, decode_changes, decode_json_changes
 from clickhub.plans.warehouse.visit_table import VisitTable
 from clickhub.sources.change_feed import write_entry_json
@@ -88,7 +89,8 @@ def lines_where(odd, condition):
 
 
 def test_routing(spark, odd, feed):
-    feed.run(job(logs.route_log_stream, spark), text=[row["line"] for row in odd.rows("access_log")])
+    lines = [row["line"] for row in odd.rows("access_log")]
+    feed.run(job(logs.route_log_stream, spark), text=lines)
     expected = [(row["event_time"], row["line"] or "") for row in odd.expected("parsed_lines")]
     assert values(logs.read_routed_lines(spark, feed.output)) == sorted(expected)
     folders = {path.name for path in Path(feed.output).glob("event_time=*")}
@@ -151,7 +153,7 @@ def test_a_long_visit_carries_its_steps_on_with_little_state(spark, tmp_path):
             *[F.lit("x").alias(name) for name in ("guid", "request", "line")],
             F.col("id").alias("seq"),
             ts.alias("ts"),
-            (F.expr("TIMESTAMP_NTZ '1970-01-01'") + ts.cast("interval second")).alias("received_at"),
+            iso_text(ts).cast("timestamp_ntz").alias("received_at"),
         )
         log.add(requests, batch)
         assert log.read().count() == 20 * batch + 14
@@ -164,7 +166,8 @@ def test_a_long_visit_carries_its_steps_on_with_little_state(spark, tmp_path):
 def test_change_relay(spark, odd, feed):
     def start(source, sink, checkpoint, pace):
         topic = Topic(sink, "changes")
-        return relay.relay_change_stream(spark, source, topic, checkpoint, encoding="json", pace=pace)
+        settings = {"encoding": "json", "pace": pace}
+        return relay.relay_change_stream(spark, source, topic, checkpoint, **settings)
 
     feed.run(start, change_entries=odd.rows("change_entries"))
     texts = read_published(spark, feed.output).select(F.col("value").cast("string"))

@@ -83,7 +83,8 @@ def test_replicas_follow_columns_as_they_come_go_and_widen(spark, tmp_path):
         return replicas.table("shop", "a").read().drop("_row_id")
 
     assert dict(after(2).dtypes) == {"fax": "string", "id": "bigint", "price": "bigint"}
-    assert values(after(4), "id", "fax", "since") == [(1, "007", None), (3, None, date(2024, 2, 29))]
+    leap_day = date(2024, 2, 29)
+    assert values(after(4), "id", "fax", "since") == [(1, "007", None), (3, None, leap_day)]
     assert values(after(5), "id", "price") == [(1, 10), (3, None), (4, Decimal("2.5"))]
     for count in (6, 3):
         assert values(after(count), "id", "price") == [(1, "10"), (3, "free"), (4, "2.5")]
@@ -96,7 +97,8 @@ def test_replicas_hold_the_live_rows_of_subscribed_tables(sample, odd):
         stored = dataset.result("typed_table_replicas")
         live = [row for row in dataset.expected("live_rows") if row["is_subscribed"]]
         for row in stored:
-            row["texts"] = sorted(str(x) for x in json.loads(row["row_json"]).values() if x is not None)
+            typed = json.loads(row["row_json"]).values()
+            row["texts"] = sorted(str(value) for value in typed if value is not None)
         for row in live:
             row["texts"] = sorted(text for text in row["cell"].values() if text is not None)
         assert values(stored, *key, "texts") == values(live, *key, "texts")

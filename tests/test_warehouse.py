@@ -39,7 +39,8 @@ def contents(warehouse, days=None):
 
 def test_daily_job_builds_three_tables_whatever_the_line_order(spark, slicing_spark, tmp_path):
     lines = [log_line("a", 0, "/b"), log_line("a", 0, "/a"), log_line("a", 1800, "/c")]
-    lines += [log_line("b", NEXT_DAY)] * 20 + [log_line(request="/about"), log_line(status="404"), ""]
+    lines += [log_line("b", NEXT_DAY)] * 20
+    lines += [log_line(request="/about"), log_line(status="404"), ""]
     stored = []
     for run, session in enumerate([spark, slicing_spark]):
         random.Random(run).shuffle(lines)
@@ -85,7 +86,8 @@ def test_late_lines_rebuild_their_day_once_and_leave_other_files(spark, excluded
         return {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/dt=20240302/*")}
 
     warehouse = Warehouse(spark, str(tmp_path))
-    backfill_days(lines_of(spark, [log_line(at=at) for at in (0, 3000, NEXT_DAY)]), excluded, warehouse)
+    early = lines_of(spark, [log_line(at=at) for at in (0, 3000, NEXT_DAY)])
+    backfill_days(early, excluded, warehouse)
     untouched = files_of_second_day()
     for _ in range(2):
         add_late_lines(lines_of(spark, [log_line(at=1500)], 10), excluded, warehouse, "late")
@@ -98,7 +100,7 @@ def test_loads_extend_and_join_stored_visits_and_apply_once(spark, excluded, tmp
     table = VisitTable(spark, str(tmp_path))
     loads = {1: [0, 3600, 9000], 2: [1800], 3: [-1800]}
     for load in (1, 2, 2, 3, 1):
-        lines = lines_of(spark, [log_line(at=at, request=f"/{at}") for at in loads[load]], 10 * load)
+        lines = lines_of(spark, [log_line("a", at, f"/{at}") for at in loads[load]], 10 * load)
         table.add(keep_timed(clean_lines(lines, excluded)), load)
     assert values(table.read(), "inpage", "outpage", "pagevisits", "last_load") == [
         ("/-1800", "/3600", 4, 3),

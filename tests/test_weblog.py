@@ -104,7 +104,8 @@ def test_agents(spark):
 
 
 def test_device_breakdown_accounts_for_every_visit(sample):
-    groups, sources = sample.result("visits_by_device_and_browser"), sample.expected("referrer_sources")
+    groups = sample.result("visits_by_device_and_browser")
+    sources = sample.expected("referrer_sources")
     for figure in ("visits", "pageviews", "bounces", "conversions"):
         assert sum(row[figure] for row in groups) == sum(row[figure] for row in sources)
     assert {"desktop", "mobile", "tablet", "robot"} <= {row["device_class"] for row in groups}

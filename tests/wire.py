@@ -2,7 +2,7 @@
 
 from tests.support import cells
 
-HEADER = ("logfile_name", "logfile_offset", "execute_time", "schema_name", "table_name", "event_type")
+HEADER = "logfile_name logfile_offset execute_time schema_name table_name event_type".split()
 FIELD_NUMBERS = {"standard": (1, 2, 3, 4, 5, 6, 7), "legacy": (15, 14, 1, 2, 3, 4, 5)}
 
 
@@ -31,7 +31,8 @@ def decode(layout: str, payload: bytes | None) -> dict | None:
     try:
         for number, value in _fields(list(payload)):
             if isinstance(value, bytes) and number == map_number:
-                pair = {n: v.decode() for n, v in _fields(list(value)) if n < 3 and type(v) is bytes}
+                parts = [(n, part) for n, part in _fields(list(value)) if isinstance(part, bytes)]
+                pair = {n: part.decode() for n, part in parts if n in (1, 2)}
                 row[pair.get(1, "")] = pair.get(2, "")
             elif isinstance(value, bytes) and isinstance(header.get(number), str):
                 header[number] = value.decode()
