@@ -1,6 +1,7 @@
 """The command line. A command is a function whose parameters, after ``spark``, are its options."""
 
 import argparse
+import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -49,10 +50,10 @@ def export_page_views(spark, source, output, excluded=None, files=EXPORT_FILES):
     run_skew_safe_etl(spark, source, output, read_excluded_pages(spark, excluded), files)
 
 
-def backfill(spark, source, warehouse, excluded=None):
+def backfill(spark, source, warehouse, load="backfill", excluded=None):
     """Replace every warehouse day that occurs in a table of collected lines."""
     lines = read_parquet(spark, source, schemas.ACCESS_LOG)
-    backfill_days(lines, read_excluded_pages(spark, excluded), Warehouse(spark, warehouse))
+    backfill_days(lines, read_excluded_pages(spark, excluded), Warehouse(spark, warehouse), load)
 
 
 def load_late_lines(spark, source, warehouse, load, excluded=None):
@@ -204,6 +205,7 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.name == "pace":
         options.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
         options.add_argument("--files-per-batch", type=int)
+        options.add_argument("--messages-per-batch", type=int)
     elif parameter.name == "name":
         options.add_argument("name", choices=reports(), metavar="NAME")
     elif default is parameter.empty:
@@ -218,7 +220,7 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def _run(spark: SparkSession, command: Callable, options: dict) -> None:
     if "interval" in options:
-        options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
+        options["pace"] = Pace(*[options.pop(field.name) for field in dataclasses.fields(Pace)])
     await_all(command(spark, **options) or [])
 
 

@@ -39,6 +39,10 @@ def _epoch() -> Column:
     return timestamp_literal(_EPOCH)
 
 
+def _microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")
+
+
 def _seconds(iso: Column) -> Column:
     return (iso.try_cast("timestamp_ntz") - _epoch()).cast("bigint")
 
@@ -49,13 +53,18 @@ def period(amount: Column, length: int) -> Column:
 
 
 def epoch_micros(moment: Column) -> Column:
-    return F.call_function("div", moment - _epoch(), F.expr("INTERVAL '0.000001' SECOND"))
+    return F.call_function("div", moment - _epoch(), _microsecond())
 
 
 def epoch_millis(moment: Column) -> Column:
     return period(epoch_micros(moment), 1000)
 
 
+def as_utc(instant: Column) -> Column:
+    """A zoned ``TIMESTAMP`` as a moment without a zone."""
+    return _epoch() + F.unix_micros(instant) * _microsecond()
+
+
 def parse_date(text: Column) -> Column:
     """The real date written exactly ``yyyy-MM-dd``, else null."""
     return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))

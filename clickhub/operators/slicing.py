@@ -27,15 +27,12 @@ _FAN_OUT = 32
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``_is_hot`` and ``_slice``, which rises along a hot key's rows and is 0 for other keys.
 
-    If no key is hot, the rows come back without these columns. They are scanned several times, so
-    they should be stored rather than computed.
+    A key is hot if it has more rows than an average task gets, and at least two slices' worth. If
+    none is, the rows come back without these columns. They are scanned several times, so they
+    should be stored rather than computed.
     """
     points = rows.withColumns({"_key": F.xxhash64(*keys), "_point": F.struct(*order)})
-    sampled = _sample_cuts(points.select("_key", "_point"))
-    cuts_of_key = defaultdict(list)
-    for cut in sampled.sort_by("rank").to_pylist():
-        cuts_of_key[cut["_key"]].append(cut["_point"])
-    hot = {key: cuts for key, cuts in cuts_of_key.items() if len(cuts) > 1}
+    hot, point_type = _cuts_of_hot_keys(points.select("_key", "_point"))
     if not hot:
         return rows
 
@@ -45,26 +42,35 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         strides.insert(0, strides[0] * _FAN_OUT)
     points = points.withColumn(SLICE, F.lit(0))
     for stride in strides:
-        nodes = _tree_level(hot, stride, sampled.schema.field("_point").type)
+        nodes = _tree_level(hot, stride, point_type)
         points = _descend(points, rows.sparkSession.createDataFrame(nodes), stride)
     return points.select(*rows.columns, IS_HOT, SLICE)
 
 
-def _sample_cuts(points: DataFrame) -> pa.Table:
-    """For each key, one point after every slice's worth of its rows."""
+def _cuts_of_hot_keys(points: DataFrame) -> tuple[dict[int, list], pa.DataType]:
+    """For each hot key, one point after every slice's worth of its rows; and the points' type."""
     spark = points.sparkSession
     shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
-    slices = min(tasks * _SLICES_PER_TASK, MAX_CUTS * 0.9)
-    slice_rows = max(points.count() / slices, MIN_SLICE_ROWS.read(spark))
+    total = points.count()
+    task_rows = total / max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+    # The margin of a tenth keeps the luck of the sample from running into the limit on cuts.
+    slice_rows = max(
+        task_rows / _SLICES_PER_TASK, 1.1 * total / MAX_CUTS, MIN_SLICE_ROWS.read(spark)
+    )
     samples_per_slice = int(min(_SAMPLES_PER_SLICE, slice_rows))
-    return (
+    sampled = (
         points.sample(fraction=samples_per_slice / slice_rows, seed=1)
         .withColumn("rank", F.row_number().over(Window.partitionBy("_key").orderBy("_point")))
         .where(F.col("rank") % samples_per_slice == 0)
         .limit(MAX_CUTS)
         .toArrow()
     )
+    cuts_of_key = defaultdict(list)
+    for cut in sampled.sort_by("rank").to_pylist():
+        cuts_of_key[cut["_key"]].append(cut["_point"])
+    min_cuts = max(2, task_rows / slice_rows)
+    hot = {key: cuts for key, cuts in cuts_of_key.items() if len(cuts) >= min_cuts}
+    return hot, sampled.schema.field("_point").type
 
 
 def _tree_level(hot: dict[int, list], stride: int, point_type: pa.DataType) -> pa.Table:

@@ -28,9 +28,14 @@ from clickhub.sources.scratch import materialize, scratch_folder
 LATE_LOAD_FROM = datetime(2024, 3, 4, 2)
 
 
-def backfill_days(lines: DataFrame, excluded: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Rebuild every day that has a line from these lines alone; return the ``lines`` per ``dt``."""
-    lines_per_day = _sort_out_days(lines, warehouse, "backfill")
+def backfill_days(
+    lines: DataFrame, excluded: DataFrame, warehouse: Warehouse, load: str = "backfill"
+) -> DataFrame:
+    """Rebuild every day that has a line from these lines alone; return the ``lines`` per ``dt``.
+
+    Lines without a real date go to ``undated_lines``, under the name of the ``load``.
+    """
+    lines_per_day = _sort_out_days(lines, warehouse, load)
     _rebuild_days(warehouse, _dated_weblog(lines, excluded), _days(lines_per_day))
     return lines_per_day
 
@@ -76,12 +81,18 @@ def _dated_weblog(lines: DataFrame, excluded: DataFrame) -> DataFrame:
 
 
 def _rebuild_days(warehouse: Warehouse, weblog: DataFrame, days: Collection[str]) -> None:
+    """Collected lines come nearly in order of time, so the clean log is written as it is read.
+
+    After a shuffle by visitor every task has every day, so the other two tables are regrouped.
+    """
     warehouse.weblog.replace_days(weblog, days)
     requests = keep_timed(warehouse.weblog.read(days))
+    # The fields order equal times on days that were loaded from text files and have no seq.
     in_order = Timeline.of(requests, ["guid", "dt"], ["ts", "seq", *REQUEST_FIELDS], stored=True)
-    views = label_page_views(sessionize(in_order).rows)
-    warehouse.page_views.replace_days(views.select(*PAGE_VIEW_COLUMNS, "dt"), days)
-    warehouse.visits.replace_days(visits_of_page_views(warehouse.page_views.read(days), "dt"), days)
+    views = label_page_views(sessionize(in_order).rows).select(*PAGE_VIEW_COLUMNS, "dt")
+    warehouse.page_views.replace_days(views.hint("rebalance", "dt"), days)
+    visits = visits_of_page_views(warehouse.page_views.read(days), "dt")
+    warehouse.visits.replace_days(visits.hint("rebalance", "dt"), days)
 
 
 def summarize_days(warehouse: Warehouse) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Binlog entries that a capture tool has landed as Parquet or JSON-lines files."""
+"""Binlog entries that a capture tool has decoded and landed in files or a topic."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from clickhub.operators.frames import evaluate_once
 from clickhub.sources.schemas import CHANGE_ENTRIES
 from clickhub.sources.streams import Pace
+from clickhub.sources.topics import KAFKA_SCHEME, consume
 
 # Without these an entry can't be placed in its poll batch or in the log.
 REQUIRED_FIELDS = (
@@ -22,8 +23,14 @@ REQUIRED_FIELDS = (
 def read_change_feed(
     spark: SparkSession, source: str, pace: Pace, file_format: str = "parquet"
 ) -> DataFrame:
-    """The entries in a folder of ``parquet`` or ``json`` files, as a stream."""
-    return pace.read(spark, source, CHANGE_ENTRIES, file_format)
+    """A stream of the entries in a folder of ``parquet`` or ``json`` files.
+
+    A source ``kafka://BROKERS/TOPIC`` has one JSON entry in each message.
+    """
+    if not source.startswith(KAFKA_SCHEME):
+        return pace.read(spark, source, CHANGE_ENTRIES, file_format)
+    entry = F.from_json(F.col("msg_value").cast("string"), CHANGE_ENTRIES, {"mode": "FAILFAST"})
+    return consume(spark, source, pace).select(entry.alias("entry")).select("entry.*")
 
 
 def write_entry_json(entries: DataFrame, path: str) -> None:

@@ -39,11 +39,14 @@ class DayTable:
         return store(rows, self._folder(dt), mode="overwrite")
 
     def replace_days(self, rows: DataFrame, days: Collection[str] = ()) -> None:
-        """Replace each day that occurs in the rows' ``dt``, and empty the rest of ``days``."""
+        """Replace each day that occurs in the rows' ``dt``, and empty the rest of ``days``.
+
+        Every task writes one file for each day that it has rows of.
+        """
         emptied = self.days() & set(days)
         if emptied:
             emptied -= {day.dt for day in rows.select("dt").distinct().collect()}
-        writer = rows.hint("rebalance", "dt").write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy="dt")
         for dt in emptied:
             self.replace_day(rows.drop("dt").limit(0), dt)

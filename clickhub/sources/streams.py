@@ -23,10 +23,13 @@ class Pace:
     files_per_batch: int | None = None
     """The most files in one micro-batch, oldest first. By default there is no limit."""
 
+    messages_per_batch: int | None = None
+    """The same for a Kafka source."""
+
     def read(
         self, spark: SparkSession, source: str, schema: str, file_format: str = "parquet"
     ) -> DataFrame:
-        reader = spark.readStream.format(file_format).schema(schema)
+        reader = spark.readStream.format(file_format).schema(schema).option("mode", "FAILFAST")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(source)

@@ -1,4 +1,4 @@
-"""Publishing messages to a Kafka topic, or to a folder that stands in for the broker."""
+"""Messages to and from Kafka topics, or folders that stand in for the broker."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickhub.functions.times import as_utc
+from clickhub.sources.schemas import TOPIC_MESSAGES
 from clickhub.sources.streams import Pace
 
 KAFKA_SCHEME = "kafka://"
@@ -73,3 +75,31 @@ def read_published(spark: SparkSession, folder: str, headers: Sequence[str] = ()
     numbers = [sent[name].cast("string").cast("bigint").alias(name) for name in headers]
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
     return messages.select("topic", "key", "value", *numbers)
+
+
+def consume(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+    """A stream of messages from ``kafka://BROKERS/TOPIC,TOPIC`` or from a folder of Parquet."""
+    if not source.startswith(KAFKA_SCHEME):
+        return pace.read(spark, source, TOPIC_MESSAGES)
+    reader = spark.readStream.format("kafka").options(**consumer_options(source, pace))
+    return as_topic_messages(reader.load())
+
+
+def consumer_options(source: str, pace: Pace) -> dict[str, str]:
+    brokers, _, topics = source.removeprefix(KAFKA_SCHEME).partition("/")
+    options = {"kafka.bootstrap.servers": brokers, "subscribe": topics}
+    if pace.messages_per_batch:
+        options["maxOffsetsPerTrigger"] = str(pace.messages_per_batch)
+    return {**options, "startingOffsets": "earliest"}
+
+
+def as_topic_messages(records: DataFrame) -> DataFrame:
+    """The Kafka source's records in the shape of the ``topic_messages`` table."""
+    return records.select(
+        "topic",
+        F.col("partition").cast("bigint").alias("topic_partition"),
+        F.col("offset").alias("topic_offset"),
+        as_utc(F.col("timestamp")).alias("published_at"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+    )

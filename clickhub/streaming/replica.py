@@ -9,8 +9,8 @@ from clickhub.operators.changes import POSITION, ROW_EVENTS, SOURCE_ROW, is_even
 from clickhub.operators.encoding import MESSAGE, decode_topic_messages
 from clickhub.sources.inputs import stream_source
 from clickhub.sources.keyed_table import KeyedTable
-from clickhub.sources.schemas import TOPIC_MESSAGES
 from clickhub.sources.streams import UNTIL_DRAINED, Pace, await_all, job_folders
+from clickhub.sources.topics import consume
 
 
 def replica_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -29,7 +29,7 @@ def replicate_topics(
     The query's state remembers every row's newest change, deletes included. So an older change
     that comes later does nothing, and a micro-batch never has to read the replica.
     """
-    messages = pace.read(spark, source, TOPIC_MESSAGES)
+    messages = consume(spark, source, pace)
     decoded = decode_topic_messages(messages)
     deleted = is_event("delete").alias("deleted")
     winners = (

@@ -24,10 +24,11 @@ def spark():
 
 @pytest.fixture(scope="session")
 def slicing_spark(spark):
-    """A session that treats every input as large and every key with a few rows as hot."""
+    """A session that treats every input as large and every key with 3% of the rows as hot."""
     session = spark.newSession()
     session.conf.set(SMALL_INPUT_BYTES.key, "-1")
     session.conf.set(MIN_SLICE_ROWS.key, "2")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
     return session
 
 

@@ -1,8 +1,11 @@
+import inspect
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickhub import cli
+from clickhub.sources.inputs import stream_source
 from clickhub.sources.topics import read_published
 from tests.support import REPORTS, log_line, values
 
@@ -42,7 +45,7 @@ def test_daily_job_then_yesterday(run, spark, tmp_path):
 def test_relay_with_a_subscription_of_its_own(run, spark, odd, tmp_path):
     run(
         "relay-changes",
-        source=f"{odd.path}/change_entries.*",
+        source=stream_source(odd.path, "change_entries"),
         sink=tmp_path / "topic",
         checkpoint=tmp_path / "checkpoint",
         subscription=r"shop\.pay.*",
@@ -51,3 +54,34 @@ def test_relay_with_a_subscription_of_its_own(run, spark, odd, tmp_path):
     )
     payloads = values(read_published(spark, f"{tmp_path}/topic"), "value")
     assert {json.loads(payload)["tableName"] for (payload,) in payloads} == {"payments"}
+
+
+# The input tables of the remaining jobs, by option.
+LINES, ENTRIES = {"source": "access_log"}, {"source": "change_entries"}
+SNAPSHOT = {"snapshot": "user_accounts"}
+INPUTS = {
+    "backfill": LINES,
+    "load_late_lines": LINES,
+    "merge_visits": LINES,
+    "clean_logs": LINES,
+    "live_visits": LINES,
+    "live_page_views": LINES,
+    "digest_changes": ENTRIES,
+    "replicate_tables": ENTRIES,
+    "flag_unpaid_orders": ENTRIES,
+    "merge_users": ENTRIES | SNAPSHOT,
+    "save_users": {"source": "user_saves"} | SNAPSHOT,
+    "watch_logins": {"source": "user_lookups"} | SNAPSHOT,
+    "match_orders": {"log_source": "access_log", "change_source": "change_entries"},
+}
+
+
+@pytest.mark.parametrize("name", INPUTS)
+def test_job_writes_its_output(run, odd, tmp_path, name):
+    [command] = [command for command in cli.COMMANDS if command.__name__ == name]
+    output = tmp_path / "output"
+    places = {"output": output, "warehouse": output, "checkpoint": tmp_path / "state", "load": 1}
+    options = {key: places[key] for key in inspect.signature(command).parameters if key in places}
+    inputs = {option: stream_source(odd.path, table) for option, table in INPUTS[name].items()}
+    run(name.replace("_", "-"), **inputs, **options)
+    assert sum(pq.read_metadata(path).num_rows for path in output.rglob("*.parquet")) > 0

@@ -10,9 +10,10 @@ from clickhub.operators.changes import flatten_entries
 from clickhub.operators.encoding import JSON_KEYS, encode_changes
 from clickhub.operators.polls import last_change_per_batch, merge_batch_columns
 from clickhub.plans.changes.messages import republish_legacy_changes, sort_records
-from clickhub.sources.topics import Topic
+from clickhub.sources.streams import Pace
+from clickhub.sources.topics import Topic, as_topic_messages, consumer_options
 from tests import wire
-from tests.support import assert_same_rows, cells, entry, frame, to_rows, values, without
+from tests.support import NOON, assert_same_rows, cells, entry, frame, to_rows, values, without
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
@@ -179,3 +180,19 @@ def test_producer_settings_reach_the_kafka_sink():
         "kafka.acks": "all",
         "kafka.bootstrap.servers": "one.example:9092,two.example:9092",
     }
+
+
+def test_a_kafka_source_names_its_topics_and_batch_size():
+    options = consumer_options("kafka://one.example:9092/a,b", Pace(messages_per_batch=5120))
+    assert options["kafka.bootstrap.servers"] == "one.example:9092"
+    assert (options["subscribe"], options["maxOffsetsPerTrigger"]) == ("a,b", "5120")
+
+
+def test_kafka_records_take_the_shape_of_the_message_table(spark):
+    records = spark.sql(
+        "SELECT X'01' AS key, X'02' AS value, 't' AS topic, 3 AS partition, 4L AS offset,"
+        " TIMESTAMP '2024-03-01 12:00:00Z' AS timestamp"
+    )
+    messages = as_topic_messages(records)
+    assert messages.dtypes == frame(spark, "topic_messages", []).dtypes
+    assert values(messages) == [("t", 3, 4, NOON, b"\x01", b"\x02")]
