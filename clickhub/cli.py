@@ -72,7 +72,7 @@ def merge_visits(spark, source, output, load, excluded=None):
 def extract_days(spark, warehouse, output, offsets=(0,), run_date=None):
     """Copy out the clean log of days relative to a run date, by default today."""
     day = date.fromisoformat(run_date) if run_date else None
-    select_days(Warehouse(spark, warehouse).weblog.read(), offsets, day).write.parquet(output)
+    select_days(Warehouse(spark, warehouse).weblog, offsets, day).write.parquet(output)
 
 
 def digest_changes(spark, source, output, subscription=USER_SUBSCRIPTION, layout="legacy"):

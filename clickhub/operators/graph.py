@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickhub.operators.frames import join_summary, stack
 from clickhub.sources.scratch import materialize
 
-# Iterations that are planned together before the result is stored.
+# Iterations on a small graph that are planned together. A large one is stored after each.
 _STEPS_PER_PLAN = 5
 
 
@@ -26,7 +26,7 @@ def propagate(values: DataFrame, links: DataFrame, steps: int) -> DataFrame:
     links = materialize(links)
     for step in range(1, steps + 1):
         values = (
-            links.join(values.withColumnRenamed("node", "source"), "source")
+            join_summary(links, values.withColumnRenamed("node", "source"), ["source"])
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
         )
@@ -143,7 +143,7 @@ def _descend(reached: DataFrame, links: DataFrame, depth: int) -> DataFrame:
         F.when(stays, F.col("via")).otherwise(F.col("source")).alias("via"),
     )
     return (
-        links.join(reached.withColumnRenamed("node", "source"), "source")
+        join_summary(links, reached.withColumnRenamed("node", "source"), ["source"])
         .where(stays | (F.col("depth") == depth))
         .groupBy(F.col("target").alias("node"))
         .agg(F.min(route).alias("route"))

@@ -26,21 +26,6 @@ REQUEST_FIELDS = (
     "http_user_agent",
 )
 
-# Columns of the page-view table, in the warehouse's order and spelling.
-PAGE_VIEW_COLUMNS = (
-    "session",
-    "remote_addr",
-    "time_local",
-    "request",
-    "visit_step",
-    "page_staylong",
-    "htp_referer",
-    "http_user_agent",
-    "body_bytes_send",
-    "status",
-    "guid",
-)
-
 
 @dataclass(frozen=True)
 class VisitRule:
@@ -125,7 +110,7 @@ def sessionize(
 
 
 def label_page_views(sessionized: DataFrame) -> DataFrame:
-    """Add ``intime`` and whatever else :data:`PAGE_VIEW_COLUMNS` names to sessionized requests."""
+    """Add ``intime`` and the page-view table's other columns to sessionized requests."""
     intime = iso_text(F.col("visit_start"))
     return sessionized.withColumns(
         {

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickhub.functions import times
 from clickhub.operators.frames import evaluate_once
-from clickhub.sources.day_table import UNKNOWN_DAY
+from clickhub.sources.day_table import UNKNOWN_DAY, DayTable
 
 PARSERS = {"iso": times.parse_iso_time, "log": times.parse_log_time, "gmt": times.parse_gmt_time}
 FORMATTERS = {"iso": times.iso_text, "log": times.log_text, "gmt": times.gmt_text}
@@ -49,15 +49,13 @@ def add_day_partition(rows: DataFrame, seconds: str = "ts") -> DataFrame:
     return rows.withColumn("dt", F.coalesce(day, F.lit(UNKNOWN_DAY)))
 
 
-def select_days(
-    table: DataFrame, offsets: Sequence[int], run_date: date | None = None
-) -> DataFrame:
-    """The rows whose ``dt`` is the run date plus one of the offsets, with their ``day_offset``.
+def select_days(table: DayTable, offsets: Sequence[int], run_date: date | None = None) -> DataFrame:
+    """The rows of the run date plus each of the offsets, with their ``day_offset``.
 
-    The run date defaults to today in UTC. The days are literals, so only their partitions are read.
+    The run date defaults to today in UTC. The folders of other days aren't even listed.
     """
     run_date = run_date or datetime.now(timezone.utc).date()
     offset_of = {f"{run_date + timedelta(days=offset):%Y%m%d}": offset for offset in offsets}
     lookup = F.map_from_arrays(F.lit(list(offset_of)), F.lit(list(offset_of.values())))
-    chosen = table.where(F.col("dt").isin(list(offset_of)))
-    return chosen.withColumn("day_offset", lookup.cast("map<string,int>")[F.col("dt")])
+    day_offset = lookup.cast("map<string,int>")[F.col("dt")]
+    return table.read(offset_of).withColumn("day_offset", day_offset)

@@ -18,19 +18,7 @@ from clickhub.functions.pages import is_confirmation
 from clickhub.functions.times import iso_text, period
 from clickhub.operators.sessions import STANDARD_RULE, VisitRule, session_id
 from clickhub.operators.timeline import earlier
-
-# Columns of the visit table, in the warehouse's order and spelling.
-VISIT_COLUMNS = (
-    "guid",
-    "session",
-    "remote_addr",
-    "intime",
-    "outtime",
-    "inpage",
-    "outpage",
-    "referal",
-    "pagevisits",
-)
+from clickhub.sources.schemas import VISIT_COLUMNS
 
 
 @dataclass(frozen=True)

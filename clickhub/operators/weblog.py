@@ -10,20 +10,7 @@ from pyspark.sql import functions as F
 from clickhub.functions.text import or_empty, signed_integer, whole_number
 from clickhub.functions.times import epoch_micros, parse_iso_time
 from clickhub.operators.frames import evaluate_once
-
-# Columns of the clean log, in the warehouse's order.
-WEBLOG_COLUMNS = (
-    "valid",
-    "remote_addr",
-    "remote_user",
-    "time_local",
-    "request",
-    "status",
-    "body_bytes_sent",
-    "http_referer",
-    "http_user_agent",
-    "guid",
-)
+from clickhub.sources.schemas import WEBLOG_COLUMNS
 
 # Position of each field among a line's tokens. The agent is all that follows the referer.
 TOKENS = {

@@ -5,9 +5,11 @@ A new column is added and is null in older rows. A column that vanishes stays, a
 rows. A value that doesn't fit widens its column, which rewrites that one table.
 """
 
+import hashlib
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +39,7 @@ from clickhub.sources.scratch import materialize, scratch_folder
 DECIMAL = "decimal(38,12)"
 ROW_ID = "_row_id"
 _DELETED = "_deleted"
+_MAX_FOLDER_LENGTH = 200
 
 # More columns than any catalogue has means that the feed is garbled.
 MAX_CATALOGUE_COLUMNS = 200_000
@@ -51,8 +54,26 @@ class _TableLoad:
     types: dict[str, set[str]]
 
 
+class _Column(NamedTuple):
+    """A source column's name in the replica, and the types that its values have had."""
+
+    stored_as: str
+    seen_types: list[str]
+
+    @property
+    def data_type(self) -> str:
+        """The narrowest type that holds them all."""
+        if set(self.seen_types) == {"bigint", DECIMAL}:
+            return DECIMAL
+        return self.seen_types[0] if len(self.seen_types) == 1 else "string"
+
+    def widened_to(self, data_type: str) -> Column:
+        value = F.col(self.stored_as).cast(data_type)
+        return F.regexp_replace(value, r"\.?0*\z", "") if self.data_type == DECIMAL else value
+
+
 def narrowest_type(value: Column) -> Column:
-    """The type that holds a text value without loss. Leading zeros keep a code text."""
+    """The type that holds a text value without loss. Codes like 007 stay text."""
     integer = r"(?:0|-?[1-9]\d{0,17})"
     return (
         F.when(value.rlike(rf"\A{integer}\z"), "bigint")
@@ -63,13 +84,6 @@ def narrowest_type(value: Column) -> Column:
     )
 
 
-def common_type(types: set[str]) -> str:
-    """The narrowest type that holds values of all these types."""
-    if types == {"bigint", DECIMAL}:
-        return DECIMAL
-    return next(iter(types)) if len(types) == 1 else "string"
-
-
 class Replicas:
     """The replica tables under one folder. Each is keyed by ``_row_id``, the text of its ``id``."""
 
@@ -80,6 +94,8 @@ class Replicas:
     def table(self, schema_name: str, table_name: str) -> KeyedTable:
         names = (schema_name, table_name)
         folder = ".".join(quote(name, safe="").replace(".", "%2E") for name in names)
+        if len(folder) > _MAX_FOLDER_LENGTH:
+            folder = hashlib.sha256(folder.encode()).hexdigest()
         return self._table_in(f"replica-{folder}")
 
     def apply(self, entries: DataFrame, subscription: Sequence[str] = SHOP_SUBSCRIPTION) -> None:
@@ -111,18 +127,18 @@ class Replicas:
         known = table.note()
         if known and load.position <= known["position"]:
             return
-        before = known.get("columns", {})
+        before = {name: _Column(*column) for name, column in known.get("columns", {}).items()}
         columns = _evolve(before, load.types)
         note = {"name": load.name, "position": load.position, "columns": columns}
         typed = after_position(changes, known.get("position")).select(
             F.col("row_id").alias(ROW_ID),
-            *[cell(name).try_cast(_type(c)).alias(c["stored_as"]) for name, c in columns.items()],
+            *[cell(name).try_cast(c.data_type).alias(c.stored_as) for name, c in columns.items()],
             is_event("delete").alias(_DELETED),
         )
         widened = {
-            old["stored_as"]: _widen(F.col(old["stored_as"]), _type(old), _type(columns[name]))
+            old.stored_as: old.widened_to(columns[name].data_type)
             for name, old in before.items()
-            if _type(old) != _type(columns[name])
+            if old.data_type != columns[name].data_type
         }
         if not widened:
             table.apply(table.next_version(), typed, _DELETED, note)
@@ -150,13 +166,13 @@ def _profile(latest: DataFrame) -> list[_TableLoad]:
     return [_TableLoad(name, positions[name], types[name]) for name in types]
 
 
-def _evolve(columns: dict[str, dict], types: dict[str, set[str]]) -> dict[str, dict]:
+def _evolve(columns: dict[str, _Column], types: dict[str, set[str]]) -> dict[str, _Column]:
     """Add a load's columns and value types to those that a table has seen."""
     evolved = dict(columns)
     for name, new_types in types.items():
-        taken = {ROW_ID, *(column["stored_as"] for column in evolved.values())}
-        column = evolved.get(name) or {"stored_as": _free_name(name, taken), "types": []}
-        evolved[name] = {**column, "types": sorted(new_types.union(column["types"]))}
+        taken = {column.stored_as for column in evolved.values()}
+        stored_as, seen_types = evolved.get(name) or (_free_name(name, taken), [])
+        evolved[name] = _Column(stored_as, sorted(new_types.union(seen_types)))
     return evolved
 
 
@@ -168,15 +184,6 @@ def _free_name(name: str, taken: set[str]) -> str:
     return plain
 
 
-def _type(column: dict) -> str:
-    return common_type(set(column["types"]))
-
-
-def _widen(value: Column, old_type: str, new_type: str) -> Column:
-    widened = value.cast(new_type)
-    return F.regexp_replace(widened, r"\.?0*\z", "") if old_type == DECIMAL else widened
-
-
 def typed_table_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a typed replica of each subscribed table, and return all their rows as typed JSON."""
     replicas = Replicas(spark, scratch_folder(spark, "replicas"))

@@ -41,10 +41,11 @@ def predict_next_pages(
 
     # The fallbacks weigh less than one observed move, so they break ties and fill gaps.
     pages = asked.select("from_page", section).distinct()
+    place = F.col("place")
     evidence = stack(
         learned,
-        pages.join(of_section, "section").withColumn("count", 0.9 / F.col("place")),
-        pages.select("*", F.inline(site_guesses)).withColumn("count", 0.01 / F.col("place")),
+        join_summary(pages, of_section, ["section"]).withColumn("count", 0.9 / place),
+        pages.select("*", F.inline(site_guesses)).withColumn("count", 0.01 / place),
     )
     weighed = evidence.groupBy("from_page", "to_page").agg(total)
     places = list(range(1, count + 1))

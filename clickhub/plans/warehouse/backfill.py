@@ -12,17 +12,13 @@ from pyspark.sql import functions as F
 
 from clickhub.functions.times import day_key, parse_date, timestamp_literal
 from clickhub.operators.frames import evaluate_once, stack
-from clickhub.operators.sessions import (
-    PAGE_VIEW_COLUMNS,
-    REQUEST_FIELDS,
-    label_page_views,
-    sessionize,
-)
+from clickhub.operators.sessions import REQUEST_FIELDS, label_page_views, sessionize
 from clickhub.operators.timeline import Timeline
 from clickhub.operators.visits import visits_of_page_views
-from clickhub.operators.weblog import WEBLOG_COLUMNS, clean_lines, keep_timed, tag_event_date
+from clickhub.operators.weblog import clean_lines, keep_timed, tag_event_date
 from clickhub.plans.warehouse.tables import Warehouse
 from clickhub.sources.inputs import read_table
+from clickhub.sources.schemas import PAGE_VIEW_COLUMNS, WEBLOG_COLUMNS
 from clickhub.sources.scratch import materialize, scratch_folder
 
 LATE_LOAD_FROM = datetime(2024, 3, 4, 2)

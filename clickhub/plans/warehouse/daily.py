@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickhub.operators.sessions import (
-    PAGE_VIEW_COLUMNS,
     REQUEST_FIELDS,
     STANDARD_RULE,
     VisitRule,
@@ -12,9 +11,10 @@ from clickhub.operators.sessions import (
     label_page_views,
     sessionize,
 )
-from clickhub.operators.visits import VISIT_COLUMNS, visits_of_page_views
-from clickhub.operators.weblog import WEBLOG_COLUMNS, clean_lines, keep_timed
+from clickhub.operators.visits import visits_of_page_views
+from clickhub.operators.weblog import clean_lines, keep_timed
 from clickhub.plans.warehouse.tables import Warehouse
+from clickhub.sources.schemas import PAGE_VIEW_COLUMNS, VISIT_COLUMNS, WEBLOG_COLUMNS
 from clickhub.sources.text import read_log_lines
 
 

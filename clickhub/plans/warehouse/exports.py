@@ -14,10 +14,11 @@ from clickhub.operators.sessions import (
     sessionize,
 )
 from clickhub.operators.timekeys import add_day_partition, select_days
-from clickhub.operators.weblog import WEBLOG_COLUMNS, add_time, clean_lines, keep_timed
+from clickhub.operators.weblog import add_time, clean_lines, keep_timed
 from clickhub.plans.warehouse.tables import Warehouse
 from clickhub.plans.weblog.requests import clean_weblog
 from clickhub.sources.ordered import in_ordered_ranges, with_file_positions
+from clickhub.sources.schemas import WEBLOG_COLUMNS
 from clickhub.sources.scratch import scratch_folder, store
 from clickhub.sources.text import read_log_lines, write_delimited_log, write_pageview_text
 
@@ -77,5 +78,5 @@ def select_relative_day(
     """Store the clean log by day, then read only a run date, the day before and a week before."""
     table = Warehouse(spark, scratch_folder(spark, "warehouse")).weblog
     table.replace_days(add_day_partition(add_time(clean_weblog(spark, data_dir))).drop("ts"))
-    chosen = select_days(table.read(), offsets, run_date)
+    chosen = select_days(table, offsets, run_date)
     return chosen.select("seq", "day_offset", "dt", "guid", "time_local", "request")

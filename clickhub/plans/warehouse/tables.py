@@ -2,23 +2,8 @@
 
 from pyspark.sql import SparkSession
 
-from clickhub.operators.sessions import PAGE_VIEW_COLUMNS
-from clickhub.operators.visits import VISIT_COLUMNS
-from clickhub.operators.weblog import WEBLOG_COLUMNS
 from clickhub.sources.day_table import DayTable
-
-# Every column that isn't listed here is text.
-COLUMN_TYPES = {
-    "seq": "bigint",
-    "valid": "boolean",
-    "visit_step": "int",
-    "page_staylong": "bigint",
-    "pagevisits": "int",
-}
-
-
-def schema_of(*columns: str) -> str:
-    return ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in columns)
+from clickhub.sources.schemas import PAGE_VIEW_COLUMNS, VISIT_COLUMNS, WEBLOG_COLUMNS, schema_of
 
 
 class Warehouse:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickhub.operators.timekeys import add_epoch_columns, add_time_keys
 from clickhub.operators.weblog import (
-    WEBLOG_COLUMNS,
     add_time,
     clean_lines,
     drop_malformed_lines,
@@ -12,6 +11,7 @@ from clickhub.operators.weblog import (
     parse_lines,
 )
 from clickhub.sources.inputs import read_table
+from clickhub.sources.schemas import WEBLOG_COLUMNS
 
 
 def read_served_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,6 @@ from clickhub.operators.fragments import (
 )
 from clickhub.operators.frames import share_of_total, top_overall
 from clickhub.operators.sessions import (
-    PAGE_VIEW_COLUMNS,
     REQUEST_FIELDS,
     VisitRule,
     add_gaps,
@@ -32,6 +31,7 @@ from clickhub.operators.visits import (
     visit_pieces,
 )
 from clickhub.plans.weblog.requests import read_timed_requests
+from clickhub.sources.schemas import PAGE_VIEW_COLUMNS
 from clickhub.sources.scratch import materialize, scratch_folder, store
 
 COMPARED_TIMEOUT_MINUTES = (5, 15, 30, 60)

@@ -3,22 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickhub.operators.frames import evaluate_once
 from clickhub.sources.schemas import CHANGE_ENTRIES
 from clickhub.sources.streams import Pace
 from clickhub.sources.topics import KAFKA_SCHEME, consume
 
-# Without these an entry can't be placed in its poll batch or in the log.
-REQUIRED_FIELDS = (
-    "batch_id",
-    "entry_index",
-    "polled_at",
-    "entry_type",
-    "logfile_name",
-    "logfile_offset",
-    "execute_time",
-)
-
 
 def read_change_feed(
     spark: SparkSession, source: str, pace: Pace, file_format: str = "parquet"
@@ -37,15 +25,3 @@ def write_entry_json(entries: DataFrame, path: str) -> None:
     """Add the entries to a folder as JSON lines, keeping the microseconds of ``polled_at``."""
     writer = entries.write.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     writer.json(path, mode="append")
-
-
-def parse_entry_json(lines: DataFrame) -> DataFrame:
-    """Add each text ``value``'s entry fields and whether it is ``readable``. Blank lines go."""
-    entry = F.from_json(
-        "value", f"{CHANGE_ENTRIES}, _corrupt string", {"columnNameOfCorruptRecord": "_corrupt"}
-    )
-    readable = F.col("_corrupt").isNull()
-    for name in REQUIRED_FIELDS:
-        readable &= F.col(name).isNotNull()
-    parsed = evaluate_once(lines.where(F.col("value").rlike(r"\S")), "_entry", entry)
-    return parsed.select("value", "_entry.*").withColumn("readable", readable).drop("_corrupt")

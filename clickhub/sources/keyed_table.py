@@ -118,9 +118,13 @@ class KeyedTable:
         """Aggregate updates with the stored rows of their keys; merge and return the results.
 
         The aggregates must give back the columns that they read, as ``min(x).alias("x")`` does.
+        If the table is clustered by a key, the rows below the lowest updated one aren't read.
         """
-        touched = updates.select(*self._keys).distinct()
-        stored = self.read(before=version, like=updates).join(touched, self._keys, "left_semi")
+        stored = self.read(before=version, like=updates)
+        for key in self._keys:
+            if key in self._cluster_by:
+                stored = stored.where(F.col(key) >= updates.select(F.min(key)).scalar())
+        stored = stored.join(updates.select(*self._keys).distinct(), self._keys, "left_semi")
         self.merge(version, stored.unionByName(updates).groupBy(*self._keys).agg(*aggregates))
         return self.upserted(version)
 

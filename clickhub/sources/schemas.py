@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs. Timestamps carry no zone and mean UTC."""
+"""Schemas of the inputs and of the warehouse. Timestamps carry no zone and mean UTC."""
 
 from clickhub.functions.cells import CELLS_TYPE
 
@@ -38,3 +38,59 @@ INPUT_TABLES = {
     "user_saves": USER_SAVES,
     "user_lookups": USER_LOOKUPS,
 }
+
+# Columns of the clean log, in the warehouse's order.
+WEBLOG_COLUMNS = (
+    "valid",
+    "remote_addr",
+    "remote_user",
+    "time_local",
+    "request",
+    "status",
+    "body_bytes_sent",
+    "http_referer",
+    "http_user_agent",
+    "guid",
+)
+
+# Columns of the page-view table, in the warehouse's order and spelling.
+PAGE_VIEW_COLUMNS = (
+    "session",
+    "remote_addr",
+    "time_local",
+    "request",
+    "visit_step",
+    "page_staylong",
+    "htp_referer",
+    "http_user_agent",
+    "body_bytes_send",
+    "status",
+    "guid",
+)
+
+# Columns of the visit table, in the warehouse's order and spelling.
+VISIT_COLUMNS = (
+    "guid",
+    "session",
+    "remote_addr",
+    "intime",
+    "outtime",
+    "inpage",
+    "outpage",
+    "referal",
+    "pagevisits",
+)
+
+# Every warehouse column that isn't listed here is text.
+COLUMN_TYPES = {
+    "seq": "bigint",
+    "valid": "boolean",
+    "visit_step": "int",
+    "page_staylong": "bigint",
+    "pagevisits": "int",
+}
+
+
+def schema_of(*columns: str) -> str:
+    """The schema of a warehouse table with these columns."""
+    return ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in columns)

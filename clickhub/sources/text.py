@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickhub.operators.weblog import WEBLOG_COLUMNS
 from clickhub.sources.inputs import no_rows
-from clickhub.sources.schemas import EXCLUDED_PAGES
+from clickhub.sources.schemas import EXCLUDED_PAGES, WEBLOG_COLUMNS
 
 FIELD_SEPARATOR = "\x01"
 

@@ -30,7 +30,7 @@ class OrderMatches:
     """Orders, confirmation views and their matches, as keyed tables under one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._orders = KeyedTable(spark, f"{path}/orders", ["order_id"])
+        self._orders = KeyedTable(spark, f"{path}/orders", ["order_id"], cluster_by=["order_id"])
         self._views = KeyedTable(spark, f"{path}/views", ["guid", "at"], cluster_by=["at"])
         self._matches = KeyedTable(spark, f"{path}/matches", ["order_id"])
 

@@ -5,10 +5,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickhub.operators.changes import is_marker
-from clickhub.sources.change_feed import parse_entry_json
+from clickhub.operators.frames import evaluate_once
 from clickhub.sources.schemas import CHANGE_ENTRIES
 from clickhub.sources.streams import TEXT_SCHEMA, UNTIL_DRAINED, Pace
 
+# Without these an entry can't be placed in its poll batch or in the log.
+REQUIRED_FIELDS = (
+    "batch_id",
+    "entry_index",
+    "polled_at",
+    "entry_type",
+    "logfile_name",
+    "logfile_offset",
+    "execute_time",
+)
+
+
+def parse_entry_json(lines: DataFrame) -> DataFrame:
+    """Add each text ``value``'s entry fields and whether it is ``readable``. Blank lines go."""
+    entry = F.from_json(
+        "value", f"{CHANGE_ENTRIES}, _corrupt string", {"columnNameOfCorruptRecord": "_corrupt"}
+    )
+    readable = F.col("_corrupt").isNull()
+    for name in REQUIRED_FIELDS:
+        readable &= F.col(name).isNotNull()
+    parsed = evaluate_once(lines.where(F.col("value").rlike(r"\S")), "_entry", entry)
+    return parsed.select("value", "_entry.*").withColumn("readable", readable).drop("_corrupt")
+
 
 def load_entry_files(
     spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_DRAINED

@@ -9,7 +9,6 @@ from clickhub.functions.times import HOUR, iso_text
 from clickhub.operators.frames import stack
 from clickhub.operators.timekeys import add_day_partition
 from clickhub.operators.weblog import (
-    WEBLOG_COLUMNS,
     add_time,
     bytes_sent,
     clean_lines,
@@ -20,11 +19,10 @@ from clickhub.operators.weblog import (
     split_fields,
     tag_event_date,
 )
-from clickhub.plans.warehouse.tables import schema_of
 from clickhub.sources.filesystem import Folder
 from clickhub.sources.inputs import no_rows, read_table, stream_source
 from clickhub.sources.keyed_table import KeyedTable
-from clickhub.sources.schemas import ACCESS_LOG
+from clickhub.sources.schemas import ACCESS_LOG, WEBLOG_COLUMNS, schema_of
 from clickhub.sources.streams import TEXT_SCHEMA, UNTIL_DRAINED, Pace, await_all, job_folders
 
 # A line is on time if the collector received it at most this long before or after its own time.

@@ -52,7 +52,7 @@ def maintain_order_totals(
     An order that changes is taken out of the totals as it was stored and put back in as it is now.
     Its before image isn't trusted for that, since the change before it may have been lost.
     """
-    orders = KeyedTable(spark, f"{output}/orders", ["row_id"])
+    orders = KeyedTable(spark, f"{output}/orders", ["row_id"], cluster_by=["row_id"])
     totals = order_totals_table(spark, output)
     state = in_log_order(
         (~is_event("delete")).alias("is_live"),
@@ -110,7 +110,7 @@ def flag_unpaid_orders(
     An order is listed from the moment it is placed, and leaves the list when a timely payment
     arrives, however late in the stream. Those whose deadline has passed are the ones to chase.
     """
-    orders = KeyedTable(spark, f"{output}/orders", ["order_id"])
+    orders = KeyedTable(spark, f"{output}/orders", ["order_id"], cluster_by=["order_id"])
     unpaid = unpaid_orders_table(spark, output)
     is_order = is_table(ORDERS)
     ordered_at = F.col("execute_time").alias("ordered_at")

@@ -154,7 +154,7 @@ def _image(rng: random.Random, table: str | None, row_id: str | None) -> list |
 def _change_entries(rng: random.Random) -> list[dict]:
     tables = [("shop", name) for name in ["orders"] * 6 + ["order_items", "payments", "stock"] * 2]
     tables += [("test", "user")] * 4 + [("SHOP", "Promo"), ("Test", "User"), ("test", "user_log")]
-    tables += [("shop_archive", "orders"), (None, None), ("shop", ""), ("shop", "é/ 1")]
+    tables += [("shop_archive", "orders"), (None, None), ("shop", ""), ("shop", "é/ 1" * 30)]
     kinds = ["ROWDATA"] * 9 + ["TRANSACTIONBEGIN", "TRANSACTIONEND"] * 2 + ["GTIDLOG"]
     events = ["INSERT"] * 4 + ["UPDATE"] * 4 + ["DELETE", "Update", "ALTER", None]
     log = []

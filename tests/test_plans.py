@@ -33,8 +33,9 @@ def test_visits_are_aggregated_before_their_first_shuffle(sample):
     assert shuffles(plan) == 2 and plan.index("partial_count") < plan.index("hashpartitioning")
 
 
-def test_relative_days_prune_partitions(sample):
-    assert re.search(r"PartitionFilters: \[dt#\d+ IN", plan_of(sample, "select_relative_day"))
+def test_relative_days_touch_only_their_own_folders(sample):
+    files = REPORTS["select_relative_day"](sample.spark, sample.path).inputFiles()
+    assert {path.split("/")[-2] for path in files} == {"dt=20240223", "dt=20240229", "dt=20240301"}
 
 
 def test_a_table_filter_reaches_the_change_feed_scan(sample):

@@ -91,13 +91,18 @@ def test_replicas_follow_columns_as_they_come_go_and_widen(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["replica-shop.a"]
 
 
+def without_padding(decimal: str) -> str:
+    """A decimal column writes 200 with all twelve of its places."""
+    return f"{Decimal(decimal).normalize():f}"
+
+
 def test_replicas_hold_the_live_rows_of_subscribed_tables(sample, odd):
     key = ("schema_name", "table_name", "row_id")
     for dataset in (sample, odd):
         stored = dataset.result("typed_table_replicas")
         live = [row for row in dataset.expected("live_rows") if row["is_subscribed"]]
         for row in stored:
-            typed = json.loads(row["row_json"]).values()
+            typed = json.loads(row["row_json"], parse_float=without_padding).values()
             row["texts"] = sorted(str(value) for value in typed if value is not None)
         for row in live:
             row["texts"] = sorted(text for text in row["cell"].values() if text is not None)

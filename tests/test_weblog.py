@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from clickhub.functions.agents import browser_family, device_class, operating_system
 from clickhub.operators.timekeys import convert_log_times, select_days
-from clickhub.operators.weblog import WEBLOG_COLUMNS, clean_lines, parse_lines
+from clickhub.operators.weblog import clean_lines, parse_lines
+from clickhub.sources.day_table import DayTable
+from clickhub.sources.schemas import WEBLOG_COLUMNS
 from clickhub.sources.text import delimited_record
 from tests.support import collected, frame, log_line, values
 
@@ -76,10 +78,11 @@ def test_time_layouts(spark, text, source, target, expected):
     assert convert_log_times(rows, "time", source, target).first().time == expected
 
 
-def test_relative_days_default_to_today(spark):
+def test_relative_days_default_to_today(spark, tmp_path):
     days = ["20240229", "20240301", f"{datetime.now(timezone.utc):%Y%m%d}"]
-    table = spark.range(1).select(F.explode(F.lit(days)).alias("dt"))
-    assert values(select_days(table, [-1], date(2024, 3, 1))) == [("20240229", -1)]
+    table = DayTable(spark, str(tmp_path), "id bigint")
+    table.replace_days(spark.range(1).withColumn("dt", F.explode(F.lit(days))))
+    assert values(select_days(table, [-1], date(2024, 3, 1))) == [(0, "20240229", -1)]
     assert values(select_days(table, [0, -1]), "dt") == [(days[-1],)]
 
 
