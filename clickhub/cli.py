@@ -5,10 +5,11 @@ import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from clickhub.catalog import reports, summary
+from clickhub.catalog import Report, reports, summary
 from clickhub.operators.changes import SHOP_SUBSCRIPTION
 from clickhub.operators.encoding import STANDARD_TOPIC
 from clickhub.operators.timekeys import select_days
@@ -31,15 +32,6 @@ from clickhub.sources.topics import Topic
 from clickhub.streaming import confirmations, ingest, logins, logs, orders, relay, replica, sessions
 
 
-def report(spark, name, data_dir, output=None):
-    """Run one of the listed reports, and show its first rows or write it as Parquet."""
-    result = reports()[name](spark, data_dir)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show(truncate=40)
-
-
 def daily_etl(spark, source, warehouse, dt, excluded=None):
     """Replace one day of the three warehouse tables from raw log files."""
     run_daily_etl(spark, source, warehouse, dt, read_excluded_pages(spark, excluded))
@@ -159,7 +151,6 @@ def watch_logins(spark, source, snapshot, output, checkpoint, pace):
 
 
 COMMANDS = (
-    report,
     daily_etl,
     export_page_views,
     backfill,
@@ -190,45 +181,63 @@ COMMANDS = (
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("clickhub", description="Clickstream and change-data jobs.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="List the reports.").set_defaults(command=None)
+    about = "Run a report on a data folder, and show its first rows or write it as Parquet."
+    names = commands.add_parser("report", help=about, description=about)
+    names = names.add_subparsers(required=True, metavar="NAME")
+    for name, report in reports().items():
+        options = _add_command(names, name, report)
+        options.add_argument("--output", help="a new folder for the result")
+        options.set_defaults(command=partial(_run_report, report))
     for command in COMMANDS:
-        name = command.__name__.replace("_", "-")
-        options = commands.add_parser(name, help=summary(command), description=command.__doc__)
-        options.set_defaults(command=command)
-        for parameter in list(inspect.signature(command).parameters.values())[1:]:
-            _add_option(options, parameter)
+        _add_command(commands, command.__name__.replace("_", "-"), command)
     return parser
 
 
+def _run_report(report: Report, spark: SparkSession, output: str | None, **options) -> None:
+    result = report(spark, **options)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=40)
+
+
+def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:
+    about = summary(function).replace("%", "%%")
+    options = commands.add_parser(name, help=about, description=function.__doc__)
+    options.set_defaults(command=function, job_name=f"clickhub {name}")
+    for parameter in list(inspect.signature(function).parameters.values())[1:]:
+        _add_option(options, parameter)
+    return options
+
+
 def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if parameter.name == "pace":
         options.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
         options.add_argument("--files-per-batch", type=int)
         options.add_argument("--messages-per-batch", type=int)
-    elif parameter.name == "name":
-        options.add_argument("name", choices=reports(), metavar="NAME")
     elif default is parameter.empty:
         options.add_argument(flag, required=True)
     elif default is False:
         options.add_argument(flag, action="store_true")
-    elif isinstance(default, tuple):
-        options.add_argument(flag, nargs="+", default=default, type=type(next(iter(default), "")))
+    elif default is None:
+        options.add_argument(flag)
     else:
-        options.add_argument(flag, default=default, type=str if default is None else type(default))
+        is_list = isinstance(default, tuple)
+        examples = default if is_list else [default]
+        kind = type(examples[0]) if examples else str
+        options.add_argument(
+            flag,
+            nargs="+" if is_list else None,
+            type=getattr(kind, "fromisoformat", kind),
+            default=default,
+            help=f"default: {' '.join(map(str, examples)) or 'none'}",
+        )
 
 
-def _run(spark: SparkSession, command: Callable, options: dict) -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = vars(build_parser().parse_args(arguments))
+    command, spark = options.pop("command"), build_session(options.pop("job_name"))
     if "interval" in options:
         options["pace"] = Pace(*[options.pop(field.name) for field in dataclasses.fields(Pace)])
     await_all(command(spark, **options) or [])
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
-    if command is None:
-        for name, function in reports().items():
-            print(f"{name}: {summary(function)}")
-    else:
-        _run(build_session(f"clickhub {command.__name__}"), command, options)

@@ -16,7 +16,7 @@ from clickhub.operators.encoding import (
 from clickhub.operators.frames import stack
 from clickhub.operators.timeline import Timeline, previous
 from clickhub.sources.inputs import read_table
-from clickhub.sources.scratch import materialize, scratch_folder, store
+from clickhub.sources.scratch import materialize, or_scratch, store
 from clickhub.sources.topics import Topic, read_published
 
 # The headers that trace a republished change back to its legacy messages.
@@ -33,10 +33,12 @@ def sort_records(records: DataFrame, output: str) -> DataFrame:
     return stack(store(accepted, f"{output}/accepted"), store(rejected, f"{output}/quarantine"))
 
 
-def validate_change_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_change_records(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """Loosely typed change records as typed row changes, or with the reason for rejecting them."""
     records = read_table(spark, data_dir, "change_records")
-    judged = sort_records(records, scratch_folder(spark, "records"))
+    judged = sort_records(records, or_scratch(spark, tables_dir))
     return judged.select("record_id", "reject_reason", *CHANGE)
 
 
@@ -76,9 +78,11 @@ def republish_legacy_changes(messages: DataFrame, topic: Topic, quarantine: str)
     topic.publish_batch(encode_changes(missing, "standard"), headers=ORIGIN_HEADERS)
 
 
-def migrate_legacy_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def migrate_legacy_topic(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """The standard-layout messages that complete the standard topic from the legacy one."""
-    folder = scratch_folder(spark, "migration")
+    folder = or_scratch(spark, tables_dir)
     topic = Topic(f"{folder}/topic", STANDARD_TOPIC)
     messages = read_table(spark, data_dir, "topic_messages")
     republish_legacy_changes(messages, topic, f"{folder}/quarantine")

@@ -34,7 +34,7 @@ from clickhub.operators.frames import stack
 from clickhub.sources.filesystem import Folder
 from clickhub.sources.inputs import no_rows, read_table
 from clickhub.sources.keyed_table import KeyedTable
-from clickhub.sources.scratch import materialize, scratch_folder
+from clickhub.sources.scratch import materialize, or_scratch
 
 DECIMAL = "decimal(38,12)"
 ROW_ID = "_row_id"
@@ -184,8 +184,10 @@ def _free_name(name: str, taken: set[str]) -> str:
     return plain
 
 
-def typed_table_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_table_replicas(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """Build a typed replica of each subscribed table, and return all their rows as typed JSON."""
-    replicas = Replicas(spark, scratch_folder(spark, "replicas"))
+    replicas = Replicas(spark, or_scratch(spark, tables_dir))
     replicas.apply(read_table(spark, data_dir, "change_entries"))
     return replicas.read_as_json()

@@ -14,7 +14,7 @@ from clickhub.operators.changes import (
     live_rows,
 )
 from clickhub.sources.inputs import read_table
-from clickhub.sources.scratch import scratch_folder, store
+from clickhub.sources.scratch import or_scratch, store
 
 
 def source_table_folder() -> Column:
@@ -29,10 +29,12 @@ def write_table_state(changes: DataFrame, path: str) -> DataFrame:
     return stored.drop("source_table")
 
 
-def current_table_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_table_state(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """The current rows of every source table, rebuilt from its changes."""
     changes = keyed_changes(read_table(spark, data_dir, "change_entries"))
-    return write_table_state(changes, f"{scratch_folder(spark, 'state')}/rows")
+    return write_table_state(changes, f"{or_scratch(spark, tables_dir)}/rows")
 
 
 def net_changes(changes: DataFrame) -> DataFrame:
@@ -49,7 +51,9 @@ def net_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def daily_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_net_changes(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """The feed's net changes, stored by day for daily downstream loads."""
     changes = keyed_changes(read_table(spark, data_dir, "change_entries"))
-    return store(net_changes(changes), f"{scratch_folder(spark, 'net')}/changes", "change_day")
+    return store(net_changes(changes), f"{or_scratch(spark, tables_dir)}/changes", "change_day")

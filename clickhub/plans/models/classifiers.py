@@ -109,6 +109,8 @@ def score_conversions(requests: DataFrame, training_end: datetime = TRAINING_END
     return scored.drop(*features)
 
 
-def visit_conversion_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_conversion_model(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
     """Predict at each visit's first page whether it will end in an order."""
-    return score_conversions(read_timed_requests(spark, data_dir))
+    return score_conversions(read_timed_requests(spark, data_dir), training_end)

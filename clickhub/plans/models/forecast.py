@@ -44,6 +44,8 @@ def forecast_visits(
     )
 
 
-def hourly_visits_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_visits_forecast(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
     """The coming week's visits per hour, forecast from the two weeks before."""
-    return forecast_visits(find_visits(read_timed_requests(spark, data_dir)))
+    return forecast_visits(find_visits(read_timed_requests(spark, data_dir)), training_end)

@@ -63,9 +63,11 @@ def predict_next_pages(
     )
 
 
-def next_page_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_page_prediction(
+    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+) -> DataFrame:
     """The three likeliest next pages for each move after the training period, and the true one."""
-    return predict_next_pages(read_timed_requests(spark, data_dir))
+    return predict_next_pages(read_timed_requests(spark, data_dir), training_end)
 
 
 def recommend_items(requests: DataFrame, count: int = 10) -> DataFrame:

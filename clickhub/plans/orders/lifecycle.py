@@ -24,7 +24,7 @@ from clickhub.operators.changes import (
 from clickhub.operators.frames import join_summary
 from clickhub.operators.timeline import Timeline, previous, running_total
 from clickhub.sources.inputs import read_table
-from clickhub.sources.scratch import materialize, scratch_folder, store
+from clickhub.sources.scratch import materialize, or_scratch, store
 
 WEEK_STARTS = (date(2024, 2, 26), date(2024, 3, 4), date(2024, 3, 11))
 QUANTITY_DIGITS = 4
@@ -135,7 +135,9 @@ def reconcile_orders(entries: DataFrame) -> DataFrame:
     return orders.where(F.col("exists")).drop("exists").withColumn("finding", finding)
 
 
-def order_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_totals_reconciliation(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """A stored, wide order table that flags totals on which orders, items and payments disagree."""
     orders = reconcile_orders(read_table(spark, data_dir, "change_entries"))
-    return store(orders, f"{scratch_folder(spark, 'orders')}/wide")
+    return store(orders, f"{or_scratch(spark, tables_dir)}/wide")

@@ -9,7 +9,7 @@ from clickhub.functions.pages import page_of, section_of
 from clickhub.functions.times import day_of
 from clickhub.operators.sessions import add_dwell, by_visitor
 from clickhub.plans.weblog.requests import read_served_requests, read_timed_requests
-from clickhub.sources.scratch import materialize, scratch_folder, store
+from clickhub.sources.scratch import materialize, or_scratch, store
 
 # 2^14 registers take at most 16 KB and give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -48,9 +48,11 @@ def estimate_uniques(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_visitors(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """Estimated visitors and addresses per day, week and overall, from stored daily sketches."""
-    path = f"{scratch_folder(spark, 'sketches')}/daily"
+    path = f"{or_scratch(spark, tables_dir)}/daily"
     return estimate_uniques(store(sketch_days(read_timed_requests(spark, data_dir)), path))
 
 

@@ -19,7 +19,7 @@ from clickhub.operators.timeline import Timeline, following, previous, running_t
 from clickhub.plans.users.accounts import USER_FIELDS
 from clickhub.sources.inputs import read_table
 from clickhub.sources.keyed_table import KeyedTable
-from clickhub.sources.scratch import scratch_folder, store
+from clickhub.sources.scratch import or_scratch, store
 
 ID_DIGITS = 18
 
@@ -73,10 +73,12 @@ def apply_user_changes(table: KeyedTable, entries: DataFrame) -> None:
     table.apply(table.next_version(), merged, "deleted", {"position": position})
 
 
-def merge_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_user_changes(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """The user snapshot brought up to date with the feed's inserts, updates and deletes."""
     snapshot = read_table(spark, data_dir, "user_accounts")
-    table = start_user_replica(snapshot, scratch_folder(spark, "users"))
+    table = start_user_replica(snapshot, or_scratch(spark, tables_dir))
     apply_user_changes(table, read_table(spark, data_dir, "change_entries"))
     return table.read()
 
@@ -103,8 +105,10 @@ def build_user_history(snapshot: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def user_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_version_history(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """Every version of each user with its period of validity, stored as a table."""
     snapshot = read_table(spark, data_dir, "user_accounts")
     history = build_user_history(snapshot, read_table(spark, data_dir, "change_entries"))
-    return store(history, f"{scratch_folder(spark, 'users')}/history")
+    return store(history, f"{or_scratch(spark, tables_dir)}/history")

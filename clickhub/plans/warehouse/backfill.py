@@ -19,7 +19,7 @@ from clickhub.operators.weblog import clean_lines, keep_timed, tag_event_date
 from clickhub.plans.warehouse.tables import Warehouse
 from clickhub.sources.inputs import read_table
 from clickhub.sources.schemas import PAGE_VIEW_COLUMNS, WEBLOG_COLUMNS
-from clickhub.sources.scratch import materialize, scratch_folder
+from clickhub.sources.scratch import materialize, or_scratch
 
 LATE_LOAD_FROM = datetime(2024, 3, 4, 2)
 
@@ -109,9 +109,11 @@ def summarize_days(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def backfill_warehouse_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_warehouse_by_day(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """Build the warehouse for every date in the log, and count what each day then holds."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, or_scratch(spark, tables_dir))
     lines = read_table(spark, data_dir, "access_log")
     loaded = backfill_days(lines, read_table(spark, data_dir, "excluded_pages"), warehouse)
     raw = loaded.withColumnRenamed("lines", "raw_lines")
@@ -119,10 +121,13 @@ def backfill_warehouse_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_days_with_late_lines(
-    spark: SparkSession, data_dir: str, late_from: datetime = LATE_LOAD_FROM
+    spark: SparkSession,
+    data_dir: str,
+    late_from: datetime = LATE_LOAD_FROM,
+    tables_dir: str | None = None,
 ) -> DataFrame:
     """Load the lines received before a moment, then the rest, and show how each day changed."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, or_scratch(spark, tables_dir))
     lines = read_table(spark, data_dir, "access_log")
     excluded = read_table(spark, data_dir, "excluded_pages")
     is_late = F.col("received_at") >= timestamp_literal(late_from)

@@ -19,7 +19,7 @@ from clickhub.plans.warehouse.tables import Warehouse
 from clickhub.plans.weblog.requests import clean_weblog
 from clickhub.sources.ordered import in_ordered_ranges, with_file_positions
 from clickhub.sources.schemas import WEBLOG_COLUMNS
-from clickhub.sources.scratch import scratch_folder, store
+from clickhub.sources.scratch import or_scratch, store
 from clickhub.sources.text import read_log_lines, write_delimited_log, write_pageview_text
 
 EXPORT_FILES = 100
@@ -48,9 +48,11 @@ def run_skew_safe_etl(
     write_pageview_text(label_page_views(ordered), output_dir)
 
 
-def export_weblog_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_weblog_delimited(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """Export the clean log as U+0001-delimited text, and count the copies of each record."""
-    path = f"{scratch_folder(spark, 'delimited')}/weblog"
+    path = f"{or_scratch(spark, tables_dir)}/weblog"
     write_delimited_log(clean_weblog(spark, data_dir), path)
     records = spark.read.text(path).groupBy(F.col("value").alias("record"))
     return records.agg(F.count("*").alias("copies"))
@@ -61,10 +63,12 @@ def cluster_by_visitor_time(weblog: DataFrame, files: int = EXPORT_FILES) -> Dat
     return in_ordered_ranges(weblog, ["guid", "time_local", "seq"], files)
 
 
-def cluster_weblog_by_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_weblog_by_visitor(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """Store the clean log in even files ordered by visitor and time, and say where each row is."""
     clustered = cluster_by_visitor_time(clean_weblog(spark, data_dir))
-    stored = store(clustered, f"{scratch_folder(spark, 'clustered')}/weblog")
+    stored = store(clustered, f"{or_scratch(spark, tables_dir)}/weblog")
     placed = with_file_positions(stored)
     return placed.select("seq", "guid", "time_local", "row_position", "file_no")
 
@@ -74,9 +78,10 @@ def select_relative_day(
     data_dir: str,
     offsets: Sequence[int] = (0, -1, -7),
     run_date: date | None = date(2024, 3, 1),
+    tables_dir: str | None = None,
 ) -> DataFrame:
     """Store the clean log by day, then read only a run date, the day before and a week before."""
-    table = Warehouse(spark, scratch_folder(spark, "warehouse")).weblog
+    table = Warehouse(spark, or_scratch(spark, tables_dir)).weblog
     table.replace_days(add_day_partition(add_time(clean_weblog(spark, data_dir))).drop("ts"))
     chosen = select_days(table, offsets, run_date)
     return chosen.select("seq", "day_offset", "dt", "guid", "time_local", "request")

@@ -18,7 +18,7 @@ from clickhub.operators.visits import (
 )
 from clickhub.plans.weblog.requests import read_timed_requests
 from clickhub.sources.keyed_table import KeyedTable
-from clickhub.sources.scratch import materialize, scratch_folder
+from clickhub.sources.scratch import materialize, or_scratch
 
 LOAD_BOUNDARIES = (datetime(2024, 3, 1), datetime(2024, 3, 4))
 
@@ -61,10 +61,13 @@ class VisitTable:
 
 
 def incremental_visits_across_days(
-    spark: SparkSession, data_dir: str, boundaries: Sequence[datetime] = LOAD_BOUNDARIES
+    spark: SparkSession,
+    data_dir: str,
+    boundaries: Sequence[datetime] = LOAD_BOUNDARIES,
+    tables_dir: str | None = None,
 ) -> DataFrame:
     """The visit table after the log was merged into it in loads, cut by time of receipt."""
-    table = VisitTable(spark, scratch_folder(spark, "visits"))
+    table = VisitTable(spark, or_scratch(spark, tables_dir))
     waiting = read_timed_requests(spark, data_dir)
     for load, boundary in enumerate(boundaries, start=1):
         has_arrived = F.col("received_at") < timestamp_literal(boundary)

@@ -9,7 +9,7 @@ from clickhub.functions.aggregates import sum_where
 from clickhub.functions.times import DAY, HOUR, MINUTE, day_of
 from clickhub.operators.weblog import add_time, delay_seconds, judge_lines, keep_timed, split_fields
 from clickhub.sources.inputs import read_table
-from clickhub.sources.scratch import scratch_folder
+from clickhub.sources.scratch import or_scratch
 
 LATE_AFTER_SECONDS = 2 * HOUR
 COMPARED_WAITS = (MINUTE, 10 * MINUTE, HOUR, 2 * HOUR, 6 * HOUR, DAY, 3 * DAY)
@@ -50,12 +50,14 @@ def audit_lines(lines: DataFrame, excluded: DataFrame, quarantine: str) -> DataF
     )
 
 
-def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_quality_report(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """Per event date, how many lines were rejected, excluded, badly timed, repeated or late."""
     return audit_lines(
         read_table(spark, data_dir, "access_log"),
         read_table(spark, data_dir, "excluded_pages"),
-        f"{scratch_folder(spark, 'log-quality')}/quarantine",
+        f"{or_scratch(spark, tables_dir)}/quarantine",
     )
 
 

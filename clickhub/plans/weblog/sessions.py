@@ -32,7 +32,7 @@ from clickhub.operators.visits import (
 )
 from clickhub.plans.weblog.requests import read_timed_requests
 from clickhub.sources.schemas import PAGE_VIEW_COLUMNS
-from clickhub.sources.scratch import materialize, scratch_folder, store
+from clickhub.sources.scratch import materialize, or_scratch, store
 
 COMPARED_TIMEOUT_MINUTES = (5, 15, 30, 60)
 
@@ -68,10 +68,12 @@ def stitch_chunks(requests: DataFrame, output: str, chunk_seconds: int = HOUR) -
     return corrections
 
 
-def stitch_hourly_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stitch_hourly_fragments(
+    spark: SparkSession, data_dir: str, tables_dir: str | None = None
+) -> DataFrame:
     """The corrections that join visits found hour by hour into whole visits."""
     requests = read_timed_requests(spark, data_dir).select("guid", "ts", "seq", *REQUEST_FIELDS)
-    return stitch_chunks(requests, scratch_folder(spark, "stitch")).select(
+    return stitch_chunks(requests, or_scratch(spark, tables_dir)).select(
         "guid",
         "chunk",
         iso_text(F.col("first_ts")).alias("first_time"),

@@ -32,6 +32,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+def or_scratch(spark: SparkSession, tables_dir: str | None) -> str:
+    """Where a report puts the tables that it builds: a folder to keep, or else a scratch one."""
+    return tables_dir or scratch_folder(spark, "tables")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard the scratch folders that are made inside the block, so that they don't pile up."""

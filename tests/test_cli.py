@@ -1,5 +1,6 @@
 import inspect
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,9 +22,23 @@ def run(spark, monkeypatch):
     return run_command
 
 
-def test_list_names_every_report(run, capsys):
-    run("list")
-    assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(REPORTS)
+def test_help_names_every_report(run, capsys):
+    with pytest.raises(SystemExit):
+        run("report", "--help")
+    assert set(capsys.readouterr().out.split()) >= set(REPORTS)
+
+
+def test_the_documentation_names_every_report():
+    listing = (Path(__file__).parent.parent / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert [name for name in REPORTS if f"`{name}`" not in listing] == []
+
+
+def test_report_takes_its_parameters_and_keeps_its_tables(run, spark, odd, tmp_path):
+    folders = {"data_dir": odd.path, "output": tmp_path / "out", "tables_dir": tmp_path / "kept"}
+    run("report", "select_relative_day", "--offsets", "0", "-1", run_date="2024-02-23", **folders)
+    days = set(values(spark.read.parquet(f"{tmp_path}/out"), "dt", "day_offset"))
+    assert days == {("20240223", 0), ("20240222", -1)}
+    assert (tmp_path / "kept" / "weblog_origin" / "dt=20240301").is_dir()
 
 
 def test_report_writes_its_result(run, spark, odd, tmp_path):
