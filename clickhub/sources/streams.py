@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickhub.sources.filesystem import Folder
 from clickhub.sources.scratch import materialize, scratch_folder, scratch_scope
 
 TEXT_SCHEMA = "value string"
@@ -41,27 +42,37 @@ class Pace:
     def append(
         self,
         rows: DataFrame,
-        path: str,
+        output: str,
         checkpoint: str,
         partition_by: str | None = None,
         file_format: str = "parquet",
     ) -> StreamingQuery:
         """Append a stream to files, exactly once across restarts."""
-        writer = rows.writeStream.format(file_format).option("path", path)
+        _require_pair(rows.sparkSession, output, checkpoint)
+        writer = rows.writeStream.format(file_format).option("path", output)
         return self.start(writer.partitionBy(partition_by) if partition_by else writer, checkpoint)
 
-    def for_each_batch(self, rows: DataFrame, handle: Handler, checkpoint: str) -> StreamingQuery:
-        """Hand over each micro-batch and its number. After a crash the last one comes again."""
+    def for_each_batch(
+        self, rows: DataFrame, handle: Handler, output: str | None, checkpoint: str
+    ) -> StreamingQuery:
+        """Hand each micro-batch and its number to a function that writes to ``output``.
+
+        After a crash the last batch comes again.
+        """
 
         def handle_in_scope(batch_rows: DataFrame, batch: int) -> None:
             with scratch_scope():
                 handle(batch_rows, batch)
 
+        if output:
+            _require_pair(rows.sparkSession, output, checkpoint)
         writer = rows.writeStream.outputMode("update").foreachBatch(handle_in_scope)
         return self.start(writer, checkpoint)
 
-    def for_each_update(self, rows: DataFrame, handle: Handler, checkpoint: str) -> StreamingQuery:
-        """Hand over the rows of a streaming aggregate that a micro-batch changed, if it did.
+    def for_each_update(
+        self, rows: DataFrame, handle: Handler, output: str, checkpoint: str
+    ) -> StreamingQuery:
+        """:meth:`for_each_batch` with the rows of a streaming aggregate that changed, if any did.
 
         Spark saves a batch's state only while computing its rows. They are therefore stored first,
         which lets the handler skip a batch that it has seen before.
@@ -72,12 +83,18 @@ class Pace:
             if batch == 0 or not changed.isEmpty():
                 handle(changed, batch)
 
-        return self.for_each_batch(rows, handle_stored, checkpoint)
+        return self.for_each_batch(rows, handle_stored, output, checkpoint)
 
 
 UNTIL_DRAINED = Pace()
 
 
+def _require_pair(spark: SparkSession, output: str, checkpoint: str) -> None:
+    """A new checkpoint numbers its batches from 0, and an old output would skip them as repeats."""
+    if Folder(spark, output).names() and not Folder(spark, checkpoint).names():
+        raise FileExistsError(f"{output} was written with another checkpoint than {checkpoint}")
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)

@@ -108,7 +108,7 @@ def match_order_confirmations(
         rows, is_view = materialize(rows), F.col("seq").isNotNull()
         matches.add(unseen_entries(rows.where(~is_view), batch, output), rows.where(is_view), batch)
 
-    return [pace.for_each_batch(both, update, checkpoint)]
+    return [pace.for_each_batch(both, update, output, checkpoint)]
 
 
 def stream_order_click_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def alert_on_failed_logins(
         affected = keep_near(runs, new, ["username"], "at", 0, WITHIN_MICROS)
         alerts.apply(batch, affected.drop("at"), deleted="is_calm")
 
-    return [pace.for_each_batch(pace.read(spark, source, USER_LOOKUPS), update, checkpoint)]
+    return [pace.for_each_batch(pace.read(spark, source, USER_LOOKUPS), update, output, checkpoint)]
 
 
 def stream_failed_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -175,7 +175,7 @@ def count_traffic_stream(
         )
         windows.merge(batch, totals)
 
-    return [pace.for_each_update(per_visitor, merge, checkpoint)]
+    return [pace.for_each_update(per_visitor, merge, output, checkpoint)]
 
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:

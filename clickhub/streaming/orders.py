@@ -73,7 +73,7 @@ def maintain_order_totals(
         )
         totals.replace(batch, summed.where(F.col("live_orders") > 0))
 
-    return [pace.for_each_batch(read_change_feed(spark, source, pace), update, checkpoint)]
+    return [pace.for_each_batch(read_change_feed(spark, source, pace), update, output, checkpoint)]
 
 
 def _contribution(orders: DataFrame, sign: int) -> DataFrame:
@@ -135,7 +135,7 @@ def flag_unpaid_orders(
         )
         unpaid.apply(batch, verdicts, deleted="is_paid")
 
-    return [pace.for_each_batch(read_change_feed(spark, source, pace), update, checkpoint)]
+    return [pace.for_each_batch(read_change_feed(spark, source, pace), update, output, checkpoint)]
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:

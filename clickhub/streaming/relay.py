@@ -69,7 +69,8 @@ def relay_poll_stream(
         messages = encode_changes(last_change_per_batch(polls), encoding)
         topic.publish_batch(messages, batch, POLL_HEADERS)
 
-    return [pace.for_each_batch(entries, publish, checkpoint)]
+    folder = None if topic.is_kafka else topic.sink
+    return [pace.for_each_batch(entries, publish, folder, checkpoint)]
 
 
 def relay_changes_protobuf(spark: SparkSession, data_dir: str) -> DataFrame:

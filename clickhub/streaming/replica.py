@@ -50,8 +50,8 @@ def replicate_topics(
         quarantine_table(spark, output).merge(batch, payloads.distinct())
 
     return [
-        pace.for_each_update(winners, merge, f"{checkpoint}/replica"),
-        pace.for_each_batch(corrupt, set_aside, f"{checkpoint}/quarantine"),
+        pace.for_each_update(winners, merge, f"{output}/replica", f"{checkpoint}/replica"),
+        pace.for_each_batch(corrupt, set_aside, f"{output}/quarantine", f"{checkpoint}/quarantine"),
     ]
 
 

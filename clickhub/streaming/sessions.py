@@ -32,7 +32,7 @@ def maintain_visits(
     """Keep a :class:`VisitTable` current. No line is too late to extend or join visits."""
     requests = keep_timed(clean_lines(pace.read(spark, source, ACCESS_LOG), excluded))
     needed = requests.select("guid", "ts", "seq", "remote_addr", "request", "http_referer")
-    return [pace.for_each_batch(needed, VisitTable(spark, output).add, checkpoint)]
+    return [pace.for_each_batch(needed, VisitTable(spark, output).add, output, checkpoint)]
 
 
 def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def append_page_views(
     """Feed a :class:`PageViewLog` from log rows that arrive in order of receipt."""
     requests = add_time(clean_lines(pace.read(spark, source, ACCESS_LOG), excluded))
     needed = requests.select("guid", "ts", "seq", "request", "received_at", "line")
-    return [pace.for_each_batch(needed, PageViewLog(spark, output).add, checkpoint)]
+    return [pace.for_each_batch(needed, PageViewLog(spark, output).add, output, checkpoint)]
 
 
 def stream_page_views(spark: SparkSession, data_dir: str) -> DataFrame:

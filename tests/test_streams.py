@@ -270,3 +270,11 @@ def test_a_job_with_an_interval_keeps_running(spark, feed):
     finally:
         query.stop()
     assert values(logs.read_routed_lines(spark, feed.output)) == [("unknown", "first")]
+
+
+def test_an_old_output_is_refused_with_a_new_checkpoint(spark, feed):
+    feed.drop("text", 0, ["first"])
+    await_all(logs.route_log_stream(spark, feed.source("text"), feed.output, feed.checkpoint))
+    for start in (logs.route_log_stream, orders.maintain_order_totals):
+        with pytest.raises(FileExistsError, match="another checkpoint"):
+            start(spark, feed.source("text"), feed.output, f"{feed.checkpoint}-new")

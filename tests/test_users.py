@@ -62,7 +62,8 @@ def test_a_database_generates_ids_and_keeps_every_value(spark, odd, tmp_path):
 
     saves = [*odd.rows("user_saves"), {"save_id": -1, "nickname": "é" * 100_000}, {"save_id": -2}]
     saves = frame(spark, "user_saves", saves)
-    users = append_new_users(saves, database, "users")
+    # Every row is written twice, as by a task that runs again after its commit.
+    users = append_new_users(saves.union(saves), database, "users")
     assert values(users, *USER_FIELDS) == values(saves.where("id IS NULL"), *USER_FIELDS)
     assert users.where("id > 0").select("id").distinct().count() == users.count()
 
