@@ -127,8 +127,10 @@ def test_visits_from_lines_in_any_order(spark, odd, feed, excluded):
     assert_same_rows(visits, odd.expected("stream_visits"))
 
 
-def test_page_views_are_written_once_final(spark, odd, feed, excluded):
-    start = job(sessions.append_page_views, spark, excluded)
+@pytest.mark.parametrize("session", ["spark", "slicing_spark"])
+def test_page_views_are_written_once_final(request, session, odd, feed):
+    spark = request.getfixturevalue(session)
+    start = job(sessions.append_page_views, spark, read_table(spark, odd.path, "excluded_pages"))
     feed.run(start, access_log=by_receipt(odd))
     log, expected = sessions.PageViewLog(spark, feed.output), odd.expected("stream_page_views")
     finished = values(log.read())
@@ -236,7 +238,9 @@ def test_order_confirmations_at_any_relative_pace(spark, odd, feed, excluded):
     assert_same_rows(confirmations.OrderMatches(spark, feed.output).read(), expected)
 
 
-def test_login_alerts_from_attempts_in_any_order(spark, odd, feed):
+@pytest.mark.parametrize("session", ["spark", "slicing_spark"])
+def test_login_alerts_from_attempts_in_any_order(request, session, odd, feed):
+    spark = request.getfixturevalue(session)
     accounts = read_table(spark, odd.path, "user_accounts")
     lookups = shuffled(odd.rows("user_lookups"))
     feed.run(job(logins.alert_on_failed_logins, spark, accounts), user_lookups=lookups)
