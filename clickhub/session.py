@@ -1,5 +1,7 @@
 """Spark session defaults and the settings that the library reads from a session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import SparkConf
@@ -37,3 +39,16 @@ def build_session(name: str = "clickhub", settings: dict[str, str] | None = None
     """Start or join a session. Master and resources are left to ``spark-submit``."""
     conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the session already has."""
+    applied = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
