@@ -76,8 +76,9 @@ def _with_keys(rows: DataFrame) -> DataFrame:
         return rows.withColumn("key", F.col("id"))
     unclear = materialize(unclear.toDF("unclear_id"))
     listed = F.col("id").eqNullSafe(F.col("unclear_id"))
+    other_columns = F.xxhash64(F.struct(*rows.drop("value").columns).cast("string"))
     # The random number only spreads identical rows over the sort's ranges.
-    order = [F.col("id").asc_nulls_last(), "value", F.xxhash64(F.to_json(F.struct("*"))), F.rand(0)]
+    order = [F.col("id").asc_nulls_last(), "value", other_columns, F.rand(0)]
     spare = materialize(rows.join(unclear, listed, "left_semi")).orderBy(*order)
     spare = materialize(spare.withColumn("key", F.monotonically_increasing_id() + _SPARE_KEYS))
     firsts = spare.groupBy(F.col("id").alias("own_key")).agg(F.min("key").alias("key"))
