@@ -74,3 +74,7 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For each byte, the little-endian 64-bit word that starts there; zeros follow the data."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
+
+
+def sigmoid(logits: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(logits, -500, 500)))

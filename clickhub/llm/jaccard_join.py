@@ -51,7 +51,7 @@ def jaccard_components(
     replacing columns of these names. Rows with a null or repeated id are documents of their own;
     a group without any id has a null ``component_id``.
     """
-    keyed = Keyed.of(docs, id_column, text_column)
+    keyed = Keyed.by(docs, id_column, text_column)
     scheme = Pigeonhole(linking.similarity_threshold(threshold), shingle_words)
     return keyed.restore(
         keyed.with_findings(_components(keyed.rows, scheme, tile_bytes)),
@@ -62,6 +62,15 @@ def jaccard_components(
     )
 
 
+def drop_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
+) -> DataFrame:
+    """The first row of each group of :func:`jaccard_components`, unchanged."""
+    table = Renamed.of(docs, text_column)
+    grouped = jaccard_components(table.rows, id_column=table.name_of(id_column), text_column="value", **options)
+    return table.restore(grouped.where("is_first"))
+
+
 def jaccard_join(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -77,7 +86,7 @@ def jaccard_join(
     :func:`jaccard_components`, whose rules for odd rows it shares, this takes time for each link.
     """
     scheme = Pigeonhole(linking.similarity_threshold(threshold), shingle_words)
-    screened = _screen(Keyed.of(docs, id_column, text_column).rows, scheme)
+    screened = _screen(Keyed.by(docs, id_column, text_column).rows, scheme)
     texts = linking.distinct_texts(screened.where("digest IS NOT NULL"), F.min("id").alias("text_id"))
     names = texts.select("node", "text_id")
     links = linking.linked_pairs(texts, scheme, tile_bytes)

@@ -12,7 +12,7 @@ other. A run that a third of all documents share therefore makes no pairs and no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickhub.llm.tables import Keyed, stored
+from clickhub.llm.tables import Keyed, later_copies, stored
 from clickhub.operators.frames import evaluate_once
 from clickhub.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ def remove_repeated_lines(
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    keyed = Keyed.of(docs, id_column, text_column)
+    keyed = Keyed.by(docs, id_column, text_column)
     rows = keyed.with_findings(_repeated_lines(keyed.rows, min_lines))
     rows = evaluate_once(rows, "lines", F.split("value", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
@@ -50,20 +50,24 @@ def remove_repeated_lines(
     )
 
 
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """:func:`remove_repeated_lines` without added columns, and without the rows that it empties."""
+    table = Renamed.of(docs, text_column)
+    cleaned = remove_repeated_lines(table.rows, min_lines, table.name_of(id_column), "value")
+    cleaned = evaluate_once(cleaned, "cleaned", F.col("value"))
+    emptied = (F.col("n_removed_lines") > 0) & (F.btrim("cleaned", F.lit(f"{_BLANKS}\n")) == "")
+    return table.restore(cleaned.where(~emptied), F.col("cleaned"))
+
+
 @stored
 def _repeated_lines(rows: DataFrame, window: int) -> DataFrame:
     """``key`` and the numbers of the ``removed`` lines, for the documents that lose any."""
     hashed = materialize(_hash_lines(rows).where(F.size("hashes") >= window))
     matches = hashed.join(_matching_positions(hashed, window), "key")
-    windows = materialize(_extend(matches, window))
-    position = F.struct("key", "first_line")
-    originals = (
-        windows.groupBy("content")
-        .agg(F.min(position).alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    later = windows.join(materialize(originals), "content").where(position > F.col("original"))
-    lines = F.flatten(F.collect_list(F.sequence("first_line", "last_line")))
+    later = later_copies(materialize(_extend(matches, window)), "content")
+    lines = F.flatten(F.collect_list(F.sequence("start", "last")))
     return later.groupBy("key").agg(F.sort_array(F.array_distinct(lines)).alias("removed"))
 
 
@@ -108,8 +112,8 @@ def _extend(matches: DataFrame, window: int) -> DataFrame:
             starts,
             lambda start: F.struct(
                 F.slice("hashes", start, window).alias("content"),
-                F.element_at("numbers", start).alias("first_line"),
-                F.element_at("numbers", start + window - 1).alias("last_line"),
+                F.element_at("numbers", start).alias("start"),
+                F.element_at("numbers", start + window - 1).alias("last"),
             ),
         )
 

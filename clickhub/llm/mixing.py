@@ -73,8 +73,8 @@ def mix_sources(
     names. Null is a source like any other. A null or empty text has size 0 and gets no copies.
     Rows with a null or repeated id each count as a document. Reruns give the same result.
     """
-    keyed = Keyed.of(docs, id_column, text_column)
-    source = next(neutral for neutral, name in keyed.names.items() if name == source_column)
+    keyed = Keyed.by(docs, id_column, text_column)
+    source = keyed.name_of(source_column)
     rows = keyed.rows.withColumns({"source": F.col(source), "size": word_count(F.col("value"))})
     rows = rows.withColumns(
         {"band": F.length(F.bin("size")) - 1, "lot": F.pmod(F.hash("key"), F.lit(_LOTS))}

@@ -1,11 +1,18 @@
 """Each corpus operator applied to a data folder, with the settings used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickhub.llm.decontamination import find_leaks
+from clickhub.llm.html_extraction import extract_main_text, train_extractor
 from clickhub.llm.jaccard_join import jaccard_components
 from clickhub.llm.line_dedup import remove_repeated_lines
 from clickhub.llm.mixing import cyclic_weights, mix_sources
+from clickhub.llm.paragraph_dedup import remove_repeated_paragraphs
+from clickhub.llm.secret_scan import PATTERNS, scan_secrets, train_secret_tagger
+from clickhub.llm.suffix_dedup import remove_repeated_substrings
+from clickhub.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from clickhub.llm.vector_search import quantize, top_inner_products
 
 # Sources in the order of their names take these weights in turn.
 SOURCE_WEIGHTS = cyclic_weights([1, 2, 3])
@@ -31,3 +38,77 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that occurred before."""
     cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occurred before."""
+    cleaned = remove_repeated_substrings(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_paragraph_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and long passages that occurred before."""
+    cleaned = remove_repeated_paragraphs(read_corpus_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_removed", "n_removed_paragraphs", "text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    found = find_leaks(docs, benchmark)
+    return found.select("doc_id", "contaminated", F.size("leaks").alias("n_leaks"), "leaks")
+
+
+def held_out() -> Column:
+    """The fifth of all documents whose labels are kept back for judging models."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of these documents that has seen none of the held-out labels."""
+    return train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns' own."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    return scan_secrets(docs, train_secret_tagger(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest quantized inner product."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding")).alias("vector"))
+    return top_inner_products(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"), train_extractor())
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

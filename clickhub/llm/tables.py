@@ -35,31 +35,38 @@ def total(rows: DataFrame, amount: Column | str) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
+def later_copies(rows: DataFrame, content: str) -> DataFrame:
+    """Of stored rows with equal ``content``, all but the one with the least ``key`` and ``start``.
+
+    The first ones are aggregated and stored, so that Spark can split the join on a hot content.
+    """
+    place = F.struct("key", "start")
+    firsts = rows.groupBy(content).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    joined = rows.join(materialize(firsts.where("copies > 1").drop("copies")), content)
+    return joined.where(place > F.col("first")).drop("first")
+
+
 @dataclass(frozen=True)
-class Keyed:
-    """A caller's table as ``key``, ``id``, ``value`` and its other columns under neutral names.
+class Renamed:
+    """A caller's table with its main column as ``value`` and the others under neutral names.
 
-    ``key`` is unique and orders the rows. It is the id wherever that is unique. Of rows that share
-    an id, the one with the least value keeps it. The others, and rows without an id, count as rows
-    of their own that come after all the rest.
+    An operator can then use any name without clashing with the caller's.
     """
 
     rows: DataFrame
     names: dict[str, str]
 
     @classmethod
-    def of(cls, table: DataFrame, id_column: str, value_column: str) -> "Keyed":
+    def of(cls, table: DataFrame, value_column: str) -> "Renamed":
         neutral = [f"_c{place}" for place in range(len(table.columns))]
         neutral[table.columns.index(value_column)] = "value"
-        own_id = F.col(neutral[table.columns.index(id_column)]).cast("long")
-        rows = _with_keys(table.toDF(*neutral).withColumn("id", own_id))
-        return cls(rows, dict(zip(neutral, table.columns)))
+        return cls(table.toDF(*neutral), dict(zip(neutral, table.columns)))
 
-    def with_findings(self, findings: DataFrame) -> DataFrame:
-        """All rows, joined to a stored table that has at most one small row for each key."""
-        return self.rows.join(findings.hint("shuffle_hash"), "key", "left")
+    def name_of(self, column: str) -> str:
+        """The neutral name of one of the caller's columns."""
+        return list(self.names)[list(self.names.values()).index(column)]
 
-    def restore(self, rows: DataFrame, value: Column | None = None, **added: Column) -> DataFrame:
+    def restore(self, rows: DataFrame, value: Column | None = None, /, **added: Column) -> DataFrame:
         """The caller's columns followed by the ``added`` ones, which replace their namesakes."""
         own = [
             (value if neutral == "value" and value is not None else F.col(neutral)).alias(name)
@@ -69,6 +76,25 @@ class Keyed:
         return rows.select(*own, *(column.alias(name) for name, column in added.items()))
 
 
+class Keyed(Renamed):
+    """A renamed table that also has its ``id`` and a ``key``, which is unique and orders the rows.
+
+    The key is the id wherever that is unique. Of rows that share an id, the one with the least
+    value keeps it. The others, and rows without an id, count as rows of their own that come after
+    all the rest.
+    """
+
+    @classmethod
+    def by(cls, table: DataFrame, id_column: str, value_column: str) -> "Keyed":
+        renamed = Renamed.of(table, value_column)
+        rows = renamed.rows.withColumn("id", F.col(renamed.name_of(id_column)).cast("long"))
+        return cls(_with_keys(rows), renamed.names)
+
+    def with_findings(self, findings: DataFrame) -> DataFrame:
+        """All rows, joined to a stored table that has at most one small row for each key."""
+        return self.rows.join(findings.hint("shuffle_hash"), "key", "left")
+
+
 def _with_keys(rows: DataFrame) -> DataFrame:
     ids = rows.groupBy("id").count()
     unclear = ids.where((F.col("count") > 1) | F.col("id").isNull()).select("id")
@@ -85,12 +111,3 @@ def _with_keys(rows: DataFrame) -> DataFrame:
     spare = spare.join(firsts, "key", "left").withColumn("key", F.coalesce("own_key", "key"))
     clear = rows.join(unclear, listed, "left_anti").withColumn("key", F.col("id"))
     return clear.unionByName(spare.drop("own_key"))
-
-
-def with_fields(table: DataFrame, result: Column) -> DataFrame:
-    """The table's columns followed by the fields of a struct, which replace their namesakes."""
-    neutral = [f"_c{place}" for place in range(len(table.columns))]
-    rows = table.select("*", result).toDF(*neutral, "result")
-    added = rows.schema["result"].dataType.names
-    own = [F.col(n).alias(name) for n, name in zip(neutral, table.columns) if name.lower() not in added]
-    return rows.select(*own, "result.*")

@@ -1 +1,68 @@
-"""From raw documents to a training mix."""
+"""From raw documents to a training mix, in five stages.
+
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
+that the stage before it kept. Every result is written to the cluster's shared folder and read
+again, so that a lost executor costs no more than part of one stage.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickhub.llm.decontamination import drop_contaminated
+from clickhub.llm.jaccard_join import drop_near_duplicates
+from clickhub.llm.line_dedup import drop_repeated_lines
+from clickhub.llm.mixing import expand_copies, mix_sources
+from clickhub.llm.queries import SOURCE_WEIGHTS, read_corpus_table, toxicity_model
+from clickhub.llm.toxicity import drop_toxic
+from clickhub.sources.filesystem import TemporaryFolder
+from clickhub.sources.scratch import scratch_scope, shared_root, store
+
+
+def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that a model trained on these very documents finds toxic."""
+    return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
+
+
+def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Delete repeated runs of lines, and the documents of which that leaves nothing."""
+    cleaned = drop_repeated_lines(docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the least id from each group of near duplicates."""
+    return drop_near_duplicates(docs)
+
+
+def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that hold a benchmark item."""
+    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
+
+
+def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Repeat or leave out documents until the sources have their weights; ``copy`` counts from 1."""
+    return expand_copies(mix_sources(docs, SOURCE_WEIGHTS))
+
+
+STAGES = [
+    ("toxicity", filter_toxicity),
+    ("line_dedup", dedup_lines),
+    ("jaccard_join", dedup_documents),
+    ("decontamination", decontaminate),
+    ("source_mix", mix),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The training mix made of a data folder's ``documents``."""
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(spark, shared_root(spark), f"corpus-{name}")
+        with scratch_scope():
+            docs = store(stage(spark, docs, sf_dir), f"{folder.path}/documents")
+        if previous:
+            previous.discard()
+        previous = folder
+    return docs
