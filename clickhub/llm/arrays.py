@@ -70,6 +70,15 @@ def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(int(start), int(start + length))
 
 
+def sliding_minima(values: np.ndarray, window: int) -> np.ndarray:
+    """The least of each ``window`` consecutive values."""
+    covered = 1
+    while covered < window:
+        step = min(covered, window - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For each byte, the little-endian 64-bit word that starts there; zeros follow the data."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

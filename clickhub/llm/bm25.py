@@ -2,11 +2,10 @@
 
 Scores are divided by what an entry scores for its own text, so one threshold suits all entries.
 Blocks are ranges of entries, the same for all terms (Ding and Suel, 2011; Dimopoulos et al., 2013).
-That lets the block-max test run for many queries at once. Only in the blocks that pass it are
-cursors opened and moved from pivot to pivot.
+That lets many queries run side by side. Only in the blocks that pass the block-max test are cursors
+opened and moved from pivot to pivot.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ _STEP = 1 << 18
 class Bm25Index:
     """Postings by term and entry, and for each term the blocks that hold any of them."""
 
-    def __init__(self, terms: np.ndarray, lengths: np.ndarray, block_entries: int = 8):
+    def __init__(self, terms: np.ndarray, lengths: np.ndarray, block_entries: int = 4):
         """Index entries given as their terms, numbered from 0 without gaps, and their lengths."""
         pairs, frequencies = np.unique(terms * len(lengths) + owners_of(lengths), return_counts=True)
         terms, entries = np.divmod(pairs, len(lengths))
@@ -35,7 +34,7 @@ class Bm25Index:
         self.weights = weights / np.bincount(entries, weights)[entries]
 
         firsts, sizes = runs(terms, entries // block_entries)
-        self._block_count = -(-len(lengths) // block_entries)
+        self._block_entries, self._block_count = block_entries, -(-len(lengths) // block_entries)
         self._blocks, self._postings = entries[firsts] // block_entries, offsets_of(sizes)
         self._maxima = np.maximum.reduceat(self.weights, firsts)
         self._term_sizes = np.bincount(terms[firsts])
@@ -50,35 +49,36 @@ class Bm25Index:
             lists = ranges(self._term_starts[own_terms], self._term_sizes[own_terms])
             cells = (np.arange(part.stop - part.start) * self._block_count).repeat(reach[part])
             cells += self._blocks[lists]
-            live = np.flatnonzero(np.bincount(cells, self._maxima[lists]) >= threshold)
-            bounds = offsets_of(reach[part])
-            for cell in live.tolist():
-                query = cell // self._block_count
-                own = slice(bounds[query], bounds[query + 1])
-                for entry, score in self._wand(lists[own][cells[own] == cell], threshold):
-                    yield part.start + query, entry, score
+            live = (np.bincount(cells, self._maxima[lists]) >= threshold)[cells]
+            for cell, entry, score in self._wand(cells[live], lists[live], threshold):
+                yield part.start + cell // self._block_count, entry, score
 
-    def _wand(self, lists: np.ndarray, threshold: float) -> Iterator[tuple[int, float]]:
-        """Score only those entries of a block whose terms' maxima add up to the threshold."""
-        sizes = self._postings[lists + 1] - self._postings[lists]
-        postings, ends = ranges(self._postings[lists], sizes), offsets_of(sizes).tolist()
-        entries, weights = self.entries[postings].tolist(), self.weights[postings].tolist()
-        spans = zip(ends, ends[1:], self._maxima[lists].tolist())
-        cursors = sorted((entries[at], at, end, most) for at, end, most in spans)
-        while (pivot := _pivot(cursors, threshold)) is not None:
-            if cursors[0][0] == pivot:
-                score = sum(weights[at] for entry, at, _, _ in cursors if entry == pivot)
-                if score >= threshold:
-                    yield pivot, score
-                pivot += 1
-            moved = ((bisect_left(entries, pivot, at, end), end, most) for _, at, end, most in cursors)
-            cursors = sorted((entries[at], at, end, most) for at, end, most in moved if at < end)
+    def _wand(self, cells: np.ndarray, lists: np.ndarray, threshold: float) -> Iterator[tuple]:
+        """Walk the lists of many pairs of query and block, called cells, one pivot at a time.
 
+        A cell's pivot is the first entry at which the maxima of the cursors so far add up to the
+        threshold. Earlier entries are skipped unscored, and a cell without a pivot is done.
+        """
+        names, cells = np.unique(cells, return_inverse=True)
+        at, width = self._postings[lists], self._block_entries
+        while len(at):
+            places = cells * width + self.entries[at] % width
+            bounds = np.bincount(places, self._maxima[lists], len(names) * width).reshape(-1, width)
+            pivots = (bounds.cumsum(axis=1) < threshold).sum(axis=1)
+            is_open = pivots < width
+            kept = is_open[cells]
+            lists, at = lists[kept], at[kept]
+            targets = self._blocks[lists] * width + pivots[cells[kept]]
+            names, cells = names[is_open], (is_open.cumsum() - 1)[cells[kept]]
 
-def _pivot(cursors: list[tuple], threshold: float) -> int | None:
-    """The first entry at which the cursors so far could reach the threshold together."""
-    for entry, _, _, most in cursors:
-        threshold -= most
-        if threshold <= 0:
-            return entry
-    return None
+            ends, behind = self._postings[lists + 1], np.arange(len(at))
+            while len(behind := behind[self.entries[at[behind]] < targets[behind]]):
+                at[behind] += 1
+                behind = behind[at[behind] < ends[behind]]
+            there = (at < ends) & (self.entries.take(at, mode="clip") == targets)
+            scores = np.bincount(cells[there], self.weights[at[there]], len(names))
+            hits = np.flatnonzero(there & (scores >= threshold)[cells])
+            found, firsts = np.unique(cells[hits], return_index=True)
+            yield from zip(names[found].tolist(), targets[hits[firsts]].tolist(), scores[found].tolist())
+            at += there
+            cells, lists, at = (column[at < ends] for column in (cells, lists, at))

@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickhub.llm import linking
-from clickhub.llm.arrays import mix, odd_constants, offsets_of, owners_of, ranges, runs
+from clickhub.llm.arrays import (
+    mix,
+    odd_constants,
+    offsets_of,
+    owners_of,
+    ranges,
+    runs,
+    sliding_minima,
+)
 from clickhub.llm.repeats import Postings, repeated_postings
 from clickhub.llm.spans import cut_spans, spans_per_key
 from clickhub.llm.tables import Keyed, later_copies, stored, total
@@ -198,10 +206,8 @@ def _excerpts(keys: np.ndarray, texts: pa.Array, passage_words: int) -> Postings
     while 2 * size < passage_words:
         hashes, size = mix(hashes[:-size]) + hashes[size:], 2 * size
     hashes = mix(hashes)
-    least, width = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64), size
-    while width < passage_words:
-        step = min(width - size + 1, passage_words - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
+    placed = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
+    least = sliding_minima(placed, passage_words - size + 1)
     passages = np.maximum(words.counts - passage_words + 1, 0)
     picks = least[ranges(offsets_of(words.counts)[:-1], passages)].astype(np.uint32)
     firsts, _ = runs(picks)

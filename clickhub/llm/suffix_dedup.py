@@ -22,7 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickhub.llm.arrays import eight_bytes_at, mix, offsets_of, owners_of, ranges, runs
+from clickhub.llm.arrays import (
+    eight_bytes_at,
+    mix,
+    odd_constants,
+    offsets_of,
+    owners_of,
+    ranges,
+    runs,
+    sliding_minima,
+)
 from clickhub.llm.repeats import Postings, repeated_postings
 from clickhub.llm.spans import cut_spans, spans_per_key
 from clickhub.llm.suffix_array import same_prefix_as_previous, suffix_arrays
@@ -121,17 +130,13 @@ def _minimizers(keys: np.ndarray, texts: pa.Array, length: int) -> Iterator[Post
     hashed = _hashed_bytes(length)
     for base in range(0, len(raw) - length + 1, _HASHING_BYTES):
         data = np.frombuffer(raw, np.uint8)[base : base + _HASHING_BYTES + length - 1]
-        width = min(hashed, 8)
-        hashes = eight_bytes_at(data)[: len(data) - width + 1] & np.uint64((1 << 8 * width) - 1)
-        while width < hashed:
-            hashes, width = mix(hashes[:-width]) + hashes[width:], 2 * width
-        least = hashes = mix(hashes)
-        while width < length:
-            step = min(width - hashed + 1, length - width)
-            least, width = np.minimum(least[:-step], least[step:]), width + step
+        hashes = _substring_hashes(data, hashed)
+        least = sliding_minima(hashes, length - hashed + 1)
+        opens = np.append(True, least[1:] != least[:-1])
         # A run in which the minimizer leaves the string and yet stays least holds it twice.
-        recurs = np.append((hashes[: len(least) - 1] == least[1:]) & (least[:-1] == least[1:]), False)
-        starts = np.union1d(runs(least)[0], offsets[(offsets > base) & (offsets < base + len(least))] - base)
+        recurs = np.append((hashes[: len(least) - 1] == least[1:]) & ~opens[1:], False)
+        opens[offsets[(offsets > base) & (offsets < base + len(least))] - base] = True
+        starts = np.flatnonzero(opens)
         docs = np.searchsorted(offsets, base + starts, "right") - 1
         ends = np.minimum(np.append(starts[1:], len(least)), offsets[docs + 1] - length + 1 - base)
         inside = ends > starts
@@ -140,6 +145,19 @@ def _minimizers(keys: np.ndarray, texts: pa.Array, length: int) -> Iterator[Post
         yield Postings(mix(least[starts[inside]]), [column[inside] for column in payload], crowded[inside])
 
 
+def _substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` bytes at each position, built up by doubling."""
+    width, factors = min(size, 8), iter(odd_constants(size.bit_length()))
+    hashes = eight_bytes_at(data)[: len(data) - width + 1] << np.uint64(64 - 8 * width)
+    hashes ^= hashes >> np.uint64(29)
+    hashes *= next(factors)
+    while width < size:
+        doubled = hashes[:-width] * next(factors)
+        doubled += hashes[width:]
+        hashes, width = doubled, 2 * width
+    return hashes
+
+
 def _cut_pieces(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """Join neighbouring stretches that go to the same shard, or are all crowded, and add their text."""
     docs = pc.list_parent_indices(batch["stretches"]).to_numpy()
