@@ -5,12 +5,13 @@ once. As ordinary rows they would cost several times the corpus in shuffle. Here
 compressed packets, one per task and hash bucket, and only those that repeat become rows.
 
 A fingerprint that a task already sees more than ``CROWD`` times sends a single posting to its
-bucket. Its other postings become rows where they are, so no bucket gathers a hot group.
+bucket. Its other postings are settled already and may go to any, so none gathers a hot group.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ CROWD = 16
 
 _BUCKET_POSTINGS = 1 << 18
 _BUFFER_POSTINGS = 1 << 19
-_PACKETS = "bucket long, settled boolean, postings int, data binary"
+_SETTLED_POSTINGS = 1 << 9
+_PACKETS = "bucket long, postings int, data binary"
 # Rows of the matrix that holds postings as its columns; the payload follows.
 _FINGERPRINT, _CROWDED, _PAYLOAD = 0, 1, 2
 
@@ -62,31 +64,25 @@ def repeated_postings(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = math.ceil(math.log2(max(2 * partitions, expected / _BUCKET_POSTINGS)))
     hops = math.ceil(bits / fan_out_bits)
-    shifts = [32 + bits * later // hops for later in reversed(range(hops))]
+    shifts = [bits * later // hops for later in reversed(range(hops))]
     names = ["fingerprint", "crowded", *columns, *(f"first_{name}" for name in columns)]
     schema = ", ".join(f"{name} long" for name in names)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _pack((_matrix(part, bits) for batch in batches for part in post(batch)), shifts[0])
+        parts = (_matrix(part, bits) for batch in batches for part in post(batch))
+        return _pack(parts, bits, shifts[0])
 
     def forward(shift: int) -> Callable:
-        return lambda batches: _pack((part for batch in batches for part in _unpack(batch)), shift)
+        return lambda batches: _pack(chain.from_iterable(map(_unpack, batches)), bits, shift)
 
     def sift(bucket: pa.Table) -> pa.Table:
         return pa.table(list(_repeats(np.hstack(list(_unpack(bucket))))), names)
 
-    def release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in _unpack(batch)):
-            yield pa.record_batch([*part, *part[_PAYLOAD:]], names)
-
-    sent = [materialize(rows.mapInArrow(send, _PACKETS))]
+    packets = materialize(rows.mapInArrow(send, _PACKETS))
     for shift in shifts[1:]:
-        arrived = sent[-1].where("NOT settled").hint("rebalance", "bucket")
-        packets = arrived.sortWithinPartitions("bucket").mapInArrow(forward(shift), _PACKETS)
-        sent.append(materialize(packets))
-    found = sent[-1].where("NOT settled").groupBy("bucket").applyInArrow(sift, schema)
-    for packets in sent:
-        found = found.union(packets.where("settled").mapInArrow(release, schema))
+        arrived = packets.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        packets = materialize(arrived.mapInArrow(forward(shift), _PACKETS))
+    found = packets.groupBy("bucket").applyInArrow(sift, schema)
     return found.withColumn("crowded", F.col("crowded") == 1)
 
 
@@ -100,22 +96,24 @@ def _matrix(postings: Postings, bucket_bits: int) -> np.ndarray:
     return matrix
 
 
-def _pack(parts: Iterable[np.ndarray], shift: int) -> Iterator[pa.RecordBatch]:
+def _pack(parts: Iterable[np.ndarray], bits: int, shift: int) -> Iterator[pa.RecordBatch]:
+    """Packets for the buckets, whose numbers have ``bits`` bits less the lowest ``shift``."""
     for matrix in _buffered(parts):
         matrix = matrix.take(np.argsort(matrix[_FINGERPRINT]), axis=1)
         starts, _ = _mark_crowds(matrix)
-        settled = matrix[_CROWDED] == 1
-        settled[starts] = False
-        moving = matrix.compress(~settled, axis=1)
-        buckets = moving[_FINGERPRINT] >> shift
+        is_settled = matrix[_CROWDED] == 1
+        is_settled[starts] = False
+        settled, matrix = (matrix.compress(mask, axis=1) for mask in (is_settled, ~is_settled))
+        buckets = matrix[_FINGERPRINT] >> 32 + shift
         packets = [
-            _packet(buckets[start], False, moving[:, start : start + length])
+            _packet(buckets[start], matrix[:, start : start + length])
             for start, length in zip(*runs(buckets))
         ]
-        if settled.any():
-            packets.append(_packet(-1, True, matrix.compress(settled, axis=1)))
-        kinds = {"bucket": "int64", "settled": "bool", "postings": "int32", "data": "binary"}
-        yield pa.record_batch([list(column) for column in zip(*packets)], schema=pa.schema(kinds))
+        for start in range(0, settled.shape[1], _SETTLED_POSTINGS):
+            part = settled[:, start : start + _SETTLED_POSTINGS]
+            packets.append(_packet(int(mix(part).sum()) >> 64 - bits + shift, part))
+        schema = pa.schema({"bucket": "int64", "postings": "int32", "data": "binary"})
+        yield pa.record_batch([list(column) for column in zip(*packets)], schema=schema)
 
 
 def _buffered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -130,11 +128,11 @@ def _buffered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.hstack(held)
 
 
-def _packet(bucket: int, settled: bool, matrix: np.ndarray) -> tuple:
+def _packet(bucket: int, matrix: np.ndarray) -> tuple:
     """Bytes of equal significance are put together, where the constant ones compress to nothing."""
     planes = np.ascontiguousarray(matrix, "<i8").view(np.uint8).reshape(len(matrix), -1, 8)
     data = pa.compress(planes.transpose(0, 2, 1).copy(), "zstd", asbytes=True)
-    return int(bucket), settled, matrix.shape[1], bytes([len(matrix)]) + data
+    return int(bucket), matrix.shape[1], bytes([len(matrix)]) + data
 
 
 def _unpack(packets: pa.RecordBatch | pa.Table) -> Iterator[np.ndarray]:
