@@ -34,12 +34,12 @@ from clickhub.sources.scratch import materialize
 # For the rows of texts and the keys that they might probe, how many hits each probe would get.
 Cost = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-TILE_BYTES = 1 << 19
+TILE_BYTES = 1 << 18
 
 # A text counts as at least this large, which bounds the number of texts in a tile.
 _MIN_TEXT_BYTES = 256
 # Work on candidates is done in steps of this many array elements.
-_STEP = 1 << 20
+_STEP = 1 << 18
 # A rank is the component's lowest node, below the binary logarithm of its size.
 _NODE_BITS = 56
 _LINKS = "one long, other long, shared long, combined long"
@@ -165,7 +165,7 @@ def _links(ranked: DataFrame, scheme: Scheme, tiling: _Tiling, spanning: bool) -
     hosts = tiling.place(materialize(ranked), "left")
     hosts = materialize(hosts.repartition("tile").sortWithinPartitions("tile"))
     visitors = materialize(hosts.drop("tile").join(_visits(hosts, scheme), "node"))
-    busy = tiling.crowded(visitors, "tile", 2)
+    busy = tiling.crowded(visitors, "tile", 1)
     every_shard = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1))
     rows = stack(
         hosts.join(busy, "tile", "left").select("*", every_shard.alias("shard"), F.lit(True).alias("hosted")),

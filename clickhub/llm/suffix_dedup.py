@@ -45,7 +45,7 @@ _STRETCH_BYTES = 1024
 _PIECE_STRINGS = 2048
 # Shards are sorted together in lanes of about this size, and this much at a time.
 _LANE_BYTES = 1 << 12
-_BATCH_BYTES = 3 << 19
+_BATCH_BYTES = 1 << 20
 _HASHING_BYTES = 1 << 16
 
 

@@ -7,13 +7,17 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickhub.session import configured
 from clickhub.sources.scratch import materialize, scratch_folder, scratch_scope, store
 
 # Rows that have no id of their own get keys from here on.
 _SPARE_KEYS = 1 << 62
-# Otherwise shuffle files stay on the executors' disks until the next garbage collection.
-_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Applied to a session on first use, unless it has its own values.
+_SESSION_DEFAULTS = {
+    # Otherwise shuffle files stay on the executors' disks until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Batches of whole documents would otherwise take hundreds of megabytes outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -25,7 +29,7 @@ def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(build)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         folder = scratch_folder(rows.sparkSession, build.__name__.strip("_"))
-        with scratch_scope(), configured(rows.sparkSession, _PROMPT_CLEANUP):
+        with scratch_scope():
             return store(build(rows, *arguments, **options), f"{folder}/rows")
 
     return run
@@ -58,6 +62,9 @@ class Renamed:
 
     @classmethod
     def of(cls, table: DataFrame, value_column: str) -> "Renamed":
+        settings = table.sparkSession.conf
+        for name, default in _SESSION_DEFAULTS.items():
+            settings.set(name, settings.get(name, default))
         neutral = [f"_c{place}" for place in range(len(table.columns))]
         neutral[table.columns.index(value_column)] = "value"
         return cls(table.toDF(*neutral), dict(zip(neutral, table.columns)))
