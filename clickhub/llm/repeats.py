@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickhub.llm.arrays import runs
+from clickhub.llm.arrays import mix, runs
 from clickhub.sources.scratch import materialize
 
 # A fingerprint with more postings than this is reported as crowded.
