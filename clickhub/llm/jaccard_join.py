@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clickhub.llm import linking
 from clickhub.llm.arrays import mix, offsets_of, owners_of, ranges, sums
 from clickhub.llm.repeats import Postings, repeated_postings
-from clickhub.llm.tables import Keyed, stored, total
+from clickhub.llm.tables import Keyed, Renamed, stored, total
 from clickhub.llm.words import Words, as_sets, chunks, map_texts
 from clickhub.sources.scratch import materialize
 

@@ -12,7 +12,7 @@ other. A run that a third of all documents share therefore makes no pairs and no
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickhub.llm.tables import Keyed, later_copies, stored
+from clickhub.llm.tables import Keyed, Renamed, later_copies, stored
 from clickhub.operators.frames import evaluate_once
 from clickhub.sources.scratch import materialize
 
