@@ -194,7 +194,6 @@ def _components(rows: DataFrame, scheme: Pigeonhole, tile_bytes: int) -> DataFra
     texts = linking.distinct_texts(screened.where("digest IS NOT NULL"), first, F.count("*").alias("copies"))
     labels = linking.linked_components(texts, scheme, tile_bytes)
     texts = texts.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    texts = materialize(texts.select("digest", "component", "first", "copies"))
     groups = texts.groupBy("component").agg(
         F.min("first")["id"].alias("component_id"),
         F.min("first")["key"].alias("first_key"),

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickhub.llm.arrays import bounded_slices, mix, offsets_of, ranges, runs, sums
+from clickhub.llm.arrays import bounded_slices, offsets_of, ranges, runs, sums
 from clickhub.llm.repeats import Postings, repeated_postings
 from clickhub.llm.tables import stored, total
 from clickhub.llm.words import Words, as_sets, chunks
@@ -48,8 +48,8 @@ _LINKS = "one long, other long, shared long, combined long"
 class Signatures(Protocol):
     """The signatures of some texts, as the numbers of their rows and 64-bit keys.
 
-    Of two similar texts, each probes a key that the other posts. A text probes only keys that
-    equal one of its own postings in all but the lowest bit.
+    Of two similar texts, each probes a key that the other posts. Keys come in twins that differ
+    in the lowest bit. A text probes only the twins of its postings and the even ones themselves.
     """
 
     def postings(self) -> tuple[np.ndarray, np.ndarray]: ...
@@ -88,7 +88,8 @@ def distinct_texts(rows: DataFrame, *aggregates: Column) -> DataFrame:
     )
     # Sorted first, so that a repeated task hands out the same numbers.
     texts = texts.sortWithinPartitions("digest")
-    return materialize(texts.withColumn("node", F.monotonically_increasing_id()))
+    weight = F.greatest(F.octet_length("text"), F.lit(_MIN_TEXT_BYTES))
+    return materialize(texts.withColumns({"node": F.monotonically_increasing_id(), "weight": weight}))
 
 
 @stored
@@ -98,7 +99,7 @@ def linked_components(texts: DataFrame, scheme: Scheme, tile_bytes: int = TILE_B
     That lowest node gets no row itself.
     """
     tiling = _Tiling.of(texts, tile_bytes)
-    texts = texts.select("node", "text", "seeds")
+    texts = texts.select("node", "text", "weight", "seeds")
     known = _link_crowds(texts, scheme, tiling)
     links = _links(_ranked(texts, known), scheme, tiling, spanning=True)
     return connected_components(links.select("one", "other").union(known))
@@ -106,7 +107,7 @@ def linked_components(texts: DataFrame, scheme: Scheme, tile_bytes: int = TILE_B
 
 def linked_pairs(texts: DataFrame, scheme: Scheme, tile_bytes: int = TILE_BYTES) -> DataFrame:
     """Each link between nodes once: ``one``, ``other``, their ``shared`` and ``combined`` shingles."""
-    ranked = texts.select("node", "text", F.col("node").alias("rank"), F.get("seeds", 0).alias("home"))
+    ranked = texts.withColumns({"rank": F.col("node"), "home": F.get("seeds", 0)})
     return _links(ranked, scheme, _Tiling.of(texts, tile_bytes), spanning=False)
 
 
@@ -118,22 +119,18 @@ class _Tiling:
     @classmethod
     def of(cls, texts: DataFrame, tile_bytes: int) -> "_Tiling":
         partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(max(2 * partitions, math.ceil(total(texts, _weight()) / tile_bytes)), tile_bytes)
+        return cls(max(2 * partitions, math.ceil(total(texts, "weight") / tile_bytes)), tile_bytes)
 
     def crowded(self, rows: DataFrame, group: str, tile_share: float) -> DataFrame:
         """The groups that must be split to weigh ``tile_share`` of a tile, with their ``shards``."""
-        shards = F.ceil(F.sum(_weight()) / (tile_share * self.tile_bytes))
+        shards = F.ceil(F.sum("weight") / (tile_share * self.tile_bytes))
         return materialize(rows.groupBy(group).agg(shards.alias("shards")).where("shards > 1"))
 
     def place(self, rows: DataFrame, how: str) -> DataFrame:
         """Add the ``tile`` of each row's ``home``. An inner join keeps only crowded homes."""
-        rows = rows.join(self.crowded(rows, "home", 1 / 8), "home", how)
+        rows = rows.join(self.crowded(rows, "home", 1 / 2), "home", how)
         tile = F.pmod(F.xxhash64("home", _shard("home")), F.lit(self.tiles))
-        return rows.select(tile.alias("tile"), "node", "rank", "text")
-
-
-def _weight() -> Column:
-    return F.greatest(F.octet_length("text"), F.lit(_MIN_TEXT_BYTES))
+        return rows.select(tile.alias("tile"), "node", "rank", "weight", "text")
 
 
 def _shard(group: str) -> Column:
@@ -144,7 +141,7 @@ def _shard(group: str) -> Column:
 def _link_crowds(texts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFrame:
     """Components from links inside tiles. A text is in one tile per seed, which ties them together."""
     homes = F.explode(F.array_distinct("seeds")).alias("home")
-    rows = tiling.place(texts.select("node", F.col("node").alias("rank"), "text", homes), "inner")
+    rows = tiling.place(texts.select("*", F.col("node").alias("rank"), homes), "inner")
     rows = rows.withColumns({"hosted": F.lit(True), "probing": F.lit(True)})
     links = rows.groupBy("tile").applyInArrow(lambda tile: _join_tile(tile, scheme, True), _LINKS)
     return connected_components(materialize(links.select("one", "other")))
@@ -162,9 +159,9 @@ def _ranked(texts: DataFrame, known: DataFrame) -> DataFrame:
 
 @stored
 def _links(ranked: DataFrame, scheme: Scheme, tiling: _Tiling, spanning: bool) -> DataFrame:
-    hosts = tiling.place(materialize(ranked), "left")
+    hosts = tiling.place(ranked, "left")
     hosts = materialize(hosts.repartition("tile").sortWithinPartitions("tile"))
-    visitors = materialize(hosts.drop("tile").join(_visits(hosts, scheme), "node"))
+    visitors = hosts.drop("tile").join(_visits(hosts, scheme, tiling), "node")
     busy = tiling.crowded(visitors, "tile", 1)
     every_shard = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1))
     rows = stack(
@@ -177,39 +174,50 @@ def _links(ranked: DataFrame, scheme: Scheme, tiling: _Tiling, spanning: bool) -
 
 
 @stored
-def _visits(hosts: DataFrame, scheme: Scheme) -> DataFrame:
+def _visits(hosts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFrame:
     """Each ``node`` with every other ``tile`` in which one of its probes hits a higher rank."""
 
+    def plan(tile: pa.Table, known: pa.Table) -> pa.Table:
+        found = [np.empty((4, 0), np.int64)]
+        lists = _Lists(*(known[name].to_numpy() for name in ("key", "length", "top_rank")))
+        for part in (tile[rows] for rows in chunks(tile["text"]) if len(known)):
+            about = np.stack([part[name].to_numpy() for name in ("node", "rank", "tile")])
+            rows, slots = lists.hits(scheme.sign(Words.between_spaces(part["text"])), about[1])
+            found.append(np.vstack([about[:, rows], lists.keys[slots]]))
+        probes = pa.table(list(np.hstack(found)), ["node", "rank", "origin", "key"])
+        by_key = probes.group_by(["origin", "key"], use_threads=False)
+        return by_key.aggregate([("node", "list"), ("rank", "list")])
+
+    index = _index_of_tiles(hosts, scheme, tiling)
+    twins = F.shiftright("key", 1).alias("twins")
+    lists = index.groupBy(twins, "key").agg(F.count("*").alias("length"), F.max("top_rank").alias("top_rank"))
+    known = index.select(twins, "tile").join(materialize(lists), "twins")
+    tiles = hosts.groupBy("tile").cogroup(known.repartition("tile").distinct().groupBy("tile"))
+    # A tile's texts look up each key together, so the join makes no row for a single probe.
+    probes = tiles.applyInArrow(plan, "origin long, key long, node_list array<long>, rank_list array<long>")
+    lower = F.filter("node_list", lambda _, place: F.get("rank_list", place) < F.col("top_rank"))
+    hits = probes.join(index, "key").where("tile != origin").groupBy("origin", "tile")
+    travelling = hits.agg(F.array_distinct(F.flatten(F.collect_list(lower))).alias("nodes"))
+    return travelling.select(F.explode("nodes").alias("node"), "tile")
+
+
+@stored
+def _index_of_tiles(hosts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFrame:
+    """Each ``key`` that another tile might probe, with a ``tile`` and its ``top_rank`` there."""
+
     def post(batch: pa.RecordBatch) -> Iterator[Postings]:
         for start, length in zip(*runs(batch["tile"].to_numpy())):
             tile = batch.slice(start, length)
-            for part in (tile[rows] for rows in chunks(tile["text"], 2 * TILE_BYTES)):
+            for part in (tile[rows] for rows in chunks(tile["text"], 4 * TILE_BYTES)):
                 rows, keys = scheme.sign(Words.between_spaces(part["text"])).postings()
                 lists, _ = _Lists.index(rows, keys, part["rank"].to_numpy())
                 keys = lists.keys.to_numpy()
-                yield Postings(mix(keys >> 1), [keys, part["tile"][0].as_py(), lists.top_ranks])
+                payload = [keys & 1, keys, part["tile"][0].as_py(), lists.top_ranks]
+                yield Postings(keys.view(np.uint64), payload)
 
-    def plan(tile: pa.Table, known: pa.Table) -> pa.Table:
-        found = [np.empty((4, 0), np.int64)]
-        lists = _Lists(*(known[name].to_numpy() for name in ("key", "length", "top_rank")))
-        for part in (tile[rows] for rows in chunks(tile["text"]) if len(known)):
-            about = np.stack([part[name].to_numpy() for name in ("node", "rank", "tile")])
-            signed = scheme.sign(Words.between_spaces(part["text"]))
-            rows, slots = lists.hits(signed, about[1])
-            found.append(np.vstack([about[:, rows], lists.keys[slots]]))
-        return pa.table(list(np.hstack(found)), ["node", "rank", "origin", "key"])
-
-    expected = total(hosts, F.octet_length("text")) // 4
-    posted = repeated_postings(hosts, post, ["key", "tile", "top_rank"], expected)
-    posted = materialize(posted.select("key", "tile", "top_rank"))
-    stem = F.shiftright("key", 1).alias("stem")
-    lists = posted.groupBy(stem, "key").agg(F.count("*").alias("length"), F.max("top_rank").alias("top_rank"))
-    known = posted.select(stem, "tile").join(materialize(lists), "stem")
-    known = known.repartition("tile").distinct()
-    tiles = hosts.groupBy("tile").cogroup(known.groupBy("tile"))
-    probes = tiles.applyInArrow(plan, "node long, rank long, origin long, key long")
-    hits = probes.join(posted, "key").where("tile != origin AND top_rank > rank")
-    return hits.select("node", "tile").distinct()
+    expected = tiling.tiles * tiling.tile_bytes // 4
+    posted = repeated_postings(hosts, post, ["odd", "key", "tile", "top_rank"], expected)
+    return posted.where("crowded OR first_odd = 0").select("key", "tile", "top_rank")
 
 
 class _Lists:

@@ -112,7 +112,7 @@ class Bands:
 
     def postings(self) -> tuple[np.ndarray, np.ndarray]:
         texts, bands = self.keys.shape
-        return np.arange(texts).repeat(bands), self.keys.ravel().view(np.int64)
+        return np.arange(texts).repeat(bands), self.keys.ravel().view(np.int64) & -2
 
     def probes(self, cost: linking.Cost) -> tuple[np.ndarray, np.ndarray]:
         return self.postings()
