@@ -7,27 +7,47 @@ from clickhub.functions.cells import CELLS_TYPE
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# From the end of the last match: whole strings and punctuation, then a number that isn't a key.
+_NEXT_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
+)
+
 
 def object_members(text: Column) -> Column:
     """The members of a JSON object as cells, in their order; null unless the text is just that.
 
-    Values that aren't strings come as their JSON text.
+    Values that aren't strings come as their JSON text, with every number as it was written.
 
-    ``from_json`` stops after the first value and ignores what follows. So the text is parsed as
-    the first element of a list whose second element holds the text's own digest: only a single,
-    complete object leaves that element in place.
+    ``from_json`` has two habits that the text's own digest works around, as it can't occur in the
+    text. It stops after the first value and ignores what follows, so the text is parsed as the
+    first element of a list that ends with the digest. And it passes decimals through a double, so
+    numbers go through it as strings that have the digest at both ends.
     """
     digest = F.md5(text)
-    listed = F.concat(F.lit("["), text, F.lit(',{"digest":"'), digest, F.lit('"}]'))
-    objects = F.from_json(listed, "array<map<string,string>>", STRICT)
-    is_whole = F.try_element_at(F.get(objects, 1), F.lit("digest")) == digest
-    return F.when(is_whole, F.map_entries(F.get(objects, 0)).cast(CELLS_TYPE))
+    marked_number = F.concat(F.lit('$1"'), digest, F.lit("$2"), digest, F.lit('"'))
+    quoted = F.regexp_replace(text, F.lit(_NEXT_NUMBER), marked_number)
+    listed = F.concat(F.lit("["), quoted, F.lit(',{"digest":"'), digest, F.lit('"}]'))
+
+    def members(objects: Column) -> Column:
+        mark = F.try_element_at(F.get(objects, 1), F.lit("digest"))
+        restored = F.transform_values(F.get(objects, 0), lambda _, value: _unquoted(value, mark))
+        return F.when(mark == digest, F.map_entries(restored).cast(CELLS_TYPE))
+
+    parsed_once = F.array(F.from_json(listed, "array<map<string,string>>", STRICT))
+    return F.transform(parsed_once, members)[0]
+
+
+def is_object(text: Column, key: str) -> Column:
+    """Whether the value under ``key`` is an object, rather than a string that looks like one."""
+    return F.from_json(text, f"struct<`{key}`:map<string,string>>", STRICT)[key].isNotNull()
 
 
-def nested_members(text: Column, key: str) -> Column:
-    """The members of the object under ``key`` as cells; null if no object is there."""
-    nested = F.from_json(text, f"struct<`{key}`:map<string,string>>", STRICT)[key]
-    return F.map_entries(nested).cast(CELLS_TYPE)
+def _unquoted(value: Column, mark: Column) -> Column:
+    """A value without the marks, and without the quotes around the numbers nested in it."""
+    for wrapping in (F.concat(F.lit('"'), mark), F.concat(mark, F.lit('"')), mark):
+        value = F.replace(value, wrapping)
+    return value
 
 
 def json_text(*fields: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickhub.functions.cells import CELLS_TYPE, cell, tidy_cells
-from clickhub.functions.json_objects import json_text, nested_members, object_members
+from clickhub.functions.json_objects import is_object, json_text, object_members
 from clickhub.functions.protobuf import from_payload, to_payload
 from clickhub.functions.text import signed_integer
 from clickhub.operators.changes import HEADER
@@ -81,7 +81,8 @@ def typed_changes(records: DataFrame, body: str = "body") -> DataFrame:
     """
     parsed = evaluate_once(records, "_members", object_members(F.col(body)))
     parsed = evaluate_once(parsed, "_fields", tidy_cells(F.col("_members")))
-    parsed = evaluate_once(parsed, "_cells", nested_members(F.col(body), JSON_CELLS_KEY))
+    nested = F.when(is_object(F.col(body), JSON_CELLS_KEY), cell(JSON_CELLS_KEY, "_fields"))
+    parsed = evaluate_once(parsed, "_cells", object_members(nested))
 
     texts = {name: cell(key, "_fields") for name, key in JSON_KEYS.items()}
     numbers = {name: signed_integer(texts[name], "bigint") for name in _NUMBERS}
@@ -90,8 +91,7 @@ def typed_changes(records: DataFrame, body: str = "body") -> DataFrame:
         .when(_any_null(texts), "missing_field")
         .when(_any_null(numbers), "bad_number")
     )
-    has_cells = cell(JSON_CELLS_KEY, "_fields").startswith("{")
-    change = texts | numbers | {"cols": F.when(has_cells, tidy_cells(F.col("_cells")))}
+    change = texts | numbers | {"cols": tidy_cells(F.col("_cells"))}
     accepted = F.col("reject_reason").isNull()
     return (
         evaluate_once(parsed, "reject_reason", reason)

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from clickhub.operators.changes import flatten_entries
-from clickhub.operators.encoding import JSON_KEYS, encode_changes
+from clickhub.operators.encoding import JSON_KEYS, encode_changes, typed_changes
 from clickhub.operators.polls import last_change_per_batch, merge_batch_columns
 from clickhub.plans.changes.messages import republish_legacy_changes, sort_records
 from clickhub.sources.streams import Pace
@@ -131,16 +131,27 @@ def test_the_two_ways_to_collapse_a_poll(spark):
     ]
 
 
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def json_source(value) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json_source(k)}:{json_source(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return f"[{','.join(map(json_source, value))}]"
+    return str(value) if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+
 def read_record(body: str | None) -> dict:
     def as_text(value):
-        is_text = value is None or isinstance(value, str)
-        return value if is_text else json.dumps(value, separators=(",", ":"))
+        return value if value is None or type(value) is str else json_source(value)
 
     def rejected(reason):
         return {"reject_reason": reason, **dict.fromkeys([*JSON_KEYS, "cols"])}
 
     try:
-        record = json.loads(body or "", parse_constant=int)
+        record = json.loads(body or "", parse_constant=int, parse_float=Number, parse_int=Number)
     except ValueError:
         record = None
     if not isinstance(record, dict):
@@ -166,6 +177,21 @@ def test_loose_records(dataset):
     assert_same_rows(dataset.result("validate_change_records"), expected)
 
 
+def test_numbers_stay_as_they_were_written(spark):
+    written = ["12.50", "12345678.90", "1234567890123456789.01", "1e400", "-0", "-0.10E+2"]
+    written += ['[1.10,{"x":"2.50 \\" 3.0","y":4.00}]', f"[{'1.0,' * 20_000}true]"]
+    columns = ", ".join(f'"c{n}" : {text}' for n, text in enumerate(written))
+    header = '"logfileName":"f","executeTime":7,"schemaName":"s","tableName":1.50,"eventType":"e"'
+    bodies = [
+        (number, f'{{{header},"logfileOffset":{offset},"columns":{{{columns},"note":"{"é 1.0" * 9000}"}}}}')
+        for number, offset in enumerate(["12", "12.0", "012", "12, 3: 4"])
+    ]
+    accepted, *others = to_rows(typed_changes(spark.createDataFrame(bodies, ["n", "body"])).orderBy("n"))
+    assert [cell["col_value"] for cell in accepted["cols"]] == [*written, "é 1.0" * 9000]
+    assert (accepted["logfile_offset"], accepted["table_name"]) == (12, "1.50")
+    assert [row["reject_reason"] for row in others] == ["bad_number", "bad_json", "bad_json"]
+
+
 def test_rejected_bodies_are_quarantined_unchanged(spark, odd, tmp_path):
     sort_records(odd.table("change_records"), str(tmp_path))
     records = odd.rows("change_records")
