@@ -1,10 +1,10 @@
 """How the shop's items sell, and how its stock moves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickhub.functions.aggregates import sum_where
-from clickhub.functions.cells import cell, cents
+from clickhub.functions.cells import cell, cents, tidy_cells
 from clickhub.functions.pages import ITEM_PREFIX, is_item, page_of
 from clickhub.functions.text import signed_integer, whole_number
 from clickhub.operators.changes import (
@@ -61,25 +61,33 @@ def follow_stock(entries: DataFrame) -> DataFrame:
     """Per stock row and day with a change, its levels and the units that came in and went out.
 
     Movements are the steps between consecutive known levels, so they add up even where a change
-    was lost. A deleted row has the level 0.
+    was lost. A deleted row has the level 0. A day opens at the level before its first change, and
+    that level counts towards its lowest and highest. For a row's first change it is read from the
+    before image; a row that is first seen being inserted has none.
     """
-    quantity = F.when(is_event("delete"), 0).otherwise(signed_integer(cell("quantity"), "int"))
-    levels = keyed_changes(entries, STOCK).select(
+
+    def quantity(image: str) -> Column:
+        return signed_integer(cell("quantity", image), "int").cast("bigint")
+
+    changes = keyed_changes(entries, STOCK).withColumn("before", tidy_cells(F.col("before_cols")))
+    levels = changes.select(
         F.col("row_id").alias("stock_id"),
         change_day().alias("change_day"),
         *LOG_ORDER,
-        quantity.cast("bigint").alias("level"),
+        F.when(is_event("delete"), 0).otherwise(quantity("cols")).alias("level"),
+        F.when(~is_event("insert"), quantity("before")).alias("imaged_before"),
     )
-    level = F.col("level")
+    level, before = F.col("level"), F.coalesce("level_before", "imaged_before")
     in_order = Timeline.of(levels.where(level.isNotNull()), ["stock_id"], LOG_ORDER)
-    step = level - F.col("level_before")
+    step = level - before
     return (
         in_order.scan(level_before=previous(level))
         .rows.groupBy("stock_id", "change_day")
         .agg(
             F.count("*").alias("changes"),
-            F.min(level).alias("lowest"),
-            F.max(level).alias("highest"),
+            F.min_by(before, in_log_order()).alias("opening"),
+            F.min(F.least(level, before)).alias("lowest"),
+            F.max(F.greatest(level, before)).alias("highest"),
             F.max_by(level, in_log_order()).alias("closing"),
             sum_where(step > 0, step).alias("units_in"),
             sum_where(step < 0, -step).alias("units_out"),
@@ -88,5 +96,5 @@ def follow_stock(entries: DataFrame) -> DataFrame:
 
 
 def daily_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock row's lowest, highest and closing level per day, with its movements."""
+    """Each stock row's opening, lowest, highest and closing level per day, with its movements."""
     return follow_stock(read_table(spark, data_dir, "change_entries"))
