@@ -23,11 +23,13 @@ SYSTEM_MARKS = {
     "Windows": r"\bWindows\b",
     "Android": r"\bAndroid\b",
     "iOS": r"\b(?:iPhone|iPad)\b",
+    "ChromeOS": r"\bCrOS\b",
     "macOS": r"\bMac OS X\b",
     "Linux": r"\bLinux\b",
 }
 DEVICE_MARKS = {
-    "robot": r"(?i)bot\b|crawl|spider|https?://",
+    # Cubot is a make of phones.
+    "robot": r"(?i)(?<!\bcu)bot\b|crawl|spider|https?://",
     "tablet": r"\b(?:Tablet|iPad)\b|\bAndroid\b(?!.*\bMobile\b)",
     "mobile": r"\b(?:Mobile|iPhone)\b",
     "desktop": r"\([A-Za-z]",
