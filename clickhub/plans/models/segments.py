@@ -33,8 +33,8 @@ def add_segment(rows: DataFrame, counts: Sequence[str], segments: int = 5) -> Da
     points = rows.groupBy(*counts).count().withColumn("features", features)
     model = KMeans(
         k=min(segments, distinct),
-        # Among a handful of points, the parallel start can come up with too few centres.
-        initMode="k-means||" if distinct > 10 * segments else "random",
+        # The default of two steps can come up with too few centres among a handful of points.
+        initSteps=5,
         weightCol="count",
         maxIter=50,
         tol=0.01,

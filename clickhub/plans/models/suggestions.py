@@ -15,7 +15,7 @@ from clickhub.plans.weblog.requests import read_timed_requests
 from clickhub.sources.ordered import number_rows
 from clickhub.sources.scratch import materialize
 
-# The size of an item's neighbourhood in the nearest-neighbour model.
+# The usual size of an item's neighbourhood in the nearest-neighbour model.
 NEIGHBOURS = 30
 
 
@@ -70,19 +70,22 @@ def next_page_prediction(
     return predict_next_pages(read_timed_requests(spark, data_dir), training_end)
 
 
-def recommend_items(requests: DataFrame, count: int = 10) -> DataFrame:
+def recommend_items(
+    requests: DataFrame, count: int = 10, neighbours: int = NEIGHBOURS
+) -> DataFrame:
     """Unseen items for everyone who viewed any, by item-to-item nearest neighbours.
 
     An item scores the chance of being viewed close to each item that the visitor has seen, summed.
-    The most popular unseen items add a little, and fill the list where neighbours run out.
+    Each item speaks for its closest ``neighbours``. The most popular unseen items add a little,
+    and fill the list where neighbours run out.
     """
     viewed = requests.select("guid", page_of("request").alias("item")).where(is_item(F.col("item")))
     seen = materialize(viewed.distinct())
     # Ten imagined visits keep an item that was seen once or twice from speaking too firmly.
-    neighbours = nearest_items(requests, NEIGHBOURS).select(
+    nearest = nearest_items(requests, neighbours).select(
         "item", "other_item", (F.col("visits") / (F.col("item_visits") + 10)).alias("score")
     )
-    similar = seen.join(materialize(neighbours), "item")
+    similar = seen.join(materialize(nearest), "item")
     scores = (
         stack(
             similar.select("guid", F.col("other_item").alias("item"), "score"),
@@ -120,8 +123,12 @@ def _popular_items(seen: DataFrame, count: int) -> DataFrame:
 
 
 def item_recommendations(
-    spark: SparkSession, data_dir: str, training_end: datetime = TRAINING_END
+    spark: SparkSession,
+    data_dir: str,
+    training_end: datetime = TRAINING_END,
+    neighbours: int = NEIGHBOURS,
 ) -> DataFrame:
     """Ten unseen items for each visitor, learned from everyone's item views."""
     requests = read_timed_requests(spark, data_dir)
-    return recommend_items(requests.where(F.col("ts") < to_epoch_seconds(training_end)))
+    training = requests.where(F.col("ts") < to_epoch_seconds(training_end))
+    return recommend_items(training, neighbours=neighbours)
