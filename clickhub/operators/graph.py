@@ -4,18 +4,16 @@ Links are rows of ``source``, ``target`` and, where it matters, ``weight``. No n
 ever gathered in one row, and lineage is cut in scratch tables as the iterations go.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickhub.operators.frames import join_summary, stack
+from clickhub.operators.frames import evaluate_once, join_summary, stack
 from clickhub.sources.scratch import materialize
 
-# Iterations on a small graph that are planned together. A large one is stored after each.
-_STEPS_PER_PLAN = 5
+# A node with at most this many links into it is narrow: routes through it hardly branch.
+_NARROW_LINKS = 3
+# A search merges its tables of reached nodes when it has this many.
+_MAX_LEVEL_TABLES = 8
 
 
 def propagate(values: DataFrame, links: DataFrame, steps: int) -> DataFrame:
@@ -24,14 +22,12 @@ def propagate(values: DataFrame, links: DataFrame, steps: int) -> DataFrame:
     Values are rows of ``node`` and ``value``; a node without a row has the value 0.
     """
     links = materialize(links)
-    for step in range(1, steps + 1):
+    for _ in range(steps):
         values = (
             join_summary(links, values.withColumnRenamed("node", "source"), ["source"])
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
         )
-        if step % _STEPS_PER_PLAN == 0:
-            values = materialize(values)
     return values
 
 
@@ -85,70 +81,68 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     return ranked.select("node", "score", "in_links", "out_links")
 
 
-def breadth_first(roots: DataFrame, links: DataFrame, tail_links: int = 100_000) -> DataFrame:
+def breadth_first(roots: DataFrame, links: DataFrame) -> DataFrame:
     """Every ``node`` that links lead to from a root, with its ``depth``, however great.
 
-    ``via`` is the lowest node one level up that links to it. Links into visited nodes are dropped
-    as the search goes. If it gets deep and at most ``tail_links`` are left, one task finishes it,
-    so that a chain of a thousand archive pages doesn't cost a thousand stages.
+    ``via`` is the lowest node one level up that links to it. Narrow routes, such as a thousand
+    archive pages in a row, are first shortened by pointer jumping. Each step of the search then
+    joins only the nodes whose depth has just improved.
     """
-    no_node = F.lit(None).cast("string")
-    frontier = roots.select("node", F.lit(0).alias("depth"), no_node.alias("via"))
-    # A link of length 0 keeps a node in the running result without a union, which would double
-    # the plan with every step.
-    stays = links.select(F.col("target").alias("source"), "target", F.lit(0).alias("length"))
-    links = stack(links.select("source", "target", F.lit(1).alias("length")), stays.distinct())
-    found, depth = [frontier], 0
-    while True:
-        visited = found[-1].select(F.col("node").alias("target"))
-        links = materialize(links.join(visited, "target", "left_anti"))
-        if depth > _STEPS_PER_PLAN and links.count() <= tail_links:
-            return stack(*found, _search_tail(frontier, links, depth))
-        for _ in range(_STEPS_PER_PLAN):
-            frontier = _descend(frontier, links, depth)
-            depth += 1
-        found.append(materialize(frontier))
-        frontier = found[-1].where(F.col("depth") == depth)
-        if frontier.isEmpty():
-            return stack(*found)
-
-
-def _search_tail(frontier: DataFrame, links: DataFrame, frontier_depth: int) -> DataFrame:
-    """Finish a search in one task, over links that are known to be few."""
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        targets, level = defaultdict(list), set()
-        for batch in batches:
-            level.update(batch.source[batch.depth.notna()])
-            for source, target in zip(batch.source, batch.target):
-                targets[source].append(target)
-        found, depth = {}, frontier_depth
-        while level:
-            depth += 1
-            routes = [(node, via) for via in sorted(level, reverse=True) for node in targets[via]]
-            level = {node: (node, depth, via) for node, via in routes if node not in found}
-            found.update(level)
-        if found:
-            yield pd.DataFrame(found.values(), columns=["node", "depth", "via"])
-
-    marked = links.join(frontier.withColumnRenamed("node", "source"), "source", "left")
-    return marked.repartition(1).mapInPandas(search, "node string, depth int, via string")
-
-
-def _descend(reached: DataFrame, links: DataFrame, depth: int) -> DataFrame:
-    """Add the nodes that are one link away from those at ``depth``."""
-    stays = F.col("length") == 0
-    route = F.struct(
-        (F.col("depth") + F.col("length")).alias("depth"),
-        F.when(stays, F.col("via")).otherwise(F.col("source")).alias("via"),
-    )
-    return (
-        join_summary(links, reached.withColumnRenamed("node", "source"), ["source"])
-        .where(stays | (F.col("depth") == depth))
-        .groupBy(F.col("target").alias("node"))
-        .agg(F.min(route).alias("route"))
-        .select("node", "route.*")
-    )
+    frontier = materialize(roots.select("node", F.lit(0).cast("long").alias("depth")).distinct())
+    onward = links.join(frontier, F.col("target") == F.col("node"), "left_anti")
+    routes = _shortened(_shortest_routes(onward.withColumn("length", F.lit(1).cast("long"))))
+    routes, reached = materialize(routes.sortWithinPartitions("source")), []
+    while (bounds := frontier.agg(F.min("node"), F.max("node")).first())[0] is not None:
+        reached.append(frontier)
+        if len(reached) == _MAX_LEVEL_TABLES:
+            reached = [materialize(stack(*reached))]
+        offers = (
+            routes.where(F.col("source").between(*bounds))
+            .join(frontier.withColumnRenamed("node", "source"), "source")
+            .groupBy("target")
+            .agg(F.min(F.col("depth") + F.col("length")).alias("offer"))
+        )
+        no_better = (F.col("node") == F.col("target")) & (F.col("depth") <= F.col("offer"))
+        improved = offers.join(stack(*reached), no_better, "left_anti")
+        frontier = materialize(improved.toDF("node", "depth"))
+
+    least = F.min("depth").cast("int").alias("depth")
+    depths = materialize(stack(frontier, *reached).groupBy("node").agg(least))
+    arrivals = links.join(depths, F.col("source") == F.col("node"))
+    arrivals = arrivals.select("target", F.col("depth") + 1, "source").toDF("node", "depth", "via")
+    vias = arrivals.groupBy("node", "depth").agg(F.min("via").alias("via"))
+    return depths.join(vias, ["node", "depth"], "left")
+
+
+def _shortest_routes(routes: DataFrame) -> DataFrame:
+    between_nodes = routes.where(F.col("source") != F.col("target")).groupBy("source", "target")
+    return materialize(between_nodes.agg(F.min("length").alias("length")))
+
+
+def _shortened(routes: DataFrame) -> DataFrame:
+    """Replace each route between two narrow nodes by the routes into the first, made longer.
+
+    That keeps all distances from the roots and doubles the span of a chain's routes in each pass.
+    A node that gains routes stops being narrow, so their number stays linear.
+    """
+    finished, passes_left = [], None
+    while passes_left != 0:
+        counts = routes.groupBy("target").count()
+        narrow = materialize(counts.where(F.col("count") <= _NARROW_LINKS).select("target"))
+        inner = routes.join(narrow, "target", "left_semi")
+        chained = inner.join(narrow.toDF("source"), "source", "left_semi").count()
+        if not chained:
+            break
+        # No chain is longer than the first count. Without this limit, a ring would never end.
+        passes_left = (passes_left or chained.bit_length()) - 1
+        finished.append(routes.join(narrow, "target", "left_anti"))
+        leads = inner.select("target", "source", "length").toDF("source", "origin", "lead")
+        jump = {
+            "source": F.coalesce("origin", "source"),
+            "length": F.col("length") + F.zeroifnull("lead"),
+        }
+        routes = _shortest_routes(inner.join(leads, "source", "left").withColumns(jump))
+    return stack(routes, *finished)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -166,19 +160,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
+    """The key is computed anew, which gives the join a shuffle of its own that can be split."""
+    lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+    return evaluate_once(lowest, name, F.col("node")).drop("node")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    linked = join_summary(edges, _lowest_neighbours(edges, "high"), ["high"])
+    linked = edges.join(_lowest_neighbours(edges, "high"), "high")
     return linked.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest node that it knows."""
-    linked = join_summary(edges, _lowest_neighbours(edges, "low"), ["low"], "left")
+    linked = edges.join(_lowest_neighbours(edges, "low"), "low", "left")
     return linked.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 

@@ -1,7 +1,10 @@
 """Building inputs and comparing results."""
 
 from collections import Counter
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -26,6 +29,7 @@ class Dataset:
     """A data folder, with the reports' results on it and a DuckDB view of its tables."""
 
     _pool = ThreadPoolExecutor(4)
+    started: list[Future] = []
 
     def __init__(self, spark, path: str):
         self.spark = spark
@@ -40,6 +44,7 @@ class Dataset:
         for name in names:
             if name not in self._results:
                 self._results[name] = self._pool.submit(self._run, name)
+                self.started.append(self._results[name])
 
     def result(self, name: str) -> list[dict]:
         self.start(name)
@@ -64,6 +69,31 @@ class Dataset:
         return REPORTS[name](self.spark, self.path).toArrow()
 
 
+@dataclass
+class Work:
+    jobs: int = 0
+    rows_read: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def spark_work(spark) -> Iterator[Work]:
+    """What Spark does within the block, filled in when it ends."""
+    context = spark.sparkContext._jsc.sc()
+    wait(Dataset.started)
+    scheduler, work = context.dagScheduler(), Work()
+    first_job = scheduler.numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in range(first_job, scheduler.numTotalJobs())]
+    work.jobs = len(jobs)
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        metrics = context.statusStore().lastStageAttempt(stage)
+        work.rows_read += metrics.inputRecords()
+        work.rows_shuffled += metrics.shuffleWriteRecords()
+
+
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(INPUT_TABLES[name])))
 

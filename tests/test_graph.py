@@ -5,11 +5,11 @@ import random
 import pytest
 
 from clickhub.operators.graph import breadth_first, connected_components
-from tests.support import values
+from tests.support import spark_work, values
 
 
-@pytest.mark.parametrize("length, tail_links", [(12, 0), (500, 100_000)])
-def test_search_follows_a_ladder_to_its_end(spark, length, tail_links):
+@pytest.mark.parametrize("length", [12, 500])
+def test_search_follows_a_ladder_to_its_end(spark, length):
     links = [
         (f"{one}{rung}", f"{other}{rung + step}")
         for rung in range(length)
@@ -19,7 +19,29 @@ def test_search_follows_a_ladder_to_its_end(spark, length, tail_links):
     roots = spark.createDataFrame([("a0",)], "node string")
     rungs = range(1, length + 1)
     expected = [(f"{side}{rung}", rung, f"a{rung - 1}") for side in "ab" for rung in rungs]
-    assert values(breadth_first(roots, links, tail_links)) == sorted([("a0", 0, None), *expected])
+    assert values(breadth_first(roots, links)) == sorted([("a0", 0, None), *expected])
+
+
+def test_a_long_chain_beside_many_unreachable_links_takes_few_passes(spark):
+    chain = spark.range(2000).selectExpr("id AS source", "id + 1 AS target")
+    tangle = spark.range(60_000).selectExpr("-1 - id % 601 AS source", "-1 - id % 100 AS target")
+    ring = spark.range(7).selectExpr("5000 + id AS source", "5000 + (id + 1) % 7 AS target")
+    with spark_work(spark) as work:
+        found = values(breadth_first(spark.range(1).toDF("node"), chain.union(tangle).union(ring)))
+    assert found == [(0, 0, None), *((node, node, node - 1) for node in range(1, 2001))]
+    assert work.rows_read < 1_000_000
+
+
+def test_search_equals_a_plain_one_on_a_sparse_random_graph(spark):
+    rng = random.Random(3)
+    links = [(rng.randrange(400), rng.randrange(400)) for _ in range(900)]
+    expected, level = {0: (0, 0, None), 1: (1, 0, None)}, {0, 1}
+    while level:
+        steps = [(a, b) for a, b in sorted(links, reverse=True) if a in level and b not in expected]
+        level = {b: (b, expected[a][1] + 1, a) for a, b in steps}
+        expected |= level
+    found = breadth_first(spark.range(2).toDF("node"), spark.createDataFrame(links, ["source", "target"]))
+    assert len(expected) > 100 and values(found) == sorted(expected.values())
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
