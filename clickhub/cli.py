@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -86,13 +87,33 @@ def save_users(spark, source, snapshot, output):
 
 def merge_users(spark, source, snapshot, output):
     """Apply binlog entries to a user table, which starts from the snapshot."""
-    table = history.start_user_replica(read_parquet(spark, snapshot, schemas.USER_ACCOUNTS), output)
-    history.apply_user_changes(table, read_parquet(spark, source, schemas.CHANGE_ENTRIES))
+    users = history.UserReplica(read_parquet(spark, snapshot, schemas.USER_ACCOUNTS), output)
+    users.apply(read_parquet(spark, source, schemas.CHANGE_ENTRIES))
 
 
-def append_users(spark, source, url, table):
-    """Insert the saves that have no id into a relational table."""
-    accounts.append_new_users(read_parquet(spark, source, schemas.USER_SAVES), Database(url), table)
+def append_users(spark, source, url, table, properties=None, load=None):
+    """Insert the saves that have no id into a relational table.
+
+    The properties are a file of KEY=VALUE lines, such as user and password. A load that has a name
+    resumes where it stopped.
+    """
+    saves = read_parquet(spark, source, schemas.USER_SAVES)
+    accounts.append_new_users(saves, _database(url, properties), table, load)
+
+
+def store_users(spark, source, url, table, properties=None, load=None):
+    """Apply all saves to a relational table: update known ids, and insert the rest.
+
+    The options are those of append-users.
+    """
+    saves = read_parquet(spark, source, schemas.USER_SAVES)
+    accounts.save_to_database(saves, _database(url, properties), table, load)
+
+
+def _database(url: str, properties_file: str | None) -> Database:
+    """Properties come from a file, which keeps passwords out of the list of processes."""
+    lines = Path(properties_file).read_text("utf-8").splitlines() if properties_file else []
+    return Database(url, dict(line.split("=", 1) for line in lines if "=" in line))
 
 
 def relay_changes(
@@ -162,6 +183,7 @@ COMMANDS = (
     save_users,
     merge_users,
     append_users,
+    store_users,
     relay_changes,
     clean_logs,
     live_visits,
@@ -214,8 +236,8 @@ def _add_option(options: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
     if parameter.name == "pace":
         options.add_argument("--interval", help="keep running, with a batch every e.g. '1 minute'")
-        options.add_argument("--files-per-batch", type=int)
-        options.add_argument("--messages-per-batch", type=int)
+        options.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+        options.add_argument("--messages-per-batch", type=int, default=Pace.messages_per_batch)
     elif default is parameter.empty:
         options.add_argument(flag, required=True)
     elif default is False:

@@ -166,13 +166,11 @@ def first_inserts(changes: DataFrame, *fields: Column | str) -> DataFrame:
     return inserts.agg(F.min(in_log_order(*fields)).alias("_first")).select("row_id", "_first.*")
 
 
-def after_position(changes: DataFrame, position: Sequence | None) -> DataFrame:
-    """The changes that follow a ``(logfile_name, logfile_offset)``; all if there is none."""
-    if position is None:
-        return changes
-    name, offset = position
-    in_same_file = (F.col("logfile_name") == name) & (F.col("logfile_offset") > offset)
-    return changes.where((F.col("logfile_name") > name) | in_same_file)
+def newer_than(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
+    """Of one change per key, those whose ``_position`` is past that of the key's applied change."""
+    known = applied.select(F.col(key).alias("_known"), F.col("_position").alias("_applied"))
+    is_stale = (F.col(key) == F.col("_known")) & (F.col("_position") <= F.col("_applied"))
+    return changes.join(known, is_stale, "left_anti")
 
 
 def last_position(changes: DataFrame) -> list | None:

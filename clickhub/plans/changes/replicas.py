@@ -3,13 +3,16 @@
 The feed carries every value as text, so a column gets the narrowest type that holds all its values.
 A new column is added and is null in older rows. A column that vanishes stays, and is null in newer
 rows. A value that doesn't fit widens its column, which rewrites that one table.
+
+Beside its typed values, each row keeps its source text and the position of its last change, and a
+deleted row stays as a tombstone. A table is therefore the same however the feed is cut into loads,
+and in whatever order they come.
 """
 
 import hashlib
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,12 +25,13 @@ from clickhub.operators.changes import (
     POSITION,
     SHOP_SUBSCRIPTION,
     SOURCE_TABLE,
-    after_position,
     first_deliveries,
     identify_rows,
+    in_log_order,
     is_event,
     is_table,
     last_changes,
+    newer_than,
     subscribe_tables,
 )
 from clickhub.operators.frames import stack
@@ -38,7 +42,8 @@ from clickhub.sources.scratch import materialize, or_scratch
 
 DECIMAL = "decimal(38,12)"
 ROW_ID = "_row_id"
-_DELETED = "_deleted"
+# A row's source cells, null for a tombstone, and the position of its last change.
+_SOURCE = (ROW_ID, "_cells", "_position")
 _MAX_FOLDER_LENGTH = 200
 
 # More columns than any catalogue has means that the feed is garbled.
@@ -54,24 +59,6 @@ class _TableLoad:
     types: dict[str, set[str]]
 
 
-class _Column(NamedTuple):
-    """A source column's name in the replica, and the types that its values have had."""
-
-    stored_as: str
-    seen_types: list[str]
-
-    @property
-    def data_type(self) -> str:
-        """The narrowest type that holds them all."""
-        if set(self.seen_types) == {"bigint", DECIMAL}:
-            return DECIMAL
-        return self.seen_types[0] if len(self.seen_types) == 1 else "string"
-
-    def widened_to(self, data_type: str) -> Column:
-        value = F.col(self.stored_as).cast(data_type)
-        return F.regexp_replace(value, r"\.?0*\z", "") if self.data_type == DECIMAL else value
-
-
 def narrowest_type(value: Column) -> Column:
     """The type that holds a text value without loss. Codes like 007 stay text."""
     integer = r"(?:0|-?[1-9]\d{0,17})"
@@ -99,12 +86,18 @@ class Replicas:
         return self._table_in(f"replica-{folder}")
 
     def apply(self, entries: DataFrame, subscription: Sequence[str] = SHOP_SUBSCRIPTION) -> None:
-        """Merge the entries into the replicas. Each skips what isn't past its last position."""
+        """Merge the entries into the replicas. A change is skipped only if its row has a newer one."""
         changes = identify_rows(subscribe_tables(first_deliveries(entries), subscription))
+        changes = materialize(changes.drop("before_cols"))
         latest = last_changes(changes, ["row_id", *SOURCE_TABLE], "cols")
         latest = materialize(latest.sortWithinPartitions(*SOURCE_TABLE))
-        for load in _profile(latest):
-            self._merge(load, latest.where(is_table(load.name)))
+        source = [F.col("row_id"), F.when(~is_event("delete"), F.col("cols")), in_log_order()]
+        for load in _profile(changes):
+            self._merge(load, latest.where(is_table(load.name)).select(*source).toDF(*_SOURCE))
+
+    def read(self, schema_name: str, table_name: str) -> DataFrame:
+        """A replica's live rows."""
+        return _live_rows(self.table(schema_name, table_name))
 
     def read_as_json(self) -> DataFrame:
         """The rows of all replicas as typed JSON, beside their table's ``column_types``."""
@@ -112,7 +105,7 @@ class Replicas:
         columns = [*SOURCE_TABLE, "column_types", "row_id", "row_json"]
         parts = [no_rows(self._spark, ", ".join(f"{name} string" for name in columns))]
         for table in filter(KeyedTable.versions, tables):
-            rows = table.read()
+            rows = _live_rows(table)
             values = rows.drop(ROW_ID)
             types = ", ".join(f"{name} {data_type}" for name, data_type in values.dtypes)
             labels = map(F.lit, [*table.note()["name"], types])
@@ -124,34 +117,32 @@ class Replicas:
 
     def _merge(self, load: _TableLoad, changes: DataFrame) -> None:
         table = self.table(*load.name)
-        known = table.note()
-        if known and load.position <= known["position"]:
-            return
-        before = {name: _Column(*column) for name, column in known.get("columns", {}).items()}
-        columns = _evolve(before, load.types)
-        note = {"name": load.name, "position": load.position, "columns": columns}
-        typed = after_position(changes, known.get("position")).select(
-            F.col("row_id").alias(ROW_ID),
-            *[cell(name).try_cast(c.data_type).alias(c.stored_as) for name, c in columns.items()],
-            is_event("delete").alias(_DELETED),
-        )
-        widened = {
-            old.stored_as: old.widened_to(columns[name].data_type)
-            for name, old in before.items()
-            if old.data_type != columns[name].data_type
+        known = table.note() or {"position": [], "types": {}}
+        types = {
+            name: sorted({*known["types"].get(name, ()), *load.types.get(name, ())})
+            for name in known["types"] | load.types
         }
-        if not widened:
-            table.apply(table.next_version(), typed, _DELETED, note)
-            return
-        untouched = table.read().join(typed, ROW_ID, "left_anti").withColumns(widened)
-        written = typed.where(~F.col(_DELETED)).drop(_DELETED)
-        table.replace(table.next_version(), stack(written, untouched), note)
+        position = max(known["position"], load.position)
+        note = {"name": list(load.name), "position": position, "types": types}
+        stored = table.read(like=changes).select(*_SOURCE)
+        news = newer_than(changes, stored, ROW_ID)
+        columns = _layout(types)
+        typed = [cell(name, "_cells").try_cast(kind).alias(stored_as) for name, stored_as, kind in columns]
+        if not set(_layout(known["types"])) <= set(columns):
+            rows = stack(news, stored.join(news, ROW_ID, "left_anti"))
+            table.replace(table.next_version(), rows.select("*", *typed), note)
+        elif note != known or not news.isEmpty():
+            table.merge(table.next_version(), news.select("*", *typed), note=note)
+
+
+def _live_rows(table: KeyedTable) -> DataFrame:
+    return table.read().where(F.col("_cells").isNotNull()).drop("_cells", "_position")
 
 
-def _profile(latest: DataFrame) -> list[_TableLoad]:
+def _profile(changes: DataFrame) -> list[_TableLoad]:
     """The tables, columns and value types in a load. Only this catalogue leaves the executors."""
     columns = (
-        latest.select(*SOURCE_TABLE, *POSITION, F.inline("cols"))
+        changes.select(*SOURCE_TABLE, *POSITION, F.inline("cols"))
         .groupBy(*SOURCE_TABLE, "col_name")
         .agg(F.collect_set(narrowest_type(F.col("col_value"))), F.max(F.struct(*POSITION)))
         .take(MAX_CATALOGUE_COLUMNS + 1)
@@ -166,22 +157,23 @@ def _profile(latest: DataFrame) -> list[_TableLoad]:
     return [_TableLoad(name, positions[name], types[name]) for name in types]
 
 
-def _evolve(columns: dict[str, _Column], types: dict[str, set[str]]) -> dict[str, _Column]:
-    """Add a load's columns and value types to those that a table has seen."""
-    evolved = dict(columns)
-    for name, new_types in types.items():
-        taken = {column.stored_as for column in evolved.values()}
-        stored_as, seen_types = evolved.get(name) or (_free_name(name, taken), [])
-        evolved[name] = _Column(stored_as, sorted(new_types.union(seen_types)))
-    return evolved
+def _layout(types: dict[str, list[str]]) -> list[tuple[str, str, str]]:
+    """Each source column with its plain, lower-case name in the replica, and its type there."""
+    plain = {name: re.sub(r"\W", "_", name.lower()).lstrip("_") or "column" for name in types}
+    sources = {}
+    # Source columns may differ only in case or punctuation. One that is plain keeps its name.
+    for name in sorted(types, key=lambda name: (name != plain[name], name)):
+        stored_as = plain[name]
+        while stored_as in sources:
+            stored_as += "_"
+        sources[stored_as] = name
+    return sorted((name, stored_as, _common_type(types[name])) for stored_as, name in sources.items())
 
 
-def _free_name(name: str, taken: set[str]) -> str:
-    """A plain, lower-case column name. Source columns may differ only in case or punctuation."""
-    plain = re.sub(r"\W", "_", name.lower()).lstrip("_") or "column"
-    while plain in taken:
-        plain += "_"
-    return plain
+def _common_type(seen_types: list[str]) -> str:
+    if set(seen_types) == {"bigint", DECIMAL}:
+        return DECIMAL
+    return seen_types[0] if len(seen_types) == 1 else "string"
 
 
 def typed_table_replicas(

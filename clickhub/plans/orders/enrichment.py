@@ -7,7 +7,14 @@ from clickhub.functions.aggregates import sum_where
 from clickhub.functions.cells import cell, cents
 from clickhub.functions.text import is_given, whole_number
 from clickhub.functions.times import DAY
-from clickhub.operators.changes import LOG_ORDER, ORDERS, first_inserts, keyed_changes
+from clickhub.operators.changes import (
+    LOG_ORDER,
+    ORDERS,
+    first_deliveries,
+    first_inserts,
+    identify_rows,
+    keyed_changes,
+)
 from clickhub.operators.frames import join_within, stack
 from clickhub.operators.timeline import Timeline, latest
 from clickhub.plans.traffic.content import visits_with_source
@@ -23,8 +30,9 @@ def add_user_version(snapshot: DataFrame, entries: DataFrame) -> DataFrame:
     This as-of join sorts orders in among their user's changes and carries the last one forward,
     so a user with many orders and many versions doesn't multiply them.
     """
+    entries = first_deliveries(entries)
     orders = first_inserts(
-        keyed_changes(entries, ORDERS),
+        identify_rows(entries, ORDERS),
         F.col("execute_time").alias("ordered_at"),
         whole_number(cell("user_id"), ID_DIGITS).alias("id"),
     )

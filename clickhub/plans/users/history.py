@@ -8,26 +8,32 @@ from clickhub.functions.text import whole_number
 from clickhub.operators.changes import (
     LOG_ORDER,
     USERS,
-    after_position,
+    first_deliveries,
+    identify_rows,
+    in_log_order,
     is_event,
-    keyed_changes,
     last_changes,
     last_position,
+    newer_than,
 )
 from clickhub.operators.frames import stack
 from clickhub.operators.timeline import Timeline, following, previous, running_total
 from clickhub.plans.users.accounts import USER_FIELDS
 from clickhub.sources.inputs import read_table
 from clickhub.sources.keyed_table import KeyedTable
-from clickhub.sources.scratch import or_scratch, store
+from clickhub.sources.scratch import materialize, or_scratch, store
 
 ID_DIGITS = 18
+_POSITION_TYPE = "struct<logfile_name:string,logfile_offset:bigint,row_index:int>"
 
 
 def user_changes(entries: DataFrame) -> DataFrame:
-    """The changes of users with a numeric ``id``. ``account`` is the row after, null if deleted."""
+    """In first deliveries, the changes of users with a numeric ``id``.
+
+    ``account`` is the row after the change, null if it was deleted.
+    """
     account = F.struct(*[cell(name).alias(name) for name in USER_FIELDS])
-    changes = keyed_changes(entries, USERS).select(
+    changes = identify_rows(entries, USERS).select(
         whole_number(F.col("row_id"), ID_DIGITS).alias("id"),
         *LOG_ORDER,
         "execute_time",
@@ -43,34 +49,46 @@ def user_events(snapshot: DataFrame, entries: DataFrame) -> DataFrame:
     return stack(user_changes(entries), start)
 
 
-def start_user_replica(snapshot: DataFrame, path: str) -> KeyedTable:
-    """The user replica at ``path``, started from ``snapshot`` unless it exists."""
-    table = KeyedTable(snapshot.sparkSession, path, ["id"])
-    unchanged = {"outcome": F.lit("kept"), "changed_at": F.lit(None).cast("bigint")}
-    table.replace(0, snapshot.withColumns(unchanged))
-    return table
-
-
-def apply_user_changes(table: KeyedTable, entries: DataFrame) -> None:
-    """Merge the changes past the table's recorded position, and record the new one with them."""
-    applied = table.note().get("position")
-    entries = after_position(entries, applied)
-    position = last_position(entries)
-    if position is None:
-        return
-    in_snapshot = table.read(before=1).select("id", F.lit("updated").alias("outcome"))
-    merged = (
-        last_changes(user_changes(entries), ["id"], "execute_time", "account")
-        .join(in_snapshot, "id", "left")
-        .select(
-            "id",
-            "account.*",
-            F.coalesce("outcome", F.lit("inserted")).alias("outcome"),
-            F.col("execute_time").alias("changed_at"),
-            is_event("delete").alias("deleted"),
+class UserReplica:
+    """A stored copy of the user table, which takes loads of the change feed in any order.
+
+    Each row keeps the position of its last change, and a deleted one stays as a tombstone. So a
+    change that comes late is applied unless its own row has had a newer one.
+    """
+
+    def __init__(self, snapshot: DataFrame, path: str):
+        """Open the replica at ``path``, starting it from ``snapshot`` unless it exists."""
+        self.table = KeyedTable(snapshot.sparkSession, path, ["id"])
+        unchanged = {
+            "outcome": F.lit("kept"),
+            "changed_at": F.lit(None).cast("bigint"),
+            "_position": F.lit(None).cast(_POSITION_TYPE),
+        }
+        self.table.replace(0, snapshot.withColumns(unchanged))
+
+    def apply(self, entries: DataFrame) -> None:
+        """Merge a load, and record the highest position so far. A replay changes nothing."""
+        in_snapshot = self.table.read(before=1).select("id", F.lit("updated").alias("outcome"))
+        outcome = F.coalesce(F.when(is_event("delete"), "deleted"), "outcome", F.lit("inserted"))
+        latest = (
+            last_changes(user_changes(first_deliveries(entries)), ["id"], "execute_time", "account")
+            .join(in_snapshot, "id", "left")
+            .select(
+                "id",
+                "account.*",
+                outcome.alias("outcome"),
+                F.col("execute_time").alias("changed_at"),
+                in_log_order().alias("_position"),
+            )
         )
-    )
-    table.apply(table.next_version(), merged, "deleted", {"position": position})
+        news = materialize(newer_than(latest, self.table.read(), "id"))
+        recorded = self.table.note().get("position", [])
+        position = max(recorded, last_position(entries) or [])
+        if position != recorded or not news.isEmpty():
+            self.table.merge(self.table.next_version(), news, note={"position": position})
+
+    def read(self) -> DataFrame:
+        return self.table.read().where(F.col("outcome") != "deleted").drop("_position")
 
 
 def merge_user_changes(
@@ -78,16 +96,16 @@ def merge_user_changes(
 ) -> DataFrame:
     """The user snapshot brought up to date with the feed's inserts, updates and deletes."""
     snapshot = read_table(spark, data_dir, "user_accounts")
-    table = start_user_replica(snapshot, or_scratch(spark, tables_dir))
-    apply_user_changes(table, read_table(spark, data_dir, "change_entries"))
-    return table.read()
+    replica = UserReplica(snapshot, or_scratch(spark, tables_dir))
+    replica.apply(read_table(spark, data_dir, "change_entries"))
+    return replica.read()
 
 
 def build_user_history(snapshot: DataFrame, entries: DataFrame) -> DataFrame:
     """A slowly changing dimension of type 2. A change that alters nothing opens no version."""
     account = F.col("account")
     versions = (
-        Timeline.of(user_events(snapshot, entries), ["id"], LOG_ORDER)
+        Timeline.of(user_events(snapshot, first_deliveries(entries)), ["id"], LOG_ORDER)
         .scan(account_before=previous(account))
         .where(~account.eqNullSafe(F.col("account_before")))
         .scan(

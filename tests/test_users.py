@@ -1,18 +1,23 @@
 """The user table and typed replicas. All accounts are made up."""
 
 import json
+import random
 from datetime import date
 from decimal import Decimal
 
+import pytest
+from py4j.protocol import Py4JJavaError
+
 from clickhub.operators.dimensions import upsert_dimension
 from clickhub.plans.changes.replicas import Replicas
 from clickhub.plans.users.accounts import (
     USER_FIELDS,
     append_new_users,
     apply_saves,
+    save_to_database,
     start_saved_users,
 )
-from clickhub.plans.users.history import apply_user_changes, start_user_replica
+from clickhub.plans.users.history import UserReplica
 from clickhub.sources.inputs import read_table
 from clickhub.sources.jdbc import Database
 from tests.support import assert_same_rows, entry, frame, values, without
@@ -35,14 +40,22 @@ def test_no_save_is_applied_twice(spark, tmp_path):
     ]
 
 
-def test_a_growing_feed_is_merged_from_the_recorded_position(spark, odd, tmp_path):
+def test_a_growing_feed_is_merged_and_a_replay_changes_nothing(spark, odd, tmp_path):
     entries = read_table(spark, odd.path, "change_entries")
-    table = start_user_replica(read_table(spark, odd.path, "user_accounts"), str(tmp_path))
+    users = UserReplica(read_table(spark, odd.path, "user_accounts"), str(tmp_path))
     early = entries.where("logfile_name = 'bin.0'")
     for feed in (early, entries, early, entries):
-        apply_user_changes(table, feed)
-    assert table.versions() == [0, 1, 2] and table.note()["position"][0] == "bin.2"
-    assert_same_rows(table.read(), odd.expected("merge_user_changes"))
+        users.apply(feed)
+    assert users.table.versions() == [0, 1, 2] and users.table.note()["position"][0] == "bin.2"
+    assert_same_rows(users.read(), odd.expected("merge_user_changes"))
+
+
+def test_user_changes_may_be_loaded_in_any_order(spark, odd, tmp_path):
+    entries = read_table(spark, odd.path, "change_entries")
+    users = UserReplica(read_table(spark, odd.path, "user_accounts"), str(tmp_path))
+    for load in range(3):
+        users.apply(entries.where(f"pmod(hash(logfile_name, logfile_offset), 3) = {load}"))
+    assert_same_rows(users.read(), odd.expected("merge_user_changes"))
 
 
 def test_json_export_keeps_every_value(odd):
@@ -53,11 +66,20 @@ def test_json_export_keeps_every_value(odd):
         assert json.loads(row.pop("json_text")) == row
 
 
-def test_a_database_generates_ids_and_keeps_every_value(spark, odd, tmp_path):
+@pytest.fixture
+def database(spark, tmp_path):
+    """An embedded database with an empty user table, which commits a few rows at a time."""
     spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
-    database = Database(f"jdbc:derby:memory:{tmp_path.name};create=true", connections=3)
+    url = f"jdbc:derby:memory:{tmp_path.name};create=true"
+    database = Database(url, connections=3, rows_per_commit=20)
     texts = ", ".join(f"{name} CLOB" for name in USER_FIELDS)
     database.execute(spark, f"CREATE TABLE users (id BIGINT GENERATED ALWAYS AS IDENTITY, {texts})")
+    yield database
+    tables = values(spark.read.jdbc(url, "(SELECT tablename FROM sys.systables) names"))
+    assert not [name for (name,) in tables if name.startswith("STAGING")]
+
+
+def test_a_database_generates_ids_and_keeps_every_value(spark, odd, database):
     assert database.read(spark, "users").count() == 0
 
     saves = [*odd.rows("user_saves"), {"save_id": -1, "nickname": "é" * 100_000}, {"save_id": -2}]
@@ -68,6 +90,59 @@ def test_a_database_generates_ids_and_keeps_every_value(spark, odd, tmp_path):
     assert users.where("id > 0").select("id").distinct().count() == users.count()
 
 
+def test_saves_to_known_ids_reach_the_database_and_a_named_load_runs_once(spark, database):
+    database.execute(spark, "INSERT INTO users (username, nickname) VALUES ('a', 'A'), ('b', 'B')")
+    saves = [(1, 1, "early"), (2, 1, "late"), (3, 3, "stranger"), (4, None, "new")]
+    saves = [dict(zip(("save_id", "id", "username"), save)) for save in saves]
+    for _ in range(2):
+        users = save_to_database(frame(spark, "user_saves", saves), database, "users", "monday")
+        rows = values(users, "id", "username", "nickname")
+        assert rows[:2] == [(1, "late", None), (2, "b", "B")]
+        assert sorted(name for _, name, _ in rows[2:]) == ["new", "stranger"]
+
+
+def test_a_load_that_fails_halfway_resumes_after_its_last_range(spark, database):
+    database.execute(spark, "CREATE TABLE numbers (n BIGINT CONSTRAINT small CHECK (n < 70))")
+    rows = spark.range(100).selectExpr("id", "id AS n")
+    with pytest.raises(Py4JJavaError, match="SMALL"):
+        database.append(rows, "numbers", "id", load="counting")
+    assert 40 < database.read(spark, "numbers", "n").count() <= 70
+    database.execute(spark, "ALTER TABLE numbers DROP CONSTRAINT small")
+    database.append(rows, "numbers", "id", load="counting")
+    assert values(database.read(spark, "numbers", "n")) == values(spark.range(100))
+
+
+def test_a_failed_write_leaves_no_staging_table(spark, database):
+    with pytest.raises(Py4JJavaError):
+        database.append(spark.range(3).selectExpr("id", "double('NaN') AS n"), "users", "id")
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_replicas_are_the_same_for_any_cut_and_order_of_loads(spark, tmp_path, seed):
+    feed = [
+        entry(1, "INSERT", "shop.a", {"id": "1", "price": "1.10"}, {"id": "2", "price": "2.0"}),
+        entry(2, "INSERT", "shop.a", {"id": "9", "price": "5"}),
+        entry(3, "INSERT", "shop.a", {"id": "3", "Price": "7"}),
+        entry(4, "UPDATE", "shop.a", {"id": "4", "price": "0"}),
+        entry(5, "DELETE", "shop.a", {"id": "9"}),
+        entry(6, "UPDATE", "shop.a", {"id": "4", "price": "n/a"}),
+    ]
+    order = random.Random(seed).sample(feed, 6) if seed else [feed[n] for n in (0, 4, 5, 2, 1, 3)]
+    replicas = Replicas(spark, str(tmp_path))
+    for load in (order[:2], order[2:4], order[4:]):
+        replicas.apply(frame(spark, "change_entries", load))
+    assert values(replicas.read("shop", "a")) == [
+        ("1", None, 1, "1.10"),
+        ("2", None, 2, "2.0"),
+        ("3", 7, 3, None),
+        ("4", None, 4, "n/a"),
+    ]
+    table = replicas.table("shop", "a")
+    versions = table.versions()
+    replicas.apply(frame(spark, "change_entries", feed))
+    assert table.versions() == versions and table.note()["position"] == ["bin.1", 6]
+
+
 def test_replicas_follow_columns_as_they_come_go_and_widen(spark, tmp_path):
     feed = [
         entry(1, "INSERT", "shop.a", {"id": "1", "price": "10", "fax": "007"}, {"id": "2"}),
@@ -81,7 +156,7 @@ def test_replicas_follow_columns_as_they_come_go_and_widen(spark, tmp_path):
 
     def after(count):
         replicas.apply(frame(spark, "change_entries", feed[:count]))
-        return replicas.table("shop", "a").read().drop("_row_id")
+        return replicas.read("shop", "a").drop("_row_id")
 
     assert dict(after(2).dtypes) == {"fax": "string", "id": "bigint", "price": "bigint"}
     leap_day = date(2024, 2, 29)
