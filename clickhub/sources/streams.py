@@ -21,10 +21,10 @@ class Pace:
     interval: str | None = None
     """Look for new files this often, as in ``1 minute``. By default take what is there and stop."""
 
-    files_per_batch: int | None = None
-    """The most files in one micro-batch, oldest first. By default there is no limit."""
+    files_per_batch: int | None = 1000
+    """The most files in one micro-batch, oldest first, so that a failure repeats little work."""
 
-    messages_per_batch: int | None = None
+    messages_per_batch: int | None = 1_000_000
     """The same for a Kafka source."""
 
     def read(
@@ -72,7 +72,7 @@ class Pace:
     def for_each_update(
         self, rows: DataFrame, handle: Handler, output: str, checkpoint: str
     ) -> StreamingQuery:
-        """:meth:`for_each_batch` with the rows of a streaming aggregate that changed, if any did.
+        """:meth:`for_each_batch` with the new or changed rows of a stateful query, if it has any.
 
         Spark saves a batch's state only while computing its rows. They are therefore stored first,
         which lets the handler skip a batch that it has seen before.
@@ -87,6 +87,8 @@ class Pace:
 
 
 UNTIL_DRAINED = Pace()
+# For jobs that expect rows in order of receipt, on a table whose files are in no such order.
+ALL_AT_ONCE = Pace(files_per_batch=None, messages_per_batch=None)
 
 
 def _require_pair(spark: SparkSession, output: str, checkpoint: str) -> None:

@@ -1,7 +1,7 @@
 """Match each web order with the view of its confirmation page.
 
 A watermarked stream-stream join would drop late lines and hold back unmatched orders. Instead both
-sides are kept in tables, and a micro-batch redoes the orders that its rows come close to.
+sides are appended to tables by day, and a micro-batch redoes the orders that its rows come close to.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from clickhub.functions.times import MINUTE, iso_text, period
 from clickhub.operators.changes import ORDERS, identify_rows, in_log_order, is_event
 from clickhub.operators.frames import join_within, keep_near, stack
 from clickhub.operators.weblog import clean_lines, keep_timed
+from clickhub.sources.batch_log import BatchLog
 from clickhub.sources.change_feed import read_change_feed
 from clickhub.sources.inputs import read_table, stream_source
 from clickhub.sources.keyed_table import KeyedTable
@@ -27,63 +28,52 @@ TOLERANCE_MS = 5 * MINUTE * 1000
 
 
 class OrderMatches:
-    """Orders, confirmation views and their matches, as keyed tables under one folder."""
+    """Inserts of orders, confirmation views and their matches, as tables under one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._orders = KeyedTable(spark, f"{path}/orders", ["order_id"], cluster_by=["order_id"])
-        self._views = KeyedTable(spark, f"{path}/views", ["guid", "at"], cluster_by=["at"])
-        self._matches = KeyedTable(spark, f"{path}/matches", ["order_id"])
-
-    def add(self, entries: DataFrame, confirmations: DataFrame, batch: int) -> None:
-        """Take first deliveries of binlog entries, and timed requests for the confirmation page."""
-        placed = in_log_order(cell("guid").alias("guid"), F.col("execute_time").alias("at"))
-        inserts = identify_rows(entries, ORDERS).where(is_event("insert"))
-        inserts = inserts.select(F.col("row_id").alias("order_id"), placed.alias("placed"))
-        new_orders = self._orders.fold(batch, inserts, F.min("placed").alias("placed"))
-
-        # One row per visitor and second, so that no order has more than 601 partners.
-        seconds = confirmations.select(
-            "guid",
-            (F.col("ts") * 1000).alias("at"),
-            F.lit(1).cast("bigint").alias("views"),
-            F.struct("seq", "remote_addr").alias("first"),
-        )
-        totals = [F.sum("views").alias("views"), F.min("first").alias("first")]
-        new_views = self._views.fold(batch, seconds, *totals)
-
-        columns = ["order_id", "placed.guid", "placed.at"]
-        older = self._orders.read(before=batch, like=new_orders).select(*columns)
-        reopened = keep_near(older, new_views, ["guid"], "at", TOLERANCE_MS, TOLERANCE_MS)
-        reopened = reopened.join(new_orders, "order_id", "left_anti")
-        orders = stack(new_orders.select(*columns), reopened)
-        views = self._views.read(before=batch + 1)
-        self._matches.apply(batch, _match(orders, views), deleted="is_offline")
+        self._orders = BatchLog(spark, f"{path}/orders")
+        self._views = BatchLog(spark, f"{path}/views")
+        self._matches = KeyedTable(spark, f"{path}/matches", ["order_id", "position"])
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Take stored inserts and views, with ``guid`` and ``at``. Only views have a ``seq``."""
+        new_orders = rows.where(F.col("seq").isNull()).select("order_id", "position", "guid", "at")
+        new_views = rows.where(F.col("seq").isNotNull()).select("guid", "at", "seq", "remote_addr")
+        self._orders.append(new_orders, batch)
+        self._views.append(new_views, batch)
+
+        nearby = self._orders.around(new_views, TOLERANCE_MS, like=new_orders)
+        reopened = keep_near(nearby, new_views, ["guid"], "at", TOLERANCE_MS, TOLERANCE_MS)
+        orders = materialize(stack(new_orders, reopened).distinct())
+        views = self._views.around(orders, TOLERANCE_MS, like=new_views)
+        self._matches.merge(batch, _match(orders, views))
 
     def read(self) -> DataFrame:
-        return self._matches.read()
+        """The web orders. Of an id that was deleted and inserted again, the first insert counts."""
+        firsts = self._matches.read().groupBy("order_id").agg(F.min_by(F.struct("*"), "position").alias("first"))
+        return firsts.select("first.*").where(is_given(F.col("guid"))).drop("position")
 
 
 def _match(orders: DataFrame, views: DataFrame) -> DataFrame:
     """Each order with the number of views around it and the nearest of them."""
     orders = orders.withColumnRenamed("at", "ordered_at")
+    # One row per visitor and second, so that no order has more than 601 partners.
+    first = F.min(F.struct("seq", "remote_addr")).alias("first")
+    seconds = views.groupBy("guid", "at").agg(F.count("*").alias("views"), first)
     since = F.col("ordered_at") - TOLERANCE_MS
-    recent = views.where(F.col("at") >= orders.select(F.min(since)).scalar())
-    pairs = join_within(orders, recent, ["guid"], "at", since, 2 * TOLERANCE_MS)
+    pairs = join_within(orders, seconds, ["guid"], "at", since, 2 * TOLERANCE_MS)
     distance = F.abs(F.col("at") - F.col("ordered_at"))
     closeness = F.struct(distance.alias("distance"), "first.seq", "at", "first.remote_addr")
     return (
         stack(orders, pairs.withColumn("view", closeness))
-        .groupBy("order_id", "guid", "ordered_at")
+        .groupBy(*orders.columns)
         .agg(F.zeroifnull(F.sum("views")).alias("matches"), F.min("view").alias("nearest"))
         .select(
-            "order_id",
-            "guid",
-            "ordered_at",
+            *orders.columns,
             "matches",
             "nearest.seq",
             iso_text(period(F.col("nearest.at"), 1000)).alias("time_local"),
             "nearest.remote_addr",
-            F.coalesce(~is_given(F.col("guid")), F.lit(True)).alias("is_offline"),
         )
     )
 
@@ -98,17 +88,18 @@ def match_order_confirmations(
     pace: Pace = UNTIL_DRAINED,
 ) -> list[StreamingQuery]:
     """Keep :class:`OrderMatches` current from both streams, whichever of them is ahead."""
-    entries = read_change_feed(spark, change_source, pace)
+    changes = identify_rows(unseen_entries(read_change_feed(spark, change_source, pace), ORDERS))
+    inserts = changes.where(is_event("insert")).select(
+        F.col("row_id").alias("order_id"),
+        in_log_order().alias("position"),
+        cell("guid").alias("guid"),
+        F.col("execute_time").alias("at"),
+    )
     requests = clean_lines(pace.read(spark, log_source, ACCESS_LOG), excluded)
     confirmations = keep_timed(requests.where(is_confirmation("request") & is_given(F.col("guid"))))
-    both = stack(entries, confirmations.select("guid", "ts", "seq", "remote_addr"))
+    views = confirmations.select("guid", (F.col("ts") * 1000).alias("at"), "seq", "remote_addr")
     matches = OrderMatches(spark, output)
-
-    def update(rows: DataFrame, batch: int) -> None:
-        rows, is_view = materialize(rows), F.col("seq").isNotNull()
-        matches.add(unseen_entries(rows.where(~is_view), batch, output), rows.where(is_view), batch)
-
-    return [pace.for_each_batch(both, update, output, checkpoint)]
+    return [pace.for_each_update(stack(inserts, views), matches.add, output, checkpoint)]
 
 
 def stream_order_click_match(spark: SparkSession, data_dir: str) -> DataFrame:

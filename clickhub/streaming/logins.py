@@ -11,7 +11,7 @@ from clickhub.plans.users.accounts import CREDENTIALS, of_kind
 from clickhub.sources.inputs import read_table, stream_source
 from clickhub.sources.keyed_table import KeyedTable
 from clickhub.sources.schemas import USER_LOOKUPS
-from clickhub.sources.scratch import materialize_if_large
+from clickhub.sources.scratch import materialize
 from clickhub.sources.streams import UNTIL_DRAINED, Pace, await_all, job_folders
 
 FAILURES = 3
@@ -22,10 +22,10 @@ def judge_attempts(lookups: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each credential lookup once: when it was (``at``), if it ``failed``, if the user is known."""
     attempts = of_kind(lookups, "credentials").where(F.col("username").isNotNull())
     attempts = attempts.select("lookup_id", *CREDENTIALS, "requested_at").distinct()
-    attempts = materialize_if_large(attempts)
+    attempts = materialize(attempts)
     asked_for = accounts.join(attempts.select("username").distinct(), "username", "left_semi")
     right = asked_for.select(*CREDENTIALS, F.lit(True).alias("is_right")).distinct()
-    right = materialize_if_large(right)
+    right = materialize(right)
     known = right.select("username", F.lit(True).alias("is_known")).distinct()
     checked = attempts.join(right, list(CREDENTIALS), "left")
     return join_summary(checked, known, ["username"], "left").select(

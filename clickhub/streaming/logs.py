@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickhub.functions.text import folder_name, is_digest_folder
-from clickhub.functions.times import HOUR, iso_text
+from clickhub.functions.times import HOUR, iso_text, period
 from clickhub.operators.frames import stack
 from clickhub.operators.timekeys import add_day_partition
 from clickhub.operators.weblog import (
@@ -19,15 +19,26 @@ from clickhub.operators.weblog import (
     split_fields,
     tag_event_date,
 )
+from clickhub.sources.batch_log import BatchLog
 from clickhub.sources.filesystem import Folder
-from clickhub.sources.inputs import no_rows, read_table, stream_source
+from clickhub.sources.inputs import no_rows, read_parquet, read_table, stream_source
 from clickhub.sources.keyed_table import KeyedTable
 from clickhub.sources.schemas import ACCESS_LOG, WEBLOG_COLUMNS, schema_of
-from clickhub.sources.streams import TEXT_SCHEMA, UNTIL_DRAINED, Pace, await_all, job_folders
+from clickhub.sources.scratch import materialize
+from clickhub.sources.streams import (
+    ALL_AT_ONCE,
+    TEXT_SCHEMA,
+    UNTIL_DRAINED,
+    Pace,
+    await_all,
+    job_folders,
+)
 
 # A line is on time if the collector received it at most this long before or after its own time.
 MAX_DELAY_SECONDS = 2 * HOUR
 
+# Rows come in order of receipt. One may be as early as another is late, hence twice the delay.
+_WATERMARK_SECONDS = 2 * MAX_DELAY_SECONDS + 1
 _SALTS = 256
 
 
@@ -36,15 +47,6 @@ def is_on_time() -> Column:
     return F.coalesce(F.abs(delay_seconds()) <= MAX_DELAY_SECONDS, F.lit(False))
 
 
-def _watermarked(timed: DataFrame) -> DataFrame:
-    """The on-time rows, with a watermark on ``event_at`` that none of them can fall behind.
-
-    Rows come in order of receipt. One may be as early as another is late, hence twice the delay.
-    """
-    events = timed.where(is_on_time()).withColumn("event_at", F.timestamp_seconds("ts"))
-    return events.withWatermark("event_at", f"{2 * MAX_DELAY_SECONDS + 1} seconds")
-
-
 def route_log_stream(
     spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_DRAINED
 ) -> list[StreamingQuery]:
@@ -101,36 +103,70 @@ def stream_clean_weblog(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("seq", "outcome", "dt", "guid", "time_local", "request", "status")
 
 
+class DistinctLines:
+    """The tables of the de-duplicating job. Every row is written, is a copy, or is set aside.
+
+    ``not_on_time`` has the rows that were received too far from their own time. ``behind`` has
+    on-time rows whose file landed so late that their copies may have been forgotten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Take a micro-batch's rows, and once more, as ``is_first``, those that are no copies."""
+        rows = materialize(rows)
+        # Two folders take turns, so a batch that is run again still finds the one before it.
+        now, before = (f"{self._path}/clock/{number % 2}" for number in (batch, batch - 1))
+        clock = F.lit(read_parquet(self._spark, before, "ts bigint").first().ts if batch else None)
+        is_behind = F.coalesce(F.col("ts") <= clock - _WATERMARK_SECONDS, F.lit(False))
+        received, as_received = rows.where(~F.col("is_first")), ["seq", "received_at", "line"]
+        tables = {
+            "lines": rows.where(F.col("is_first") & ~is_behind).select("line", "guid", "time_local"),
+            "behind": received.where(is_on_time() & is_behind).select(*as_received),
+            "not_on_time": received.where(~is_on_time()).select(*as_received),
+        }
+        for name, table in tables.items():
+            table.write.parquet(f"{self._path}/{name}/batch={batch}", mode="overwrite")
+        latest = received.where(is_on_time()).agg(F.greatest(F.max("ts"), clock).alias("ts"))
+        latest.write.parquet(now, mode="overwrite")
+
+    def read(self, table: str = "lines") -> DataFrame:
+        schema = schema_of("line", "guid", "time_local") if table == "lines" else ACCESS_LOG
+        return read_parquet(self._spark, f"{self._path}/{table}", schema).drop("batch")
+
+
 def dedup_log_stream(
     spark: SparkSession, source: str, output: str, checkpoint: str, pace: Pace = UNTIL_DRAINED
 ) -> list[StreamingQuery]:
-    """Write each on-time line once to ``lines``, and all other rows to ``not_on_time``.
+    """Write each on-time line once to ``lines``, and set aside the rows that can't be judged.
 
     A line is forgotten as soon as no copy of it can be on time any more.
     """
     lines = pace.read(spark, source, ACCESS_LOG)
     timed = add_time(split_fields(lines))
     # The state holds digests in place of lines. A salted pass first spreads a flood of copies.
-    once = (
-        _watermarked(timed)
-        .select("line", "guid", "time_local", "event_at", "seq")
+    firsts = (
+        timed.where(is_on_time())
+        .select("line", "guid", "time_local", "ts", "seq", F.timestamp_seconds("ts").alias("event_at"))
+        .withWatermark("event_at", f"{_WATERMARK_SECONDS} seconds")
         .withColumns({"digest": F.unhex(F.sha2("line", 256)), "salt": F.pmod("seq", _SALTS)})
         .dropDuplicates(["digest", "event_at", "salt"])
         .dropDuplicates(["digest", "event_at"])
-        .select("line", "guid", "time_local")
+        .select("line", "guid", "time_local", "ts", F.lit(True).alias("is_first"))
     )
-    others = timed.where(~is_on_time()).select(*lines.columns)
-    return [
-        pace.append(once, f"{output}/lines", f"{checkpoint}/lines"),
-        pace.append(others, f"{output}/not_on_time", f"{checkpoint}/not_on_time"),
-    ]
+    # Spark drops rows behind the watermark without a trace, so all rows also go around it.
+    both = stack(firsts, timed.select(*lines.columns, "ts", F.lit(False).alias("is_first")))
+    return [pace.for_each_batch(both, DistinctLines(spark, output).add, output, checkpoint)]
 
 
 def stream_dedup_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's on-time lines without the copies that the collector resent."""
     output, checkpoint = job_folders(spark)
-    await_all(dedup_log_stream(spark, stream_source(data_dir, "access_log"), output, checkpoint))
-    return spark.read.schema(schema_of("line", "guid", "time_local")).parquet(f"{output}/lines")
+    source = stream_source(data_dir, "access_log")
+    await_all(dedup_log_stream(spark, source, output, checkpoint, ALL_AT_ONCE))
+    return DistinctLines(spark, output).read()
 
 
 def traffic_window_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -142,40 +178,40 @@ def count_traffic_stream(
 ) -> list[StreamingQuery]:
     """Keep on-time traffic counts current, in ten-minute windows that start every five minutes.
 
-    Streams have no exact distinct count. So the query counts per window and visitor, into the
-    table ``visitors``, and the windows that changed are then summed up into ``windows``.
+    Streams have no exact distinct count, and a watermark would drop a file that lands late. So each
+    micro-batch appends its counts per window and visitor to ``visitors``, and the windows that it
+    touches are summed up anew into ``windows``.
     """
     served = add_time(drop_malformed_lines(parse_lines(pace.read(spark, source, ACCESS_LOG))))
-    per_visitor = (
-        _watermarked(served.withColumn("bytes", bytes_sent()))
-        .groupBy(F.window("event_at", "10 minutes", "5 minutes"), "guid")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(~F.col("valid")).alias("errors"),
-            F.sum("bytes").alias("bytes_sent"),
-        )
-        .withColumn("window", F.unix_seconds("window.start"))
-    )
-    visitors = KeyedTable(spark, f"{output}/visitors", ["window", "guid"], cluster_by=["window"])
-    windows = traffic_window_table(spark, output)
+    on_time = served.where(is_on_time()).select("ts", "guid", "valid", bytes_sent().alias("bytes"))
+    visitors, windows = BatchLog(spark, f"{output}/visitors"), traffic_window_table(spark, output)
 
-    def merge(changed: DataFrame, batch: int) -> None:
-        visitors.merge(batch, changed)
-        oldest = visitors.upserted(batch).select(F.min("window")).scalar()
+    def update(requests: DataFrame, batch: int) -> None:
+        counts = materialize(
+            requests.groupBy(F.window(F.timestamp_seconds("ts"), "10 minutes", "5 minutes"), "guid")
+            .agg(
+                F.count("*").alias("requests"),
+                F.count_if(~F.col("valid")).alias("errors"),
+                F.sum("bytes").alias("bytes_sent"),
+            )
+            .withColumn("at", F.unix_millis("window.start"))
+            .drop("window")
+        )
+        visitors.append(counts, batch)
         totals = (
-            visitors.read(before=batch + 1)
-            .where(F.col("window") >= oldest)
-            .groupBy(iso_text(F.col("window")).alias("window_start"))
+            visitors.around(counts, 0, like=counts)
+            .groupBy("at")
             .agg(
                 F.sum("requests").alias("requests"),
                 F.sum("errors").alias("errors"),
-                F.count("*").alias("visitors"),
+                F.count_distinct("guid").alias("visitors"),
                 F.sum("bytes_sent").alias("bytes_sent"),
             )
         )
-        windows.merge(batch, totals)
+        start = iso_text(period(F.col("at"), 1000)).alias("window_start")
+        windows.merge(batch, totals.select(start, *totals.columns[1:]))
 
-    return [pace.for_each_update(per_visitor, merge, output, checkpoint)]
+    return [pace.for_each_batch(on_time, update, output, checkpoint)]
 
 
 def stream_traffic_windows(spark: SparkSession, data_dir: str) -> DataFrame:

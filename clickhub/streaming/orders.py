@@ -1,9 +1,11 @@
 """Live views of the orders in the change stream.
 
-Each job keeps its state in keyed tables under its output folder, versioned by micro-batch number.
-A batch that is run again reads the versions before it and skips what it has already published.
+The positions seen so far and the little that must be known about each order live in Spark's state
+store, so a micro-batch costs what it holds, however long the history.
 """
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,16 +30,22 @@ from clickhub.sources.streams import UNTIL_DRAINED, Pace, await_all, job_folders
 
 PAYMENT_TERM_MS = 15 * MINUTE * 1000
 
+_LOG_BLOCK_BYTES = 1 << 22
 
-def unseen_entries(entries: DataFrame, batch: int, output: str) -> DataFrame:
-    """The entries of a micro-batch whose position hasn't come before, in it or an earlier one."""
-    seen = KeyedTable(entries.sparkSession, f"{output}/positions", POSITION, cluster_by=POSITION)
-    firsts = entries.groupBy(*reversed(POSITION)).agg(F.min(F.struct(*DELIVERY)).alias("first"))
-    firsts = firsts.select(*POSITION, "first.*")
-    oldest_file = firsts.select(F.min("logfile_name")).scalar()
-    recent = seen.read(before=batch, like=firsts).where(F.col("logfile_name") >= oldest_file)
-    seen.merge(batch, firsts.join(recent, list(POSITION), "left_anti"))
-    return entries.join(seen.upserted(batch), list(DELIVERY), "left_semi")
+
+def unseen_entries(entries: DataFrame, *tables: tuple[str, str]) -> DataFrame:
+    """The given tables' entries in a stream, each position only as it was first delivered."""
+
+    def first_of_each(block: pa.Table) -> pa.Table:
+        block = block.sort_by([(name, "ascending") for name in DELIVERY])
+        offsets = block["logfile_offset"].combine_chunks()
+        return block.take(pc.index_in(offsets.unique(), offsets))
+
+    # Spark's de-duplication keeps any one of a micro-batch's copies, so these are settled before.
+    slim = entries.withColumn("row_images", F.when(is_table(*tables), F.col("row_images")))
+    blocks = slim.groupBy("logfile_name", F.floor(F.col("logfile_offset") / _LOG_BLOCK_BYTES))
+    firsts = blocks.applyInArrow(first_of_each, slim.schema)
+    return firsts.dropDuplicates(list(POSITION)).where(is_table(*tables))
 
 
 def order_totals_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -49,23 +57,28 @@ def maintain_order_totals(
 ) -> list[StreamingQuery]:
     """Keep the number and value of live orders per status in ``totals``.
 
-    An order that changes is taken out of the totals as it was stored and put back in as it is now.
-    Its before image isn't trusted for that, since the change before it may have been lost.
+    An order that changes is taken out of the totals as it was and put back in as it is now. Its
+    before image isn't trusted for that, since the change before it may have been lost. The state
+    holds each order's few changes with the micro-batch that brought them.
     """
-    orders = KeyedTable(spark, f"{output}/orders", ["row_id"], cluster_by=["row_id"])
     totals = order_totals_table(spark, output)
+    # In a stream, the current time is that of the micro-batch, also when it is run again.
+    this_batch = F.current_timestamp()
     state = in_log_order(
         (~is_event("delete")).alias("is_live"),
         F.coalesce(cell("status"), F.lit("unknown")).alias("status"),
         cents("amount_cents").alias("cents"),
+        this_batch.alias("arrived"),
+    )
+    changes = identify_rows(unseen_entries(read_change_feed(spark, source, pace), ORDERS))
+    states = changes.withColumn("state", state).groupBy("row_id").agg(F.collect_list("state").alias("states"))
+    orders = states.select(
+        F.array_max("states").alias("now"),
+        F.array_max(F.filter("states", lambda past: past["arrived"] != this_batch)).alias("before"),
     )
 
-    def update(entries: DataFrame, batch: int) -> None:
-        changes = identify_rows(unseen_entries(entries, batch, output), ORDERS)
-        updates = changes.select("row_id", state.alias("state"))
-        now = orders.fold(batch, updates, F.max("state").alias("state"))
-        before = orders.read(before=batch, like=now).join(now, "row_id", "left_semi")
-        deltas = stack(_contribution(now, 1), _contribution(before, -1))
+    def update(changed: DataFrame, batch: int) -> None:
+        deltas = stack(_contribution(changed, "now", 1), _contribution(changed, "before", -1))
         summed = (
             stack(totals.read(before=batch, like=deltas), deltas)
             .groupBy("status")
@@ -73,15 +86,15 @@ def maintain_order_totals(
         )
         totals.replace(batch, summed.where(F.col("live_orders") > 0))
 
-    return [pace.for_each_batch(read_change_feed(spark, source, pace), update, output, checkpoint)]
+    return [pace.for_each_update(orders, update, output, checkpoint)]
 
 
-def _contribution(orders: DataFrame, sign: int) -> DataFrame:
-    return orders.where(F.col("state.is_live")).select(
-        "state.status",
+def _contribution(orders: DataFrame, state: str, sign: int) -> DataFrame:
+    return orders.select(f"{state}.*").where(F.col("is_live")).select(
+        "status",
         F.lit(sign).alias("live_orders"),
-        (sign * F.zeroifnull("state.cents")).alias("amount_cents"),
-        (sign * F.col("state.cents").isNull().cast("int")).alias("unpriced_orders"),
+        (sign * F.zeroifnull("cents")).alias("amount_cents"),
+        (sign * F.col("cents").isNull().cast("int")).alias("unpriced_orders"),
     )
 
 
@@ -93,8 +106,31 @@ def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_totals_table(spark, output).read()
 
 
-def unpaid_orders_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/unpaid", ["order_id"])
+class UnpaidOrders:
+    """Orders without a timely payment: ``overdue`` ones to chase, and those still ``waiting``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.overdue = KeyedTable(spark, f"{path}/overdue", ["order_id"])
+        self.waiting = KeyedTable(spark, f"{path}/waiting", ["order_id"])
+
+    def update(self, changed: DataFrame, batch: int) -> None:
+        """Take the orders that a micro-batch placed or paid. The clock is the latest of all these."""
+        latest = F.max(F.greatest("ordered_at", "paid_at"))
+        clock = max(changed.agg(latest).first()[0] or 0, self.waiting.note().get("clock", 0))
+        placed = changed.where(F.col("is_placed")).drop("is_placed")
+        still_waiting = self.waiting.read(before=batch, like=placed.drop("paid_at"))
+        orders = stack(placed, still_waiting.join(placed, "order_id", "left_anti"))
+        is_paid = F.coalesce(F.col("paid_at") <= F.col("deadline"), F.lit(False))
+        is_due = F.coalesce(F.col("deadline") < clock, F.lit(False))
+        verdicts = orders.withColumn("is_fine", is_paid | ~is_due).drop("paid_at")
+        self.overdue.apply(batch, verdicts, deleted="is_fine")
+        waiting = orders.where(~is_paid & ~is_due).drop("paid_at")
+        self.waiting.replace(batch, waiting, {"clock": clock})
+
+    def read(self) -> DataFrame:
+        """Both kinds, as of the last micro-batch that has reached both tables."""
+        after = self.waiting.next_version()
+        return stack(self.overdue.read(before=after), self.waiting.read(before=after))
 
 
 def flag_unpaid_orders(
@@ -105,37 +141,32 @@ def flag_unpaid_orders(
     term_ms: int = PAYMENT_TERM_MS,
     pace: Pace = UNTIL_DRAINED,
 ) -> list[StreamingQuery]:
-    """Keep in ``unpaid`` the orders that have no payment by their ``deadline``.
+    """Keep the orders without a payment in ``waiting``, and after their deadline in ``overdue``.
 
-    An order is listed from the moment it is placed, and leaves the list when a timely payment
-    arrives, however late in the stream. Those whose deadline has passed are the ones to chase.
+    An order leaves either table when a timely payment arrives, however late in the stream.
     """
-    orders = KeyedTable(spark, f"{output}/orders", ["order_id"], cluster_by=["order_id"])
-    unpaid = unpaid_orders_table(spark, output)
     is_order = is_table(ORDERS)
-    ordered_at = F.col("execute_time").alias("ordered_at")
-    placed = in_log_order(ordered_at, cell("user_id").alias("user_id"))
-    deadline = F.col("placed.ordered_at") + term_ms
-
-    def update(entries: DataFrame, batch: int) -> None:
-        changes = identify_rows(unseen_entries(entries, batch, output), ORDERS, PAYMENTS)
-        facts = changes.where(is_event("insert")).select(
-            F.when(is_order, F.col("row_id")).otherwise(cell("order_id")).alias("order_id"),
-            F.when(is_order, placed).alias("placed"),
-            F.when(~is_order, F.col("execute_time")).alias("paid_at"),
+    placed = in_log_order(F.col("execute_time").alias("ordered_at"), cell("user_id").alias("user_id"))
+    changes = identify_rows(unseen_entries(read_change_feed(spark, source, pace), ORDERS, PAYMENTS))
+    orders = (
+        changes.where(is_event("insert"))
+        .withColumn("order_id", F.when(is_order, F.col("row_id")).otherwise(cell("order_id")))
+        .where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.min(F.when(is_order, placed)).alias("placed"),
+            F.min(F.when(~is_order, F.col("execute_time"))).alias("paid_at"),
         )
-        firsts = [F.min(name).alias(name) for name in ("placed", "paid_at")]
-        touched = orders.fold(batch, facts.where(F.col("order_id").isNotNull()), *firsts)
-        verdicts = touched.where(F.col("placed").isNotNull()).select(
+        .select(
             "order_id",
             "placed.user_id",
             "placed.ordered_at",
-            deadline.alias("deadline"),
-            F.coalesce(F.col("paid_at") <= deadline, F.lit(False)).alias("is_paid"),
+            (F.col("placed.ordered_at") + term_ms).alias("deadline"),
+            "paid_at",
+            F.col("placed").isNotNull().alias("is_placed"),
         )
-        unpaid.apply(batch, verdicts, deleted="is_paid")
-
-    return [pace.for_each_batch(read_change_feed(spark, source, pace), update, output, checkpoint)]
+    )
+    return [pace.for_each_update(orders, UnpaidOrders(spark, output).update, output, checkpoint)]
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,4 +174,4 @@ def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = job_folders(spark)
     source = stream_source(data_dir, "change_entries")
     await_all(flag_unpaid_orders(spark, source, output, checkpoint))
-    return unpaid_orders_table(spark, output).read()
+    return UnpaidOrders(spark, output).read()

@@ -27,32 +27,26 @@ def replicate_topics(
     """Merge each row's newest change into ``replica``, and corrupt messages into ``quarantine``.
 
     The query's state remembers every row's newest change, deletes included. So an older change
-    that comes later does nothing, and a micro-batch never has to read the replica.
+    that comes later does nothing, and a micro-batch never has to read the replica. A corrupt
+    message passes through the same aggregate under its own key, so each payload is decoded once.
     """
-    messages = consume(spark, source, pace)
-    decoded = decode_topic_messages(messages)
-    deleted = is_event("delete").alias("deleted")
-    winners = (
-        decoded.where(is_event(*ROW_EVENTS))
+    messages, corrupt = consume(spark, source, pace), F.col("corrupt")
+    change = F.struct(*POSITION, *MESSAGE, "execute_time", "cols", is_event("delete").alias("deleted"))
+    newest = (
+        decode_topic_messages(messages)
         .withColumn("row_id", cell("id"))
-        .where(F.col("row_id").isNotNull())
-        .groupBy(*reversed(SOURCE_ROW))
-        .agg(F.max(F.struct(*POSITION, *MESSAGE, "execute_time", "cols", deleted)).alias("newest"))
-        .select(*SOURCE_ROW, "newest.*")
-        .drop(*MESSAGE)
+        .where(corrupt | is_event(*ROW_EVENTS) & F.col("row_id").isNotNull())
+        .groupBy(*reversed(SOURCE_ROW), F.when(corrupt, F.struct(*MESSAGE)).alias("corrupt_id"))
+        .agg(F.max(change).alias("change"), F.max(F.when(corrupt, F.struct(*messages.columns))).alias("message"))
     )
-    corrupt = decoded.where(F.col("corrupt")).select(*messages.columns)
 
     def merge(changed: DataFrame, batch: int) -> None:
-        replica_table(spark, output).apply(batch, changed, "deleted")
+        rows = changed.where(F.col("message").isNull()).select(*SOURCE_ROW, "change.*")
+        replica_table(spark, output).apply(batch, rows.drop(*MESSAGE), "deleted")
+        unreadable = changed.where(F.col("message").isNotNull()).select("message.*")
+        quarantine_table(spark, output).merge(batch, unreadable)
 
-    def set_aside(payloads: DataFrame, batch: int) -> None:
-        quarantine_table(spark, output).merge(batch, payloads.distinct())
-
-    return [
-        pace.for_each_update(winners, merge, f"{output}/replica", f"{checkpoint}/replica"),
-        pace.for_each_batch(corrupt, set_aside, f"{output}/quarantine", f"{checkpoint}/quarantine"),
-    ]
+    return [pace.for_each_update(newest, merge, output, checkpoint)]
 
 
 def stream_topic_replica(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from clickhub.sources.filesystem import Folder
 from clickhub.sources.inputs import no_rows, read_parquet, read_table, stream_source
 from clickhub.sources.schemas import ACCESS_LOG
 from clickhub.sources.scratch import store
-from clickhub.sources.streams import UNTIL_DRAINED, Pace, await_all, job_folders
+from clickhub.sources.streams import ALL_AT_ONCE, UNTIL_DRAINED, Pace, await_all, job_folders
 from clickhub.streaming.logs import MAX_DELAY_SECONDS, is_on_time
 
 
@@ -145,7 +145,7 @@ def stream_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = job_folders(spark)
     source = stream_source(data_dir, "access_log")
     excluded = read_table(spark, data_dir, "excluded_pages")
-    await_all(append_page_views(spark, source, output, checkpoint, excluded))
+    await_all(append_page_views(spark, source, output, checkpoint, excluded, ALL_AT_ONCE))
     views = PageViewLog(spark, output)
     views.close()
     return views.read()

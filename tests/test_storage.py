@@ -38,10 +38,9 @@ def test_merges_deletes_and_compaction(spark, table, tmp_path):
 
 
 def test_a_version_is_published_once_and_in_order(spark, table):
-    total = F.sum("value").alias("value")
-    for version in (1, 3, 3):
-        folded = table.fold(version, pairs(spark, a=5), total)
-    assert values(folded) == values(table.read()) == [("a", 10)]
+    for version, value in ((1, 5), (3, 10), (3, 15)):
+        table.merge(version, pairs(spark, a=value))
+    assert values(table.upserted(3)) == values(table.read()) == [("a", 10)]
     with pytest.raises(ValueError, match="comes too late"):
         table.merge(2, pairs(spark, a=0))
 

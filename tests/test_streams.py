@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,7 +20,7 @@ from clickhub.sources.streams import Pace, await_all
 from clickhub.sources.topics import Topic, read_published
 from clickhub.streaming import confirmations, ingest, logins, logs, orders, relay, replica, sessions
 from tests import wire
-from tests.support import arrow_table, assert_same_rows, values
+from tests.support import NOON, arrow_table, assert_same_rows, entry, log_line, spark_work, values
 
 PARTS = 4
 
@@ -108,15 +109,31 @@ def test_cleaning(spark, odd, feed, excluded):
 def test_deduplication_forgets_old_lines(spark, odd, feed):
     feed.run(job(logs.dedup_log_stream, spark), access_log=by_receipt(odd))
     expected = odd.expected("stream_dedup_log_lines")
-    assert_same_rows(spark.read.parquet(f"{feed.output}/lines"), expected)
-    aside = values(spark.read.parquet(f"{feed.output}/not_on_time"), "seq", "line")
+    written = logs.DistinctLines(spark, feed.output)
+    assert_same_rows(written.read(), expected)
+    aside = values(written.read("not_on_time"), "seq", "line")
     assert aside == lines_where(odd, lambda row: not row["on_time"])
-    remembered = spark.read.format("statestore").load(f"{feed.checkpoint}/lines").count()
+    assert written.read("behind").isEmpty()
+    remembered = spark.read.format("statestore").load(feed.checkpoint).count()
     assert 0 < remembered < len(expected) / 3
 
 
-def test_traffic_windows(spark, odd, feed):
-    feed.run(job(logs.count_traffic_stream, spark), access_log=by_receipt(odd))
+def test_deduplication_accounts_for_a_file_that_lands_out_of_order(spark, feed):
+    def received(seq: int, hours: int) -> dict:
+        at = NOON + timedelta(hours=hours)
+        return {"seq": seq, "received_at": at, "line": log_line(at=3600 * hours)}
+
+    for part, rows in enumerate([[received(0, 9)], [received(1, 0), received(2, 9), received(3, 8)]]):
+        feed.drop("access_log", part, rows)
+        folders = (feed.source("access_log"), feed.output, feed.checkpoint)
+        await_all(logs.dedup_log_stream(spark, *folders))
+    written = logs.DistinctLines(spark, feed.output)
+    assert values(written.read(), "time_local") == [("2024-03-01 20:00:00",), ("2024-03-01 21:00:00",)]
+    assert_same_rows(written.read("behind"), [received(1, 0)])
+
+
+def test_traffic_windows_from_files_in_any_order(spark, odd, feed):
+    feed.run(job(logs.count_traffic_stream, spark), access_log=shuffled(by_receipt(odd)))
     windows = logs.traffic_window_table(spark, feed.output).read()
     assert_same_rows(windows, odd.expected("stream_traffic_windows"))
 
@@ -223,10 +240,44 @@ def test_order_totals_survive_a_crash_between_their_tables(spark, odd, feed, mon
 
 def test_unpaid_orders(spark, odd, feed):
     feed.run(job(orders.flag_unpaid_orders, spark), change_entries=odd.rows("change_entries"))
-    unpaid = orders.unpaid_orders_table(spark, feed.output).read()
+    unpaid = orders.UnpaidOrders(spark, feed.output).read()
     assert_same_rows(unpaid, odd.expected("stream_unpaid_orders"))
 
 
+def test_waiting_orders_become_overdue_as_the_clock_moves_on(spark, feed):
+    def after(part: int, *entries: dict) -> list[list[str]]:
+        feed.drop("change_entries", part, list(entries))
+        folders = (feed.source("change_entries"), feed.output, feed.checkpoint)
+        await_all(orders.flag_unpaid_orders(spark, *folders))
+        unpaid = orders.UnpaidOrders(spark, feed.output)
+        return [[row[0] for row in values(table.read())] for table in (unpaid.waiting, unpaid.overdue)]
+
+    # An entry's offset is also its time in seconds.
+    assert after(0, entry(1, "INSERT", "shop.orders", {"id": "a"}, {"id": "b"})) == [["a", "b"], []]
+    assert after(1, entry(902, "INSERT", "shop.orders", {"id": "c"})) == [["c"], ["a", "b"]]
+    assert after(2, entry(901, "INSERT", "shop.payments", {"id": "1", "order_id": "a"})) == [["c"], ["b"]]
+
+
+@pytest.mark.parametrize("name", ["totals", "unpaid", "confirmations"])
+def test_a_batch_of_one_order_does_not_read_the_history(spark, feed, excluded, name):
+    def place(part: int, offsets: range) -> None:
+        placed = [entry(n, "INSERT", "shop.orders", {"id": str(n), "guid": "g"}) for n in offsets]
+        feed.drop("change_entries", part, placed)
+        folders = (feed.source("change_entries"), feed.output, feed.checkpoint)
+        if name == "confirmations":
+            feed.drop("access_log", part, [])
+            start = confirmations.match_order_confirmations
+            await_all(start(spark, feed.source("access_log"), *folders, excluded))
+        else:
+            start = orders.maintain_order_totals if name == "totals" else orders.flag_unpaid_orders
+            await_all(start(spark, *folders))
+
+    place(0, range(0, 500_000, 100))
+    with spark_work(spark) as work:
+        place(1, range(1_000_000, 1_000_001))
+    assert 0 < work.rows_read < 200
+
+
 def test_order_confirmations_at_any_relative_pace(spark, odd, feed, excluded):
     feed.run(
         job(confirmations.match_order_confirmations, spark, excluded),
