@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickhub.functions.times import period
-from clickhub.sources.scratch import materialize_if_large
+from clickhub.sources.scratch import materialize
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -54,7 +54,7 @@ def join_summary(
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
     a fresh aggregate on the join keys doesn't. Once stored it does, and its true size is known.
     """
-    return rows.join(materialize_if_large(summary), list(keys), how)
+    return rows.join(materialize(summary), list(keys), how)
 
 
 def join_within(

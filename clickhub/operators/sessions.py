@@ -6,12 +6,21 @@ Requests need ``guid`` and ``ts`` (epoch seconds). A visit is identified by its
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickhub.functions.times import MINUTE, iso_text
-from clickhub.operators.timeline import Timeline, following, latest, previous, running_total
+from clickhub.functions.times import MINUTE, iso_text, period
+from clickhub.operators.slicing import SLICE
+from clickhub.operators.timeline import (
+    Timeline,
+    earlier,
+    following,
+    latest,
+    previous,
+    running_total,
+)
 
 VISIT = ("guid", "visit_start")
 
@@ -99,8 +108,9 @@ def sessionize(
     if resume:
         start, step = F.coalesce("visit_start", start), F.coalesce("visit_step", step)
     entry = F.col("is_entry")
+    opening = F.struct(start.alias("start"), step.alias("step")) if resume else None
     return (
-        add_dwell(requests, rule)
+        add_dwell(requests.with_carries(partial(_visit_carries, rule, opening)), rule)
         .scan(
             visit_start=latest(F.when(entry, start)),
             views_before_visit=latest(F.when(entry, F.col("view_no") - step)),
@@ -109,6 +119,41 @@ def sessionize(
     )
 
 
+def _visit_carries(
+    rule: VisitRule, opening: Column | None, hot: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """All that :func:`sessionize` carries between slices, without sorting or shuffling requests.
+
+    No visit starts inside a timeout-long stretch of the clock, so each is reduced to one piece on
+    the map side. ``opening`` is the start and step that a request resumes a visit with.
+    """
+    stretch = period(F.col("ts"), rule.timeout_seconds)
+    sums = [F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("views")]
+    start, step = F.col("first"), F.lit(1)
+    if opening is not None:
+        sums.append(F.min_by(opening, F.struct("ts", "seq")).alias("opening"))
+        start, step = F.col("opening.start"), F.col("opening.step")
+    in_order = Window.partitionBy(*keys).orderBy(SLICE, "first")
+    entry = ~rule.joins(F.col("previous_ts"), F.col("first"))
+
+    def at_last_entry(value: Column) -> Column:
+        return F.last(F.when(entry, value), True).over(earlier(in_order))
+
+    before = {
+        "previous_ts": F.lag("last").over(in_order),
+        "view_no": F.zeroifnull(F.sum("views").over(earlier(in_order))),
+    }
+    visit = {
+        "visit_start": at_last_entry(start),
+        "views_before_visit": at_last_entry(F.col("view_no") + 1 - step),
+    }
+    pieces = hot.groupBy(*keys, SLICE, stretch).agg(*sums)
+    pieces = pieces.withColumns({**before, "next_ts": F.lead("first").over(in_order)})
+    incoming = [F.min_by(name, "first").alias(name) for name in before | visit]
+    slices = pieces.withColumns(visit).groupBy(*keys, SLICE)
+    return slices.agg(*incoming, F.max_by("next_ts", "first").alias("next_ts"))
+
+
 def label_page_views(sessionized: DataFrame) -> DataFrame:
     """Add ``intime`` and the page-view table's other columns to sessionized requests."""
     intime = iso_text(F.col("visit_start"))

@@ -20,6 +20,7 @@ IS_HOT = "_is_hot"
 MAX_CUTS = 32_000
 
 _SAMPLES_PER_SLICE = 24
+_SAMPLES_PER_RANGE = 100
 _SLICES_PER_TASK = 8
 _FAN_OUT = 32
 
@@ -35,16 +36,45 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     hot, point_type = _cuts_of_hot_keys(points.select("_key", "_point"))
     if not hot:
         return rows
+    return _find_slices(points, hot, point_type).select(*rows.columns, IS_HOT, SLICE)
 
-    # A key's cuts form a search tree, so that no joined row has to carry thousands of them.
+
+def slice_into_ranges(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int
+) -> DataFrame:
+    """Add ``_slice``, which cuts the stored rows into ranges of similar size by keys and order.
+
+    ``_is_hot`` marks the keys in which a cut falls; all others lie within one range.
+    """
+    if count > MAX_CUTS:
+        raise ValueError(f"rows can be cut into at most {MAX_CUTS} ranges")
+    points = rows.withColumns({"_key": F.lit(0).cast("long"), "_point": F.struct(*keys, *order)})
+    fraction = min(1.0, _SAMPLES_PER_RANGE * count / max(rows.count(), 1))
+    cuts = (
+        points.sample(fraction=fraction, seed=1)
+        .withColumn("range", F.ntile(count).over(Window.orderBy("_point")))
+        .where(F.col("range") > 1)
+        .groupBy("range")
+        .agg(F.min("_point").alias("_point"), F.min_by(F.xxhash64(*keys), "_point").alias("_cut"))
+        .toArrow()
+        .sort_by("range")
+    )
+    points = _find_slices(points, {0: cuts["_point"].to_pylist()}, cuts["_point"].type)
+    cut_keys = rows.sparkSession.createDataFrame(pa.table({"_cut": cuts["_cut"].unique()}))
+    points = points.join(F.broadcast(cut_keys), F.xxhash64(*keys) == F.col("_cut"), "left")
+    return points.select(*rows.columns, F.col("_cut").isNotNull().alias(IS_HOT), SLICE)
+
+
+def _find_slices(points: DataFrame, cuts: dict[int, list], point_type: pa.DataType) -> DataFrame:
+    """A key's cuts form a search tree, so that no joined row has to carry thousands of them."""
     strides = [1]
-    while strides[0] * _FAN_OUT <= max(map(len, hot.values())):
+    while strides[0] * _FAN_OUT <= max(map(len, cuts.values())):
         strides.insert(0, strides[0] * _FAN_OUT)
     points = points.withColumn(SLICE, F.lit(0))
     for stride in strides:
-        nodes = _tree_level(hot, stride, point_type)
-        points = _descend(points, rows.sparkSession.createDataFrame(nodes), stride)
-    return points.select(*rows.columns, IS_HOT, SLICE)
+        nodes = _tree_level(cuts, stride, point_type)
+        points = _descend(points, points.sparkSession.createDataFrame(nodes), stride)
+    return points
 
 
 def _cuts_of_hot_keys(points: DataFrame) -> tuple[dict[int, list], pa.DataType]:

@@ -14,12 +14,15 @@ Other keys are one slice without a carry. Without hot keys the plan is just the
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from clickhub.operators.slicing import IS_HOT, SLICE, slice_hot_keys
-from clickhub.sources.scratch import has_small_input, materialize
+from clickhub.operators.slicing import IS_HOT, SLICE, slice_hot_keys, slice_into_ranges
+from clickhub.sources.scratch import materialize
+
+_CARRY = "_carry_"
 
 
 @dataclass(frozen=True)
@@ -108,6 +111,8 @@ class Timeline:
     _rows: DataFrame
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
+    # The number of partitions that the first scan has yet to deal the slices into, if it is fixed.
+    _ranges: int | None = None
 
     @classmethod
     def of(
@@ -115,12 +120,22 @@ class Timeline:
     ) -> "Timeline":
         """Order each key's rows by the ``order`` columns, which must tell them apart.
 
-        A large input is written to scratch first, so select only the columns that are needed.
-        Pass ``stored=True`` if the rows come straight from a table and are cheap to read again.
+        The rows are written to scratch first, so select only the columns that are needed. Pass
+        ``stored=True`` if they come straight from a table and are cheap to read again.
+        """
+        sliced = slice_hot_keys(rows if stored else materialize(rows), keys, order)
+        return cls(sliced, tuple(keys), tuple(order))
+
+    @classmethod
+    def in_ranges(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], ranges: int
+    ) -> "Timeline":
+        """Like :meth:`of`, but the rows come out sorted as a whole, in partitions of similar size.
+
+        The partitions are the slices, so that the sort needs no shuffle of its own.
         """
-        if not has_small_input(rows):
-            rows = slice_hot_keys(rows if stored else materialize(rows), keys, order)
-        return cls(rows, tuple(keys), tuple(order))
+        sliced = slice_into_ranges(materialize(rows), keys, order, ranges)
+        return cls(sliced, tuple(keys), tuple(order), ranges)
 
     @property
     def rows(self) -> DataFrame:
@@ -138,35 +153,45 @@ class Timeline:
         if SLICE not in self._rows.columns:
             return self.with_columns(**_without_carry(scans, self._window()))
 
+        carries = {name: f"{_CARRY}{name}" for name in scans}
+        lacking = {name: scans[name] for name in scans if carries[name] not in self._rows.columns}
+        rows = (self.with_carries(partial(self._summed_up, lacking)) if lacking else self)._rows
+        if self._ranges:
+            rows = rows.repartitionById(self._ranges, SLICE)
         window = self._window(SLICE, IS_HOT)
-        results = {
-            name: scan.evaluate(window, F.col("_carry")[name]) for name, scan in scans.items()
-        }
-        # There is one carry per slice, and slicing.MAX_CUTS bounds the number of slices.
-        carries = F.broadcast(materialize(self._carries(scans)))
-        carried = self._rows.join(carries, self._slice_id() == F.col("_slice_id"), "left")
-        return replace(self, _rows=carried.withColumns(results).drop("_slice_id", "_carry"))
+        results = {name: scans[name].evaluate(window, F.col(carries[name])) for name in scans}
+        return replace(self, _rows=rows.withColumns(results).drop(*carries.values()), _ranges=None)
+
+    def with_carries(self, derive: Callable[[DataFrame, Sequence[str]], DataFrame]) -> "Timeline":
+        """Supply the carries of coming scans at once, which spares each of them its own pass.
+
+        ``derive`` gets the hot rows and the keys. It returns one row for each key and ``SLICE``,
+        with the carries under the names of their scans.
+        """
+        if SLICE not in self._rows.columns:
+            return self
+        derived = derive(self._rows.where(F.col(IS_HOT)), self._keys)
+        slice_id, names = F.struct(SLICE, *self._keys), derived.drop(SLICE, *self._keys).columns
+        carries = [F.col(name).alias(f"{_CARRY}{name}") for name in names]
+        # There is one row per slice, and slicing.MAX_CUTS bounds the number of slices.
+        stored = F.broadcast(materialize(derived.select(slice_id.alias("_slice_id"), *carries)))
+        rows = self._rows.join(stored, F.when(F.col(IS_HOT), slice_id) == F.col("_slice_id"), "left")
+        return replace(self, _rows=rows.drop("_slice_id"))
 
     def _window(self, *more_keys: str) -> WindowSpec:
         return Window.partitionBy(*self._keys, *more_keys).orderBy(*self._order)
 
-    def _slice_id(self) -> Column:
-        return F.when(F.col(IS_HOT), F.struct(SLICE, *self._keys))
-
-    def _carries(self, scans: dict[str, Scan]) -> DataFrame:
+    def _summed_up(self, scans: dict[str, Scan], hot: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Shuffles only hot rows: windows are partitioned by the flag, so its filter passes."""
         order = F.struct(*self._order)
         summaries = (
-            self._rows.where(F.col(IS_HOT))
-            .withColumns(_without_carry(scans, self._window(SLICE, IS_HOT), prefix="_lone_"))
-            .groupBy(SLICE, IS_HOT, *self._keys)
+            hot.withColumns(_without_carry(scans, self._window(SLICE, IS_HOT), prefix="_lone_"))
+            .groupBy(SLICE, IS_HOT, *keys)
             .agg(*[s.summarize(F.col(f"_lone_{n}"), order).alias(n) for n, s in scans.items()])
         )
-        slices = Window.partitionBy(*self._keys).orderBy(SLICE)
-        carry = [scan.carry(slices, F.col(name)).alias(name) for name, scan in scans.items()]
-        return summaries.select(
-            self._slice_id().alias("_slice_id"), F.struct(*carry).alias("_carry")
-        )
+        slices = Window.partitionBy(*keys).orderBy(SLICE)
+        carries = [scan.carry(slices, F.col(name)).alias(name) for name, scan in scans.items()]
+        return summaries.select(SLICE, *keys, *carries)
 
 
 def _without_carry(scans: dict[str, Scan], rows: WindowSpec, prefix: str = "") -> dict[str, Column]:

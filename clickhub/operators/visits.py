@@ -54,10 +54,14 @@ def visit_pieces(
     requests: DataFrame,
     measures: Sequence[Measure] = (),
     seconds: int = STANDARD_RULE.timeout_seconds,
+    split_by: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """One row per visitor and stretch of ``seconds``, which must not exceed the timeout."""
+    """One row per visitor and stretch of ``seconds``, which must not exceed the timeout.
+
+    ``split_by`` gives finer pieces, from which other figures can be derived as well.
+    """
     return (
-        requests.groupBy("guid", period(F.col("ts"), seconds).alias("stretch"))
+        requests.groupBy("guid", period(F.col("ts"), seconds).alias("stretch"), *split_by)
         .agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
@@ -68,6 +72,18 @@ def visit_pieces(
     )
 
 
+def visits_of_split_pieces(pieces: DataFrame, measures: Sequence[Measure] = ()) -> DataFrame:
+    """One row per visit, from pieces that were split by further columns."""
+    stretches = pieces.groupBy("guid", period(F.col("first_ts"), STANDARD_RULE.timeout_seconds))
+    whole = stretches.agg(F.min("first_ts").alias("first_ts"), *_totals(measures))
+    return merge_pieces(whole, measures)
+
+
+def _totals(measures: Sequence[Measure]) -> list[Column]:
+    folded = [measure.fold(F.col(measure.name)).alias(measure.name) for measure in measures]
+    return [F.max("last_ts").alias("last_ts"), F.sum("views").alias("views"), *folded]
+
+
 def link_pieces(
     pieces: DataFrame,
     max_gap: Column | int = STANDARD_RULE.max_gap,
@@ -91,11 +107,7 @@ def merge_pieces(
     return (
         link_pieces(pieces, max_gap, keys)
         .groupBy(*keys, F.col("visit_start").alias("first_ts"))
-        .agg(
-            F.max("last_ts").alias("last_ts"),
-            F.sum("views").alias("views"),
-            *[measure.fold(F.col(measure.name)).alias(measure.name) for measure in measures],
-        )
+        .agg(*_totals(measures))
     )
 
 

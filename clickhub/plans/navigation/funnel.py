@@ -6,27 +6,45 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickhub.functions import pages
-from clickhub.functions.times import DAY, day_of, iso_text
-from clickhub.operators.sessions import VISIT, by_visitor, sessionize
-from clickhub.operators.timeline import earlier, latest
-from clickhub.operators.visits import Measure, find_visits
+from clickhub.functions.times import DAY, day_of, iso_text, period
+from clickhub.operators.frames import stack
+from clickhub.operators.sessions import STANDARD_RULE, VISIT
+from clickhub.operators.timeline import Timeline, earlier, latest
+from clickhub.operators.visits import Measure, find_visits, link_pieces, visit_pieces
 from clickhub.plans.weblog.requests import read_timed_requests
+from clickhub.sources.scratch import materialize
 
 
 def reach_stages(requests: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
     """One row per visit, with a column per stage: the ``ts`` at which it was reached, or null.
 
     A request reaches a stage if it meets that stage's condition and an earlier request of the same
-    visit has reached the stage before. Other requests may come in between.
+    visit has reached the stage before. Other requests may come in between. Visits and their first
+    stage are found by aggregation, so only the few requests of later stages are put in order.
     """
+    first, *later = stages
     flags = [condition.alias(name) for name, condition in stages.items()]
-    views = sessionize(by_visitor(requests.select("guid", "ts", "seq", *flags)))
-    visit = F.col("visit_start")
-    for before, stage in zip(stages, list(stages)[1:]):
-        views = views.scan(ready_visit=latest(F.when(F.col(before), visit), earlier))
-        views = views.with_columns(**{stage: F.col(stage) & (F.col("ready_visit") == visit)})
-    times = [F.min(F.when(F.col(stage), F.col("ts"))).alias(stage) for stage in stages]
-    return views.rows.groupBy(*VISIT).agg(*times)
+    views, place = materialize(requests.select("guid", "ts", "seq", *flags)), F.struct("ts", "seq")
+    entered = Measure("entered", F.min, F.when(F.col(first), place))
+    pieces = materialize(
+        link_pieces(visit_pieces(views, [entered])).select(
+            *VISIT,
+            _stretch("first_ts"),
+            F.min("entered").over(Window.partitionBy(*VISIT)).alias("entered"),
+        )
+    )
+    onward = views.where(F.array_contains(F.array(*later), True)).select("*", _stretch("ts"))
+    onward = onward.join(pieces, ["guid", "stretch"]).where(place > F.col("entered"))
+    steps = Timeline.of(onward.select(*VISIT, "ts", "seq", *later), VISIT, ["ts", "seq"])
+    for before, stage in zip(later, later[1:]):
+        steps = steps.scan(ready=latest(F.when(F.col(before), True), earlier))
+        steps = steps.with_columns(**{stage: F.col(stage) & F.col("ready")})
+    times = [F.min(F.when(F.col(stage), F.col("ts"))).alias(stage) for stage in later]
+    return stack(pieces, steps.rows).groupBy(*VISIT).agg(F.min("entered.ts").alias(first), *times)
+
+
+def _stretch(ts: str) -> Column:
+    return period(F.col(ts), STANDARD_RULE.timeout_seconds).alias("stretch")
 
 
 def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,21 +9,29 @@ from pyspark.sql import functions as F
 
 from clickhub.functions.aggregates import sum_where
 from clickhub.functions.times import MINUTE, day_of, hour_text, minute_text, period
-from clickhub.operators.visits import Measure, find_visits, link_pieces, visit_pieces
+from clickhub.operators.visits import (
+    Measure,
+    find_visits,
+    link_pieces,
+    visit_pieces,
+    visits_of_split_pieces,
+)
 from clickhub.operators.weblog import bytes_sent
 from clickhub.plans.weblog.requests import read_timed_requests
+from clickhub.sources.scratch import materialize
 
 
 def summarize_daily_traffic(requests: DataFrame) -> DataFrame:
     """Views, visitors and addresses by their own day; visits, whole, by the day they start."""
-    views = requests.groupBy(day_of(F.col("ts")).alias("log_day")).agg(
-        F.count("*").alias("pageviews"),
+    pieces = materialize(visit_pieces(requests, split_by=["remote_addr"]))
+    views = pieces.groupBy(day_of(F.col("first_ts")).alias("log_day")).agg(
+        F.sum("views").alias("pageviews"),
         F.count_distinct("guid").alias("visitors"),
         F.count_distinct("remote_addr").alias("addresses"),
     )
     is_bounce = F.col("views") == 1
     visits = (
-        find_visits(requests)
+        visits_of_split_pieces(pieces)
         .groupBy(day_of(F.col("first_ts")).alias("log_day"))
         .agg(
             F.count("*").alias("visits"),

@@ -9,6 +9,7 @@ from clickhub.functions.times import HOUR, MINUTE, hour_text, iso_text, period
 from clickhub.operators.frames import top_overall
 from clickhub.operators.weblog import keep_timed
 from clickhub.plans.weblog.requests import read_served_requests
+from clickhub.sources.scratch import materialize
 
 FIRST_SERVER_ERROR = 500
 
@@ -72,6 +73,7 @@ def peak_request_rates(requests: DataFrame, key: str) -> DataFrame:
 
 def rank_bursts(requests: DataFrame, count: int = 100) -> DataFrame:
     """The addresses with the highest peaks, and their totals over the whole log."""
+    requests = materialize(requests.select("remote_addr", "ts", "guid", "valid"))
     peaks = peak_request_rates(requests, "remote_addr")
     top = top_overall(peaks, [F.desc("peak_requests"), "remote_addr"], count)
     return (

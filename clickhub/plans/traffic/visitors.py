@@ -9,15 +9,28 @@ from clickhub.functions.text import is_given
 from clickhub.functions.times import DAY, iso_text, period
 from clickhub.operators.frames import join_summary
 from clickhub.operators.graph import connected_components
-from clickhub.operators.visits import Measure, converted, find_visits
+from clickhub.operators.visits import (
+    Measure,
+    converted,
+    find_visits,
+    visit_pieces,
+    visits_of_split_pieces,
+)
 from clickhub.plans.weblog.requests import read_clean_requests, read_timed_requests
 from clickhub.sources.scratch import materialize
 
 
 def visit_totals(requests: DataFrame) -> DataFrame:
     """Per visitor, the figures that follow from their visits."""
+    return _sum_up_visits(find_visits(requests, _visit_measures()))
+
+
+def _visit_measures() -> list[Measure]:
     signed_in = F.when(is_given(F.col("remote_user")), F.struct("ts", "seq", "remote_user"))
-    visits = find_visits(requests, [converted(), Measure("sign_in", F.max, signed_in)])
+    return [converted(), Measure("sign_in", F.max, signed_in)]
+
+
+def _sum_up_visits(visits: DataFrame) -> DataFrame:
     # A visit has no gap of a day, so it has a view on every day from its first to its last.
     days = F.sequence(period(F.col("first_ts"), DAY), period(F.col("last_ts"), DAY))
     distinct_days = F.array_distinct(F.flatten(F.collect_set(days)))
@@ -35,18 +48,21 @@ def visit_totals(requests: DataFrame) -> DataFrame:
 
 def profile_visitors(requests: DataFrame) -> DataFrame:
     """:func:`visit_totals` with each visitor's addresses, pages and favourite page."""
-    page = F.col("page")
-    addresses = requests.groupBy("guid").agg(F.count_distinct("remote_addr").alias("addresses"))
+    page, measures = F.col("page"), _visit_measures()
+    details = ["remote_addr", page_of("request").alias("page")]
+    pieces = materialize(visit_pieces(requests, measures, split_by=details))
+    addresses = pieces.groupBy("guid").agg(F.count_distinct("remote_addr").alias("addresses"))
     pages = (
-        requests.groupBy("guid", page_of("request").alias("page"))
-        .count()
+        pieces.groupBy("guid", "page")
+        .agg(F.sum("views").alias("count"))
         .groupBy("guid")
         .agg(
             F.count("*").alias("distinct_pages"),
             most_frequent(F.when(~is_asset(page), page), F.col("count")).alias("top_page"),
         )
     )
-    profiles = visit_totals(requests).join(addresses, "guid").join(pages, "guid")
+    totals = _sum_up_visits(visits_of_split_pieces(pieces, measures))
+    profiles = totals.join(addresses, "guid").join(pages, "guid")
     return profiles.select(
         "guid",
         "first_time",

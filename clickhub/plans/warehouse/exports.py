@@ -6,20 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickhub.operators.sessions import (
-    REQUEST_FIELDS,
-    VisitRule,
-    by_visitor,
-    label_page_views,
-    sessionize,
-)
+from clickhub.operators.sessions import REQUEST_FIELDS, VisitRule, label_page_views, sessionize
 from clickhub.operators.timekeys import add_day_partition, select_days
+from clickhub.operators.timeline import Timeline
 from clickhub.operators.weblog import add_time, clean_lines, keep_timed
 from clickhub.plans.warehouse.tables import Warehouse
 from clickhub.plans.weblog.requests import clean_weblog
 from clickhub.sources.ordered import in_ordered_ranges, with_file_positions
 from clickhub.sources.schemas import WEBLOG_COLUMNS
-from clickhub.sources.scratch import or_scratch, store
+from clickhub.sources.scratch import materialize, or_scratch, store
 from clickhub.sources.text import read_log_lines, write_delimited_log, write_pageview_text
 
 EXPORT_FILES = 100
@@ -38,13 +33,14 @@ def run_skew_safe_etl(
 ) -> None:
     """Turn raw log files into page-view text files of similar size, ordered by visitor and time.
 
-    A very active visitor spreads over several tasks while sessionizing and over several files.
+    Each file is sessionized by its own task, so the rows are shuffled and sorted once, and a very
+    active visitor spreads over several tasks.
     """
     # Equal lines may take their steps in any order, but need one so that a flood can be sliced.
     lines = read_log_lines(spark, input_dir).withColumn("copy", F.monotonically_increasing_id())
     requests = keep_timed(clean_lines(lines, excluded)).select(*WEBLOG_COLUMNS, "ts", "copy")
-    views = sessionize(by_visitor(requests, [*REQUEST_FIELDS, "copy"]), rule).rows
-    ordered = in_ordered_ranges(views, ["guid", "ts", "visit_step"], files)
+    in_files = Timeline.in_ranges(requests, ["guid"], ["ts", *REQUEST_FIELDS, "copy"], files)
+    ordered = sessionize(in_files, rule).rows
     write_pageview_text(label_page_views(ordered), output_dir)
 
 
@@ -60,7 +56,8 @@ def export_weblog_delimited(
 
 def cluster_by_visitor_time(weblog: DataFrame, files: int = EXPORT_FILES) -> DataFrame:
     """Arrange the clean log for writing, so that a reader finds a visitor in few files."""
-    return in_ordered_ranges(weblog, ["guid", "time_local", "seq"], files)
+    # The ranges are cut from a sample, for which unstored rows would be parsed a second time.
+    return in_ordered_ranges(materialize(weblog), ["guid", "time_local", "seq"], files)
 
 
 def cluster_weblog_by_visitor(

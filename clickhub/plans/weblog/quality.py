@@ -9,7 +9,7 @@ from clickhub.functions.aggregates import sum_where
 from clickhub.functions.times import DAY, HOUR, MINUTE, day_of
 from clickhub.operators.weblog import add_time, delay_seconds, judge_lines, keep_timed, split_fields
 from clickhub.sources.inputs import read_table
-from clickhub.sources.scratch import or_scratch
+from clickhub.sources.scratch import materialize, or_scratch
 
 LATE_AFTER_SECONDS = 2 * HOUR
 COMPARED_WAITS = (MINUTE, 10 * MINUTE, HOUR, 2 * HOUR, 6 * HOUR, DAY, 3 * DAY)
@@ -31,15 +31,22 @@ def audit_lines(lines: DataFrame, excluded: DataFrame, quarantine: str) -> DataF
     untimed = (F.col("outcome") == "clean") & F.col("ts").isNull()
     reason = F.when(untimed, "bad_time").otherwise(F.col("outcome"))
     judged = add_time(judge_lines(lines, excluded)).withColumn("reason", reason)
+    is_unusable = F.col("reason").isin(*UNUSABLE)
+    # Copies are found by digest, so only the unusable lines themselves have to be kept.
+    judged = materialize(
+        judged.select(
+            "seq",
+            F.when(is_unusable, F.col("line")).alias("line"),
+            "reason",
+            "event_time",
+            F.unhex(F.sha2("line", 256)).alias("digest"),
+            (delay_seconds() > LATE_AFTER_SECONDS).alias("is_late"),
+        )
+    )
+    judged.where(is_unusable).select("seq", "line", "reason").write.parquet(quarantine)
 
-    unusable = judged.where(F.col("reason").isin(*UNUSABLE)).select("seq", "line", "reason")
-    unusable.write.parquet(quarantine)
-
-    # Copies are found by digest, which keeps the lines themselves out of the shuffle.
-    digest = F.unhex(F.sha2("line", 256)).alias("digest")
-    distinct_lines = judged.groupBy(digest, "event_time", "reason").agg(
-        F.count("*").alias("copies"),
-        F.count_if(delay_seconds() > LATE_AFTER_SECONDS).alias("late"),
+    distinct_lines = judged.groupBy("digest", "event_time", "reason").agg(
+        F.count("*").alias("copies"), F.count_if("is_late").alias("late")
     )
     copies = F.col("copies")
     return distinct_lines.groupBy("event_time").agg(

@@ -1,7 +1,5 @@
 """Spark session defaults and the settings that the library reads from a session."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import SparkConf
@@ -12,6 +10,11 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even if the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state lives on disk, and a micro-batch saves only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,9 +31,6 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# An input of up to this many bytes fits one task, so nothing is done about its skew.
-SMALL_INPUT_BYTES = Setting("spark.clickhub.smallInputBytes", 8 * 1024 * 1024)
-
 # A hot key is never cut into slices that are smaller than this on average.
 MIN_SLICE_ROWS = Setting("spark.clickhub.minSliceRows", 25_000)
 
@@ -39,16 +39,3 @@ def build_session(name: str = "clickhub", settings: dict[str, str] | None = None
     """Start or join a session. Master and resources are left to ``spark-submit``."""
     conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.appName(name).config(conf=conf).getOrCreate()
-
-
-@contextmanager
-def configured(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block, except those that the session already has."""
-    applied = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickhub.sources.scratch import materialize, materialize_if_large
+from clickhub.sources.scratch import materialize
 
 
 def in_ordered_ranges(
@@ -38,7 +38,7 @@ def with_file_positions(table: DataFrame) -> DataFrame:
         )
     )
     position = F.col("rows_before") + F.col("row_index") + 1
-    return rows.join(materialize_if_large(files), "file_name").select(
+    return rows.join(materialize(files), "file_name").select(
         *table.columns, position.alias("row_position"), "file_no"
     )
 

@@ -7,7 +7,6 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickhub.session import SMALL_INPUT_BYTES
 from clickhub.sources.filesystem import TemporaryFolder
 
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
@@ -70,15 +69,3 @@ def materialize(rows: DataFrame) -> DataFrame:
     its true size, which then decides whether a join may broadcast it.
     """
     return store(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows")
-
-
-def has_small_input(rows: DataFrame) -> bool:
-    """Whether every source of the rows fits one task. An unknown size counts as large."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return max(int(str(size)) for size in sizes) <= SMALL_INPUT_BYTES.read(rows.sparkSession)
-
-
-def materialize_if_large(rows: DataFrame) -> DataFrame:
-    """:func:`materialize`, unless the input is so small that writing costs more than it saves."""
-    return rows if has_small_input(rows) else materialize(rows)

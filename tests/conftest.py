@@ -2,11 +2,17 @@ import os
 
 import pytest
 
-from clickhub.session import MIN_SLICE_ROWS, SMALL_INPUT_BYTES, build_session
+from clickhub.session import MIN_SLICE_ROWS, build_session
 from tests import odd_tables
 from tests.support import Dataset, write_tables
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -24,9 +30,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def slicing_spark(spark):
-    """A session that treats every input as large and every key with 3% of the rows as hot."""
+    """A session that treats every key with 3% of the rows as hot."""
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_BYTES.key, "-1")
     session.conf.set(MIN_SLICE_ROWS.key, "2")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     return session
@@ -35,18 +40,18 @@ def slicing_spark(spark):
 @pytest.fixture(scope="session")
 def sample(spark):
     """Three weeks of a small shop."""
-    return Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Dataset(spark, data_folder("sf0.01"))
 
 
 @pytest.fixture(scope="session")
 def large_sample(spark):
     """Enough traffic to judge a model by."""
-    return Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return Dataset(spark, data_folder("sf0.1"))
 
 
 @pytest.fixture(scope="session")
 def odd(slicing_spark, tmp_path_factory):
-    """Small tables full of edge cases, run along the code paths for large, skewed inputs."""
+    """Small tables full of edge cases, in which many keys count as hot."""
     return Dataset(slicing_spark, write_tables(tmp_path_factory.mktemp("odd"), odd_tables.build()))
 
 

@@ -1,7 +1,11 @@
 """The shape of the plans that everything else builds on."""
 
 import re
+from concurrent.futures import wait
 
+import pytest
+
+from clickhub.operators import weblog
 from tests.support import REPORTS
 
 
@@ -33,6 +37,31 @@ def test_visits_are_aggregated_before_their_first_shuffle(sample):
     assert shuffles(plan) == 2 and plan.index("partial_count") < plan.index("hashpartitioning")
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cluster_weblog_by_visitor",
+        "visitor_profiles",
+        "daily_traffic_summary",
+        "request_bursts_by_address",
+        "log_quality_report",
+        "checkout_funnel",
+    ],
+)
+def test_the_log_is_parsed_once(sample, monkeypatch, name):
+    parsed, tokenize = sample.spark.sparkContext.accumulator(0), weblog._tokenize
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    wait(sample.started)
+    monkeypatch.setattr(weblog, "_tokenize", lambda x: tokenize(x.mapInArrow(counted, x.schema)))
+    REPORTS[name](sample.spark, sample.path).toArrow()
+    assert parsed.value == len(sample.rows("access_log"))
+
+
 def test_relative_days_touch_only_their_own_folders(sample):
     files = REPORTS["select_relative_day"](sample.spark, sample.path).inputFiles()
     assert {path.split("/")[-2] for path in files} == {"dt=20240223", "dt=20240229", "dt=20240301"}

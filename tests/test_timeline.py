@@ -16,13 +16,12 @@ from clickhub.operators.timeline import (
     so_far,
     trailing,
 )
-from clickhub.session import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
-from tests.support import assert_same_rows, values
+from clickhub.session import MIN_SLICE_ROWS
+from tests.support import assert_same_rows, spark_work, values
 
 
 def session_with(spark, slice_rows, partitions):
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_BYTES.key, "-1")
     session.conf.set(MIN_SLICE_ROWS.key, str(slice_rows))
     session.conf.set("spark.sql.shuffle.partitions", str(partitions))
     return session
@@ -89,8 +88,22 @@ def test_a_flood_within_one_second_spreads_over_tasks(spark):
         F.when(is_flood, 0).otherwise(seq).alias("ts"),
         seq.alias("seq"),
     )
-    views = sessionize(by_visitor(requests)).rows.withColumn("task", F.spark_partition_id())
-    views = views.toPandas()
+    with spark_work(session) as work:
+        views = sessionize(by_visitor(requests)).rows.withColumn("task", F.spark_partition_id())
+        views = views.toPandas()
+    assert work.jobs <= 16 and work.rows_shuffled < 1.1 * len(views)
     assert views.task.value_counts().max() < len(views) / 7
     flood = views[views.guid == "robot"].sort_values("seq")
     assert list(flood.visit_step) == list(range(1, 30_001))
+
+
+def test_ranges_come_out_sorted_and_even_from_one_shuffle(spark):
+    guid = "IF(id % 3 = 0, 'robot', string(id % 700)) AS guid"
+    requests = spark.range(60_000).selectExpr(guid, "id * id % 900001 AS ts", "id AS seq")
+    with spark_work(spark) as work:
+        views = sessionize(Timeline.in_ranges(requests, ["guid"], ["ts", "seq"], 40)).rows
+        views = views.withColumn("task", F.spark_partition_id()).toPandas()
+    assert work.rows_shuffled < 1.4 * len(views)
+    assert views.task.nunique() == 40 and views.task.value_counts().max() < 1.5 * len(views) / 40
+    expected = sessionize(by_visitor(requests)).rows.orderBy("guid", "ts", "seq").toPandas()
+    assert views[expected.columns].equals(expected)
