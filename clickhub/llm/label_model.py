@@ -16,8 +16,9 @@ ABSTAIN, NEGATIVE, POSITIVE = 0, 1, 2
 UNLABELLED = -1
 
 _ITERATIONS = 25
-# Voters are tied only if one tells this many nats about the other, beyond the class.
-_MIN_INFORMATION = 0.002
+# Voters are tied only if, beyond the class, they share this much of their information. Weaker ties
+# would explain away agreement that is really due to the class.
+_MIN_SHARED_INFORMATION = 0.1
 _SMOOTHING = 0.1
 
 
@@ -88,7 +89,8 @@ def _spanning_forest(information: np.ndarray) -> np.ndarray:
         reachable = np.where(joined[:, None] & ~joined, information, -np.inf)
         parent, voter = np.unravel_index(reachable.argmax(), reachable.shape)
         joined[voter] = True
-        if information[parent, voter] >= _MIN_INFORMATION:
+        entropy = max(information[parent, parent], information[voter, voter])
+        if information[parent, voter] > _MIN_SHARED_INFORMATION * entropy + 1e-9:
             parents[voter] = parent
     return parents
 

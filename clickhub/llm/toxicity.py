@@ -89,7 +89,7 @@ class ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 20_000,
+    max_examples: int = 10_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
