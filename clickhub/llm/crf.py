@@ -84,12 +84,8 @@ class ChainCrf:
         decoded side by side.
         """
         moves = self.transitions
-        allowed = moves[moves > _FORBIDDEN]
-        # Setting a token outside may force the next one from inside to begin.
-        forced = np.maximum(np.append(emissions[1:, INSIDE] - emissions[1:, BEGIN], 0), 0)
-        stake = np.maximum(emissions[:, BEGIN], emissions[:, INSIDE]) + forced[: len(emissions)]
         gaps = offsets_of(lengths)[1:]
-        starts, sizes = true_runs(np.insert(stake > -3 * np.ptp(allowed), gaps, False))
+        starts, sizes = true_runs(np.insert(self._stakes(emissions) > 0, gaps, False))
         starts = starts - np.searchsorted(gaps + np.arange(len(gaps)), starts)
 
         steps, pointers = _by_position(starts, sizes), []
@@ -105,6 +101,20 @@ class ChainCrf:
             current[: len(at)] = pointer[np.arange(len(at)), current[: len(at)]]
         return tags
 
+    def _stakes(self, emissions: np.ndarray) -> np.ndarray:
+        """For each token, the most that any path could lose if it were set outside."""
+        moves = self.transitions
+        entering = (moves - moves[:, [OUTSIDE]]).max(axis=0)
+        leaving = (moves - moves[OUTSIDE])[:, [OUTSIDE, BEGIN]].max(axis=1)
+        # If the next token is inside, it must become a beginning.
+        restarting = moves[:, INSIDE] - moves[OUTSIDE, BEGIN] + (moves[INSIDE] - moves[BEGIN]).max()
+        next_loss = np.roll(emissions[:, INSIDE] - emissions[:, BEGIN], -1)
+        begin, inside = (
+            emissions[:, tag] + entering[tag] + np.maximum(leaving[tag], restarting[tag] + next_loss)
+            for tag in (BEGIN, INSIDE)
+        )
+        return np.maximum(begin, inside)
+
 
 def _by_position(starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     """The first tokens of all sequences, then the second ones and so on, longest sequence first."""
