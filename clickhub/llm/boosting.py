@@ -7,7 +7,8 @@ import numpy as np
 from clickhub.llm.arrays import sigmoid
 
 _BINS = 32
-_RIDGE = 1.0
+_RIDGE = 5.0
+_SAMPLES_PER_TREE = 8000
 
 
 @dataclass(frozen=True)
@@ -23,27 +24,29 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, samples: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 5, rate: float = 0.3
+        cls, samples: np.ndarray, labels: np.ndarray, trees: int = 70, depth: int = 6, rate: float = 0.3
     ) -> "BoostedTrees":
-        """Newton boosting of the logistic loss on histograms. Each tree sees a share of the features."""
-        cuts = np.quantile(samples, np.arange(1, _BINS) / _BINS, axis=0, method="lower").T
-        binned = np.stack([np.searchsorted(own, column) for own, column in zip(cuts, samples.T)])
-        model = cls(np.zeros((trees, 1 << depth), int), *np.zeros((2, trees, 1 << depth), np.float32))
-        rng, logits, everyone = np.random.default_rng(0), np.zeros(len(labels)), np.arange(len(labels))
-        for tree in range(trees):
+        """Newton boosting of the logistic loss, on histograms.
+
+        Each tree sees some of the features, and samples drawn by how wrong they still are.
+        """
+        cuts = np.quantile(samples, np.arange(1, _BINS) / (_BINS - 1), axis=0, method="lower").T
+        cuts[:, -1] = samples.min(axis=0)
+        cuts.sort(axis=1)
+        binned = np.stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(cuts, samples.T)])
+        grown, rng, logits = [], np.random.default_rng(0), np.zeros(len(labels))
+        for _ in range(trees):
             chances = sigmoid(logits)
             pulls, weights = labels - chances, chances * (1 - chances)
+            urgency = np.abs(pulls) + 0.01
+            shares = np.minimum(_SAMPLES_PER_TREE * urgency / urgency.sum(), 1)
+            drawn = rng.random(len(labels)) < shares
             offered = rng.permutation(len(binned))[: 1 + len(binned) * 3 // 5]
-            nodes = np.zeros(len(labels), int)
-            for width in (1 << level for level in range(depth)):
-                choices, bins = _best_splits(binned[offered], nodes, width, pulls, weights)
-                model.features[tree, width : 2 * width] = chosen = offered[choices]
-                model.thresholds[tree, width : 2 * width] = cuts[chosen, bins]
-                nodes = 2 * nodes + (binned[chosen[nodes], everyone] > bins[nodes])
-            pull, weight = (np.bincount(nodes, amounts, 1 << depth) for amounts in (pulls, weights))
-            model.leaves[tree] = rate * pull / (weight + _RIDGE)
-            logits += model.leaves[tree, nodes]
-        return model
+            amounts = ((whole / shares)[drawn] for whole in (pulls, weights))
+            choices, bins, leaves = _grow(binned.compress(drawn, axis=1)[offered], *amounts, depth)
+            grown.append((offered[choices], cuts[offered[choices], bins], rate * leaves))
+            logits += cls(*(part[None] for part in grown[-1])).logits(samples)
+        return cls(*map(np.stack, zip(*grown)))
 
     def logits(self, samples: np.ndarray) -> np.ndarray:
         """The log odds of a yes for each row."""
@@ -57,6 +60,18 @@ class BoostedTrees:
         return logits
 
 
+def _grow(binned: np.ndarray, pulls: np.ndarray, weights: np.ndarray, depth: int) -> tuple:
+    """One tree: each inner node's feature and last bin to the left, and the leaves' values."""
+    choices, bins = np.zeros((2, 1 << depth), int)
+    nodes, everyone = np.ones(len(pulls), int), np.arange(len(pulls))
+    for width in (1 << level for level in range(depth)):
+        level = slice(width, 2 * width)
+        choices[level], bins[level] = _best_splits(binned, nodes - width, width, pulls, weights)
+        nodes = 2 * nodes + (binned[choices[nodes], everyone] > bins[nodes])
+    pull, weight = (np.bincount(nodes - len(bins), own, len(bins)) for own in (pulls, weights))
+    return choices, bins, pull / (weight + _RIDGE)
+
+
 def _best_splits(
     binned: np.ndarray, nodes: np.ndarray, width: int, pulls: np.ndarray, weights: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -49,6 +49,7 @@ _HINT_OF = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word
 _TEXT_ROLE = len(TAG_ROLES)
 _FURNITURE_ROLES = sum(1 << list(TAG_ROLES).index(r) for r in ("navigation", "footer", "aside", "form"))
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -63,6 +64,7 @@ class Forest:
         self.pages, self.parents, self.depths, self.roles, self.hints = columns[:5]
         self._linked, self._stops, self._controls = columns[5:]
         self.chars = np.array([len(text) for text in self.texts], np.int64)
+        self._roots = np.flatnonzero(self.depths == 0)[self.pages]
         order = np.argsort(self.depths, kind="stable")
         # The nodes below the roots, level by level from the top.
         self.levels = np.split(order, runs(self.depths[order])[0][1:])[1:]
@@ -74,43 +76,55 @@ class Forest:
         return totals
 
     def features(self) -> np.ndarray:
-        """A row for each node: its subtree's density, its tag and hints, its ancestors and siblings."""
-        parents, is_text = self.parents, self.roles == _TEXT_ROLE
-        roots = np.flatnonzero(self.depths == 0)[self.pages]
-        tag = np.where(is_text, self.roles[parents], self.roles)
+        """A row for each node: its subtree's density, its tag and hints, its place and siblings."""
+        is_text = self.roles == _TEXT_ROLE
+        tag = np.where(is_text, self.roles[self.parents], self.roles)
         role = {name: tag == number for number, name in enumerate(TAG_ROLES)}
-        own = [self.chars, self._linked, self._stops, self._controls, is_text, ~is_text]
-        own += [role["title"], role["article"] | role["main"], self.chars * role["paragraph"]]
-        chars, linked, stops, controls, blocks, elements, titles, articles, prose = self.subtree_sums(np.column_stack(own)).T
-        size = np.maximum(chars, 1)
+        own = [self.chars, self._linked, self._stops, self.chars * role["paragraph"]]
+        own += [self._controls, is_text, ~is_text, role["title"], role["article"] | role["main"]]
+        totals = self.subtree_sums(np.column_stack(own)).T
+        chars, linked, stops, prose, controls, blocks, elements, titles, articles = totals
+        size, roots = np.maximum(chars, 1), self._roots
         link_density, share = linked / size, chars / size[roots]
+        only_child = is_text & (blocks[self.parents] == 1)
+        container = np.where(only_child, self.parents[self.parents], self.parents)
 
-        # An element around the headline or most of the page says little about what is inside it.
+        # An element around the headline and some prose says little about what is inside it.
         marks = 1 << self.roles | self.hints << _TEXT_ROLE + 1
-        above, wraps_page = marks.copy(), (titles > 0) & (prose > 0) & (share > 0.1)
-        enclosing = np.where(wraps_page, 0, marks)
-        for level in self.levels:
-            above[level] |= above[parents[level]]
-            enclosing[level] |= enclosing[parents[level]]
+        wraps_page = (titles > 0) & (prose > 0) & (share > 0.1)
+        above, enclosing = self._inherited(marks), self._inherited(np.where(wraps_page, 0, marks))
         furniture = (enclosing & _FURNITURE_ROLES != 0) | (enclosing >> _TEXT_ROLE + 2 != 0)
-        plain = self.subtree_sums((self.chars - self._linked) * ~furniture)
-        plain_share = plain / np.maximum(plain[roots], 1)
-
-        container = np.where(is_text & (blocks[parents] == 1), parents[parents], parents)
-        chars_before = np.cumsum(self.chars) - self.chars
-        titles_before = np.cumsum(role["title"])
-        columns = [is_text, self.depths, chars, blocks, chars / (elements + 1), size / np.maximum(blocks, 1)]
-        columns += [stops / size, prose / size, furniture, articles[roots] > 0, articles > 0]
-        columns += [(chars_before - chars_before[roots]) / size[roots], titles_before > titles_before[roots]]
-        columns += [titles[roots] > 0, chars / size[container]]
+        plain = (self.chars - self._linked) * ~furniture * ~role["title"]
+        plain_below = self.subtree_sums(plain)
+        plain_share = plain_below / np.maximum(plain_below[roots], 1)
+        densest = self._best_of_each_page(np.bincount(container, plain, len(plain)))
+        headlined = self._best_of_each_page((self.depths + 1) * (titles > 0) * (plain_share > 0.05))
+
+        chars_before, titles_before = np.cumsum(self.chars) - self.chars, np.cumsum(role["title"])
+        columns = [is_text, self.depths, chars, blocks, chars / (elements + 1), furniture]
+        columns += [size / np.maximum(blocks, 1), stops / size, prose / size, chars / size[container]]
+        columns += [(chars_before - chars_before[roots]) / size[roots], articles[roots] > 0]
+        columns += [titles_before > titles_before[roots], titles[roots] > 0, articles > 0]
         for values in (link_density, share, plain_share, titles > 0, controls):
             columns += [values, values[container]]
+        for landmark in (densest, headlined):
+            columns += [self._inherited(landmark), self.subtree_sums(landmark), landmark[container]]
         columns += [*role.values(), *self._sibling_statistics(chars, link_density)]
         columns += [self.hints >> bit & 1 for bit in range(len(HINTS))]
         columns += [enclosing >> bit & 1 for bit in range(1, _TEXT_ROLE + 1 + len(HINTS))]
-        columns += [above >> _ROLE_OF[name] & 1 for name in ("article", "main")]
-        columns += [above >> _TEXT_ROLE + 1 & 1]
-        return np.stack(columns, axis=1, dtype=np.float32)
+        columns += [above >> bit & 1 for bit in (_ROLE_OF["article"], _ROLE_OF["main"], _TEXT_ROLE + 1)]
+        return np.stack(columns, dtype=np.float32).T.copy()
+
+    def _inherited(self, flags: np.ndarray) -> np.ndarray:
+        """The flags of each node together with those of its ancestors."""
+        flags = flags.copy()
+        for level in self.levels:
+            flags[level] |= flags[self.parents[level]]
+        return flags
+
+    def _best_of_each_page(self, scores: np.ndarray) -> np.ndarray:
+        best = np.maximum.reduceat(scores, np.flatnonzero(self.depths == 0))
+        return (scores == best[self.pages]) & (scores > 0)
 
     def _sibling_statistics(self, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
         """Places among the siblings, how many are alike, and the neighbours' sizes and link densities."""
@@ -142,8 +156,9 @@ class _TreeBuilder(HTMLParser):
         texts.append("")
 
     def build(self, html: str) -> None:
-        # Some Python versions raise on unknown marked sections, which browsers take for comments.
-        self.feed(html.replace("<![", "<! ["))
+        # Python's parser can raise on marked sections, which browsers take for comments, and on
+        # character numbers with thousands of digits.
+        self.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<! [")))
         self.close()
         self._end_run()
 

@@ -17,7 +17,7 @@ from clickhub.llm.tables import Renamed
 from clickhub.llm.words import map_texts
 
 
-def train_extractor(examples: list[Example] | None = None, composed: int = 800) -> BoostedTrees:
+def train_extractor(examples: list[Example] | None = None, composed: int = 1200) -> BoostedTrees:
     """Fit on ``composed`` generated pages and any ``examples`` of a page and its main text's blocks."""
     examples = [*(examples or []), *composed_pages(composed)]
     forest, wanted = Forest([html for html, _ in examples]), [set(blocks) for _, blocks in examples]

@@ -32,9 +32,13 @@ class _Page:
         story += self._some(0.3, self._comments, self._teasers, self._advert, self._form)
         if self._chance(0.5):
             story = self._box("content", story, "main")
-        columns = [story, self._some(0.45, self._sidebar)]
-        self._rng.shuffle(columns)
-        body = above + self._wrapped("".join(columns)) + self._some(0.85, self._footer)
+        beside = self._some(0.45, self._sidebar)
+        if self._chance(0.08):
+            columns = [f"<td>{story}", f"<td>{beside or self._links()}"]
+            middle = f"<table><tr>{''.join(self._rng.sample(columns, 2))}</table>"
+        else:
+            middle = "".join(self._rng.sample([story, beside], 2))
+        body = above + self._wrapped(middle) + self._some(0.85, self._footer)
         body = self._wrapped(body + self._some(0.15, self._notice))
         return (f"<form>{body}</form>" if self._chance(0.02) else body), self._main
 
@@ -130,8 +134,6 @@ class _Page:
         return f'<{tag} class="{prefix}{name}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
-        if self._chance(0.04):
-            return f"<table><tr><td>{inner}</td></tr></table>"
         while self._chance(0.35):
             inner = f'<div class="{self._rng.choice(_LAYOUT_NAMES)}">{inner}</div>'
         return inner

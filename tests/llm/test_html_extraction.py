@@ -31,6 +31,10 @@ LAYOUTS = [
     f"<article>{STORY}<form><p>Get our letter.</p><input></form><p hidden>{OTHER}</p>"
     f"<aside>{OTHER}</aside><div class='comment-list'><div class='comment'>{OTHER}</div></div></article>",
     f"<title>Coast</title><style>p {{}}</style><script>'</p><p>no'</script><!-- <p>no -->{STORY}",
+    f"<div>{LINKS}</div><div><div>{STORY}</div><div><h3>3 thoughts</h3>"
+    f"{f'<div><span>ann</span><p>{OTHER}</p></div>' * 3}</div></div>",
+    f"<main>{STORY}<section class='comments'><h2>Comments</h2><p>{OTHER * 8}</p></section></main>",
+    f"<div>We use cookies.</div><article class='post tag-news comments-open'>{STORY}</article>",
 ]
 
 
