@@ -246,5 +246,5 @@ def _shared_subsets(rows: DataFrame, scheme: Pigeonhole) -> DataFrame:
     return shared.groupBy("key").agg(
         F.count_if(F.col("in_next_band") == 0).alias("in_own"),
         F.sum("in_next_band").alias("in_next"),
-        F.array(F.min("fingerprint"), F.max("fingerprint")).alias("seeds"),
+        linking.seeds(),
     )

@@ -77,12 +77,17 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def distinct_texts(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """Collapse rows of ``digest``, ``text`` and ``seeds`` to one stored ``node`` for each text.
+def seeds() -> Column:
+    """Sums up a text's repeated postings in three fingerprints: any one, and two crowded ones.
 
-    ``seeds`` are a few fingerprints that the text shares with others. They steer it to a tile and
-    have no effect on the result.
+    They steer the text to tiles, and have no effect on the result.
     """
+    crowded = F.when(F.col("crowded"), F.col("fingerprint"))
+    return F.array(F.min("fingerprint"), F.min(crowded), F.bitwise_not(F.max(crowded))).alias("seeds")
+
+
+def distinct_texts(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Collapse rows of ``digest``, ``text`` and :func:`seeds` to a stored ``node`` for each text."""
     texts = rows.groupBy("digest").agg(
         F.first("text").alias("text"), F.min("seeds").alias("seeds"), *aggregates
     )
@@ -126,9 +131,9 @@ class _Tiling:
         shards = F.ceil(F.sum("weight") / (tile_share * self.tile_bytes))
         return materialize(rows.groupBy(group).agg(shards.alias("shards")).where("shards > 1"))
 
-    def place(self, rows: DataFrame, how: str) -> DataFrame:
-        """Add the ``tile`` of each row's ``home``. An inner join keeps only crowded homes."""
-        rows = rows.join(self.crowded(rows, "home", 1 / 2), "home", how)
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Add the ``tile`` of each row's ``home``, or of its shard of a large one."""
+        rows = rows.join(self.crowded(rows, "home", 1 / 2), "home", "left")
         tile = F.pmod(F.xxhash64("home", _shard("home")), F.lit(self.tiles))
         return rows.select(tile.alias("tile"), "node", "rank", "weight", "text")
 
@@ -139,9 +144,9 @@ def _shard(group: str) -> Column:
 
 @stored
 def _link_crowds(texts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFrame:
-    """Components from links inside tiles. A text is in one tile per seed, which ties them together."""
-    homes = F.explode(F.array_distinct("seeds")).alias("home")
-    rows = tiling.place(texts.select("*", F.col("node").alias("rank"), homes), "inner")
+    """Components from links inside tiles. Each text is in two, which ties a crowd's tiles together."""
+    homes = F.explode(F.array_compact(F.slice("seeds", 2, 2))).alias("home")
+    rows = tiling.place(texts.select("*", F.col("node").alias("rank"), homes))
     rows = rows.withColumns({"hosted": F.lit(True), "probing": F.lit(True)})
     links = rows.groupBy("tile").applyInArrow(lambda tile: _join_tile(tile, scheme, True), _LINKS)
     return connected_components(materialize(links.select("one", "other")))
@@ -159,7 +164,7 @@ def _ranked(texts: DataFrame, known: DataFrame) -> DataFrame:
 
 @stored
 def _links(ranked: DataFrame, scheme: Scheme, tiling: _Tiling, spanning: bool) -> DataFrame:
-    hosts = tiling.place(ranked, "left")
+    hosts = tiling.place(ranked)
     hosts = materialize(hosts.repartition("tile").sortWithinPartitions("tile"))
     visitors = hosts.drop("tile").join(_visits(hosts, scheme, tiling), "node")
     busy = tiling.crowded(visitors, "tile", 1)

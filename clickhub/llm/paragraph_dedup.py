@@ -169,7 +169,7 @@ def _collisions(rows: DataFrame, scheme: Banding, min_words: int, words: int) ->
     paragraphs = (
         shared.repartition("key")
         .groupBy("key", "start", (F.col("start") + F.col("size")).alias("end"))
-        .agg(F.array(F.min("fingerprint"), F.max("fingerprint")).alias("seeds"))
+        .agg(linking.seeds())
     )
     return paragraphs.groupBy("key").agg(F.collect_list(F.struct(*paragraphs.columns)).alias("found"))
 

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from clickhub.llm import linking
 from clickhub.llm.jaccard_join import Pigeonhole, jaccard_components, jaccard_join
 from clickhub.llm.queries import near_duplicate_components
 from clickhub.llm.words import Words
@@ -73,6 +74,23 @@ def test_the_join_has_each_link_between_different_texts_once(spark):
     )
 
 
+def test_the_members_of_a_dense_group_do_not_visit_each_other(spark):
+    rng = random.Random(3)
+    base = prose(rng, 150)
+    docs = documents(spark, [edited(rng, base, 1) for _ in range(3000)])
+    visits, plan_visits = [], linking._visits
+
+    def counted(*arguments):
+        planned = plan_visits(*arguments)
+        visits.append(planned.count())
+        return planned
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(linking, "_visits", counted)
+        grouped = jaccard_components(docs, tile_bytes=50_000)
+    assert set(by_id(grouped, "component_id")) == {0} and visits[0] < 300
+
+
 def test_the_sample_corpus_equals_brute_force(sample):
     texts = [row["text"] for row in corpora.table_rows(sample.path, "documents")]
     grouped = near_duplicate_components(sample.spark, sample.path)
