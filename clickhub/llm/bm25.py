@@ -24,7 +24,9 @@ class Bm25Index:
 
     def __init__(self, terms: np.ndarray, lengths: np.ndarray, block_entries: int = 4):
         """Index entries given as their terms, numbered from 0 without gaps, and their lengths."""
-        pairs, frequencies = np.unique(terms * len(lengths) + owners_of(lengths), return_counts=True)
+        pairs, frequencies = np.unique(
+            terms * len(lengths) + owners_of(lengths), return_counts=True
+        )
         terms, entries = np.divmod(pairs, len(lengths))
         holders = np.bincount(terms)[terms]
         rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
@@ -79,6 +81,8 @@ class Bm25Index:
             scores = np.bincount(cells[there], self.weights[at[there]], len(names))
             hits = np.flatnonzero(there & (scores >= threshold)[cells])
             found, firsts = np.unique(cells[hits], return_index=True)
-            yield from zip(names[found].tolist(), targets[hits[firsts]].tolist(), scores[found].tolist())
+            yield from zip(
+                names[found].tolist(), targets[hits[firsts]].tolist(), scores[found].tolist()
+            )
             at += there
             cells, lists, at = (column[at < ends] for column in (cells, lists, at))

@@ -24,7 +24,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, samples: np.ndarray, labels: np.ndarray, trees: int = 70, depth: int = 6, rate: float = 0.3
+        cls,
+        samples: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 70,
+        depth: int = 6,
+        rate: float = 0.3,
     ) -> "BoostedTrees":
         """Newton boosting of the logistic loss, on histograms.
 
@@ -33,7 +38,9 @@ class BoostedTrees:
         cuts = np.quantile(samples, np.arange(1, _BINS) / (_BINS - 1), axis=0, method="lower").T
         cuts[:, -1] = samples.min(axis=0)
         cuts.sort(axis=1)
-        binned = np.stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(cuts, samples.T)])
+        binned = np.stack(
+            [np.searchsorted(*pair).astype(np.uint8) for pair in zip(cuts, samples.T)]
+        )
         grown, rng, logits = [], np.random.default_rng(0), np.zeros(len(labels))
         for _ in range(trees):
             chances = sigmoid(logits)
@@ -78,8 +85,13 @@ def _best_splits(
     """For each node of a level, the feature and the last bin of the left side."""
     cells = binned + nodes * _BINS
     pull, weight = (
-        np.stack([np.bincount(row, amounts, width * _BINS).reshape(width, _BINS) for row in cells], 1).cumsum(2)
+        np.stack(
+            [np.bincount(row, amounts, width * _BINS).reshape(width, _BINS) for row in cells], 1
+        ).cumsum(2)
         for amounts in (pulls, weights)
     )
-    gains = pull**2 / (weight + _RIDGE) + (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + _RIDGE)
+    gains = (
+        pull**2 / (weight + _RIDGE)
+        + (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + _RIDGE)
+    )
     return np.divmod(gains[..., :-1].reshape(width, -1).argmax(axis=1), _BINS - 1)

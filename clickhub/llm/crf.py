@@ -29,7 +29,12 @@ class ChainCrf:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, tags: np.ndarray, lengths: np.ndarray, ridge: float = 0.1, steps: int = 80
+        cls,
+        features: np.ndarray,
+        tags: np.ndarray,
+        lengths: np.ndarray,
+        ridge: float = 0.1,
+        steps: int = 80,
     ) -> "ChainCrf":
         """Maximize the conditional likelihood of the tags, with gradients from forward-backward.
 
@@ -45,7 +50,9 @@ class ChainCrf:
             model = cls(weights, _constrained(transitions))
             marginals, moves = model.expectations(model.emissions(features), lengths)
             errors = (marginals - np.eye(3)[tags]).T[1:].copy()
-            by_tag = [sum(np.bincount(row, error, len(used)) for row in features) for error in errors]
+            by_tag = [
+                sum(np.bincount(row, error, len(used)) for row in features) for error in errors
+            ]
             gradient = np.append(moves - seen_moves, np.column_stack(by_tag)) + ridge * parameters
             momentum += 0.2 * (gradient - momentum)
             energy += 0.1 * (gradient**2 - energy)
@@ -58,7 +65,9 @@ class ChainCrf:
         """Each token's scores for the three tags."""
         return np.pad(sum(self.weights.take(row, axis=0) for row in features), [(0, 0), (1, 0)])
 
-    def expectations(self, emissions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def expectations(
+        self, emissions: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each token's tag probabilities, and the expected number of each transition."""
         moves = np.exp(self.transitions)
         local = np.exp(np.maximum(emissions - emissions.max(axis=1, keepdims=True), -300))
@@ -110,7 +119,9 @@ class ChainCrf:
         restarting = moves[:, INSIDE] - moves[OUTSIDE, BEGIN] + (moves[INSIDE] - moves[BEGIN]).max()
         next_loss = np.roll(emissions[:, INSIDE] - emissions[:, BEGIN], -1)
         begin, inside = (
-            emissions[:, tag] + entering[tag] + np.maximum(leaving[tag], restarting[tag] + next_loss)
+            emissions[:, tag] + entering[tag] + np.maximum(
+                leaving[tag], restarting[tag] + next_loss
+            )
             for tag in (BEGIN, INSIDE)
         )
         return np.maximum(begin, inside)
@@ -119,7 +130,9 @@ class ChainCrf:
 def _by_position(starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     """The first tokens of all sequences, then the second ones and so on, longest sequence first."""
     order = np.argsort(-lengths, kind="stable")
-    starts, alive = starts[order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+    starts, alive = (
+        starts[order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+    )
     return [starts[:count] + position for position, count in enumerate(alive.tolist())]
 
 

@@ -28,9 +28,21 @@ _PART_WORDS = 64
 # Words count as copied if they stand in a shared run of this length.
 _RUN_WORDS = 3
 _LEAKS = "array<struct<item_id:long,score:double,question_overlap:double,answer_overlap:double>>"
-_LEAK_TYPE = pa.struct({"item_id": "int64", "score": "double", "question_overlap": "double", "answer_overlap": "double"})
+_LEAK_TYPE = pa.struct(
+    {
+        "item_id": "int64",
+        "score": "double",
+        "question_overlap": "double",
+        "answer_overlap": "double",
+    }
+)
 # Where a question ends, by falling confidence: at a label, a question mark, a line or a sentence.
-_QUESTION_ENDS = [r"(?i)\s(?=(?:answer|solution|a)\s*:)", r"\?\s+(?=\S)", r"\n(?=\S)", r"[.!]\s+(?=\S)"]
+_QUESTION_ENDS = [
+    r"(?i)\s(?=(?:answer|solution|a)\s*:)",
+    r"\?\s+(?=\S)",
+    r"\n(?=\S)",
+    r"[.!]\s+(?=\S)",
+]
 
 
 @dataclass(frozen=True)
@@ -58,16 +70,19 @@ def find_leaks(
 ) -> DataFrame:
     """Add the ``leaks`` of each document, and whether it is ``contaminated`` by any.
 
-    ``benchmark`` has ``item_id`` and either ``question`` and ``answer``, or a ``text`` that is split
-    into them. Case and punctuation are ignored. A benchmark larger than ``index_bytes`` is indexed
-    in shards of that size, with one pass over the documents for each, which bounds the broadcast.
+    ``benchmark`` has ``item_id`` and either ``question`` and ``answer``, or a ``text`` that is
+    split into them. Case and punctuation are ignored. A benchmark larger than ``index_bytes`` is
+    indexed in shards of that size, with one pass over the documents for each, which bounds the
+    broadcast.
 
     Returns every row; columns of the two names are replaced. Null and empty texts have no leaks,
     and null, empty and repeated items are ignored. Documents need no id.
     """
     table = Renamed.of(docs, text_column)
     items = materialize(_as_items(benchmark))
-    size = total(items, F.octet_length("question") + F.octet_length(F.coalesce("answer", F.lit(""))))
+    size = total(
+        items, F.octet_length("question") + F.octet_length(F.coalesce("answer", F.lit("")))
+    )
     shards = math.ceil(size / index_bytes)
     rows = table.rows.withColumn("leaks", F.array().cast(_LEAKS))
     for shard in range(shards):
@@ -77,7 +92,9 @@ def find_leaks(
     return table.restore(rows, leaks=F.sort_array("leaks"), contaminated=F.size("leaks") > 0)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", **options) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, text_column: str = "text", **options
+) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, unchanged."""
     table = Renamed.of(docs, text_column)
     found = find_leaks(table.rows, benchmark, text_column="value", **options)
@@ -85,7 +102,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str =
 
 
 def _as_items(benchmark: DataFrame) -> DataFrame:
-    """``item_id``, ``question`` and ``answer``, which is null where the question still includes it."""
+    """``item_id``, ``question`` and ``answer``, null where the question still includes it."""
     if "text" in benchmark.columns:
         question, answer = F.col("text"), F.lit(None).cast("string")
     else:
@@ -112,7 +129,10 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple], rule: LeakRule):
         self._rule, self._ids = rule, [item[0] for item in items]
-        halves = [split_item(question) if answer is None else (question, answer) for _, question, answer in items]
+        halves = [
+            split_item(question) if answer is None else (question, answer)
+            for _, question, answer in items
+        ]
         words = Words.normalized(pa.array([half for pair in halves for half in pair], pa.string()))
         counts = words.counts.reshape(-1, 2)
         usable = counts.sum(axis=1) >= max(rule.min_item_words, 1)
@@ -137,7 +157,7 @@ class ItemIndex:
         return pa.array(found, pa.list_(_LEAK_TYPE))
 
     def _retrieve(self, terms: np.ndarray, counts: np.ndarray) -> dict[tuple, dict[int, float]]:
-        """Per document and item, the scores of the passages that retrieve it, by their first word."""
+        """Per document and item, the scores of the passages that retrieve it, by their start."""
         hits = defaultdict(dict)
         if self._index is None:
             return hits
@@ -164,7 +184,10 @@ class ItemIndex:
         shares = [count / len(half) if half else None for count, half in zip(copied, halves)]
         rule = self._rule
         both = all(share is None or share >= rule.min_overlap for share in shares)
-        one = any(n >= max(rule.part_words, 1) and share >= rule.part_overlap for n, share in zip(copied, shares))
+        one = any(
+            n >= max(rule.part_words, 1) and share >= rule.part_overlap
+            for n, share in zip(copied, shares)
+        )
         return tuple(shares) if both or one else None
 
 

@@ -30,16 +30,26 @@ TAG_ROLES = {
 HINTS = {
     "content": "article body content entry main page post prose story text",
     "navigation": "breadcrumb breadcrumbs menu nav navbar navigation pager pagination tags toc",
-    "frame": "banner bottom colophon contentinfo copyright foot footer head header masthead top topbar",
-    "sidebar": "aside complementary more popular rail recommended related side sidebar trending widget",
-    "notice": "alert consent cookie cookies disclaimer gdpr legal modal notice overlay paywall popup",
+    "frame": (
+        "banner bottom colophon contentinfo copyright foot footer head header masthead top topbar"
+    ),
+    "sidebar": (
+        "aside complementary more popular rail recommended related side sidebar trending widget"
+    ),
+    "notice": (
+        "alert consent cookie cookies disclaimer gdpr legal modal notice overlay paywall popup"
+    ),
     "advert": "ad ads advert advertisement advertising promo promotion sponsor sponsored",
     "form": "login newsletter search share sharing signup social subscribe subscription",
-    "comments": "comment comments discussion disqus feedback replies reply respond responses thread",
+    "comments": (
+        "comment comments discussion disqus feedback replies reply respond responses thread"
+    ),
     "byline": "author byline date meta",
 }
 # Elements whose content no reader sees as text, and those that have no content.
-_UNREAD = set("script style title template noscript svg iframe object select textarea button".split())
+_UNREAD = set(
+    "script style title template noscript svg iframe object select textarea button".split()
+)
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Start tags that end open elements; any block ends a paragraph.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -47,7 +57,9 @@ _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th",
 _ROLE_OF = {tag: role for role, tags in enumerate(TAG_ROLES.values()) for tag in tags.split()}
 _HINT_OF = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
 _TEXT_ROLE = len(TAG_ROLES)
-_FURNITURE_ROLES = sum(1 << list(TAG_ROLES).index(r) for r in ("navigation", "footer", "aside", "form"))
+_FURNITURE_ROLES = sum(
+    1 << list(TAG_ROLES).index(r) for r in ("navigation", "footer", "aside", "form")
+)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -102,7 +114,12 @@ class Forest:
 
         chars_before, titles_before = np.cumsum(self.chars) - self.chars, np.cumsum(role["title"])
         columns = [is_text, self.depths, chars, blocks, chars / (elements + 1), furniture]
-        columns += [size / np.maximum(blocks, 1), stops / size, prose / size, chars / size[container]]
+        columns += [
+            size / np.maximum(blocks, 1),
+            stops / size,
+            prose / size,
+            chars / size[container],
+        ]
         columns += [(chars_before - chars_before[roots]) / size[roots], articles[roots] > 0]
         columns += [titles_before > titles_before[roots], titles[roots] > 0, articles > 0]
         for values in (link_density, share, plain_share, titles > 0, controls):
@@ -112,7 +129,9 @@ class Forest:
         columns += [*role.values(), *self._sibling_statistics(chars, link_density)]
         columns += [self.hints >> bit & 1 for bit in range(len(HINTS))]
         columns += [enclosing >> bit & 1 for bit in range(1, _TEXT_ROLE + 1 + len(HINTS))]
-        columns += [above >> bit & 1 for bit in (_ROLE_OF["article"], _ROLE_OF["main"], _TEXT_ROLE + 1)]
+        columns += [
+            above >> bit & 1 for bit in (_ROLE_OF["article"], _ROLE_OF["main"], _TEXT_ROLE + 1)
+        ]
         return np.stack(columns, dtype=np.float32).T.copy()
 
     def _inherited(self, flags: np.ndarray) -> np.ndarray:
@@ -127,14 +146,18 @@ class Forest:
         return (scores == best[self.pages]) & (scores > 0)
 
     def _sibling_statistics(self, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
-        """Places among the siblings, how many are alike, and the neighbours' sizes and link densities."""
+        """Places among the siblings, how many are alike, and the neighbours' sizes and links."""
         families = np.where(self.depths == 0, -1 - self.parents, self.parents)
         order = np.argsort(families, kind="stable")
         sizes = runs(families[order])[1]
         before, after, previous, following = np.empty((4, len(order)), np.int64)
-        before[order], previous[order], following[order] = ranges(0, sizes), np.roll(order, 1), np.roll(order, -1)
+        before[order], previous[order], following[order] = (
+            ranges(0, sizes), np.roll(order, 1), np.roll(order, -1)
+        )
         after[order] = sizes.repeat(sizes) - 1 - before[order]
-        _, kinds, alike = np.unique(families * 32 + self.roles, return_inverse=True, return_counts=True)
+        _, kinds, alike = np.unique(
+            families * 32 + self.roles, return_inverse=True, return_counts=True
+        )
         neighbours = [
             np.where(others > 0, values[neighbour], -1)
             for others, neighbour in ((before, previous), (after, following))
@@ -144,7 +167,7 @@ class Forest:
 
 
 class _TreeBuilder(HTMLParser):
-    """Appends a page's nodes. Like a browser, it ends what was left open and skips stray end tags."""
+    """Appends a page's nodes. Like a browser, it ends what is left open and skips stray tags."""
 
     def __init__(self, page: int, nodes: list[list[int]], texts: list[str]):
         super().__init__()
@@ -174,7 +197,10 @@ class _TreeBuilder(HTMLParser):
             self._end_run()
             while self._open[-1][0] in ("p", *_ENDS.get(tag, "").split()):
                 self._pop()
-        if tag in _UNREAD or attrs and tag not in _VOID and tag not in ("html", "body") and _is_hidden(attrs):
+        if tag in _UNREAD or attrs and tag not in _VOID and tag not in (
+            "html",
+            "body",
+        ) and _is_hidden(attrs):
             self._unread_tag, self._unread_open = tag, Counter([tag])
         elif tag in _ROLE_OF:
             self._add("", _ROLE_OF[tag], _hints(attrs) if attrs else 0, 0, 0)
@@ -220,9 +246,13 @@ class _TreeBuilder(HTMLParser):
 
 
 def _is_hidden(attrs: list[tuple[str, str | None]]) -> bool:
-    return any(name == "hidden" or name == "style" and _HIDDEN.search(value or "") for name, value in attrs)
+    return any(
+        name == "hidden" or name == "style" and _HIDDEN.search(value or "") for name, value in attrs
+    )
 
 
 def _hints(attrs: list[tuple[str, str | None]]) -> int:
-    described = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role", "itemprop"))
+    described = " ".join(
+        value or "" for name, value in attrs if name in ("class", "id", "role", "itemprop")
+    )
     return sum({_HINT_OF.get(word.lower(), 0) for word in _WORDS.findall(described)})

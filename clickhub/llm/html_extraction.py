@@ -18,22 +18,28 @@ from clickhub.llm.words import map_texts
 
 
 def train_extractor(examples: list[Example] | None = None, composed: int = 1200) -> BoostedTrees:
-    """Fit on ``composed`` generated pages and any ``examples`` of a page and its main text's blocks."""
+    """Fit on ``composed`` generated pages, and on ``examples`` of a page and its main blocks."""
     examples = [*(examples or []), *composed_pages(composed)]
     forest, wanted = Forest([html for html, _ in examples]), [set(blocks) for _, blocks in examples]
-    is_main = np.array([text in wanted[page] for page, text in zip(forest.pages, forest.texts)], int)
+    is_main = np.array(
+        [text in wanted[page] for page, text in zip(forest.pages, forest.texts)], int
+    )
     return BoostedTrees.fit(forest.features(), forest.subtree_sums(is_main) > 0)
 
 
-def extract_main_text(pages: DataFrame, model: BoostedTrees, html_column: str = "html") -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, model: BoostedTrees, html_column: str = "html"
+) -> DataFrame:
     """Add each page's article as ``text``, without what surrounds or interrupts it.
 
     Character references are decoded, white space inside a block becomes one space, and the blocks
-    are joined in page order by line breaks. Returns every row; a column ``text`` is replaced. A null
-    or empty page, or one without an article, gives an empty text.
+    are joined in page order by line breaks. Returns every row; a column ``text`` is replaced. A
+    null or empty page, or one without an article, gives an empty text.
     """
     table = Renamed.of(pages, html_column)
-    text = map_texts(lambda html: pa.array(main_texts(html.to_pylist(), model)), "string", F.col("value"))
+    text = map_texts(
+        lambda html: pa.array(main_texts(html.to_pylist(), model)), "string", F.col("value")
+    )
     return table.restore(table.rows, text=text)
 
 
@@ -47,7 +53,7 @@ def main_texts(pages: list[str | None], model: BoostedTrees) -> list[str]:
 
 
 def decode(forest: Forest, logits: np.ndarray) -> np.ndarray:
-    """The nodes to keep: the set with the greatest sum of log odds that includes all its ancestors."""
+    """The nodes to keep: of all sets that hold their own ancestors, the one with the best odds."""
     gains = logits.copy()
     for level in reversed(forest.levels):
         np.add.at(gains, forest.parents[level], np.maximum(gains[level], 0))

@@ -67,7 +67,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The first row of each group of :func:`jaccard_components`, unchanged."""
     table = Renamed.of(docs, text_column)
-    grouped = jaccard_components(table.rows, id_column=table.name_of(id_column), text_column="value", **options)
+    grouped = jaccard_components(
+        table.rows, id_column=table.name_of(id_column), text_column="value", **options
+    )
     return table.restore(grouped.where("is_first"))
 
 
@@ -87,7 +89,9 @@ def jaccard_join(
     """
     scheme = Pigeonhole(linking.similarity_threshold(threshold), shingle_words)
     screened = _screen(Keyed.by(docs, id_column, text_column).rows, scheme)
-    texts = linking.distinct_texts(screened.where("digest IS NOT NULL"), F.min("id").alias("text_id"))
+    texts = linking.distinct_texts(
+        screened.where("digest IS NOT NULL"), F.min("id").alias("text_id")
+    )
     names = texts.select("node", "text_id")
     links = linking.linked_pairs(texts, scheme, tile_bytes)
     links = links.join(names.toDF("one", "a"), "one").join(names.toDF("other", "b"), "other")
@@ -95,7 +99,9 @@ def jaccard_join(
     return (
         links.select(
             F.least("a", "b").alias("left_id"),
-            F.when(F.col("a").isNotNull() & F.col("b").isNotNull(), F.greatest("a", "b")).alias("right_id"),
+            F.when(
+                F.col("a").isNotNull() & F.col("b").isNotNull(), F.greatest("a", "b")
+            ).alias("right_id"),
             "shared",
             "combined",
             (F.col("shared") / F.col("combined")).alias("similarity"),
@@ -143,15 +149,21 @@ class Subsets:
         bands, lengths = own_bands[self.rows] + self.in_next_band, sizes[self.rows]
         partners = np.minimum(largest_partners[self.rows], limits[bands])
         self.quotas = scheme.max_distance(lengths + partners) + 1
-        self.segments = (_SPARE_SEGMENTS * scheme.max_distance(2 * limits[bands])).astype(np.int64) + 4
+        self.segments = (
+            (_SPARE_SEGMENTS * scheme.max_distance(2 * limits[bands])).astype(np.int64) + 4
+        )
 
         # Shingle hashes are sorted, so those of a segment follow one another.
         self._shingles = shingles[ranges(offsets_of(sizes)[self.rows], lengths)]
-        slots = (self._shingles >> np.uint64(33)).view(np.int64) * self.segments.repeat(lengths) >> 31
+        slots = (
+            (self._shingles >> np.uint64(33)).view(np.int64) * self.segments.repeat(lengths) >> 31
+        )
         slots += offsets_of(self.segments)[:-1].repeat(lengths)
         self.cuts = owners_of(self.segments)
         self.sizes = np.bincount(slots, minlength=len(self.cuts))
-        self._sums = sums(self._shingles, self.sizes) + mix(ranges((bands + 1) << 40, self.segments))
+        self._sums = (
+            sums(self._shingles, self.sizes) + mix(ranges((bands + 1) << 40, self.segments))
+        )
         self.fingerprints = mix(self._sums)
 
     def may_have_partners(self, shared: np.ndarray) -> np.ndarray:
@@ -162,7 +174,10 @@ class Subsets:
     def postings(self) -> tuple[np.ndarray, np.ndarray]:
         """Subsets under even keys and their one-deletion neighbours under odd ones."""
         rows, subsets, neighbours = self._keys()
-        return np.concatenate([rows, rows.repeat(self.sizes)]), np.concatenate([subsets, neighbours | 1])
+        return (
+            np.concatenate([rows, rows.repeat(self.sizes)]),
+            np.concatenate([subsets, neighbours | 1]),
+        )
 
     def probes(self, cost: linking.Cost) -> tuple[np.ndarray, np.ndarray]:
         """Lookups that meet each cut's quota at the least cost, chosen greedily."""
@@ -184,34 +199,46 @@ class Subsets:
 
     def _keys(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         neighbours = mix(self._sums.repeat(self.sizes) - self._shingles)
-        return self.rows[self.cuts], self.fingerprints.view(np.int64) & -2, neighbours.view(np.int64) & -2
+        return (
+            self.rows[self.cuts],
+            self.fingerprints.view(np.int64) & -2,
+            neighbours.view(np.int64) & -2,
+        )
 
 
 @stored
 def _components(rows: DataFrame, scheme: Pigeonhole, tile_bytes: int) -> DataFrame:
     screened = _screen(rows, scheme)
     first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "key")).alias("first")
-    texts = linking.distinct_texts(screened.where("digest IS NOT NULL"), first, F.count("*").alias("copies"))
+    texts = linking.distinct_texts(
+        screened.where("digest IS NOT NULL"), first, F.count("*").alias("copies")
+    )
     labels = linking.linked_components(texts, scheme, tile_bytes)
-    texts = texts.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    texts = texts.join(labels, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
     groups = texts.groupBy("component").agg(
         F.min("first")["id"].alias("component_id"),
         F.min("first")["key"].alias("first_key"),
         F.sum("copies").alias("component_size"),
     )
-    members = _join_suspects(screened, texts.select("digest", "component").join(materialize(groups), "component"))
+    members = _join_suspects(
+        screened, texts.select("digest", "component").join(materialize(groups), "component")
+    )
     return members.select("key", "n_shingles", "component_id", "first_key", "component_size")
 
 
 def _join_suspects(screened: DataFrame, by_digest: DataFrame) -> DataFrame:
     """A left join on ``digest`` that keeps the many rows without one out of the shuffle."""
     rows = screened.drop("text", "seeds")
-    return rows.join(by_digest, "digest").unionByName(rows.where("digest IS NULL"), allowMissingColumns=True)
+    return rows.join(by_digest, "digest").unionByName(
+        rows.where("digest IS NULL"), allowMissingColumns=True
+    )
 
 
 @stored
 def _screen(rows: DataFrame, scheme: Pigeonhole) -> DataFrame:
-    """Every ``key``, ``id`` and ``n_shingles``; ``text`` and ``digest`` only where a link is possible."""
+    """Every ``key``, ``id`` and ``n_shingles``; a ``text`` only where a link is possible."""
 
     def judge(texts: pa.Array, in_own: pa.Array, in_next: pa.Array) -> pa.Array:
         subsets = scheme.sign(Words.between_spaces(texts))
@@ -222,7 +249,9 @@ def _screen(rows: DataFrame, scheme: Pigeonhole) -> DataFrame:
     rows = rows.select("key", "id", "value")
     rows = rows.join(_shared_subsets(rows, scheme).hint("shuffle_hash"), "key", "left")
     columns = F.col("value"), F.col("in_own"), F.col("in_next")
-    rows = rows.withColumn("verdict", map_texts(judge, "n_shingles long, suspect boolean", *columns))
+    rows = rows.withColumn(
+        "verdict", map_texts(judge, "n_shingles long, suspect boolean", *columns)
+    )
     text = F.when(F.col("verdict.suspect"), F.col("value"))
     digest = linking.text_digest(text).alias("digest")
     return rows.select("key", "id", "verdict.n_shingles", "seeds", text.alias("text"), digest)

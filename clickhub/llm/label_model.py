@@ -35,7 +35,7 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> "LabelModel":
-        """Fit to rows of votes, each seen ``counts`` times with a label of 0, 1 or ``UNLABELLED``."""
+        """Fit to rows of votes, each seen ``counts`` times with a label 0, 1 or ``UNLABELLED``."""
         ayes, noes = (votes == POSITIVE).sum(axis=1), (votes == NEGATIVE).sum(axis=1)
         beliefs = (ayes + 0.01) / (ayes + noes + 0.1)
         for _ in range(_ITERATIONS):

@@ -90,7 +90,9 @@ def mine_lexicons(examples: DataFrame) -> dict[str, Lexicon]:
             for spelled, numbers, docs, strengths in Terms(batch["text"]).marks():
                 places = pc.index_in(spelled, terms).fill_null(-1).to_numpy()[numbers]
                 columns = [places, batch["text_id"].to_numpy()[docs], strengths]
-                yield pa.record_batch([c[places >= 0] for c in columns], ["term", "text_id", "strength"])
+                yield pa.record_batch(
+                    [c[places >= 0] for c in columns], ["term", "text_id", "strength"]
+                )
 
     positives = examples.where("label > 0.5").select("text", F.xxhash64("text").alias("text_id"))
     marks = positives.mapInArrow(locate, "term int, text_id long, strength double").toArrow()
@@ -113,13 +115,21 @@ def _candidates(examples: DataFrame) -> pa.Table:
             for spelled, terms, docs, strengths in Terms(batch["text"]).marks():
                 # Whole thousandths add up to the same sum in any order.
                 weights = (np.rint(1000 * strengths * side[docs]) for side in (labels, 1 - labels))
-                sides = [np.bincount(terms, weight, len(spelled)).astype(np.int64) for weight in weights]
+                sides = [
+                    np.bincount(terms, weight, len(spelled)).astype(np.int64) for weight in weights
+                ]
                 yield pa.record_batch([spelled, *sides], ["term", "support", "noise"])
 
-    counts = examples.select("text", "label").mapInArrow(count, "term string, support long, noise long")
-    counts = counts.groupBy("term").agg(*((F.sum(side) / 1000).alias(side) for side in ("support", "noise")))
+    counts = examples.select("text", "label").mapInArrow(
+        count, "term string, support long, noise long"
+    )
+    counts = counts.groupBy("term").agg(
+        *((F.sum(side) / 1000).alias(side) for side in ("support", "noise"))
+    )
     support, noise = F.col("support"), F.col("noise")
-    precise = counts.where((support >= _MIN_GAIN) & (support >= _MIN_PRECISION * (support + noise + 1)))
+    precise = counts.where(
+        (support >= _MIN_GAIN) & (support >= _MIN_PRECISION * (support + noise + 1))
+    )
     # Of terms that do equally well here, the most specific is the safest elsewhere.
     specific = F.length(F.btrim("term", F.lit("*"))).desc()
     return precise.orderBy(noise - support, specific, "term").limit(MAX_CANDIDATES).toArrow()
@@ -138,7 +148,9 @@ def _cover(marks: pa.Table, names: list[str], noise: np.ndarray) -> Lexicon:
         chosen.append(names[best])
         own = terms == best
         lacking[texts[own]] = np.maximum(lacking[texts[own]] - strengths[own], 0)
-        spent = np.array([_includes(name, names[best]) or _includes(names[best], name) for name in names])
+        spent = np.array(
+            [_includes(name, names[best]) or _includes(names[best], name) for name in names]
+        )
         useful = ~spent[terms] & (lacking[texts] > 0)
         terms, texts, strengths = terms[useful], texts[useful], strengths[useful]
     return chosen

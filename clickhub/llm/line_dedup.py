@@ -26,7 +26,8 @@ def remove_repeated_lines(
 
     Earlier means in a document with a smaller id, or higher up in the same one; runs are judged on
     the input and may overlap. Lines end at ``\\n`` and are compared by a 64-bit hash, without the
-    white space around them. Blank lines neither count nor break a run, and go if they are inside it.
+    white space around them. Blank lines neither count nor break a run, and go if they are inside
+    it.
 
     Returns every row with its text cleaned, and adds ``n_lines``, ``n_removed_lines`` and
     ``removed_lines`` (numbered from 0), replacing columns of these names. Null and empty texts stay
@@ -75,7 +76,9 @@ def _hash_lines(rows: DataFrame) -> DataFrame:
     """``key``, with the ``numbers`` and ``hashes`` of its lines that aren't blank."""
 
     def described(line: Column, number: Column) -> Column:
-        return F.struct(number.alias("number"), F.xxhash64(F.btrim(line, F.lit(_BLANKS))).alias("hash"))
+        return F.struct(
+            number.alias("number"), F.xxhash64(F.btrim(line, F.lit(_BLANKS))).alias("hash")
+        )
 
     lines = F.transform(F.split("value", "\n"), described)
     filled = F.filter(lines, lambda line: line["hash"] != F.xxhash64(F.lit("")))

@@ -83,18 +83,22 @@ def seeds() -> Column:
     They steer the text to tiles, and have no effect on the result.
     """
     crowded = F.when(F.col("crowded"), F.col("fingerprint"))
-    return F.array(F.min("fingerprint"), F.min(crowded), F.bitwise_not(F.max(crowded))).alias("seeds")
+    return F.array(
+        F.min("fingerprint"), F.min(crowded), F.bitwise_not(F.max(crowded))
+    ).alias("seeds")
 
 
 def distinct_texts(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """Collapse rows of ``digest``, ``text`` and :func:`seeds` to a stored ``node`` for each text."""
+    """Collapse rows of ``digest``, ``text`` and :func:`seeds` to one stored ``node`` per text."""
     texts = rows.groupBy("digest").agg(
         F.first("text").alias("text"), F.min("seeds").alias("seeds"), *aggregates
     )
     # Sorted first, so that a repeated task hands out the same numbers.
     texts = texts.sortWithinPartitions("digest")
     weight = F.greatest(F.octet_length("text"), F.lit(_MIN_TEXT_BYTES))
-    return materialize(texts.withColumns({"node": F.monotonically_increasing_id(), "weight": weight}))
+    return materialize(
+        texts.withColumns({"node": F.monotonically_increasing_id(), "weight": weight})
+    )
 
 
 @stored
@@ -111,7 +115,7 @@ def linked_components(texts: DataFrame, scheme: Scheme, tile_bytes: int = TILE_B
 
 
 def linked_pairs(texts: DataFrame, scheme: Scheme, tile_bytes: int = TILE_BYTES) -> DataFrame:
-    """Each link between nodes once: ``one``, ``other``, their ``shared`` and ``combined`` shingles."""
+    """Each link once: ``one``, ``other``, and their ``shared`` and ``combined`` shingles."""
     ranked = texts.withColumns({"rank": F.col("node"), "home": F.get("seeds", 0)})
     return _links(ranked, scheme, _Tiling.of(texts, tile_bytes), spanning=False)
 
@@ -127,7 +131,7 @@ class _Tiling:
         return cls(max(2 * partitions, math.ceil(total(texts, "weight") / tile_bytes)), tile_bytes)
 
     def crowded(self, rows: DataFrame, group: str, tile_share: float) -> DataFrame:
-        """The groups that must be split to weigh ``tile_share`` of a tile, with their ``shards``."""
+        """The groups that must be split to weigh ``tile_share`` of a tile, and their ``shards``."""
         shards = F.ceil(F.sum("weight") / (tile_share * self.tile_bytes))
         return materialize(rows.groupBy(group).agg(shards.alias("shards")).where("shards > 1"))
 
@@ -144,7 +148,7 @@ def _shard(group: str) -> Column:
 
 @stored
 def _link_crowds(texts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFrame:
-    """Components from links inside tiles. Each text is in two, which ties a crowd's tiles together."""
+    """Components from links inside tiles. Each text is in two, which ties the tiles together."""
     homes = F.explode(F.array_compact(F.slice("seeds", 2, 2))).alias("home")
     rows = tiling.place(texts.select("*", F.col("node").alias("rank"), homes))
     rows = rows.withColumns({"hosted": F.lit(True), "probing": F.lit(True)})
@@ -155,7 +159,9 @@ def _link_crowds(texts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFrame
 def _ranked(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Add the ``rank`` of each text's known component, and a ``home`` that keeps it together."""
     size_class = F.shiftleft(F.ceil(F.log2(F.count("*") + 1)), _NODE_BITS)
-    ranks = materialize(known.groupBy("component").agg((size_class + F.col("component")).alias("rank")))
+    ranks = materialize(
+        known.groupBy("component").agg((size_class + F.col("component")).alias("rank"))
+    )
     members = known.join(ranks, "component").select("node", "rank").union(ranks)
     return texts.join(members, "node", "left").withColumns(
         {"rank": F.coalesce("rank", "node"), "home": F.coalesce("rank", F.get("seeds", 0))}
@@ -170,8 +176,12 @@ def _links(ranked: DataFrame, scheme: Scheme, tiling: _Tiling, spanning: bool) -
     busy = tiling.crowded(visitors, "tile", 1)
     every_shard = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1))
     rows = stack(
-        hosts.join(busy, "tile", "left").select("*", every_shard.alias("shard"), F.lit(True).alias("hosted")),
-        visitors.join(busy, "tile", "left").withColumns({"shard": _shard("tile"), "hosted": F.lit(False)}),
+        hosts.join(busy, "tile", "left").select(
+            "*", every_shard.alias("shard"), F.lit(True).alias("hosted")
+        ),
+        visitors.join(busy, "tile", "left").withColumns(
+            {"shard": _shard("tile"), "hosted": F.lit(False)}
+        ),
     )
     rows = rows.withColumn("probing", ~F.col("hosted") | (F.col("shard") == 0))
     tiles = rows.groupBy("tile", "shard")
@@ -195,11 +205,15 @@ def _visits(hosts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFrame:
 
     index = _index_of_tiles(hosts, scheme, tiling)
     twins = F.shiftright("key", 1).alias("twins")
-    lists = index.groupBy(twins, "key").agg(F.count("*").alias("length"), F.max("top_rank").alias("top_rank"))
+    lists = index.groupBy(twins, "key").agg(
+        F.count("*").alias("length"), F.max("top_rank").alias("top_rank")
+    )
     known = index.select(twins, "tile").join(materialize(lists), "twins")
     tiles = hosts.groupBy("tile").cogroup(known.repartition("tile").distinct().groupBy("tile"))
     # A tile's texts look up each key together, so the join makes no row for a single probe.
-    probes = tiles.applyInArrow(plan, "origin long, key long, node_list array<long>, rank_list array<long>")
+    probes = tiles.applyInArrow(
+        plan, "origin long, key long, node_list array<long>, rank_list array<long>"
+    )
     lower = F.filter("node_list", lambda _, place: F.get("rank_list", place) < F.col("top_rank"))
     hits = probes.join(index, "key").where("tile != origin").groupBy("origin", "tile")
     travelling = hits.agg(F.array_distinct(F.flatten(F.collect_list(lower))).alias("nodes"))
@@ -232,7 +246,9 @@ class _Lists:
         self.keys, self.lengths, self.top_ranks = pd.Index(keys), lengths, top_ranks
 
     @classmethod
-    def index(cls, rows: np.ndarray, keys: np.ndarray, ranks: np.ndarray) -> tuple["_Lists", np.ndarray]:
+    def index(
+        cls, rows: np.ndarray, keys: np.ndarray, ranks: np.ndarray
+    ) -> tuple["_Lists", np.ndarray]:
         """The lists of some postings, and the rows in them, one list after the other."""
         order = np.argsort(keys)
         rows, keys = rows[order], keys[order]
@@ -287,7 +303,7 @@ class _ShingleSets:
 
 
 def _candidates(tile: pa.Table, signed: Signatures) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct pairs of a probing row and a hosted one of higher rank, a bounded number at a time."""
+    """Distinct pairs of a probing row and a hosted one of higher rank, in bounded steps."""
     ranks, hosted, probing = (tile[name].to_numpy() for name in ("rank", "hosted", "probing"))
     rows, keys = signed.postings()
     lists, members = _Lists.index(rows[hosted[rows]], keys[hosted[rows]], ranks)

@@ -83,7 +83,9 @@ def mix_sources(
     sources = materialize(weigh(_summarize(lots)))
     sources = _with_targets(sources, share, max_copies)
     plan = materialize(_round(lots, _with_rates(sources, max_copies)))
-    same_band = F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("band") == F.col("plan_band"))
+    same_band = (
+        F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("band") == F.col("plan_band"))
+    )
     copies = F.when(F.col("size") > 0, F.get("lot_copies", F.col("lot"))).otherwise(0)
     return keyed.restore(
         rows.join(plan, same_band),
@@ -97,13 +99,15 @@ def mix_sources(
 
 
 def expand_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of :func:`mix_sources` once per copy, numbered from 1 in ``copy``."""
+    """The mix: each row of :func:`mix_sources` once per copy, numbered from 1 in ``copy``."""
     return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
 def _summarize(lots: DataFrame) -> DataFrame:
     """Per ``source``, its ``source_size`` and an array of its ``words`` in each band."""
-    in_band = [F.sum(F.when(F.col("band") == n, F.col("words")).otherwise(0)) for n in range(_BANDS)]
+    in_band = [
+        F.sum(F.when(F.col("band") == n, F.col("words")).otherwise(0)) for n in range(_BANDS)
+    ]
     sizes = F.sum("words").alias("source_size"), F.array(*in_band).alias("words")
     return materialize(lots.groupBy("source").agg(*sizes))
 
@@ -135,7 +139,9 @@ def _with_rates(sources: DataFrame, cap: int) -> DataFrame:
 
 def _solve_band_duals(sources: DataFrame, cap: int) -> np.ndarray:
     """Damped Newton iterations on the dual, each of which is one pass over the sources."""
-    totals = sources.agg(F.sum("target"), *(F.sum(F.col("words")[n]) for n in range(_BANDS))).first()
+    totals = sources.agg(
+        F.sum("target"), *(F.sum(F.col("words")[n]) for n in range(_BANDS))
+    ).first()
     duals = np.zeros(_BANDS)
     if totals[0] is None:
         return duals
@@ -202,7 +208,9 @@ def _tilt(words: np.ndarray, targets: np.ndarray, duals: np.ndarray, cap: int) -
 def _round(lots: DataFrame, sources: DataFrame) -> DataFrame:
     """Per source and band, the copies of each lot. A source has at most ``_BANDS * _LOTS`` rows."""
     kept = sources.select(F.col("source").alias("plan_source"), "source_size", "target", "rates")
-    schema = kept.drop("rates").schema.toDDL() + ", plan_band int, rate double, lot_copies array<int>"
+    schema = (
+        kept.drop("rates").schema.toDDL() + ", plan_band int, rate double, lot_copies array<int>"
+    )
 
     def round_source(own_lots: pa.Table, source: pa.Table) -> pa.Table:
         own_lots = own_lots.sort_by([("band", "descending"), ("lot", "ascending")])

@@ -47,14 +47,20 @@ class _Page:
         head = self._block(rng.choice(["h1"] * 6 + ["h2"]), 1, 12) if self._chance(0.9) else ""
         head += self._box("byline", self._text(2, 8), named=True) if self._chance(0.2) else ""
         if head and self._chance(0.2):
-            head = f"<header>{head}</header>" if self._semantic else f'<div class="post-header">{head}</div>'
+            head = (
+                f"<header>{head}</header>"
+                if self._semantic
+                else f'<div class="post-header">{head}</div>'
+            )
         parts = [self._passage() for _ in range(rng.choice([1, 1, 2, 3, 5, 8, 20]))]
         for extra in (self._advert, self._teasers, self._form, self._notice):
             if self._chance(0.12):
                 parts.insert(rng.randint(1, len(parts)), extra(named=True))
         body = "".join(parts)
         body = self._box("content", body) if self._chance(0.3) else body
-        body += "".join(extra(named=True) for extra in (self._footer, self._comments) if self._chance(0.15))
+        body += "".join(
+            extra(named=True) for extra in (self._footer, self._comments) if self._chance(0.15)
+        )
         return self._box("content", head + body, "article") if self._chance(0.93) else head + body
 
     def _passage(self) -> str:
@@ -71,7 +77,9 @@ class _Page:
             return f"<{tag}>{self._passage()}{self._passage()}</{tag}>"
         heading = self._block("h2", 1, 8) if kind < 0.3 else ""
         tag = self._rng.choice(["p"] * 12 + ["div", "pre", "blockquote"])
-        return heading + self._block(tag, 1, self._rng.choice([3, 20, 60, 120, 400]), bare=kind > 0.97)
+        return (
+            heading + self._block(tag, 1, self._rng.choice([3, 20, 60, 120, 400]), bare=kind > 0.97)
+        )
 
     def _block(self, tag: str, least: int, most: int, bare: bool = False) -> str:
         """A block of the main text, at times with a link in it."""
@@ -83,7 +91,10 @@ class _Page:
 
     def _header(self) -> str:
         tag = self._rng.choice(["div", "div", "p", "h1"])
-        inner = f"<{tag}>{self._text(1, 6)}</{tag}>" + self._some(0.4, self._menu, self._form, self._lines)
+        inner = (
+            f"<{tag}>{self._text(1, 6)}</{tag}>"
+            + self._some(0.4, self._menu, self._form, self._lines)
+        )
         return self._box("frame", inner, "header")
 
     def _footer(self, named: bool = False) -> str:
@@ -93,7 +104,9 @@ class _Page:
         return self._box("navigation", self._links(), "nav")
 
     def _notice(self, named: bool = False) -> str:
-        return self._box("notice", self._lines() + "<button>OK</button>" * self._chance(0.5), named=named)
+        return self._box(
+            "notice", self._lines() + "<button>OK</button>" * self._chance(0.5), named=named
+        )
 
     def _advert(self, named: bool = False) -> str:
         return self._box("advert", self._lines() + self._link(3) * self._chance(0.3), named=named)
@@ -108,7 +121,9 @@ class _Page:
         return self._box("sidebar", inner, "aside", named)
 
     def _sidebar(self) -> str:
-        return self._box("sidebar", self._lines(80) + self._some(0.5, self._teasers, self._advert), "aside")
+        return self._box(
+            "sidebar", self._lines(80) + self._some(0.5, self._teasers, self._advert), "aside"
+        )
 
     def _comments(self, named: bool = False) -> str:
         tag = self._rng.choice(["div", "div", "li", "p", "article" if self._semantic else "div"])
@@ -123,14 +138,16 @@ class _Page:
         return self._box("comments", inner, self._rng.choice(["section", "div"]), named)
 
     def _box(self, hint: str, inner: str, landmark: str = "div", named: bool = False) -> str:
-        """An element that shows its purpose by its tag, its class, both or, unless ``named``, neither."""
+        """An element whose tag or class may show its purpose, and does so if it is ``named``."""
         tag = landmark if self._semantic and self._chance(0.85) else "div"
         if tag not in ("div", "section"):
             named = self._named and self._chance(0.3)
         else:
             named = named or self._named and self._chance(0.85)
         name = self._rng.choice(HINTS[hint].split()) if named else ""
-        prefix = self._rng.choice(["post-", "main-", "page-"]) if name and self._chance(0.15) else ""
+        prefix = (
+            self._rng.choice(["post-", "main-", "page-"]) if name and self._chance(0.15) else ""
+        )
         return f'<{tag} class="{prefix}{name}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
@@ -148,12 +165,16 @@ class _Page:
     def _lines(self, most_words: int = 30) -> str:
         if self._chance(0.5):
             return self._text(2, most_words)
-        return "".join(f"<p>{self._text(2, most_words)}</p>" for _ in range(self._rng.randint(1, 2)))
+        return "".join(
+            f"<p>{self._text(2, most_words)}</p>" for _ in range(self._rng.randint(1, 2))
+        )
 
     def _text(self, least: int, most: int) -> str:
         words = self._rng.choices(self._words, k=self._rng.randint(least, most))
         sentence = self._rng.choice([3, 6, 12, 500])
-        text = ". ".join(" ".join(words[at : at + sentence]) for at in range(0, len(words), sentence))
+        text = ". ".join(
+            " ".join(words[at : at + sentence]) for at in range(0, len(words), sentence)
+        )
         return text + "." * self._chance(0.6)
 
     def _some(self, chance: float, *parts) -> str:

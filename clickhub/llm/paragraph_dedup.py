@@ -54,25 +54,34 @@ def remove_repeated_paragraphs(
     of ``passage_words`` words is also found inside paragraphs that differ otherwise, and removed
     but for a few words at its ends; ``None`` turns that off.
 
-    Returns every row with its text cleaned, and adds ``n_removed_paragraphs``, ``n_removed`` (bytes)
-    and ``removed_spans`` (in bytes), replacing columns of these names. Null and empty texts stay as
-    they are. Rows with a null or repeated id are ordered as :class:`~clickhub.llm.tables.Keyed` says.
+    Returns every row with its text cleaned, and adds ``n_removed_paragraphs``, ``n_removed``
+    (bytes) and ``removed_spans`` (in bytes), replacing columns of these names. Null and empty texts
+    stay as they are. Rows with a null or repeated id are ordered as
+    :class:`~clickhub.llm.tables.Keyed` says.
     """
     keyed = Keyed.by(docs, id_column, text_column)
-    scheme = Banding(linking.similarity_threshold(threshold), shingle_words, *tune_bands(threshold, recall))
-    findings = _removals(keyed.rows.select("key", "value"), scheme, max(min_words, 1), passage_words)
-    rows = keyed.with_findings(findings).withColumn("cut", cut_spans(F.col("value"), F.col("spans")))
+    scheme = Banding(
+        linking.similarity_threshold(threshold), shingle_words, *tune_bands(threshold, recall)
+    )
+    findings = _removals(
+        keyed.rows.select("key", "value"), scheme, max(min_words, 1), passage_words
+    )
+    rows = keyed.with_findings(findings).withColumn(
+        "cut", cut_spans(F.col("value"), F.col("spans"))
+    )
     return keyed.restore(
         rows,
         F.when(F.col("value").isNotNull(), F.col("cut.kept").cast("string")),
         n_removed_paragraphs=F.coalesce("paragraphs", F.lit(0)),
-        n_removed=F.coalesce(F.octet_length("value") - F.octet_length("cut.kept"), F.lit(0)).cast("long"),
+        n_removed=F.coalesce(
+            F.octet_length("value") - F.octet_length("cut.kept"), F.lit(0)
+        ).cast("long"),
         removed_spans=F.col("cut.spans"),
     )
 
 
 def tune_bands(threshold: float, recall: float, max_hashes: int = 96) -> tuple[int, int]:
-    """The number of bands and their width: the widest bands that reach ``recall`` at the threshold."""
+    """The number and width of the widest bands that reach ``recall`` at the threshold."""
     if not 0 < recall < 1:
         raise ValueError("recall must be between 0 and 1")
 
@@ -119,7 +128,9 @@ class Bands:
 
 
 @stored
-def _removals(rows: DataFrame, scheme: Banding, min_words: int, passage_words: int | None) -> DataFrame:
+def _removals(
+    rows: DataFrame, scheme: Banding, min_words: int, passage_words: int | None
+) -> DataFrame:
     """Per ``key``, the ``spans`` to remove and how many of them are whole ``paragraphs``."""
     words = total(rows, F.octet_length("value")) // 5
     spans = paragraphs = _later_paragraphs(rows, scheme, min_words, words)
@@ -134,13 +145,19 @@ def _later_paragraphs(rows: DataFrame, scheme: Banding, min_words: int, words: i
     colliding = _colliding_paragraphs(rows, scheme, min_words, words)
     texts = linking.distinct_texts(colliding)
     labels = texts.join(linking.linked_components(texts, scheme), "node", "left")
-    labels = materialize(labels.select("digest", F.coalesce("component", "node").alias("component")))
-    clustered = materialize(colliding.select("key", "start", "end", "digest").join(labels, "digest").drop("digest"))
+    labels = materialize(
+        labels.select("digest", F.coalesce("component", "node").alias("component"))
+    )
+    clustered = materialize(
+        colliding.select("key", "start", "end", "digest").join(labels, "digest").drop("digest")
+    )
     return later_copies(clustered, "component").select("key", "start", "end")
 
 
 @stored
-def _colliding_paragraphs(rows: DataFrame, scheme: Banding, min_words: int, words: int) -> DataFrame:
+def _colliding_paragraphs(
+    rows: DataFrame, scheme: Banding, min_words: int, words: int
+) -> DataFrame:
     """The paragraphs that share a band with another, with their place and ``text``."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,10 +166,14 @@ def _colliding_paragraphs(rows: DataFrame, scheme: Banding, min_words: int, word
             found = pa.RecordBatch.from_struct_array(batch["found"].flatten())
             bases = offsets[pc.list_parent_indices(batch["found"]).to_numpy()]
             starts, ends = ((found[name].to_numpy() + bases).tolist() for name in ("start", "end"))
-            yield found.append_column("text", pa.array([raw[a:b] for a, b in zip(starts, ends)], pa.string()))
+            yield found.append_column(
+                "text", pa.array([raw[a:b] for a, b in zip(starts, ends)], pa.string())
+            )
 
     found = rows.join(_collisions(rows, scheme, min_words, words).hint("shuffle_hash"), "key")
-    paragraphs = found.mapInArrow(fetch, "key long, start long, end long, seeds array<long>, text string")
+    paragraphs = found.mapInArrow(
+        fetch, "key long, start long, end long, seeds array<long>, text string"
+    )
     return paragraphs.withColumn("digest", linking.text_digest(F.col("text")))
 
 
@@ -165,17 +186,23 @@ def _collisions(rows: DataFrame, scheme: Banding, min_words: int, words: int) ->
             places = [batch["key"][part].to_numpy()[docs], starts, ends - starts]
             yield Postings(keys.view(np.uint64), [column[owners] for column in places])
 
-    shared = repeated_postings(rows, post, ["key", "start", "size"], words * scheme.bands // (2 * min_words))
+    shared = repeated_postings(
+        rows, post, ["key", "start", "size"], words * scheme.bands // (2 * min_words)
+    )
     paragraphs = (
         shared.repartition("key")
         .groupBy("key", "start", (F.col("start") + F.col("size")).alias("end"))
         .agg(linking.seeds())
     )
-    return paragraphs.groupBy("key").agg(F.collect_list(F.struct(*paragraphs.columns)).alias("found"))
+    return paragraphs.groupBy("key").agg(
+        F.collect_list(F.struct(*paragraphs.columns)).alias("found")
+    )
 
 
-def _paragraphs(texts: pa.Array, min_words: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """The long lines' words, and each one's text, start and end; the end is after its line break."""
+def _paragraphs(
+    texts: pa.Array, min_words: int
+) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+    """The long lines' words, and each one's text, start and end, line break included."""
     words = Words.between_spaces(texts)
     raw, offsets = flat_bytes(texts, b"\n")
     bounds = np.append(0, np.flatnonzero(np.frombuffer(raw, np.uint8) == ord("\n")) + 1)
@@ -184,7 +211,9 @@ def _paragraphs(texts: pa.Array, min_words: int) -> tuple[Words, np.ndarray, np.
     kept = long.repeat(counts)
     docs = np.searchsorted(offsets, bounds[:-1][long], "right") - 1
     ends = np.minimum(bounds[1:][long], offsets[docs + 1] - 1)
-    paragraphs = replace(words, starts=words.starts[kept], lengths=words.lengths[kept], counts=counts[long])
+    paragraphs = replace(
+        words, starts=words.starts[kept], lengths=words.lengths[kept], counts=counts[long]
+    )
     return paragraphs, docs, bounds[:-1][long] - offsets[docs], ends - offsets[docs]
 
 
@@ -194,13 +223,15 @@ def _later_excerpts(rows: DataFrame, passage_words: int, words: int) -> DataFram
         for part in chunks(batch["value"]):
             yield _excerpts(batch["key"][part].to_numpy(), batch["value"][part], passage_words)
 
-    shared = repeated_postings(rows, post, ["key", "start", "size", "hash"], 6 * words // passage_words)
+    shared = repeated_postings(
+        rows, post, ["key", "start", "size", "hash"], 6 * words // passage_words
+    )
     later = later_copies(materialize(shared.select("key", "start", "size", "hash")), "hash")
     return later.select("key", "start", (F.col("start") + F.col("size")).alias("end"))
 
 
 def _excerpts(keys: np.ndarray, texts: pa.Array, passage_words: int) -> Postings:
-    """Of the excerpts in each passage, the one with the least hash; they are over half its length."""
+    """Of each passage's excerpts, at least half as long as it, the one with the least hash."""
     words = Words.between_spaces(texts)
     hashes, size = words.hashes(), 1
     while 2 * size < passage_words:
@@ -215,4 +246,6 @@ def _excerpts(keys: np.ndarray, texts: pa.Array, passage_words: int) -> Postings
     starts, last = words.starts[picks], picks + size - 1
     bases = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)[docs]
     sizes = words.starts[last] + words.lengths[last] - starts
-    return Postings(hashes[picks], [keys[docs], starts - bases, sizes, hashes[picks].view(np.int64)])
+    return Postings(
+        hashes[picks], [keys[docs], starts - bases, sizes, hashes[picks].view(np.int64)]
+    )

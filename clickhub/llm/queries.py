@@ -31,7 +31,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words a mix of the same total size takes."""
     mixed = mix_sources(read_corpus_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+    return mixed.select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies"
+    )
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,9 @@ def repeated_paragraph_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, and which."""
-    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = (
+        read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")
+    )
     found = find_leaks(docs, benchmark)
     return found.select("doc_id", "contaminated", F.size("leaks").alias("n_leaks"), "leaks")
 
@@ -72,7 +76,9 @@ def held_out() -> Column:
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model of these documents that has seen none of the held-out labels."""
-    return train_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out()))
+    return train_toxicity_model(
+        docs, read_corpus_table(spark, data_dir, "labels").where(~held_out())
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +89,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterns' own."""
+    """Each document's secrets as ``kind:start:end``, and a summary of those from patterns."""
     docs = read_corpus_table(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:
@@ -111,4 +117,6 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
     extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"), train_extractor())
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )

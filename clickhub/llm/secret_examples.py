@@ -11,16 +11,33 @@ Example = tuple[str, list[tuple[int, int]]]
 
 _HEX = "0123456789abcdef"
 _ALPHANUMERIC = string.ascii_letters + string.digits
-_SECRET_NAMES = """token secret api_key apiKey API_KEY access_token accessToken auth_token client_secret
-    clientSecret SECRET_KEY secretKey private_key access_key credentials X-Api-Key AUTH TOKEN""".split()
+_SECRET_NAMES = """
+    token secret api_key apiKey API_KEY access_token accessToken auth_token client_secret
+    clientSecret SECRET_KEY secretKey private_key access_key credentials X-Api-Key AUTH TOKEN
+""".split()
 _PASSWORD_NAMES = "password PASSWORD passwd pwd DB_PASS db_password passphrase Passwort".split()
-_HARMLESS_NAMES = "commit sha256 md5 checksum etag request_id uuid version build host name path".split()
-_STAND_INS = """${API_KEY} <your-token> YOUR_API_KEY os.environ["TOKEN"] process.env.SECRET None null true
-    ******** config.password self.token getenv("KEY") $PASSWORD {{secret}} example""".split()
-_ASSIGNMENTS = ['{} = "{}"', "{} = '{}'", "{}={}", "{}: {}", '"{}": "{}",', "export {}={}", "{} = {}", "--{}={}"]
-_PLAIN_WORDS = """the of and to in is for with that this user service request value result update account
-    server page data settings function return import class internationalization Configuration
-    getElementById parseRequestHeaders XMLHttpRequest utf8 base64 python3 MAX_RETRY_COUNT""".split()
+_HARMLESS_NAMES = """
+    commit sha256 md5 checksum etag request_id uuid version build host name path
+""".split()
+_STAND_INS = """
+    ${API_KEY} <your-token> YOUR_API_KEY os.environ["TOKEN"] process.env.SECRET None null true
+    ******** config.password self.token getenv("KEY") $PASSWORD {{secret}} example
+""".split()
+_ASSIGNMENTS = [
+    '{} = "{}"',
+    "{} = '{}'",
+    "{}={}",
+    "{}: {}",
+    '"{}": "{}",',
+    "export {}={}",
+    "{} = {}",
+    "--{}={}",
+]
+_PLAIN_WORDS = """
+    the of and to in is for with that this user service request value result update account server
+    page data settings function return import class internationalization Configuration
+    getElementById parseRequestHeaders XMLHttpRequest utf8 base64 python3 MAX_RETRY_COUNT
+""".split()
 _CUE_PHRASES = [
     "the password is too short",
     "a token of thanks",
@@ -49,13 +66,18 @@ class _Maker:
         rng = self._rng
         before, after = self._prose(rng.randrange(8)), self._prose(rng.randrange(6))
         head, secret, tail = self._secret() if rng.random() < 0.45 else (self._decoy(), "", "")
-        head, tail = before + rng.choice("  \n") + head, tail + rng.choice([" ", " ", "\n", ". ", "!! "]) + after
+        head, tail = (
+            before + rng.choice("  \n") + head,
+            tail + rng.choice([" ", " ", "\n", ". ", "!! "]) + after,
+        )
         return head + secret + tail, [(len(head), len(head + secret))] if secret else []
 
     def _secret(self) -> tuple[str, str, str]:
         """The text before a secret, the secret and the text after it."""
         rng = self._rng
-        assignment, scheme = rng.choice(_ASSIGNMENTS), rng.choice(["postgres", "mysql", "redis", "https"])
+        assignment, scheme = (
+            rng.choice(_ASSIGNMENTS), rng.choice(["postgres", "mysql", "redis", "https"])
+        )
         frame, make = rng.choice(
             [
                 ("{}", self._branded),
@@ -63,12 +85,21 @@ class _Maker:
                 ("{}", lambda: self._random(_ALPHANUMERIC, 28, 60)),
                 (assignment.format(self._word(), "{}"), self._branded),
                 (assignment.format(rng.choice(_SECRET_NAMES), "{}"), self._opaque),
-                (assignment.format(rng.choice(_SECRET_NAMES + _PASSWORD_NAMES), "{}"), self._opaque),
+                (
+                    assignment.format(rng.choice(_SECRET_NAMES + _PASSWORD_NAMES), "{}"),
+                    self._opaque,
+                ),
                 (assignment.format(rng.choice(_SECRET_NAMES), "{}"), self._branded),
                 (assignment.format(rng.choice(_PASSWORD_NAMES), "{}"), self._password),
-                (f"the {rng.choice(['password', 'passphrase', 'token', 'key'])} is {{}}", self._password),
+                (
+                    f"the {rng.choice(['password', 'passphrase', 'token', 'key'])} is {{}}",
+                    self._password,
+                ),
                 (f"Authorization: {rng.choice(['Bearer', 'Basic'])} {{}}", self._opaque),
-                (f"{scheme}://{self._word()}:{{}}@{self._word()}.example.com/{self._word()}", self._password),
+                (
+                    f"{scheme}://{self._word()}:{{}}@{self._word()}.example.com/{self._word()}",
+                    self._password,
+                ),
             ]
         )
         head, _, tail = frame.partition("{}")
@@ -79,23 +110,34 @@ class _Maker:
         return choose(
             [
                 choose(["AKIA", "ASIA"]) + draw(string.ascii_uppercase + string.digits, 16),
-                choose(["ghp_", "gho_", "ghs_", "hf_", "npm_", "whsec_", "glpat-"]) + draw(_ALPHANUMERIC, 20, 40),
-                choose(["sk-", "sk-proj-", "sk_live_", "sk_test_", "rk_live_"]) + draw(_ALPHANUMERIC, 24, 48),
-                f"{choose(['xoxb', 'xoxp'])}-{draw(string.digits, 10, 13)}-{draw(_ALPHANUMERIC, 24)}",
+                choose(
+                    ["ghp_", "gho_", "ghs_", "hf_", "npm_", "whsec_", "glpat-"]
+                ) + draw(_ALPHANUMERIC, 20, 40),
+                choose(
+                    ["sk-", "sk-proj-", "sk_live_", "sk_test_", "rk_live_"]
+                ) + draw(_ALPHANUMERIC, 24, 48),
+                f"xox{choose('bp')}-{draw(string.digits, 10, 13)}-{draw(_ALPHANUMERIC, 24)}",
                 "AIza" + draw(_ALPHANUMERIC + "-_", 35),
-                ".".join(start + draw(_ALPHANUMERIC, 20, 50) for start in (choose(["eyJh", "eyJ0"]), "eyJ", "")),
+                ".".join(
+                    start + draw(_ALPHANUMERIC, 20, 50)
+                    for start in (choose(["eyJh", "eyJ0"]), "eyJ", "")
+                ),
             ]
         )
 
     def _opaque(self) -> str:
-        alphabet = self._rng.choice([_HEX, _HEX.upper(), _ALPHANUMERIC, _ALPHANUMERIC + "+/", _ALPHANUMERIC + "-_"])
+        alphabet = self._rng.choice(
+            [_HEX, _HEX.upper(), _ALPHANUMERIC, _ALPHANUMERIC + "+/", _ALPHANUMERIC + "-_"]
+        )
         padding = "=" * self._rng.randrange(3) if "+" in alphabet else ""
         return self._rng.choice(_HEX[:10]) + self._random(alphabet, 15, 63) + padding
 
     def _password(self) -> str:
         number = self._random(string.digits, 1, 4)
         worded = self._word().capitalize() + number + self._rng.choice(["", "", "!", "#x", "_Z"])
-        return self._rng.choice([worded, self._word() + number, self._random(_ALPHANUMERIC, 7, 18) + number])
+        return self._rng.choice(
+            [worded, self._word() + number, self._random(_ALPHANUMERIC, 7, 18) + number]
+        )
 
     def _decoy(self) -> str:
         rng, draw = self._rng, self._random
@@ -107,7 +149,7 @@ class _Maker:
                 draw(string.digits, 2, 19),
                 f"+1 ({draw(string.digits, 3)}) 555-{draw(string.digits, 4)}",
                 f"{self._word()}.{draw(string.digits, 2)}@mail{draw(string.digits, 1)}.example.com",
-                f"https://{self._word()}.example.com{rng.choice(['', ':8080'])}/{self._word()}?page=2",
+                f"https://{self._word()}.example.com{rng.choice(['', ':8080'])}/docs?page=2",
                 f"20{draw(string.digits, 2)}-03-17T12:{draw(string.digits, 2)}:00Z",
                 "".join(self._word().capitalize() for _ in range(rng.randrange(1, 6))),
             ]
@@ -118,7 +160,9 @@ class _Maker:
                 harmless,
                 harmless,
                 assignment.format(rng.choice([*_HARMLESS_NAMES, self._word()]), harmless),
-                assignment.format(rng.choice(_SECRET_NAMES + _PASSWORD_NAMES), rng.choice(_STAND_INS)),
+                assignment.format(
+                    rng.choice(_SECRET_NAMES + _PASSWORD_NAMES), rng.choice(_STAND_INS)
+                ),
                 rng.choice(_CUE_PHRASES),
                 rng.choice([str, str.upper, str.title])(self._prose(20)),
             ]

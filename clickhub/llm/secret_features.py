@@ -20,7 +20,9 @@ CUES = {
     "scheme": "bearer basic",
     "vendor": "ghp gho ghs glpat xoxb xoxp sk rk hf npm whsec",
     "stage": "live test proj",
-    "harmless": "commit sha sha1 sha256 md5 checksum hash digest etag uuid id version build revision",
+    "harmless": (
+        "commit sha sha1 sha256 md5 checksum hash digest etag uuid id version build revision"
+    ),
     "link": "http https postgres postgresql mysql redis mongodb amqp ftp",
     "verb": "is",
     "stand_in": "your example none null true false os env environ getenv self config process",
@@ -77,7 +79,9 @@ class Tokens:
         data, lengths = np.frombuffer(self.raw, np.uint8), self.ends - self.starts
         classes = np.bitwise_or.reduceat(self._classes, self.starts).astype(np.int32)
         is_mark, letters = classes == _MARK, classes % _MARK
-        lowered = Words(np.frombuffer(self.raw.lower(), np.uint8), self.starts, lengths, self.counts)
+        lowered = Words(
+            np.frombuffer(self.raw.lower(), np.uint8), self.starts, lengths, self.counts
+        )
         cue = _CUE_GROUPS[_CUE_HASHES.get_indexer(lowered.hashes())]
         kind = np.where(is_mark, data[self.starts], np.where(cue > 0, cue + 159, letters + 128))
         length_class = _LENGTH_CLASSES[np.minimum(lengths, 40)]
@@ -109,7 +113,9 @@ class Tokens:
         """For long tokens, a known prefix, or else how often they switch among cases and digits."""
         long = np.flatnonzero(lengths >= 12)
         within = ranges(self.starts[long], lengths[long] - 1)
-        switches = sums((self._classes[within] ^ self._classes[within + 1]) & 7 != 0, lengths[long] - 1)
+        switches = sums(
+            (self._classes[within] ^ self._classes[within + 1]) & 7 != 0, lengths[long] - 1
+        )
         heads = eight_bytes_at(data)[self.starts[long]].astype("<u4")
         known = np.isin(heads, np.frombuffer(b"".join(KEY_PREFIXES), "<u4"))
         texture = np.zeros(len(lengths), np.int32)
@@ -129,5 +135,7 @@ class Tokens:
 
     def _file_kind(self, is_mark: np.ndarray) -> np.ndarray:
         """Whether a text is short, and by its share of marks, prose, markup, code or settings."""
-        style = np.searchsorted([0.15, 0.25, 0.4], sums(is_mark, self.counts) / np.maximum(self.counts, 1))
+        style = np.searchsorted(
+            [0.15, 0.25, 0.4], sums(is_mark, self.counts) / np.maximum(self.counts, 1)
+        )
         return (2 * style + (self.counts < 16)).astype(np.int32)

@@ -21,7 +21,10 @@ from clickhub.llm.words import map_texts
 
 # Per kind: a pattern whose last group is the secret, and the least length of that secret.
 PATTERNS = {
-    "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 12),
+    "assign": (
+        r"""(?i:(password|passwd|secret|token|api_?key))["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        12,
+    ),
     "access": (r"(AKIA[A-Z0-9]{14,})", 18),
     "hex": (r"([0-9a-f]{16,})", 16),
 }
@@ -32,15 +35,19 @@ _SNIPPET_CHARS = 300
 _SPANS = pa.list_(pa.struct({"kind": "string", "start": "int64", "end": "int64"}))
 
 
-def train_secret_tagger(docs: DataFrame, examples: int = 5000, text_column: str = "text") -> ChainCrf:
-    """Fit the tagger on that many snippets of the documents, with random credentials planted in them.
+def train_secret_tagger(
+    docs: DataFrame, examples: int = 5000, text_column: str = "text"
+) -> ChainCrf:
+    """Fit the tagger on a bounded sample of snippets, with random credentials planted in them.
 
     Snippets with a digit are left out, as they might hold a secret that nobody has labelled.
     """
     text = F.col(text_column)
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - _SNIPPET_CHARS, F.lit(1))) + 1
     snippets = docs.select(F.substring(text, start, F.lit(_SNIPPET_CHARS)).alias("snippet"))
-    sample = snippets.orderBy(F.xxhash64("snippet")).limit(examples).toArrow()["snippet"].to_pylist()
+    sample = snippets.orderBy(
+        F.xxhash64("snippet")
+    ).limit(examples).toArrow()["snippet"].to_pylist()
     harmless = [snippet for snippet in sample if snippet and not re.search(r"\d", snippet)]
     return fit_secret_tagger(planted_examples(harmless, examples))
 
@@ -70,7 +77,10 @@ def scan_secrets(docs: DataFrame, tagger: ChainCrf, text_column: str = "text") -
     """
     table = Renamed.of(docs, text_column)
     spans = "array<struct<kind:string,start:long,end:long>>"
-    return table.restore(table.rows, secrets=map_texts(lambda texts: find_secrets(texts, tagger), spans, F.col("value")))
+    return table.restore(
+        table.rows,
+        secrets=map_texts(lambda texts: find_secrets(texts, tagger), spans, F.col("value")),
+    )
 
 
 def find_secrets(texts: pa.Array, tagger: ChainCrf) -> pa.Array:
@@ -78,7 +88,10 @@ def find_secrets(texts: pa.Array, tagger: ChainCrf) -> pa.Array:
     for kind, (pattern, min_length) in PATTERNS.items():
         # Arrow's automaton picks the few texts that are worth Python's slower search.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            spans = (match.span(match.lastindex) for match in re.finditer(pattern, texts[row].as_py(), re.ASCII))
+            spans = (
+                match.span(match.lastindex)
+                for match in re.finditer(pattern, texts[row].as_py(), re.ASCII)
+            )
             found[row] += [(kind, start, end) for start, end in spans if end - start >= min_length]
     for row, start, end in zip(*_tagged_spans(Tokens(texts), tagger)):
         found[row].append((TAGGED, start, end))
@@ -92,7 +105,9 @@ def _tagged_spans(tokens: Tokens, tagger: ChainCrf) -> list[list[int]]:
     ends = tokens.ends[(tags != OUTSIDE) & (np.roll(tags, -1) != INSIDE)]
     rows = np.searchsorted(tokens.offsets, starts, "right") - 1
     continuations = np.flatnonzero(np.frombuffer(tokens.raw, np.uint8) >> 6 == 2)
-    bases, starts, ends = (at - np.searchsorted(continuations, at) for at in (tokens.offsets[rows], starts, ends))
+    bases, starts, ends = (
+        at - np.searchsorted(continuations, at) for at in (tokens.offsets[rows], starts, ends)
+    )
     return [rows.tolist(), (starts - bases).tolist(), (ends - bases).tolist()]
 
 

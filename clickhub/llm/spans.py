@@ -37,7 +37,11 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(raw))
     stays = (np.arange(len(stretches)) % 2 == 0).repeat(stretches)
     counts = np.bincount(docs, minlength=len(texts))
-    kept = strings_of(np.frombuffer(raw, np.uint8)[stays], np.diff(offsets) - sums(ends - starts, counts))
-    merged = pa.StructArray.from_arrays([starts - offsets[docs], ends - offsets[docs]], ["start", "end"])
+    kept = strings_of(
+        np.frombuffer(raw, np.uint8)[stays], np.diff(offsets) - sums(ends - starts, counts)
+    )
+    merged = pa.StructArray.from_arrays(
+        [starts - offsets[docs], ends - offsets[docs]], ["start", "end"]
+    )
     lists = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), merged)
     return pa.StructArray.from_arrays([kept.cast(pa.binary()), lists], ["kept", "spans"])

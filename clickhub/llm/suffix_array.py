@@ -107,7 +107,9 @@ class _Partition:
         remaining = self._size[old] - (firsts[last] + sizes[last] - firsts[splits])
         self._size[old] = remaining
         self.ending_at[old + np.maximum(remaining - 1, 0)] = old
-        self._open((old + remaining - firsts[splits]).repeat(parts) + firsts, sizes, suffixes[order])
+        self._open(
+            (old + remaining - firsts[splits]).repeat(parts) + firsts, sizes, suffixes[order]
+        )
 
     def _open(self, groups: np.ndarray, sizes: np.ndarray, members: np.ndarray) -> None:
         self.group_of[members] = groups.repeat(sizes)
@@ -119,7 +121,7 @@ class _Partition:
 
 
 def same_prefix_as_previous(data: np.ndarray, positions: np.ndarray, length: int) -> np.ndarray:
-    """Whether each of the sorted suffixes starts with the same ``length`` bytes as the one before."""
+    """Whether each sorted suffix starts with the same ``length`` bytes as the one before."""
     blocks = eight_bytes_at(data)
     mask = np.uint64((1 << 8 * min(length, 8)) - 1)
     same = np.zeros(len(positions), bool)

@@ -97,7 +97,9 @@ def _pieces(rows: DataFrame, length: int) -> DataFrame:
     found = rows.join(_repeated_minimizers(rows, length).hint("shuffle_hash"), "key")
     found = found.select("key", F.col("value").cast("binary").alias("value"), "stretches")
     pieces = found.mapInArrow(
-        lambda batches: (_cut_pieces(batch[part], length) for batch in batches for part in chunks(batch["value"])),
+        lambda batches: (
+            _cut_pieces(batch[part], length) for batch in batches for part in chunks(batch["value"])
+        ),
         "key long, start long, end long, crowded boolean, shard long, data binary",
     )
     return pieces.withColumn("digest", F.unhex(F.sha2("data", 256)))
@@ -142,7 +144,9 @@ def _minimizers(keys: np.ndarray, texts: pa.Array, length: int) -> Iterator[Post
         inside = ends > starts
         payload = [keys[docs], base + starts - offsets[docs], ends - starts]
         crowded = np.logical_or.reduceat(recurs, starts)
-        yield Postings(mix(least[starts[inside]]), [column[inside] for column in payload], crowded[inside])
+        yield Postings(
+            mix(least[starts[inside]]), [column[inside] for column in payload], crowded[inside]
+        )
 
 
 def _substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -159,9 +163,11 @@ def _substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 
 def _cut_pieces(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Join neighbouring stretches that go to the same shard, or are all crowded, and add their text."""
+    """Join neighbouring stretches that share a shard or are crowded, and add their text."""
     docs = pc.list_parent_indices(batch["stretches"]).to_numpy()
-    fields = [field.to_numpy(zero_copy_only=False) for field in batch["stretches"].flatten().flatten()]
+    fields = [
+        field.to_numpy(zero_copy_only=False) for field in batch["stretches"].flatten().flatten()
+    ]
     order = np.lexsort([fields[0], docs])
     starts, strings, crowded, shards = (field[order] for field in fields)
     firsts, _ = runs(docs, starts - offsets_of(strings)[:-1], crowded, np.where(crowded, 0, shards))
@@ -171,8 +177,17 @@ def _cut_pieces(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     docs, starts = docs[firsts][whole], starts[firsts][whole] + skipped
     sizes = np.minimum(strings[whole] - skipped, _PIECE_STRINGS) + length - 1
     raw, offsets = flat_bytes(batch["value"])
-    data = [raw[at : at + size] for at, size in zip((offsets[docs] + starts).tolist(), sizes.tolist())]
-    columns = [batch["key"].take(docs), starts, starts + sizes, crowded[firsts][whole], shards[whole], data]
+    data = [
+        raw[at : at + size] for at, size in zip((offsets[docs] + starts).tolist(), sizes.tolist())
+    ]
+    columns = [
+        batch["key"].take(docs),
+        starts,
+        starts + sizes,
+        crowded[firsts][whole],
+        shards[whole],
+        data,
+    ]
     return pa.record_batch(columns, ["key", "start", "end", "crowded", "shard", "data"])
 
 
@@ -182,7 +197,9 @@ def _sort_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     for batch in batches:
         columns = (batch[name].to_pylist() for name in ("key", "start", "crowded", "data", "shard"))
         for key, start, crowded, data, shard in zip(*columns):
-            if lane_bytes >= (_LANE_BYTES if shard != previous else 8 * _LANE_BYTES if crowded else np.inf):
+            if lane_bytes >= (
+                _LANE_BYTES if shard != previous else 8 * _LANE_BYTES if crowded else np.inf
+            ):
                 if held_bytes >= _BATCH_BYTES:
                     yield _judge_lanes(lanes, length)
                     lanes, held_bytes = [], 0
@@ -214,7 +231,12 @@ def _judge_lanes(lanes: list[list[tuple]], length: int) -> pa.RecordBatch:
     at, sizes = at[reported], strings[reported] + length - 1
     begins = (np.array(starts) - offsets[:-1])[pieces[at]] + at
     firsts_only = [None if repeated[a] else data[a : a + n].tobytes() for a, n in zip(at, sizes)]
-    columns = [np.array(keys)[pieces[at]], begins, begins + sizes, pa.array(firsts_only, pa.binary())]
+    columns = [
+        np.array(keys)[pieces[at]],
+        begins,
+        begins + sizes,
+        pa.array(firsts_only, pa.binary()),
+    ]
     return pa.record_batch(columns, ["key", "start", "end", "undecided"])
 
 

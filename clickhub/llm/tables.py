@@ -73,7 +73,9 @@ class Renamed:
         """The neutral name of one of the caller's columns."""
         return list(self.names)[list(self.names.values()).index(column)]
 
-    def restore(self, rows: DataFrame, value: Column | None = None, /, **added: Column) -> DataFrame:
+    def restore(
+        self, rows: DataFrame, value: Column | None = None, /, **added: Column
+    ) -> DataFrame:
         """The caller's columns followed by the ``added`` ones, which replace their namesakes."""
         own = [
             (value if neutral == "value" and value is not None else F.col(neutral)).alias(name)

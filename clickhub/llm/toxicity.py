@@ -32,7 +32,7 @@ SEED_LEXICONS = {
 }
 # Abusive turns of phrase, in RE2 syntax.
 PATTERNS = {
-    "name_calling": r"(?i)you(?:'re| are) (?:such |nothing but )?an? (?:fool|joke|disgrace|waste|liar)",
+    "name_calling": r"(?i)you(?:'re| are) (?:such )?an? (?:fool|joke|disgrace|waste|liar)",
     "threat": r"(?i)(?:i will|i'll|gonna|going to) (?:kill|hurt|beat|destroy) you",
     "dismissal": r"(?i)shut up|go to hell|kill yourself|nobody likes you|i hate you",
     "masked_profanity": r"(?i)f\*+c?k|sh[*!1]t[ .,!]|b[*!1]tch|a[*$]{2}hole",
@@ -59,7 +59,9 @@ class Voters:
         patterns = _pattern_matches(texts)
         accusing = np.column_stack([dense[:, :-1], patterns, dense[:, -1] & (hits[:, -1] > 1)])
         clearing = ~dense[:, -1] & ~patterns.any(axis=1)
-        return np.column_stack([np.where(accusing, POSITIVE, ABSTAIN), np.where(clearing, NEGATIVE, ABSTAIN)])
+        return np.column_stack(
+            [np.where(accusing, POSITIVE, ABSTAIN), np.where(clearing, NEGATIVE, ABSTAIN)]
+        )
 
     def pattern(self, text: Column) -> Column:
         """All votes on a text, as the digits of a number in base 3."""
@@ -83,7 +85,9 @@ class ToxicityModel:
 
     def score(self, text: Column) -> Column:
         lexicons, weights = self.lexicons, self.weights
-        return map_texts(lambda texts: pa.array(sigmoid(_features(texts, lexicons) @ weights)), "double", text)
+        return map_texts(
+            lambda texts: pa.array(sigmoid(_features(texts, lexicons) @ weights)), "double", text
+        )
 
 
 def train_toxicity_model(
@@ -101,16 +105,22 @@ def train_toxicity_model(
     Labels may be few or none. Those that are null, contradict each other or have no document are
     ignored, and documents with a null id count as unlabelled. A null text counts as empty.
     """
-    docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    docs = docs.select(
+        F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")
+    )
     labels = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("double"))
     with scratch_scope():
         known = labels.groupBy("id").agg(F.avg("toxic").alias("label")).where("label IN (0, 1)")
-        known = materialize(_by_text(docs).join(known, "id").groupBy("text_id").agg(F.avg("label").alias("label")))
+        known = materialize(
+            _by_text(docs).join(known, "id").groupBy("text_id").agg(F.avg("label").alias("label"))
+        )
         mined = mine_lexicons(_examples(docs, known, max_examples))
         voters = Voters(SEED_LEXICONS | {f"mined_{name}": terms for name, terms in mined.items()})
 
         votes = _by_text(docs).select("text_id", voters.pattern(F.col("text")).alias("pattern"))
-        votes = materialize(votes.distinct().join(known.where("label IN (0, 1)"), "text_id", "left"))
+        votes = materialize(
+            votes.distinct().join(known.where("label IN (0, 1)"), "text_id", "left")
+        )
         label_model = _fit_label_model(votes, voters)
 
         @F.arrow_udf("double")
@@ -147,7 +157,9 @@ def _by_text(docs: DataFrame) -> DataFrame:
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """``text`` and ``label`` of at most ``limit`` texts, which also bounds the broadcast."""
     chosen = F.broadcast(labels.orderBy("text_id").limit(limit))
-    return materialize(_by_text(docs).join(chosen, "text_id").dropDuplicates(["text_id"]).select("text", "label"))
+    return materialize(
+        _by_text(docs).join(chosen, "text_id").dropDuplicates(["text_id"]).select("text", "label")
+    )
 
 
 def _fit_label_model(votes: DataFrame, voters: Voters) -> LabelModel:
@@ -162,22 +174,28 @@ def _pattern_matches(texts: pa.Array) -> np.ndarray:
     """Whether each text matches each pattern. One scan for all of them rules out most texts."""
 
     def matches(some: pa.Array, pattern: str) -> np.ndarray:
-        return pc.match_substring_regex(some, pattern).fill_null(False).to_numpy(zero_copy_only=False)
+        return pc.match_substring_regex(some, pattern).fill_null(False).to_numpy(
+            zero_copy_only=False
+        )
 
     found = np.zeros((len(texts), len(PATTERNS)), bool)
-    suspects = np.flatnonzero(matches(texts, "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())))
+    suspects = np.flatnonzero(
+        matches(texts, "|".join(f"(?:{pattern})" for pattern in PATTERNS.values()))
+    )
     for place, pattern in enumerate(PATTERNS.values() if len(suspects) else ()):
         found[suspects, place] = matches(texts.take(suspects), pattern)
     return found
 
 
 def _features(texts: pa.Array, lexicons: list[Lexicon]) -> np.ndarray:
-    """A constant, how dense and repeated the words of all lexicons and of each are, and patterns."""
+    """A constant, the density and repetition of all lexicons and of each, and the patterns."""
     terms = Terms(texts)
     hits = terms.hits(lexicons)[:, ::-1]
     density = hits / np.maximum(terms.counts, 1)[:, None]
     marked = np.minimum(density / (2 * _VOTING_DENSITY), 1)
-    return np.column_stack([np.ones(len(texts)), marked * (hits > 1), marked, _pattern_matches(texts)])
+    return np.column_stack(
+        [np.ones(len(texts)), marked * (hits > 1), marked, _pattern_matches(texts)]
+    )
 
 
 def _fit_classifier(examples: DataFrame, lexicons: list[Lexicon]) -> np.ndarray:
@@ -185,16 +203,25 @@ def _fit_classifier(examples: DataFrame, lexicons: list[Lexicon]) -> np.ndarray:
 
     It is shrunk towards a model that flags repeated, dense abuse, which stands if there is no data.
     """
-    features = map_texts(lambda texts: pa.array(list(_features(texts, lexicons))), "array<double>", F.col("text"))
-    table = examples.select(F.xxhash64("text").alias("order"), features.alias("features"), "label").toArrow().sort_by("order")
+    features = map_texts(
+        lambda texts: pa.array(list(_features(texts, lexicons))), "array<double>", F.col("text")
+    )
+    table = examples.select(
+        F.xxhash64("text").alias("order"), features.alias("features"), "label"
+    ).toArrow().sort_by("order")
     start = np.zeros(_features(pa.array([""]), lexicons).shape[1])
     start[:2] = -4, 8
-    rows, labels = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(start)), table["label"].to_numpy()
+    rows, labels = (
+        pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(start)),
+        table["label"].to_numpy(),
+    )
     weights = start
     for _ in range(100):
         scores = sigmoid(rows @ weights)
         gradient = rows.T @ (scores - labels) + _RIDGE * (weights - start)
-        step = np.linalg.solve((rows.T * (scores * (1 - scores))) @ rows + _RIDGE * np.eye(len(start)), gradient)
+        step = np.linalg.solve(
+            (rows.T * (scores * (1 - scores))) @ rows + _RIDGE * np.eye(len(start)), gradient
+        )
         weights = weights - step / max(1.0, np.abs(step).sum() / 2)
         if np.abs(step).max() < 1e-8:
             break

@@ -24,7 +24,7 @@ from clickhub.operators.frames import evaluate_once, top_per_group
 from clickhub.sources.scratch import materialize
 
 _BUCKET_VECTORS = 512
-# A bucket ends where lengths have fallen to this share of its first, if it has a few vectors by then.
+# A bucket ends where lengths have fallen to this share of its first, unless it is tiny.
 _BUCKET_SPREAD, _MIN_BUCKET_VECTORS = 0.9, 32
 _FOCUS_COORDINATES = 8
 _MIN_COSINE_FOR_COORDINATES = 0.75
@@ -61,13 +61,17 @@ def top_inner_products(
     own. A row takes no part if its id, its vector or a component is null, or if its squared length
     is above 2**62, where scores could overflow.
     """
-    rows = _with_lengths(vectors.select(id_column, vector_column, is_query).toDF("vec_id", "vector", "asks"))
+    rows = _with_lengths(
+        vectors.select(id_column, vector_column, is_query).toDF("vec_id", "vector", "asks")
+    )
     count, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
     partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Both sides are cut until their pairs can keep all tasks busy.
     spread = math.isqrt(4 * partitions)
     blocks = max(spread, math.ceil(asking / block_queries))
-    by_length = rows.repartitionByRange(max(spread, math.ceil(count / shard_vectors)), F.desc("length"), "key")
+    by_length = rows.repartitionByRange(
+        max(spread, math.ceil(count / shard_vectors)), F.desc("length"), "key"
+    )
     items = materialize(by_length.drop("asks").withColumn("shard", F.spark_partition_id()))
     shards = materialize(items.groupBy("shard").agg(F.max("length").alias("longest")))
     queries = rows.where("asks").withColumn("block", F.pmod(F.hash("key"), F.lit(blocks)))
@@ -81,13 +85,23 @@ def top_inner_products(
     def best(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["key"], [F.desc("score"), "vec_id"], k)
 
-    first = materialize(best(search(queries.withColumns({"shard": F.lit(0), "floor": F.lit(_NO_SCORE)}))))
+    first = materialize(
+        best(search(queries.withColumns({"shard": F.lit(0), "floor": F.lit(_NO_SCORE)})))
+    )
     floors = first.where(F.col("place") == k).select("key", F.col("score").alias("floor"))
-    later_shards = F.explode(F.sequence(F.lit(1), F.lit(shards.agg(F.max("shard")).first()[0] or 1)))
-    visits = queries.join(floors, "key", "left").withColumn("shard", later_shards).join(shards, "shard")
+    later_shards = F.explode(
+        F.sequence(F.lit(1), F.lit(shards.agg(F.max("shard")).first()[0] or 1))
+    )
+    visits = queries.join(
+        floors, "key", "left"
+    ).withColumn("shard", later_shards).join(shards, "shard")
     visits = visits.withColumn("floor", F.coalesce("floor", F.lit(_NO_SCORE)))
-    rest = search(visits.where(F.col("length") * F.col("longest") * (1 + _MARGIN) >= F.col("floor")))
-    return best(first.drop("place").unionByName(rest)).select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+    rest = search(
+        visits.where(F.col("length") * F.col("longest") * (1 + _MARGIN) >= F.col("floor"))
+    )
+    return best(first.drop("place").unionByName(rest)).select(
+        "query_id", F.col("place").alias("rank"), "vec_id", "score"
+    )
 
 
 def _with_lengths(vectors: DataFrame) -> DataFrame:
@@ -96,13 +110,17 @@ def _with_lengths(vectors: DataFrame) -> DataFrame:
     rows = evaluate_once(keyed.rows, "vector", F.col("value").cast("array<long>"))
     square = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + x.cast("double") * x)
     rows = evaluate_once(rows, "length", F.sqrt(square)).where(F.col("length") <= 2.0**31)
-    return materialize(rows.select("key", "id", "vector", F.col(keyed.name_of("asks")).alias("asks"), "length"))
+    return materialize(
+        rows.select("key", "id", "vector", F.col(keyed.name_of("asks")).alias("asks"), "length")
+    )
 
 
 def search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     """Each query's best ``k`` of a shard among the scores that reach its ``floor``."""
     shard = shard.sort_by([("length", "descending"), ("id", "ascending")])
-    width = max(pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in (queries, shard))
+    width = max(
+        pc.max(pc.list_value_length(side["vector"])).as_py() or 1 for side in (queries, shard)
+    )
     items, found = _Vectors(shard, width), [np.empty((4, 0), np.int64)]
     for start in range(0, len(queries), _QUERIES_PER_STEP):
         part = queries.slice(start, _QUERIES_PER_STEP)
@@ -114,10 +132,14 @@ def search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
 
 class _Vectors:
     def __init__(self, table: pa.Table, width: int):
-        self.keys, self.ids, self.lengths = (table[name].to_numpy() for name in ("key", "id", "length"))
+        self.keys, self.ids, self.lengths = (
+            table[name].to_numpy() for name in ("key", "id", "length")
+        )
         sizes = pc.list_value_length(table["vector"]).to_numpy()
         self.values = np.zeros((len(table), width))
-        self.values[owners_of(sizes), ranges(0, sizes)] = pc.list_flatten(table["vector"]).to_numpy()
+        self.values[
+            owners_of(sizes), ranges(0, sizes)
+        ] = pc.list_flatten(table["vector"]).to_numpy()
 
     def directions(self, rows: np.ndarray | slice) -> np.ndarray:
         return self.values[rows] / np.maximum(self.lengths[rows], 1)[:, None]
@@ -155,11 +177,15 @@ def _search_buckets(queries: _Vectors, floors: np.ndarray, items: _Vectors, k: i
     return best
 
 
-def _length_bound(queries: _Vectors, rows: np.ndarray, items: _Vectors, bucket: slice) -> np.ndarray:
+def _length_bound(
+    queries: _Vectors, rows: np.ndarray, items: _Vectors, bucket: slice
+) -> np.ndarray:
     return np.outer(queries.lengths[rows] * (1 + _MARGIN), items.lengths[bucket])
 
 
-def _coordinate_bound(queries: _Vectors, rows: np.ndarray, items: _Vectors, bucket: slice) -> np.ndarray:
+def _coordinate_bound(
+    queries: _Vectors, rows: np.ndarray, items: _Vectors, bucket: slice
+) -> np.ndarray:
     """The product in each query's largest coordinates, plus the most that the others could add."""
     asked, offered = queries.directions(rows), items.directions(bucket).T.copy()
     product, squares = np.zeros((2, len(rows), offered.shape[1]))
@@ -174,7 +200,13 @@ def _coordinate_bound(queries: _Vectors, rows: np.ndarray, items: _Vectors, buck
 
 
 def _verify(
-    queries: _Vectors, rows: np.ndarray, items: _Vectors, bucket: slice, candidates: np.ndarray, floors: np.ndarray, k: int
+    queries: _Vectors,
+    rows: np.ndarray,
+    items: _Vectors,
+    bucket: slice,
+    candidates: np.ndarray,
+    floors: np.ndarray,
+    k: int,
 ) -> np.ndarray:
     """Multiply the queries and items that are left, and keep what can be among the best ``k``."""
     live_rows, live_columns = candidates.any(axis=1), candidates.any(axis=0)

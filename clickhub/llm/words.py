@@ -83,7 +83,7 @@ class Words:
 
     @classmethod
     def normalized(cls, texts: pa.Array) -> "Words":
-        """Runs of letters and digits in lower case. Each Chinese or Japanese character is a word."""
+        """Runs of letters and digits in lower case. A Chinese or Japanese sign is a word."""
         texts = pc.utf8_lower(texts)
         data = np.frombuffer(flat_bytes(texts)[0], np.uint8)
         # Texts of ASCII and Latin letters alone are spared the two slow replacements.
@@ -109,7 +109,9 @@ class Words:
         long = np.flatnonzero(self.lengths > 8)
         more_blocks = (self.lengths[long] - 1) // 8
         word, skip = long.repeat(more_blocks), 8 * ranges(1, more_blocks)
-        rest = blocks[self.starts[word] + skip] & _LOW_BYTES[np.minimum(self.lengths[word] - skip, 8)]
+        rest = (
+            blocks[self.starts[word] + skip] & _LOW_BYTES[np.minimum(self.lengths[word] - skip, 8)]
+        )
         hashes[long] += sums(mix(rest + mix(skip)), more_blocks)
         return mix(hashes + self.lengths.astype(np.uint64))
 
@@ -133,7 +135,7 @@ class Words:
         return shingles.dictionary_encode().indices.to_numpy().astype(np.int64), counts
 
     def _shingles(self, values: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
-        """The words' values with zeros after each text, where shingles start in them, and counts."""
+        """The words' values with zeros after each text, the shingles' starts, and their counts."""
         offsets = offsets_of(self.counts + size)
         padded = np.zeros(offsets[-1] + size, values.dtype)
         padded[ranges(offsets[:-1], self.counts)] = values

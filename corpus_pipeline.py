@@ -42,7 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their weights; ``copy`` counts from 1."""
+    """Repeat or leave out documents until the sources have their weights."""
     return expand_copies(mix_sources(docs, SOURCE_WEIGHTS))
 
 

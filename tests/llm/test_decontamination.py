@@ -61,16 +61,25 @@ def test_copied_and_disguised_items_are_found_and_look_alikes_are_not(spark, ind
         (" ".join(sorted(items[28].split())), []),
         (" ".join(items[28].split()[:8]), []),
     ]
-    texts = [f"{prose(rng, rng.randrange(200))} {text} {prose(rng, rng.randrange(99))}" for text, _ in cases]
+    texts = [
+        f"{prose(rng, rng.randrange(200))} {text} {prose(rng, rng.randrange(99))}"
+        for text, _ in cases
+    ]
     benchmark = spark.createDataFrame(list(enumerate(items)), ITEMS)
     found = find_leaks(documents(spark, texts), benchmark, index_bytes=index_bytes)
-    assert by_id(found.selectExpr("doc_id", "leaks.item_id"), "item_id") == [ids for _, ids in cases]
+    assert by_id(
+        found.selectExpr("doc_id", "leaks.item_id"), "item_id"
+    ) == [ids for _, ids in cases]
 
 
 def test_question_and_answer_are_verified_separately(spark):
     question = "Which of the seven old harbours on the northern coast stays free of ice all year"
-    benchmark = spark.createDataFrame([(1, question, "Port Wend")], ["item_id", "question", "answer"])
-    found = find_leaks(documents(spark, [f"{question}? Port Wend!", f"{question}? No idea."]), benchmark)
+    benchmark = spark.createDataFrame(
+        [(1, question, "Port Wend")], ["item_id", "question", "answer"]
+    )
+    found = find_leaks(
+        documents(spark, [f"{question}? Port Wend!", f"{question}? No idea."]), benchmark
+    )
     overlaps = found.selectExpr("doc_id", "inline(leaks)")
     assert by_id(overlaps, "question_overlap", "answer_overlap") == [(1.0, 1.0), (1.0, 0.0)]
     assert split_item("Sure? Why? Because.") == ("Sure? Why? ", "Because.")
@@ -85,12 +94,16 @@ def test_the_sample_corpus_is_flagged_where_it_holds_an_item(sample):
 
 def test_odd_rows_on_both_sides(spark):
     item = "what is two plus two? four"
-    benchmark = spark.createDataFrame([(1, item), (1, item), (None, item), (2, None), (3, "one")], ITEMS)
+    benchmark = spark.createDataFrame(
+        [(1, item), (1, item), (None, item), (2, None), (3, "one")], ITEMS
+    )
     docs = documents(spark, [*corpora.ODD_TEXTS, item, item], [None] * (len(corpora.ODD_TEXTS) + 2))
     docs = corpora.with_clashing_columns(docs, "leaks", "contaminated")
     found = find_leaks(docs, benchmark).where("contaminated")
     assert values(found.select("leaks.item_id", "key")) == [([None, 1], "mine")] * 2
-    assert values(drop_contaminated(docs, benchmark)) == values(docs.where(f"NOT text <=> '{item}'"))
+    assert (
+        values(drop_contaminated(docs, benchmark)) == values(docs.where(f"NOT text <=> '{item}'"))
+    )
 
 
 def test_empty_tables(spark):

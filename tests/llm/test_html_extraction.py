@@ -17,9 +17,12 @@ from tests.support import values
 
 LONG = "The ferry left at dawn, and the harbour was quiet again by noon. " * 3
 OTHER = "I took that ferry last year, and I must say that the coffee was dreadful. " * 3
-STORY = f"<h1>Tides &amp; times</h1><p>{LONG}<p>It <b>re</b>turned<br>at\n dusk&#33;</p><p>{LONG}</p>"
+STORY = (
+    f"<h1>Tides &amp; times</h1><p>{LONG}<p>It <b>re</b>turned<br>at\n dusk&#33;</p><p>{LONG}</p>"
+)
 TEXT = f"Tides & times\n{LONG.strip()}\nIt returned at dusk!\n{LONG.strip()}"
 LINKS = '<a href="/">Home</a> | <a href="/news">News</a> | <a href="/shop">Shop</a>'
+COMMENT = f"<div><span>ann</span><p>{OTHER}</p></div>"
 LAYOUTS = [
     f"<header><h1>Coast News</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>"
     f"<section id='comments'><article><p>{OTHER}</p></article></section></main>"
@@ -27,12 +30,14 @@ LAYOUTS = [
     f"<div id='menu'>{LINKS}</div><div class='cookie-banner'>{OTHER}</div><div class='post'>{STORY}"
     f"<div class='ad'>Buy a boat today.</div></div><div class='comments'><p>{OTHER * 9}</p></div>",
     f"<table><tr><td>{LINKS}<td>{STORY}</table><div class='footer'><p>{OTHER}</p></div>",
-    f"<div class='x1'>{LINKS}</div><div class='x2'>{STORY}</div><div class='x3'>All rights reserved.</div>",
+    f"<div class='x1'>{LINKS}</div><div class='x2'>{STORY}</div>"
+    "<div class='x3'>All rights reserved.</div>",
     f"<article>{STORY}<form><p>Get our letter.</p><input></form><p hidden>{OTHER}</p>"
-    f"<aside>{OTHER}</aside><div class='comment-list'><div class='comment'>{OTHER}</div></div></article>",
+    f"<aside>{OTHER}</aside>"
+    f"<div class='comment-list'><div class='comment'>{OTHER}</div></div></article>",
     f"<title>Coast</title><style>p {{}}</style><script>'</p><p>no'</script><!-- <p>no -->{STORY}",
     f"<div>{LINKS}</div><div><div>{STORY}</div><div><h3>3 thoughts</h3>"
-    f"{f'<div><span>ann</span><p>{OTHER}</p></div>' * 3}</div></div>",
+    f"{COMMENT * 3}</div></div>",
     f"<main>{STORY}<section class='comments'><h2>Comments</h2><p>{OTHER * 8}</p></section></main>",
     f"<div>We use cookies.</div><article class='post tag-news comments-open'>{STORY}</article>",
 ]
@@ -50,8 +55,14 @@ def test_hand_written_layouts(model, layout):
 
 def test_held_out_pages(model):
     pages, wanted = zip(*composed_pages(300, seed=1))
-    pairs = [(set(text.split("\n")), set(blocks)) for text, blocks in zip(main_texts(pages, model), wanted)]
-    assert sum(len(got & blocks) for got, blocks in pairs) > 0.96 * sum(len(got | blocks) for got, blocks in pairs)
+    pairs = [
+        (set(text.split("\n")), set(blocks))
+        for text, blocks in zip(main_texts(pages, model), wanted)
+    ]
+    assert (
+        sum(len(got & blocks) for got, blocks in pairs)
+        > 0.96 * sum(len(got | blocks) for got, blocks in pairs)
+    )
 
 
 def test_decoding_finds_the_best_choice_without_contradictions():
@@ -59,28 +70,42 @@ def test_decoding_finds_the_best_choice_without_contradictions():
     choices = np.array(list(itertools.product([False, True], repeat=len(forest.parents))))
     consistent = choices[(choices <= choices[:, forest.parents]).all(axis=1)]
     for logits in np.random.default_rng(0).normal(size=(50, len(forest.parents))):
-        assert decode(forest, logits).tolist() == consistent[(consistent @ logits).argmax()].tolist()
+        assert (
+            decode(forest, logits).tolist() == consistent[(consistent @ logits).argmax()].tolist()
+        )
 
 
 def test_the_sample_pages_give_their_articles(sample):
     expected = []
     for row in corpora.table_rows(sample.path, "pages"):
         article = re.search("(?s)<article>(.*)</article>", row["html"])[1].replace("<br>", " ")
-        blocks = (html.unescape(re.sub("<.*?>", "", x)).split() for x in re.split("</?(?:p|h1)>", article))
+        blocks = (
+            html.unescape(re.sub("<.*?>", "", x)).split() for x in re.split("</?(?:p|h1)>", article)
+        )
         expected.append("\n".join(" ".join(words) for words in blocks if words))
-    texts = by_id(page_main_texts(sample.spark, sample.path), "text", "n_chars", id_column="page_id")
+    texts = by_id(
+        page_main_texts(sample.spark, sample.path), "text", "n_chars", id_column="page_id"
+    )
     assert texts == [(text, len(text)) for text in expected]
 
 
 def test_broken_markup_is_survived(model):
-    pages = ["<", "</p></div>", "<![if x]><a", "&#0;&#x110000;&#" + "9" * 5000, "<div>" * 5000 + "x"]
+    pages = [
+        "<",
+        "</p></div>",
+        "<![if x]><a",
+        "&#0;&#x110000;&#" + "9" * 5000,
+        "<div>" * 5000 + "x",
+    ]
     assert len(main_texts(pages, model)) == len(pages)
 
 
 def test_odd_rows_clashing_columns_and_an_empty_table(spark, model):
     long = f"<nav>{LINKS}</nav><article>{f'<p>{LONG}' * 5000}</article>"
     rows = [(1, None), (2, ""), (3, LAYOUTS[0]), (3, LAYOUTS[0]), (None, long)]
-    pages = corpora.with_clashing_columns(spark.createDataFrame(rows, "page_id long, html string"), "text")
+    pages = corpora.with_clashing_columns(
+        spark.createDataFrame(rows, "page_id long, html string"), "text"
+    )
     assert values(extract_main_text(pages, model), "page_id", "text") == [
         (None, "\n".join([LONG.strip()] * 5000)),
         (1, ""),

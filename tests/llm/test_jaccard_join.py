@@ -15,7 +15,7 @@ from tests.support import values
 
 
 def families(seed: int) -> list[str | None]:
-    """Near copies of all sizes, a crowd, a chain, shared boilerplate and a pair on the threshold."""
+    """Near copies of all sizes, a crowd, a chain, shared boilerplate and pairs on the threshold."""
     rng = random.Random(seed)
     texts = list(corpora.ODD_TEXTS)
     for length in [*range(3, 30), *range(30, 400, 23)]:

@@ -4,7 +4,13 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from clickhub.llm.mixing import cyclic_weights, expand_copies, mix_sources, named_weights, round_rates
+from clickhub.llm.mixing import (
+    cyclic_weights,
+    expand_copies,
+    mix_sources,
+    named_weights,
+    round_rates,
+)
 from clickhub.llm.queries import source_mix
 from tests.llm import corpora
 from tests.support import to_rows, values
@@ -59,7 +65,9 @@ def test_caps_odd_sources_and_reruns(spark):
     rows += [(-1, None, "void"), (-2, "", "void"), (None, "a b", "hot"), rows[0]]
     rows += [(-3, "w " * 40_000, "hot")]
     docs = corpora.with_clashing_columns(spark.createDataFrame(rows, SCHEMA), "size", "band", "lot")
-    first, again = (to_rows(mix_sources(docs.repartition(n), cyclic_weights([1, 2, 3]))) for n in (2, 5))
+    first, again = (
+        to_rows(mix_sources(docs.repartition(n), cyclic_weights([1, 2, 3]))) for n in (2, 5)
+    )
     assert len(first) == len(rows) and {row["band"] for row in first} == {"mine"}
     assert_meets_targets(first, 0.005)
     assert values(first, "doc_id", "copies") == values(again, "doc_id", "copies")
@@ -74,7 +82,10 @@ def test_tilting_keeps_the_share_of_long_documents(spark):
     mix = to_rows(expand_copies(mix_sources(docs, named_weights({"chat": 1, "books": 2}), 0.5)))
     assert per_source(mix, "size") == pytest.approx({"chat": 6700, "books": 13400}, rel=0.005)
     # One rate for each source would give long documents 63% of the words.
-    assert sum(row["size"] for row in mix if row["size"] == 100) / 20100 == pytest.approx(0.5, abs=0.03)
+    assert (
+        sum(row["size"] for row in mix if row["size"] == 100) / 20100
+        == pytest.approx(0.5, abs=0.03)
+    )
 
 
 def test_rounding_carries_errors_to_shorter_documents():

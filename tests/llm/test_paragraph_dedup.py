@@ -12,8 +12,12 @@ from tests.support import values
 
 
 def brute_force(texts: list[str | None], min_words: int = 25) -> list[str | None]:
-    lines = [(doc, line) for doc, text in enumerate(texts) for line in (text or "").splitlines(True)]
-    sets = [corpora.shingle_set(line if len(line.split()) >= min_words else "") for _, line in lines]
+    lines = [
+        (doc, line) for doc, text in enumerate(texts) for line in (text or "").splitlines(True)
+    ]
+    sets = [
+        corpora.shingle_set(line if len(line.split()) >= min_words else "") for _, line in lines
+    ]
     firsts = set(corpora.lowest_reachable(len(sets), corpora.similar_pairs(sets, 80)))
     cleaned = [text and "" for text in texts]
     for doc, line in (lines[number] for number in sorted(firsts)):
@@ -21,7 +25,9 @@ def brute_force(texts: list[str | None], min_words: int = 25) -> list[str | None
     return cleaned
 
 
-@pytest.mark.parametrize("threshold, recall", [(0.8, 0.999), (0.5, 0.99), (0.9, 0.9999), (1.0, 0.9)])
+@pytest.mark.parametrize(
+    "threshold, recall", [(0.8, 0.999), (0.5, 0.99), (0.9, 0.9999), (1.0, 0.9)]
+)
 def test_bands_are_tuned_to_the_recall(threshold, recall):
     bands, width = tune_bands(threshold, recall)
     assert 1 - (1 - threshold**width) ** bands >= recall
@@ -60,7 +66,9 @@ def test_a_passage_is_found_inside_different_paragraphs(spark):
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     line = prose(random.Random(3), 30)
     docs = documents(spark, [line, line, f"x\n{line}\ny", None, ""], [5, 5, None, 1, 2])
-    cleaned = remove_repeated_paragraphs(corpora.with_clashing_columns(docs, "paragraphs", "n_removed"))
+    cleaned = remove_repeated_paragraphs(
+        corpora.with_clashing_columns(docs, "paragraphs", "n_removed")
+    )
     assert values(cleaned, "doc_id", "text", "n_removed_paragraphs", "paragraphs") == [
         (None, "x\ny", 1, "mine"),
         (1, None, 0, "mine"),

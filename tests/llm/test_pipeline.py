@@ -47,10 +47,14 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
         for doc_id in gone:
             left.remove((doc_id,))
         assert docs.dtypes == columns and values(docs, "doc_id") == left
-    assert values(docs.where("doc_id = 102"), "text", "n_chars", "score") == [("own line", 8, "mine")]
+    assert values(
+        docs.where("doc_id = 102"), "text", "n_chars", "score"
+    ) == [("own line", 8, "mine")]
 
     mix = values(corpus_pipeline.mix(spark, docs, folder), "doc_id", "copy", "copies")
-    assert len(set(mix)) == len(mix) > 0 and all(1 <= copy <= copies <= 3 for _, copy, copies in mix)
+    assert (
+        len(set(mix)) == len(mix) > 0 and all(1 <= copy <= copies <= 3 for _, copy, copies in mix)
+    )
 
 
 def test_a_whole_run_on_empty_tables(spark, tmp_path):

@@ -17,8 +17,14 @@ from tests.llm import corpora
 from tests.llm.corpora import by_id, documents, prose
 from tests.support import values
 
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_PATTERNS = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+ASSIGNMENT = (
+    r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+)
+PLAIN_PATTERNS = [
+    ("assign", ASSIGNMENT, 2, 12),
+    ("access", "AKIA[A-Z0-9]+", 0, 18),
+    ("hex", "[0-9a-f]+", 0, 16),
+]
 
 
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
@@ -34,11 +40,16 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 @pytest.fixture(scope="module")
 def tagger(spark):
     rng = random.Random(0)
-    return train_secret_tagger(documents(spark, [prose(rng, 60) for _ in range(300)] + corpora.ODD_TEXTS))
+    return train_secret_tagger(
+        documents(spark, [prose(rng, 60) for _ in range(300)] + corpora.ODD_TEXTS)
+    )
 
 
 def spans_in(texts: list[str], tagger: ChainCrf) -> list[list[tuple]]:
-    return [[tuple(span.values()) for span in row] for row in find_secrets(pa.array(texts), tagger).to_pylist()]
+    return [
+        [tuple(span.values()) for span in row]
+        for row in find_secrets(pa.array(texts), tagger).to_pylist()
+    ]
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -46,12 +57,16 @@ def test_viterbi_and_marginals_equal_enumeration(seed):
     rng = np.random.default_rng(seed)
     lengths, moves = rng.integers(1, 7, size=30), rng.normal(size=(3, 3))
     moves[OUTSIDE, INSIDE] = -1e4
-    emissions = rng.normal(size=(lengths.sum(), 3)) * rng.choice([1, 20], (lengths.sum(), 1)) * [0, 1, 1]
+    emissions = (
+        rng.normal(size=(lengths.sum(), 3)) * rng.choice([1, 20], (lengths.sum(), 1)) * [0, 1, 1]
+    )
     best, marginals = [], []
     for scores in np.split(emissions, lengths.cumsum()[:-1]):
         paths = np.array(list(itertools.product(range(3), repeat=len(scores))))
         ended = np.pad(paths, [(0, 0), (1, 1)])
-        totals = scores[np.arange(len(scores)), paths].sum(1) + moves[ended[:, :-1], ended[:, 1:]].sum(1)
+        totals = (
+            scores[np.arange(len(scores)), paths].sum(1) + moves[ended[:, :-1], ended[:, 1:]].sum(1)
+        )
         best += paths[totals.argmax()].tolist()
         marginals += list(np.average(np.eye(3)[paths], 0, np.exp(totals - totals.max())))
     model = ChainCrf(np.zeros((1, 2)), moves)
@@ -62,8 +77,15 @@ def test_viterbi_and_marginals_equal_enumeration(seed):
 def test_the_tagger_finds_held_out_secrets_and_little_else(tagger):
     examples = planted_examples([prose(random.Random(1), 5000)], 1500, seed=1)
     found = spans_in([text for text, _ in examples], tagger)
-    caught = [span in [s[1:] for s in spans] for (_, own), spans in zip(examples, found) for span in own]
-    false = [span for (_, own), spans in zip(examples, found) for span in spans if not own and span[0] == "tagged"]
+    caught = [
+        span in [s[1:] for s in spans] for (_, own), spans in zip(examples, found) for span in own
+    ]
+    false = [
+        span
+        for (_, own), spans in zip(examples, found)
+        for span in spans
+        if not own and span[0] == "tagged"
+    ]
     assert np.mean(caught) > 0.95 and len(false) < 10
 
 
@@ -82,8 +104,23 @@ def test_the_tagger_adds_what_no_pattern_describes(tagger):
 
 def test_pattern_spans_equal_plain_regular_expressions(tagger):
     rng = random.Random(2)
-    parts = ["token", "API_KEY", "paſſwd", "Secret", "=", " : ", '"', "AKIA", "ABCDEFG", "0123abcd", "é😀", " "]
-    texts = ["".join(rng.choices(parts, [2, 1, 1, 1, 4, 1, 1, 2, 4, 6, 1, 1], k=40)) for _ in range(500)]
+    parts = [
+        "token",
+        "API_KEY",
+        "paſſwd",
+        "Secret",
+        "=",
+        " : ",
+        '"',
+        "AKIA",
+        "ABCDEFG",
+        "0123abcd",
+        "é😀",
+        " ",
+    ]
+    texts = [
+        "".join(rng.choices(parts, [2, 1, 1, 1, 4, 1, 1, 2, 4, 6, 1, 1], k=40)) for _ in range(500)
+    ]
     found = [[span for span in spans if span[0] != "tagged"] for spans in spans_in(texts, tagger)]
     assert found == [pattern_spans(text) for text in texts]
     assert {span[0] for spans in found for span in spans} == {"assign", "access", "hex"}
@@ -93,15 +130,27 @@ def test_the_sample_corpus(sample):
     expected = []
     for row in corpora.table_rows(sample.path, "documents"):
         listed = ",".join(":".join(map(str, span)) for span in pattern_spans(row["text"]))
-        expected.append((listed.count("assign"), listed.count("hex"), hashlib.sha256(listed.encode()).hexdigest()))
-    assert by_id(secret_spans(sample.spark, sample.path), "n_assign", "n_hex", "base_sha256") == expected
+        expected.append(
+            (
+                listed.count("assign"),
+                listed.count("hex"),
+                hashlib.sha256(listed.encode()).hexdigest(),
+            )
+        )
+    assert (
+        by_id(secret_spans(sample.spark, sample.path), "n_assign", "n_hex", "base_sha256")
+        == expected
+    )
 
 
 def test_odd_rows_and_clashing_columns(spark, tagger):
     long = "é " * 500_000 + "f" * 16
     docs = documents(spark, [*corpora.ODD_TEXTS, long, long], [None] * (len(corpora.ODD_TEXTS) + 2))
     scanned = scan_secrets(corpora.with_clashing_columns(docs, "secrets"), tagger)
-    assert values(scanned.selectExpr("inline(secrets)", "value")) == [("hex", 1_000_000, 1_000_016, "mine")] * 2
+    assert (
+        values(scanned.selectExpr("inline(secrets)", "value"))
+        == [("hex", 1_000_000, 1_000_016, "mine")] * 2
+    )
     assert spans_in([""], tagger) == [[]]
 
 

@@ -14,7 +14,9 @@ from tests.llm import corpora
 from tests.llm.corpora import by_id, documents, edited, prose
 from tests.support import values
 
-LANES = st.lists(st.sampled_from([b"\x00", b"a", b"b", b"ab", b"aab", b"\xff"]), max_size=40).map(b"".join)
+LANES = st.lists(
+    st.sampled_from([b"\x00", b"a", b"b", b"ab", b"aab", b"\xff"]), max_size=40
+).map(b"".join)
 
 
 def brute_force(texts: list[str | None], length: int) -> list[tuple[bytes, list[dict]]]:
@@ -47,13 +49,29 @@ def test_each_lane_gets_its_suffix_array(lanes):
 def test_removal_equals_brute_force(spark, length):
     rng = random.Random(length)
     passage, page, long = prose(rng, 30), prose(rng, 300), prose(rng, 15_000)
-    texts = [*corpora.ODD_TEXTS, "y" * 99, "y" * 100, "z" * 101, "ab" * 50 + "a", "cd" * 51, "😀" * 60]
-    texts += [f"{prose(rng, rng.randrange(9))} {passage} {prose(rng, rng.randrange(9))}" for _ in range(400)]
+    texts = [
+        *corpora.ODD_TEXTS,
+        "y" * 99,
+        "y" * 100,
+        "z" * 101,
+        "ab" * 50 + "a",
+        "cd" * 51,
+        "😀" * 60,
+    ]
+    texts += [
+        f"{prose(rng, rng.randrange(9))} {passage} {prose(rng, rng.randrange(9))}"
+        for _ in range(400)
+    ]
     texts += [edited(rng, page, rng.randrange(8)) for _ in range(40)] + [page] * 20
     texts += [long, edited(rng, long, 300), long[5000:5200] * 3, "w" * 200_000]
     for size in range(95, 106):
         shared = "".join(rng.choices("0123456789", k=size))
-        texts += [f"{prose(rng, 20)}<{shared}>", f"({shared}){prose(rng, 20)}", shared[:50], shared[50:]]
+        texts += [
+            f"{prose(rng, 20)}<{shared}>",
+            f"({shared}){prose(rng, 20)}",
+            shared[:50],
+            shared[50:],
+        ]
     rng.shuffle(texts)
     cleaned = remove_repeated_substrings(documents(spark, texts), length)
     assert by_id(cleaned, "kept", "removed_spans") == brute_force(texts, length)
@@ -63,7 +81,12 @@ def test_the_sample_corpus_equals_brute_force(sample):
     texts = [row["text"] for row in corpora.table_rows(sample.path, "documents")]
     digests = repeated_substring_removal(sample.spark, sample.path)
     assert by_id(digests, "n_bytes", "n_removed", "n_spans", "kept_sha256") == [
-        (len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            len(text.encode()),
+            len(text.encode()) - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for text, (kept, spans) in zip(texts, brute_force(texts, 100))
     ]
 

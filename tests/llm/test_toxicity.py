@@ -18,7 +18,9 @@ LABELS = "doc_id long, toxic int"
 def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     rng = np.random.default_rng(0)
     truth, accuracies = rng.random(40_000) < 0.3, [0.95, 0.9, 0.85, 0.8, 0.7]
-    votes = np.where((rng.random((len(truth), 5)) < accuracies) == truth[:, None], POSITIVE, NEGATIVE)
+    votes = np.where(
+        (rng.random((len(truth), 5)) < accuracies) == truth[:, None], POSITIVE, NEGATIVE
+    )
     votes[rng.random(votes.shape) < 0.2] = ABSTAIN
     echoes = np.where(rng.random((len(truth), 2)) < 0.95, votes[:, 4:], ABSTAIN)
     votes = np.hstack([votes, echoes])
@@ -43,11 +45,17 @@ def test_held_out_documents_are_classified_well(large_sample):
 
 def test_held_out_labels_have_no_effect(spark, tmp_path):
     rng = random.Random(1)
-    texts = [prose(rng, 60) + f" grok{prose(rng, 1)} grok{prose(rng, 1)}" * (n % 4 == 0) for n in range(200)]
+    texts = [
+        prose(rng, 60) + f" grok{prose(rng, 1)} grok{prose(rng, 1)}" * (n % 4 == 0)
+        for n in range(200)
+    ]
     docs = documents(spark, texts)
     labels = docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic")
     results = []
-    for name, toxic in (("true", labels.toxic), ("flipped", labels.toxic.bitwiseXOR(held_out().cast("int")))):
+    for name, toxic in (
+        ("true", labels.toxic),
+        ("flipped", labels.toxic.bitwiseXOR(held_out().cast("int"))),
+    ):
         docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
         labels.withColumn("toxic", toxic).write.parquet(f"{tmp_path}/{name}/labels.parquet")
         results.append(by_id(toxicity_scores(spark, f"{tmp_path}/{name}"), "score"))
@@ -62,7 +70,13 @@ def test_odd_rows_and_no_usable_labels(spark):
     docs = documents(spark, texts, [None, 1, 1, *range(3, len(texts))])
     docs = corpora.with_clashing_columns(docs, "score", "label", "toxic")
     labels = spark.createDataFrame([(None, 1), (3, None), (4, 0), (4, 1), (999, 1)], LABELS)
-    scored = values(score_toxicity(docs, train_toxicity_model(docs, labels)), "text", "predicted", "score", "label")
+    scored = values(
+        score_toxicity(docs, train_toxicity_model(docs, labels)),
+        "text",
+        "predicted",
+        "score",
+        "label",
+    )
     assert len(scored) == len(texts)
     for text, predicted, score, label in scored:
         assert (predicted, label) == (text in rude, "mine") and 0 <= score <= 1

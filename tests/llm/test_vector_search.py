@@ -41,10 +41,20 @@ def test_the_sample_embeddings_equal_brute_force(sample):
 
 
 def test_odd_vectors_repeated_ids_and_clashing_columns(spark):
-    usable = [(0, [1, 2]), (0, [1, 2]), (1, []), (2, [-3]), (3, [2**30 + 1, 1, 5]), (4, [2**30 + 3, 1])]
+    usable = [
+        (0, [1, 2]),
+        (0, [1, 2]),
+        (1, []),
+        (2, [-3]),
+        (3, [2**30 + 1, 1, 5]),
+        (4, [2**30 + 3, 1]),
+    ]
     rows = [*usable, (None, [9, 9]), (6, None), (8, [1, None]), (10, [2**40])]
     vectors = corpora.with_clashing_columns(spark.createDataFrame(rows, SCHEMA), "score", "rank")
-    assert values(top_inner_products(vectors, F.col("vec_id") % 2 == 0, 20)) == brute_force(usable, 2, 20)
+    assert (
+        values(top_inner_products(vectors, F.col("vec_id") % 2 == 0, 20))
+        == brute_force(usable, 2, 20)
+    )
 
 
 def test_components_that_are_not_finite_become_null(spark):
