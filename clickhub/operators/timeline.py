@@ -175,7 +175,9 @@ class Timeline:
         carries = [F.col(name).alias(f"{_CARRY}{name}") for name in names]
         # There is one row per slice, and slicing.MAX_CUTS bounds the number of slices.
         stored = F.broadcast(materialize(derived.select(slice_id.alias("_slice_id"), *carries)))
-        rows = self._rows.join(stored, F.when(F.col(IS_HOT), slice_id) == F.col("_slice_id"), "left")
+        rows = self._rows.join(
+            stored, F.when(F.col(IS_HOT), slice_id) == F.col("_slice_id"), "left"
+        )
         return replace(self, _rows=rows.drop("_slice_id"))
 
     def _window(self, *more_keys: str) -> WindowSpec:

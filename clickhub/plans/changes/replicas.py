@@ -86,7 +86,7 @@ class Replicas:
         return self._table_in(f"replica-{folder}")
 
     def apply(self, entries: DataFrame, subscription: Sequence[str] = SHOP_SUBSCRIPTION) -> None:
-        """Merge the entries into the replicas. A change is skipped only if its row has a newer one."""
+        """Merge the entries in. A change is skipped only if its row has had a newer one."""
         changes = identify_rows(subscribe_tables(first_deliveries(entries), subscription))
         changes = materialize(changes.drop("before_cols"))
         latest = last_changes(changes, ["row_id", *SOURCE_TABLE], "cols")
@@ -127,7 +127,10 @@ class Replicas:
         stored = table.read(like=changes).select(*_SOURCE)
         news = newer_than(changes, stored, ROW_ID)
         columns = _layout(types)
-        typed = [cell(name, "_cells").try_cast(kind).alias(stored_as) for name, stored_as, kind in columns]
+        typed = [
+            cell(name, "_cells").try_cast(kind).alias(stored_as)
+            for name, stored_as, kind in columns
+        ]
         if not set(_layout(known["types"])) <= set(columns):
             rows = stack(news, stored.join(news, ROW_ID, "left_anti"))
             table.replace(table.next_version(), rows.select("*", *typed), note)
@@ -167,7 +170,9 @@ def _layout(types: dict[str, list[str]]) -> list[tuple[str, str, str]]:
         while stored_as in sources:
             stored_as += "_"
         sources[stored_as] = name
-    return sorted((name, stored_as, _common_type(types[name])) for stored_as, name in sources.items())
+    return sorted(
+        (name, stored_as, _common_type(types[name])) for stored_as, name in sources.items()
+    )
 
 
 def _common_type(seen_types: list[str]) -> str:

@@ -27,7 +27,7 @@ class BatchLog:
         writer.parquet(self._path, mode="overwrite", partitionBy=["day", "batch"])
 
     def around(self, times: DataFrame, margin_ms: int, like: DataFrame) -> DataFrame:
-        """At least the events within the margin of any ``at`` in ``times``, shaped like ``like``."""
+        """At least the events near any ``at`` in ``times``, with the columns of ``like``."""
         low, high = F.col("at") - margin_ms, F.col("at") + margin_ms
         day = F.explode(F.sequence(period(low, _DAY_MS), period(high, _DAY_MS)))
         spans = times.withColumn("day", day).groupBy("day").agg(F.min(low), F.max(high)).collect()
@@ -35,4 +35,6 @@ class BatchLog:
         spans = sorted(span for span in spans if f"day={span.day}" in stored)
         reader = self._spark.read.schema(like.schema).option("recursiveFileLookup", True)
         events = reader.parquet(*[f"{self._path}/day={span.day}" for span in spans])
-        return events.where(F.col("at").between(spans[0][1], spans[-1][2]) if spans else F.lit(False))
+        return events.where(
+            F.col("at").between(spans[0][1], spans[-1][2]) if spans else F.lit(False)
+        )

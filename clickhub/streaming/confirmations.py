@@ -1,7 +1,7 @@
 """Match each web order with the view of its confirmation page.
 
 A watermarked stream-stream join would drop late lines and hold back unmatched orders. Instead both
-sides are appended to tables by day, and a micro-batch redoes the orders that its rows come close to.
+sides are appended to tables by day, and a micro-batch redoes the orders near its rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +50,9 @@ class OrderMatches:
 
     def read(self) -> DataFrame:
         """The web orders. Of an id that was deleted and inserted again, the first insert counts."""
-        firsts = self._matches.read().groupBy("order_id").agg(F.min_by(F.struct("*"), "position").alias("first"))
+        firsts = self._matches.read().groupBy("order_id").agg(
+            F.min_by(F.struct("*"), "position").alias("first")
+        )
         return firsts.select("first.*").where(is_given(F.col("guid"))).drop("position")
 
 

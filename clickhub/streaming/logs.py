@@ -123,7 +123,9 @@ class DistinctLines:
         is_behind = F.coalesce(F.col("ts") <= clock - _WATERMARK_SECONDS, F.lit(False))
         received, as_received = rows.where(~F.col("is_first")), ["seq", "received_at", "line"]
         tables = {
-            "lines": rows.where(F.col("is_first") & ~is_behind).select("line", "guid", "time_local"),
+            "lines": rows.where(F.col("is_first") & ~is_behind).select(
+                "line", "guid", "time_local"
+            ),
             "behind": received.where(is_on_time() & is_behind).select(*as_received),
             "not_on_time": received.where(~is_on_time()).select(*as_received),
         }
@@ -149,7 +151,9 @@ def dedup_log_stream(
     # The state holds digests in place of lines. A salted pass first spreads a flood of copies.
     firsts = (
         timed.where(is_on_time())
-        .select("line", "guid", "time_local", "ts", "seq", F.timestamp_seconds("ts").alias("event_at"))
+        .select(
+            "line", "guid", "time_local", "ts", "seq", F.timestamp_seconds("ts").alias("event_at")
+        )
         .withWatermark("event_at", f"{_WATERMARK_SECONDS} seconds")
         .withColumns({"digest": F.unhex(F.sha2("line", 256)), "salt": F.pmod("seq", _SALTS)})
         .dropDuplicates(["digest", "event_at", "salt"])

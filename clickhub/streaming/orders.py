@@ -71,7 +71,9 @@ def maintain_order_totals(
         this_batch.alias("arrived"),
     )
     changes = identify_rows(unseen_entries(read_change_feed(spark, source, pace), ORDERS))
-    states = changes.withColumn("state", state).groupBy("row_id").agg(F.collect_list("state").alias("states"))
+    states = changes.withColumn("state", state).groupBy("row_id").agg(
+        F.collect_list("state").alias("states")
+    )
     orders = states.select(
         F.array_max("states").alias("now"),
         F.array_max(F.filter("states", lambda past: past["arrived"] != this_batch)).alias("before"),
@@ -114,7 +116,7 @@ class UnpaidOrders:
         self.waiting = KeyedTable(spark, f"{path}/waiting", ["order_id"])
 
     def update(self, changed: DataFrame, batch: int) -> None:
-        """Take the orders that a micro-batch placed or paid. The clock is the latest of all these."""
+        """Take the orders that a micro-batch placed or paid. The latest such time is the clock."""
         latest = F.max(F.greatest("ordered_at", "paid_at"))
         clock = max(changed.agg(latest).first()[0] or 0, self.waiting.note().get("clock", 0))
         placed = changed.where(F.col("is_placed")).drop("is_placed")
@@ -146,7 +148,9 @@ def flag_unpaid_orders(
     An order leaves either table when a timely payment arrives, however late in the stream.
     """
     is_order = is_table(ORDERS)
-    placed = in_log_order(F.col("execute_time").alias("ordered_at"), cell("user_id").alias("user_id"))
+    placed = in_log_order(
+        F.col("execute_time").alias("ordered_at"), cell("user_id").alias("user_id")
+    )
     changes = identify_rows(unseen_entries(read_change_feed(spark, source, pace), ORDERS, PAYMENTS))
     orders = (
         changes.where(is_event("insert"))

@@ -31,13 +31,18 @@ def replicate_topics(
     message passes through the same aggregate under its own key, so each payload is decoded once.
     """
     messages, corrupt = consume(spark, source, pace), F.col("corrupt")
-    change = F.struct(*POSITION, *MESSAGE, "execute_time", "cols", is_event("delete").alias("deleted"))
+    change = F.struct(
+        *POSITION, *MESSAGE, "execute_time", "cols", is_event("delete").alias("deleted")
+    )
     newest = (
         decode_topic_messages(messages)
         .withColumn("row_id", cell("id"))
         .where(corrupt | is_event(*ROW_EVENTS) & F.col("row_id").isNotNull())
         .groupBy(*reversed(SOURCE_ROW), F.when(corrupt, F.struct(*MESSAGE)).alias("corrupt_id"))
-        .agg(F.max(change).alias("change"), F.max(F.when(corrupt, F.struct(*messages.columns))).alias("message"))
+        .agg(
+            F.max(change).alias("change"),
+            F.max(F.when(corrupt, F.struct(*messages.columns))).alias("message"),
+        )
     )
 
     def merge(changed: DataFrame, batch: int) -> None:

@@ -40,7 +40,9 @@ def test_search_equals_a_plain_one_on_a_sparse_random_graph(spark):
         steps = [(a, b) for a, b in sorted(links, reverse=True) if a in level and b not in expected]
         level = {b: (b, expected[a][1] + 1, a) for a, b in steps}
         expected |= level
-    found = breadth_first(spark.range(2).toDF("node"), spark.createDataFrame(links, ["source", "target"]))
+    found = breadth_first(
+        spark.range(2).toDF("node"), spark.createDataFrame(links, ["source", "target"])
+    )
     assert len(expected) > 100 and values(found) == sorted(expected.values())
 
 

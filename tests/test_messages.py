@@ -181,13 +181,19 @@ def test_numbers_stay_as_they_were_written(spark):
     written = ["12.50", "12345678.90", "1234567890123456789.01", "1e400", "-0", "-0.10E+2"]
     written += ['[1.10,{"x":"2.50 \\" 3.0","y":4.00}]', f"[{'1.0,' * 20_000}true]"]
     columns = ", ".join(f'"c{n}" : {text}' for n, text in enumerate(written))
+    note = "é 1.0" * 9000
     header = '"logfileName":"f","executeTime":7,"schemaName":"s","tableName":1.50,"eventType":"e"'
     bodies = [
-        (number, f'{{{header},"logfileOffset":{offset},"columns":{{{columns},"note":"{"é 1.0" * 9000}"}}}}')
+        (
+            number,
+            f'{{{header},"logfileOffset":{offset},"columns":{{{columns},"note":"{note}"}}}}',
+        )
         for number, offset in enumerate(["12", "12.0", "012", "12, 3: 4"])
     ]
-    accepted, *others = to_rows(typed_changes(spark.createDataFrame(bodies, ["n", "body"])).orderBy("n"))
-    assert [cell["col_value"] for cell in accepted["cols"]] == [*written, "é 1.0" * 9000]
+    accepted, *others = to_rows(
+        typed_changes(spark.createDataFrame(bodies, ["n", "body"])).orderBy("n")
+    )
+    assert [cell["col_value"] for cell in accepted["cols"]] == [*written, note]
     assert (accepted["logfile_offset"], accepted["table_name"]) == (12, "1.50")
     assert [row["reject_reason"] for row in others] == ["bad_number", "bad_json", "bad_json"]
 

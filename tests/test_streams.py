@@ -123,12 +123,17 @@ def test_deduplication_accounts_for_a_file_that_lands_out_of_order(spark, feed):
         at = NOON + timedelta(hours=hours)
         return {"seq": seq, "received_at": at, "line": log_line(at=3600 * hours)}
 
-    for part, rows in enumerate([[received(0, 9)], [received(1, 0), received(2, 9), received(3, 8)]]):
+    for part, rows in enumerate(
+        [[received(0, 9)], [received(1, 0), received(2, 9), received(3, 8)]]
+    ):
         feed.drop("access_log", part, rows)
         folders = (feed.source("access_log"), feed.output, feed.checkpoint)
         await_all(logs.dedup_log_stream(spark, *folders))
     written = logs.DistinctLines(spark, feed.output)
-    assert values(written.read(), "time_local") == [("2024-03-01 20:00:00",), ("2024-03-01 21:00:00",)]
+    assert values(written.read(), "time_local") == [
+        ("2024-03-01 20:00:00",),
+        ("2024-03-01 21:00:00",),
+    ]
     assert_same_rows(written.read("behind"), [received(1, 0)])
 
 
@@ -250,12 +255,16 @@ def test_waiting_orders_become_overdue_as_the_clock_moves_on(spark, feed):
         folders = (feed.source("change_entries"), feed.output, feed.checkpoint)
         await_all(orders.flag_unpaid_orders(spark, *folders))
         unpaid = orders.UnpaidOrders(spark, feed.output)
-        return [[row[0] for row in values(table.read())] for table in (unpaid.waiting, unpaid.overdue)]
+        return [
+            [row[0] for row in values(table.read())] for table in (unpaid.waiting, unpaid.overdue)
+        ]
 
     # An entry's offset is also its time in seconds.
     assert after(0, entry(1, "INSERT", "shop.orders", {"id": "a"}, {"id": "b"})) == [["a", "b"], []]
     assert after(1, entry(902, "INSERT", "shop.orders", {"id": "c"})) == [["c"], ["a", "b"]]
-    assert after(2, entry(901, "INSERT", "shop.payments", {"id": "1", "order_id": "a"})) == [["c"], ["b"]]
+    assert after(
+        2, entry(901, "INSERT", "shop.payments", {"id": "1", "order_id": "a"})
+    ) == [["c"], ["b"]]
 
 
 @pytest.mark.parametrize("name", ["totals", "unpaid", "confirmations"])

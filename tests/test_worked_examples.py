@@ -38,7 +38,14 @@ def test_stock_levels_include_where_the_day_opened(report):
     # A change from 8 to 3 was lost.
     feed += [stock(DAY + 1, "UPDATE", "b", 3, 5), stock(DAY + 2, "DELETE", "b", 5, 5)]
     levels = report("daily_stock_levels", change_entries=feed)
-    assert levels.columns[3:] == ["opening", "lowest", "highest", "closing", "units_in", "units_out"]
+    assert levels.columns[3:] == [
+        "opening",
+        "lowest",
+        "highest",
+        "closing",
+        "units_in",
+        "units_out",
+    ]
     assert values(levels) == [
         ("a", FIRST, 1, None, 100, 100, 100, 0, 0),
         ("a", SECOND, 1, 100, 40, 100, 40, 0, 60),
@@ -59,13 +66,17 @@ def test_abandoned_carts(report):
 
 def test_search_terms(report):
     lines = visit("a", 0, "/search?q=Hat", "/static/a.js", "/search?q=cap", "/item/1")
-    lines += visit("b", 0, "/search?page=2&q=hat") + visit("b", 7200, "/item/1", "/search?q=hat", "/")
+    lines += (
+        visit("b", 0, "/search?page=2&q=hat") + visit("b", 7200, "/item/1", "/search?q=hat", "/")
+    )
     terms = report("site_search_terms", access_log=collected(lines))
     assert values(terms) == [("cap", 1, 1, 1, 0, 0), ("hat", 3, 2, 0, 1, 1)]
 
 
 def test_arrival_delays(report):
-    lines = [log_line(at=-delay) for delay in (-5, 60, 61, 7201)] + ["short", log_line(at="no time")]
+    lines = (
+        [log_line(at=-delay) for delay in (-5, 60, 61, 7201)] + ["short", log_line(at="no time")]
+    )
     delays = report("log_arrival_delays", access_log=collected(lines))
     assert values(delays, "wait_seconds", "arrived", "lines", "completeness")[:5] == [
         (60, 2, 4, 0.5),
@@ -146,7 +157,9 @@ def test_funnel_stages_count_only_in_order_and_within_a_visit(report):
 
 def test_revenue_attribution(report):
     def order(at: int, order_id: str, guid: str | None, cents: str) -> dict:
-        return change(at, "INSERT", "shop.orders", {"id": order_id, "guid": guid, "amount_cents": cents})
+        return change(
+            at, "INSERT", "shop.orders", {"id": order_id, "guid": guid, "amount_cents": cents}
+        )
 
     lines = visit("a", -7 * DAY - 1, "/", referer='"https://old.example/"')
     lines += visit("a", -DAY, "/", "/cart", referer='"https://ads.example/x"') + visit("a", -9, "/")
@@ -184,8 +197,14 @@ def test_transactions(report):
 @pytest.mark.parametrize(
     "agent, expected",
     [
-        ("Mozilla/5.0 (Linux; Android 9; CUBOT X19) Chrome/99 Mobile", ("Chrome", "Android", "mobile")),
-        ("Mozilla/5.0 (X11; CrOS x86_64 14541.0.0) Chrome/120.0", ("Chrome", "ChromeOS", "desktop")),
+        (
+            "Mozilla/5.0 (Linux; Android 9; CUBOT X19) Chrome/99 Mobile",
+            ("Chrome", "Android", "mobile"),
+        ),
+        (
+            "Mozilla/5.0 (X11; CrOS x86_64 14541.0.0) Chrome/120.0",
+            ("Chrome", "ChromeOS", "desktop"),
+        ),
         ("Pricebot/2.1", ("Pricebot", "unknown", "robot")),
     ],
 )
