@@ -84,14 +84,11 @@ def _best_splits(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node of a level, the feature and the last bin of the left side."""
     cells = binned + nodes * _BINS
-    pull, weight = (
-        np.stack(
-            [np.bincount(row, amounts, width * _BINS).reshape(width, _BINS) for row in cells], 1
-        ).cumsum(2)
-        for amounts in (pulls, weights)
-    )
-    gains = (
-        pull**2 / (weight + _RIDGE)
-        + (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + _RIDGE)
-    )
+
+    def on_each_side(amounts: np.ndarray) -> np.ndarray:
+        histograms = [np.bincount(row, amounts, width * _BINS) for row in cells]
+        left = np.stack([histogram.reshape(width, _BINS) for histogram in histograms], 1).cumsum(2)
+        return np.stack([left, left[..., -1:] - left])
+
+    gains = (on_each_side(pulls) ** 2 / (on_each_side(weights) + _RIDGE)).sum(axis=0)
     return np.divmod(gains[..., :-1].reshape(width, -1).argmax(axis=1), _BINS - 1)

@@ -119,9 +119,7 @@ class ChainCrf:
         restarting = moves[:, INSIDE] - moves[OUTSIDE, BEGIN] + (moves[INSIDE] - moves[BEGIN]).max()
         next_loss = np.roll(emissions[:, INSIDE] - emissions[:, BEGIN], -1)
         begin, inside = (
-            emissions[:, tag] + entering[tag] + np.maximum(
-                leaving[tag], restarting[tag] + next_loss
-            )
+            np.maximum(leaving[tag], restarting[tag] + next_loss) + entering[tag] + emissions.T[tag]
             for tag in (BEGIN, INSIDE)
         )
         return np.maximum(begin, inside)
@@ -130,9 +128,8 @@ class ChainCrf:
 def _by_position(starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     """The first tokens of all sequences, then the second ones and so on, longest sequence first."""
     order = np.argsort(-lengths, kind="stable")
-    starts, alive = (
-        starts[order], np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-    )
+    alive = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
+    starts = starts[order]
     return [starts[:count] + position for position, count in enumerate(alive.tolist())]
 
 

@@ -151,9 +151,8 @@ class Forest:
         order = np.argsort(families, kind="stable")
         sizes = runs(families[order])[1]
         before, after, previous, following = np.empty((4, len(order)), np.int64)
-        before[order], previous[order], following[order] = (
-            ranges(0, sizes), np.roll(order, 1), np.roll(order, -1)
-        )
+        previous[order], following[order] = np.roll(order, 1), np.roll(order, -1)
+        before[order] = ranges(0, sizes)
         after[order] = sizes.repeat(sizes) - 1 - before[order]
         _, kinds, alike = np.unique(
             families * 32 + self.roles, return_inverse=True, return_counts=True
@@ -197,10 +196,8 @@ class _TreeBuilder(HTMLParser):
             self._end_run()
             while self._open[-1][0] in ("p", *_ENDS.get(tag, "").split()):
                 self._pop()
-        if tag in _UNREAD or attrs and tag not in _VOID and tag not in (
-            "html",
-            "body",
-        ) and _is_hidden(attrs):
+        can_hide = tag not in _VOID and tag not in ("html", "body")
+        if tag in _UNREAD or (attrs and can_hide and _is_hidden(attrs)):
             self._unread_tag, self._unread_open = tag, Counter([tag])
         elif tag in _ROLE_OF:
             self._add("", _ROLE_OF[tag], _hints(attrs) if attrs else 0, 0, 0)

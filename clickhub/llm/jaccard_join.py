@@ -25,7 +25,9 @@ from clickhub.llm import linking
 from clickhub.llm.arrays import mix, offsets_of, owners_of, ranges, sums
 from clickhub.llm.repeats import Postings, repeated_postings
 from clickhub.llm.tables import Keyed, Renamed, stored, total
+from clickhub.llm.tile_join import Cost
 from clickhub.llm.words import Words, as_sets, chunks, map_texts
+from clickhub.operators.frames import stack
 from clickhub.sources.scratch import materialize
 
 # Segments beyond those needed, which leave room to skip empty and common ones.
@@ -89,25 +91,18 @@ def jaccard_join(
     """
     scheme = Pigeonhole(linking.similarity_threshold(threshold), shingle_words)
     screened = _screen(Keyed.by(docs, id_column, text_column).rows, scheme)
-    texts = linking.distinct_texts(
-        screened.where("digest IS NOT NULL"), F.min("id").alias("text_id")
+    suspects = screened.where("digest IS NOT NULL")
+    texts = linking.distinct_texts(suspects, F.min("id").alias("text_id"))
+    names, ids = texts.select("node", "text_id"), F.array_sort(F.array("one_id", "other_id"))
+    links = (
+        linking.linked_pairs(texts, scheme, tile_bytes)
+        .join(names.toDF("one", "one_id"), "one")
+        .join(names.toDF("other", "other_id"), "other")
+        .select(ids[0].alias("left_id"), ids[1].alias("right_id"), "shared", "combined")
+        .withColumn("similarity", F.col("shared") / F.col("combined"))
     )
-    names = texts.select("node", "text_id")
-    links = linking.linked_pairs(texts, scheme, tile_bytes)
-    links = links.join(names.toDF("one", "a"), "one").join(names.toDF("other", "b"), "other")
     members = _join_suspects(screened, texts.select("digest", "text_id"))
-    return (
-        links.select(
-            F.least("a", "b").alias("left_id"),
-            F.when(
-                F.col("a").isNotNull() & F.col("b").isNotNull(), F.greatest("a", "b")
-            ).alias("right_id"),
-            "shared",
-            "combined",
-            (F.col("shared") / F.col("combined")).alias("similarity"),
-        ),
-        members.select(F.col("id").alias("doc_id"), F.coalesce("text_id", "id").alias("text_id")),
-    )
+    return links, members.select("id", F.coalesce("text_id", "id")).toDF("doc_id", "text_id")
 
 
 @dataclass(frozen=True)
@@ -179,7 +174,7 @@ class Subsets:
             np.concatenate([subsets, neighbours | 1]),
         )
 
-    def probes(self, cost: linking.Cost) -> tuple[np.ndarray, np.ndarray]:
+    def probes(self, cost: Cost) -> tuple[np.ndarray, np.ndarray]:
         """Lookups that meet each cut's quota at the least cost, chosen greedily."""
         rows, subsets, neighbours = self._keys()
         neighbour_rows = rows.repeat(self.sizes)
@@ -210,30 +205,23 @@ class Subsets:
 def _components(rows: DataFrame, scheme: Pigeonhole, tile_bytes: int) -> DataFrame:
     screened = _screen(rows, scheme)
     first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "key")).alias("first")
-    texts = linking.distinct_texts(
-        screened.where("digest IS NOT NULL"), first, F.count("*").alias("copies")
-    )
-    labels = linking.linked_components(texts, scheme, tile_bytes)
-    texts = texts.join(labels, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
+    suspects = screened.where("digest IS NOT NULL")
+    texts = linking.distinct_texts(suspects, first, F.count("*").alias("copies"))
+    texts = linking.with_components(texts, scheme, tile_bytes)
     groups = texts.groupBy("component").agg(
         F.min("first")["id"].alias("component_id"),
         F.min("first")["key"].alias("first_key"),
         F.sum("copies").alias("component_size"),
     )
-    members = _join_suspects(
-        screened, texts.select("digest", "component").join(materialize(groups), "component")
-    )
+    by_digest = texts.select("digest", "component").join(materialize(groups), "component")
+    members = _join_suspects(screened, by_digest)
     return members.select("key", "n_shingles", "component_id", "first_key", "component_size")
 
 
 def _join_suspects(screened: DataFrame, by_digest: DataFrame) -> DataFrame:
     """A left join on ``digest`` that keeps the many rows without one out of the shuffle."""
     rows = screened.drop("text", "seeds")
-    return rows.join(by_digest, "digest").unionByName(
-        rows.where("digest IS NULL"), allowMissingColumns=True
-    )
+    return stack(rows.join(by_digest, "digest"), rows.where("digest IS NULL"))
 
 
 @stored

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickhub.llm.arrays import owners_of, runs
-from clickhub.llm.words import Words, chunks
+from clickhub.llm.words import Words, small_batches
 
 Lexicon = Sequence[str]
 
@@ -27,6 +27,8 @@ _ENOUGH_MARKS = 2
 _MIN_PRECISION = 0.6
 # A term must add more marks than a single text can take.
 _MIN_GAIN = _ENOUGH_MARKS + 0.5
+# Terms are summed up over this much text before they are shuffled.
+_COUNTING_BYTES = 1 << 22
 
 
 class Terms:
@@ -75,7 +77,7 @@ class Terms:
 
 
 def mine_lexicons(examples: DataFrame) -> dict[str, Lexicon]:
-    """Short lists of terms that mark the positive ones among stored rows of ``text`` and ``label``.
+    """Short lists of terms that mark the positive rows of ``text_id``, ``text`` and ``label``.
 
     Labels may be probabilities. Spark counts every term in all examples. Of the most promising, a
     greedy set cover keeps those that mark texts which better ones don't; that leaves out words that
@@ -86,7 +88,7 @@ def mine_lexicons(examples: DataFrame) -> dict[str, Lexicon]:
     terms = candidates["term"].combine_chunks()
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[part] for whole in batches for part in chunks(whole["text"], 1 << 21)):
+        for batch in small_batches(batches, "text", _COUNTING_BYTES):
             for spelled, numbers, docs, strengths in Terms(batch["text"]).marks():
                 places = pc.index_in(spelled, terms).fill_null(-1).to_numpy()[numbers]
                 columns = [places, batch["text_id"].to_numpy()[docs], strengths]
@@ -94,7 +96,7 @@ def mine_lexicons(examples: DataFrame) -> dict[str, Lexicon]:
                     [c[places >= 0] for c in columns], ["term", "text_id", "strength"]
                 )
 
-    positives = examples.where("label > 0.5").select("text", F.xxhash64("text").alias("text_id"))
+    positives = examples.where("label > 0.5").select("text", "text_id")
     marks = positives.mapInArrow(locate, "term int, text_id long, strength double").toArrow()
     marks = marks.sort_by([("term", "ascending"), ("text_id", "ascending")])
     names, noise = terms.to_pylist(), candidates["noise"].to_numpy()
@@ -110,7 +112,7 @@ def _candidates(examples: DataFrame) -> pa.Table:
     """Precise terms by falling support, each with the weight of negative texts as its ``noise``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[part] for whole in batches for part in chunks(whole["text"], 1 << 22)):
+        for batch in small_batches(batches, "text", _COUNTING_BYTES):
             labels = batch["label"].to_numpy()
             for spelled, terms, docs, strengths in Terms(batch["text"]).marks():
                 # Whole thousandths add up to the same sum in any order.

@@ -12,58 +12,28 @@ members have nothing left to probe. No link between two components can be missed
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from typing import Protocol
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickhub.llm.arrays import bounded_slices, offsets_of, ranges, runs, sums
+from clickhub.llm.arrays import runs
 from clickhub.llm.repeats import Postings, repeated_postings
 from clickhub.llm.tables import stored, total
-from clickhub.llm.words import Words, as_sets, chunks
+from clickhub.llm.tile_join import LINKS, NODE_BITS, PostingLists, Scheme, join_tile
+from clickhub.llm.words import Words, chunks
 from clickhub.operators.frames import stack
 from clickhub.operators.graph import connected_components
 from clickhub.sources.scratch import materialize
 
-# For the rows of texts and the keys that they might probe, how many hits each probe would get.
-Cost = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
 TILE_BYTES = 1 << 18
 
 # A text counts as at least this large, which bounds the number of texts in a tile.
 _MIN_TEXT_BYTES = 256
-# Work on candidates is done in steps of this many array elements.
-_STEP = 1 << 18
-# A rank is the component's lowest node, below the binary logarithm of its size.
-_NODE_BITS = 56
-_LINKS = "one long, other long, shared long, combined long"
-
-
-class Signatures(Protocol):
-    """The signatures of some texts, as the numbers of their rows and 64-bit keys.
-
-    Of two similar texts, each probes a key that the other posts. Keys come in twins that differ
-    in the lowest bit. A text probes only the twins of its postings and the even ones themselves.
-    """
-
-    def postings(self) -> tuple[np.ndarray, np.ndarray]: ...
-
-    def probes(self, cost: Cost) -> tuple[np.ndarray, np.ndarray]: ...
-
-
-class Scheme(Protocol):
-    """What similar means, and how to sign texts so that similar ones meet."""
-
-    threshold: Fraction
-    shingle_words: int
-
-    def sign(self, words: Words) -> Signatures: ...
 
 
 def similarity_threshold(value: float) -> Fraction:
@@ -83,9 +53,9 @@ def seeds() -> Column:
     They steer the text to tiles, and have no effect on the result.
     """
     crowded = F.when(F.col("crowded"), F.col("fingerprint"))
-    return F.array(
-        F.min("fingerprint"), F.min(crowded), F.bitwise_not(F.max(crowded))
-    ).alias("seeds")
+    # The complement keeps the last two apart where a text has just one crowded fingerprint.
+    chosen = [F.min("fingerprint"), F.min(crowded), F.bitwise_not(F.max(crowded))]
+    return F.array(*chosen).alias("seeds")
 
 
 def distinct_texts(rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -101,12 +71,14 @@ def distinct_texts(rows: DataFrame, *aggregates: Column) -> DataFrame:
     )
 
 
-@stored
-def linked_components(texts: DataFrame, scheme: Scheme, tile_bytes: int = TILE_BYTES) -> DataFrame:
-    """Each ``node`` of :func:`distinct_texts` with the lowest node of its ``component``.
+def with_components(texts: DataFrame, scheme: Scheme, tile_bytes: int = TILE_BYTES) -> DataFrame:
+    """Add to :func:`distinct_texts` the lowest node of each one's ``component``."""
+    labelled = texts.join(_components(texts, scheme, tile_bytes), "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
 
-    That lowest node gets no row itself.
-    """
+
+@stored
+def _components(texts: DataFrame, scheme: Scheme, tile_bytes: int) -> DataFrame:
     tiling = _Tiling.of(texts, tile_bytes)
     texts = texts.select("node", "text", "weight", "seeds")
     known = _link_crowds(texts, scheme, tiling)
@@ -152,13 +124,13 @@ def _link_crowds(texts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFrame
     homes = F.explode(F.array_compact(F.slice("seeds", 2, 2))).alias("home")
     rows = tiling.place(texts.select("*", F.col("node").alias("rank"), homes))
     rows = rows.withColumns({"hosted": F.lit(True), "probing": F.lit(True)})
-    links = rows.groupBy("tile").applyInArrow(lambda tile: _join_tile(tile, scheme, True), _LINKS)
+    links = rows.groupBy("tile").applyInArrow(lambda tile: join_tile(tile, scheme, True), LINKS)
     return connected_components(materialize(links.select("one", "other")))
 
 
 def _ranked(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Add the ``rank`` of each text's known component, and a ``home`` that keeps it together."""
-    size_class = F.shiftleft(F.ceil(F.log2(F.count("*") + 1)), _NODE_BITS)
+    size_class = F.shiftleft(F.ceil(F.log2(F.count("*") + 1)), NODE_BITS)
     ranks = materialize(
         known.groupBy("component").agg((size_class + F.col("component")).alias("rank"))
     )
@@ -170,22 +142,19 @@ def _ranked(texts: DataFrame, known: DataFrame) -> DataFrame:
 
 @stored
 def _links(ranked: DataFrame, scheme: Scheme, tiling: _Tiling, spanning: bool) -> DataFrame:
-    hosts = tiling.place(ranked)
-    hosts = materialize(hosts.repartition("tile").sortWithinPartitions("tile"))
+    """Join every tile with its own texts and its visitors. A busy tile is copied to take them."""
+    hosts = materialize(tiling.place(ranked).repartition("tile").sortWithinPartitions("tile"))
     visitors = hosts.drop("tile").join(_visits(hosts, scheme, tiling), "node")
     busy = tiling.crowded(visitors, "tile", 1)
     every_shard = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1))
+    hosts = hosts.join(busy, "tile", "left").withColumn("shard", every_shard)
+    visitors = visitors.join(busy, "tile", "left").withColumn("shard", _shard("tile"))
     rows = stack(
-        hosts.join(busy, "tile", "left").select(
-            "*", every_shard.alias("shard"), F.lit(True).alias("hosted")
-        ),
-        visitors.join(busy, "tile", "left").withColumns(
-            {"shard": _shard("tile"), "hosted": F.lit(False)}
-        ),
+        hosts.withColumns({"hosted": F.lit(True), "probing": F.col("shard") == 0}),
+        visitors.withColumns({"hosted": F.lit(False), "probing": F.lit(True)}),
     )
-    rows = rows.withColumn("probing", ~F.col("hosted") | (F.col("shard") == 0))
     tiles = rows.groupBy("tile", "shard")
-    return tiles.applyInArrow(lambda tile: _join_tile(tile, scheme, spanning), _LINKS)
+    return tiles.applyInArrow(lambda tile: join_tile(tile, scheme, spanning), LINKS)
 
 
 @stored
@@ -194,7 +163,7 @@ def _visits(hosts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFrame:
 
     def plan(tile: pa.Table, known: pa.Table) -> pa.Table:
         found = [np.empty((4, 0), np.int64)]
-        lists = _Lists(*(known[name].to_numpy() for name in ("key", "length", "top_rank")))
+        lists = PostingLists(*(known[name].to_numpy() for name in ("key", "length", "top_rank")))
         for part in (tile[rows] for rows in chunks(tile["text"]) if len(known)):
             about = np.stack([part[name].to_numpy() for name in ("node", "rank", "tile")])
             rows, slots = lists.hits(scheme.sign(Words.between_spaces(part["text"])), about[1])
@@ -229,7 +198,7 @@ def _index_of_tiles(hosts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFr
             tile = batch.slice(start, length)
             for part in (tile[rows] for rows in chunks(tile["text"], 4 * TILE_BYTES)):
                 rows, keys = scheme.sign(Words.between_spaces(part["text"])).postings()
-                lists, _ = _Lists.index(rows, keys, part["rank"].to_numpy())
+                lists, _ = PostingLists.index(rows, keys, part["rank"].to_numpy())
                 keys = lists.keys.to_numpy()
                 payload = [keys & 1, keys, part["tile"][0].as_py(), lists.top_ranks]
                 yield Postings(keys.view(np.uint64), payload)
@@ -237,137 +206,3 @@ def _index_of_tiles(hosts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFr
     expected = tiling.tiles * tiling.tile_bytes // 4
     posted = repeated_postings(hosts, post, ["odd", "key", "tile", "top_rank"], expected)
     return posted.where("crowded OR first_odd = 0").select("key", "tile", "top_rank")
-
-
-class _Lists:
-    """For each key of an inverted index, the length of its list and the highest rank in it."""
-
-    def __init__(self, keys: np.ndarray, lengths: np.ndarray, top_ranks: np.ndarray):
-        self.keys, self.lengths, self.top_ranks = pd.Index(keys), lengths, top_ranks
-
-    @classmethod
-    def index(
-        cls, rows: np.ndarray, keys: np.ndarray, ranks: np.ndarray
-    ) -> tuple["_Lists", np.ndarray]:
-        """The lists of some postings, and the rows in them, one list after the other."""
-        order = np.argsort(keys)
-        rows, keys = rows[order], keys[order]
-        starts, lengths = runs(keys)
-        return cls(keys[starts], lengths, np.maximum.reduceat(ranks[rows], starts)), rows
-
-    def hits(self, signed: Signatures, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The cheapest sufficient probes that reach a higher rank: their rows and their lists."""
-
-        def lookup(rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            slots = self.keys.get_indexer(keys)
-            listed = np.flatnonzero(slots >= 0)
-            listed = listed[self.top_ranks[slots[listed]] > ranks[rows[listed]]]
-            return listed, slots[listed]
-
-        def cost(rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
-            costs = np.zeros(len(keys), np.int64)
-            listed, slots = lookup(rows, keys)
-            costs[listed] = self.lengths[slots]
-            return costs
-
-        rows, keys = signed.probes(cost)
-        listed, slots = lookup(rows, keys)
-        order = np.argsort(rows[listed], kind="stable")
-        return rows[listed[order]], slots[order]
-
-
-class _ShingleSets:
-    """The exact shingle sets of a tile's texts."""
-
-    def __init__(self, words: Words, shingle_words: int):
-        self._numbers, self.sizes = as_sets(*words.shingle_numbers(shingle_words))
-        self._offsets = offsets_of(self.sizes)
-        self._marked = np.zeros(len(self._numbers), bool)
-
-    def shared(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The size of each pair's intersection. Pairs with the same first text must be adjacent."""
-        counts = np.zeros(len(ones), np.int64)
-        for part in bounded_slices(self.sizes[others], _STEP):
-            sizes = self.sizes[others[part]]
-            numbers = self._numbers[ranges(self._offsets[others[part]], sizes)]
-            starts, _ = runs(ones[part])
-            bounds = [*offsets_of(sizes)[starts].tolist(), len(numbers)]
-            found = np.empty(len(numbers), bool)
-            for one, start, end in zip(ones[part][starts].tolist(), bounds, bounds[1:]):
-                own = self._numbers[self._offsets[one] : self._offsets[one + 1]]
-                self._marked[own] = True
-                found[start:end] = self._marked[numbers[start:end]]
-                self._marked[own] = False
-            counts[part] = sums(found, sizes)
-        return counts
-
-
-def _candidates(tile: pa.Table, signed: Signatures) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct pairs of a probing row and a hosted one of higher rank, in bounded steps."""
-    ranks, hosted, probing = (tile[name].to_numpy() for name in ("rank", "hosted", "probing"))
-    rows, keys = signed.postings()
-    lists, members = _Lists.index(rows[hosted[rows]], keys[hosted[rows]], ranks)
-    rows, slots = lists.hits(signed, np.where(probing, ranks, np.iinfo(np.int64).max))
-    list_starts, lengths = offsets_of(lists.lengths)[slots], lists.lengths[slots]
-    _, probes = runs(rows)
-    bounds = offsets_of(probes)
-    for texts in bounded_slices(sums(lengths, probes), _STEP):
-        part = slice(bounds[texts.start], bounds[texts.stop])
-        ones = rows[part].repeat(lengths[part])
-        others = members[ranges(list_starts[part], lengths[part])]
-        pairs = np.sort((ones * len(tile) + others)[ranks[others] > ranks[ones]])
-        yield np.divmod(pairs[runs(pairs)[0]], len(tile))
-
-
-def _join_tile(tile: pa.Table, scheme: Scheme, spanning: bool) -> pa.Table:
-    """The links of a tile, or if ``spanning``, only edges that connect the same nodes.
-
-    Then each text tries its candidates in growing waves, and skips those that it has been
-    connected with meanwhile.
-    """
-    words, nodes = Words.between_spaces(tile["text"]), tile["node"].to_numpy()
-    sets = _ShingleSets(words, scheme.shingle_words)
-    part, whole = scheme.threshold.as_integer_ratio()
-    labels = np.unique(tile["rank"].to_numpy(), return_inverse=True)[1]
-    links = [np.empty((4, 0), np.int64)]
-
-    def verify(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        shared = sets.shared(ones, others)
-        combined = sets.sizes[ones] + sets.sizes[others] - shared
-        return np.stack([ones, others, shared, combined])[:, whole * shared >= part * combined]
-
-    for ones, others in _candidates(tile, scheme.sign(words)):
-        sizes = np.stack([sets.sizes[ones], sets.sizes[others]])
-        waiting, wave = whole * sizes.min(axis=0) >= part * sizes.max(axis=0), 1
-        if not spanning:
-            found = verify(ones[waiting], others[waiting])
-            links.append(np.vstack([nodes[found[:2]], found[2:]]))
-            continue
-        while (waiting := waiting & (labels[ones] != labels[others])).any():
-            ones, others = ones[waiting], others[waiting]
-            waiting = ranges(0, runs(ones)[1]) >= wave
-            labels = _merged(labels, *verify(ones[~waiting], others[~waiting])[:2])
-            wave *= 4
-    if spanning:
-        links.append(_stars(tile["rank"].to_numpy() % (1 << _NODE_BITS), labels))
-    return pa.table(list(np.hstack(links)), ["one", "other", "shared", "combined"])
-
-
-def _merged(labels: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Labels after giving both rows of each pair the same one."""
-    while (labels[ones] != labels[others]).any():
-        ends = np.sort([labels[ones], labels[others]], axis=0)
-        parents = np.arange(len(labels))
-        np.minimum.at(parents, ends[1], ends[0])
-        while (parents[parents] != parents).any():
-            parents = parents[parents]
-        labels = parents[labels]
-    return labels
-
-
-def _stars(nodes: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """An edge from each node to the lowest one with its label, in the shape of links."""
-    lowest = np.full(len(labels), np.iinfo(np.int64).max)
-    np.minimum.at(lowest, labels, nodes)
-    edges = np.unique(np.stack([nodes, lowest[labels]])[:, nodes != lowest[labels]], axis=1)
-    return np.vstack([edges, np.zeros_like(edges)])

@@ -32,7 +32,8 @@ from clickhub.llm.arrays import (
 from clickhub.llm.repeats import Postings, repeated_postings
 from clickhub.llm.spans import cut_spans, spans_per_key
 from clickhub.llm.tables import Keyed, later_copies, stored, total
-from clickhub.llm.words import Words, chunks, flat_bytes
+from clickhub.llm.tile_join import Cost
+from clickhub.llm.words import Words, byte_slices, chunks, flat_bytes, small_batches
 from clickhub.sources.scratch import materialize
 
 
@@ -60,22 +61,16 @@ def remove_repeated_paragraphs(
     :class:`~clickhub.llm.tables.Keyed` says.
     """
     keyed = Keyed.by(docs, id_column, text_column)
-    scheme = Banding(
-        linking.similarity_threshold(threshold), shingle_words, *tune_bands(threshold, recall)
-    )
-    findings = _removals(
-        keyed.rows.select("key", "value"), scheme, max(min_words, 1), passage_words
-    )
-    rows = keyed.with_findings(findings).withColumn(
-        "cut", cut_spans(F.col("value"), F.col("spans"))
-    )
+    bands = tune_bands(threshold, recall)
+    scheme = Banding(linking.similarity_threshold(threshold), shingle_words, *bands)
+    texts = keyed.rows.select("key", "value")
+    rows = keyed.with_findings(_removals(texts, scheme, max(min_words, 1), passage_words))
+    n_removed = F.zeroifnull(F.octet_length("value") - F.octet_length("cut.kept"))
     return keyed.restore(
-        rows,
+        rows.withColumn("cut", cut_spans(F.col("value"), F.col("spans"))),
         F.when(F.col("value").isNotNull(), F.col("cut.kept").cast("string")),
-        n_removed_paragraphs=F.coalesce("paragraphs", F.lit(0)),
-        n_removed=F.coalesce(
-            F.octet_length("value") - F.octet_length("cut.kept"), F.lit(0)
-        ).cast("long"),
+        n_removed_paragraphs=F.zeroifnull("paragraphs"),
+        n_removed=n_removed.cast("long"),
         removed_spans=F.col("cut.spans"),
     )
 
@@ -123,7 +118,7 @@ class Bands:
         texts, bands = self.keys.shape
         return np.arange(texts).repeat(bands), self.keys.ravel().view(np.int64) & -2
 
-    def probes(self, cost: linking.Cost) -> tuple[np.ndarray, np.ndarray]:
+    def probes(self, cost: Cost) -> tuple[np.ndarray, np.ndarray]:
         return self.postings()
 
 
@@ -143,14 +138,9 @@ def _removals(
 @stored
 def _later_paragraphs(rows: DataFrame, scheme: Banding, min_words: int, words: int) -> DataFrame:
     colliding = _colliding_paragraphs(rows, scheme, min_words, words)
-    texts = linking.distinct_texts(colliding)
-    labels = texts.join(linking.linked_components(texts, scheme), "node", "left")
-    labels = materialize(
-        labels.select("digest", F.coalesce("component", "node").alias("component"))
-    )
-    clustered = materialize(
-        colliding.select("key", "start", "end", "digest").join(labels, "digest").drop("digest")
-    )
+    texts = linking.with_components(linking.distinct_texts(colliding), scheme)
+    clustered = colliding.join(texts.select("digest", "component"), "digest")
+    clustered = materialize(clustered.select("key", "start", "end", "component"))
     return later_copies(clustered, "component").select("key", "start", "end")
 
 
@@ -161,14 +151,12 @@ def _colliding_paragraphs(
     """The paragraphs that share a band with another, with their place and ``text``."""
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (whole[part] for whole in batches for part in chunks(whole["value"])):
-            raw, offsets = flat_bytes(batch["value"])
+        for batch in small_batches(batches, "value"):
             found = pa.RecordBatch.from_struct_array(batch["found"].flatten())
-            bases = offsets[pc.list_parent_indices(batch["found"]).to_numpy()]
-            starts, ends = ((found[name].to_numpy() + bases).tolist() for name in ("start", "end"))
-            yield found.append_column(
-                "text", pa.array([raw[a:b] for a, b in zip(starts, ends)], pa.string())
-            )
+            docs = pc.list_parent_indices(batch["found"]).to_numpy()
+            bounds = (found[name].to_numpy() for name in ("start", "end"))
+            texts = byte_slices(batch["value"], docs, *bounds)
+            yield found.append_column("text", texts.cast(pa.string()))
 
     found = rows.join(_collisions(rows, scheme, min_words, words).hint("shuffle_hash"), "key")
     paragraphs = found.mapInArrow(

@@ -11,6 +11,9 @@ Example = tuple[str, list[tuple[int, int]]]
 
 _HEX = "0123456789abcdef"
 _ALPHANUMERIC = string.ascii_letters + string.digits
+# How widespread services begin their credentials, and the names that these go by in code.
+_TOKEN_PREFIXES = ["ghp_", "gho_", "ghs_", "hf_", "npm_", "whsec_", "glpat-"]
+_KEY_PREFIXES = ["sk-", "sk-proj-", "sk_live_", "sk_test_", "rk_live_"]
 _SECRET_NAMES = """
     token secret api_key apiKey API_KEY access_token accessToken auth_token client_secret
     clientSecret SECRET_KEY secretKey private_key access_key credentials X-Api-Key AUTH TOKEN
@@ -66,18 +69,15 @@ class _Maker:
         rng = self._rng
         before, after = self._prose(rng.randrange(8)), self._prose(rng.randrange(6))
         head, secret, tail = self._secret() if rng.random() < 0.45 else (self._decoy(), "", "")
-        head, tail = (
-            before + rng.choice("  \n") + head,
-            tail + rng.choice([" ", " ", "\n", ". ", "!! "]) + after,
-        )
+        head = before + rng.choice("  \n") + head
+        tail += rng.choice([" ", " ", "\n", ". ", "!! "]) + after
         return head + secret + tail, [(len(head), len(head + secret))] if secret else []
 
     def _secret(self) -> tuple[str, str, str]:
         """The text before a secret, the secret and the text after it."""
         rng = self._rng
-        assignment, scheme = (
-            rng.choice(_ASSIGNMENTS), rng.choice(["postgres", "mysql", "redis", "https"])
-        )
+        assignment = rng.choice(_ASSIGNMENTS)
+        scheme = rng.choice(["postgres", "mysql", "redis", "https"])
         frame, make = rng.choice(
             [
                 ("{}", self._branded),
@@ -110,12 +110,8 @@ class _Maker:
         return choose(
             [
                 choose(["AKIA", "ASIA"]) + draw(string.ascii_uppercase + string.digits, 16),
-                choose(
-                    ["ghp_", "gho_", "ghs_", "hf_", "npm_", "whsec_", "glpat-"]
-                ) + draw(_ALPHANUMERIC, 20, 40),
-                choose(
-                    ["sk-", "sk-proj-", "sk_live_", "sk_test_", "rk_live_"]
-                ) + draw(_ALPHANUMERIC, 24, 48),
+                choose(_TOKEN_PREFIXES) + draw(_ALPHANUMERIC, 20, 40),
+                choose(_KEY_PREFIXES) + draw(_ALPHANUMERIC, 24, 48),
                 f"xox{choose('bp')}-{draw(string.digits, 10, 13)}-{draw(_ALPHANUMERIC, 24)}",
                 "AIza" + draw(_ALPHANUMERIC + "-_", 35),
                 ".".join(

@@ -45,10 +45,8 @@ def train_secret_tagger(
     text = F.col(text_column)
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - _SNIPPET_CHARS, F.lit(1))) + 1
     snippets = docs.select(F.substring(text, start, F.lit(_SNIPPET_CHARS)).alias("snippet"))
-    sample = snippets.orderBy(
-        F.xxhash64("snippet")
-    ).limit(examples).toArrow()["snippet"].to_pylist()
-    harmless = [snippet for snippet in sample if snippet and not re.search(r"\d", snippet)]
+    sample = snippets.orderBy(F.xxhash64("snippet")).limit(examples).toArrow()["snippet"]
+    harmless = [text for text in sample.to_pylist() if text and not re.search(r"\d", text)]
     return fit_secret_tagger(planted_examples(harmless, examples))
 
 
@@ -76,11 +74,9 @@ def scan_secrets(docs: DataFrame, tagger: ChainCrf, text_column: str = "text") -
     Returns every row; a column ``secrets`` is replaced. Null and empty texts have none.
     """
     table = Renamed.of(docs, text_column)
-    spans = "array<struct<kind:string,start:long,end:long>>"
-    return table.restore(
-        table.rows,
-        secrets=map_texts(lambda texts: find_secrets(texts, tagger), spans, F.col("value")),
-    )
+    schema = "array<struct<kind:string,start:long,end:long>>"
+    spans = map_texts(lambda texts: find_secrets(texts, tagger), schema, F.col("value"))
+    return table.restore(table.rows, secrets=spans)
 
 
 def find_secrets(texts: pa.Array, tagger: ChainCrf) -> pa.Array:

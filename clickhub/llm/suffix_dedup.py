@@ -36,7 +36,7 @@ from clickhub.llm.repeats import Postings, repeated_postings
 from clickhub.llm.spans import cut_spans, spans_per_key
 from clickhub.llm.suffix_array import same_prefix_as_previous, suffix_arrays
 from clickhub.llm.tables import Keyed, later_copies, stored, total
-from clickhub.llm.words import chunks, flat_bytes
+from clickhub.llm.words import byte_slices, chunks, flat_bytes, small_batches
 from clickhub.operators.frames import stack
 from clickhub.sources.scratch import materialize
 
@@ -45,6 +45,7 @@ _STRETCH_BYTES = 1024
 _PIECE_STRINGS = 2048
 # Shards are sorted together in lanes of about this size, and this much at a time.
 _LANE_BYTES = 1 << 12
+_CROWDED_LANE_BYTES = 1 << 15
 _BATCH_BYTES = 1 << 20
 _HASHING_BYTES = 1 << 16
 
@@ -94,15 +95,13 @@ def _repeated_spans(rows: DataFrame, length: int) -> DataFrame:
 @stored
 def _pieces(rows: DataFrame, length: int) -> DataFrame:
     """The stretches of text whose strings may repeat, each with its ``shard``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_cut_pieces(batch, length) for batch in small_batches(batches, "value"))
+
     found = rows.join(_repeated_minimizers(rows, length).hint("shuffle_hash"), "key")
-    found = found.select("key", F.col("value").cast("binary").alias("value"), "stretches")
-    pieces = found.mapInArrow(
-        lambda batches: (
-            _cut_pieces(batch[part], length) for batch in batches for part in chunks(batch["value"])
-        ),
-        "key long, start long, end long, crowded boolean, shard long, data binary",
-    )
-    return pieces.withColumn("digest", F.unhex(F.sha2("data", 256)))
+    schema = "key long, start long, end long, crowded boolean, shard long, data binary"
+    return found.mapInArrow(cut, schema).withColumn("digest", F.unhex(F.sha2("data", 256)))
 
 
 @stored
@@ -165,30 +164,26 @@ def _substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
 def _cut_pieces(batch: pa.RecordBatch, length: int) -> pa.RecordBatch:
     """Join neighbouring stretches that share a shard or are crowded, and add their text."""
     docs = pc.list_parent_indices(batch["stretches"]).to_numpy()
-    fields = [
-        field.to_numpy(zero_copy_only=False) for field in batch["stretches"].flatten().flatten()
-    ]
-    order = np.lexsort([fields[0], docs])
-    starts, strings, crowded, shards = (field[order] for field in fields)
-    firsts, _ = runs(docs, starts - offsets_of(strings)[:-1], crowded, np.where(crowded, 0, shards))
+    stretches = pa.Table.from_struct_array(batch["stretches"].flatten())
+    stretches = stretches.take(np.lexsort([stretches["start"].to_numpy(), docs]))
+    starts, strings, crowded, shards = (column.to_numpy() for column in stretches.columns)
+    gaps_so_far = starts - offsets_of(strings)[:-1]
+    firsts, _ = runs(docs, gaps_so_far, crowded, np.where(crowded, 0, shards))
     strings, shards = np.add.reduceat(strings, firsts), np.minimum.reduceat(shards, firsts)
+
     parts = -(-strings // _PIECE_STRINGS)
-    whole, skipped = owners_of(parts), ranges(0, parts) * _PIECE_STRINGS
-    docs, starts = docs[firsts][whole], starts[firsts][whole] + skipped
-    sizes = np.minimum(strings[whole] - skipped, _PIECE_STRINGS) + length - 1
-    raw, offsets = flat_bytes(batch["value"])
-    data = [
-        raw[at : at + size] for at, size in zip((offsets[docs] + starts).tolist(), sizes.tolist())
-    ]
-    columns = [
-        batch["key"].take(docs),
-        starts,
-        starts + sizes,
-        crowded[firsts][whole],
-        shards[whole],
-        data,
-    ]
-    return pa.record_batch(columns, ["key", "start", "end", "crowded", "shard", "data"])
+    joined, skipped = owners_of(parts), ranges(0, parts) * _PIECE_STRINGS
+    docs, starts = docs[firsts][joined], starts[firsts][joined] + skipped
+    ends = starts + np.minimum(strings[joined] - skipped, _PIECE_STRINGS) + length - 1
+    pieces = {
+        "key": batch["key"].take(docs),
+        "start": starts,
+        "end": ends,
+        "crowded": crowded[firsts][joined],
+        "shard": shards[joined],
+        "data": byte_slices(batch["value"], docs, starts, ends),
+    }
+    return pa.record_batch(pieces)
 
 
 def _sort_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -197,9 +192,11 @@ def _sort_shards(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     for batch in batches:
         columns = (batch[name].to_pylist() for name in ("key", "start", "crowded", "data", "shard"))
         for key, start, crowded, data, shard in zip(*columns):
-            if lane_bytes >= (
-                _LANE_BYTES if shard != previous else 8 * _LANE_BYTES if crowded else np.inf
-            ):
+            if shard == previous:
+                is_full = crowded and lane_bytes >= _CROWDED_LANE_BYTES
+            else:
+                is_full = lane_bytes >= _LANE_BYTES
+            if is_full:
                 if held_bytes >= _BATCH_BYTES:
                     yield _judge_lanes(lanes, length)
                     lanes, held_bytes = [], 0

@@ -105,22 +105,18 @@ def train_toxicity_model(
     Labels may be few or none. Those that are null, contradict each other or have no document are
     ignored, and documents with a null id count as unlabelled. A null text counts as empty.
     """
-    docs = docs.select(
-        F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text")
-    )
-    labels = labels.select(F.col(id_column).alias("id"), F.col("toxic").cast("double"))
+    table = Renamed.of(docs, text_column)
+    text = F.coalesce("value", F.lit(""))
+    # Copies of a text count once, so that no large group of them sways the model.
+    docs = table.rows.select(table.name_of(id_column), text, F.xxhash64(text))
+    docs = docs.toDF("id", "text", "text_id")
     with scratch_scope():
-        known = labels.groupBy("id").agg(F.avg("toxic").alias("label")).where("label IN (0, 1)")
-        known = materialize(
-            _by_text(docs).join(known, "id").groupBy("text_id").agg(F.avg("label").alias("label"))
-        )
+        known = _labels_of_texts(docs, labels.select(id_column, "toxic").toDF("id", "toxic"))
         mined = mine_lexicons(_examples(docs, known, max_examples))
         voters = Voters(SEED_LEXICONS | {f"mined_{name}": terms for name, terms in mined.items()})
 
-        votes = _by_text(docs).select("text_id", voters.pattern(F.col("text")).alias("pattern"))
-        votes = materialize(
-            votes.distinct().join(known.where("label IN (0, 1)"), "text_id", "left")
-        )
+        votes = docs.select("text_id", voters.pattern(F.col("text")).alias("pattern")).distinct()
+        votes = materialize(votes.join(known.where("label IN (0, 1)"), "text_id", "left"))
         label_model = _fit_label_model(votes, voters)
 
         @F.arrow_udf("double")
@@ -146,20 +142,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """The rows that score below 0.5, unchanged."""
-    return docs.where(model.score(F.col(text_column)) < 0.5)
+    table = Renamed.of(docs, text_column)
+    return table.restore(table.rows.where(model.score(F.col("value")) < 0.5))
 
 
-def _by_text(docs: DataFrame) -> DataFrame:
-    """Copies of a text count once, so that no large group of them sways the model."""
-    return docs.withColumn("text_id", F.xxhash64("text"))
+def _labels_of_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    by_id = labels.groupBy("id").agg(F.avg(F.col("toxic").cast("double")).alias("label"))
+    labelled = docs.join(by_id.where("label IN (0, 1)"), "id")
+    return materialize(labelled.groupBy("text_id").agg(F.avg("label").alias("label")))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """``text`` and ``label`` of at most ``limit`` texts, which also bounds the broadcast."""
-    chosen = F.broadcast(labels.orderBy("text_id").limit(limit))
-    return materialize(
-        _by_text(docs).join(chosen, "text_id").dropDuplicates(["text_id"]).select("text", "label")
-    )
+    chosen = docs.join(F.broadcast(labels.orderBy("text_id").limit(limit)), "text_id")
+    return materialize(chosen.dropDuplicates(["text_id"]).select("text_id", "text", "label"))
 
 
 def _fit_label_model(votes: DataFrame, voters: Voters) -> LabelModel:
@@ -174,14 +170,12 @@ def _pattern_matches(texts: pa.Array) -> np.ndarray:
     """Whether each text matches each pattern. One scan for all of them rules out most texts."""
 
     def matches(some: pa.Array, pattern: str) -> np.ndarray:
-        return pc.match_substring_regex(some, pattern).fill_null(False).to_numpy(
-            zero_copy_only=False
-        )
+        found = pc.match_substring_regex(some, pattern).fill_null(False)
+        return found.to_numpy(zero_copy_only=False)
 
+    any_pattern = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+    suspects = np.flatnonzero(matches(texts, any_pattern))
     found = np.zeros((len(texts), len(PATTERNS)), bool)
-    suspects = np.flatnonzero(
-        matches(texts, "|".join(f"(?:{pattern})" for pattern in PATTERNS.values()))
-    )
     for place, pattern in enumerate(PATTERNS.values() if len(suspects) else ()):
         found[suspects, place] = matches(texts.take(suspects), pattern)
     return found
@@ -206,22 +200,16 @@ def _fit_classifier(examples: DataFrame, lexicons: list[Lexicon]) -> np.ndarray:
     features = map_texts(
         lambda texts: pa.array(list(_features(texts, lexicons))), "array<double>", F.col("text")
     )
-    table = examples.select(
-        F.xxhash64("text").alias("order"), features.alias("features"), "label"
-    ).toArrow().sort_by("order")
-    start = np.zeros(_features(pa.array([""]), lexicons).shape[1])
+    table = examples.select("text_id", features.alias("features"), "label").toArrow()
+    table = table.sort_by("text_id")
+    weights = start = np.zeros(_features(pa.array([""]), lexicons).shape[1])
     start[:2] = -4, 8
-    rows, labels = (
-        pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(start)),
-        table["label"].to_numpy(),
-    )
-    weights = start
+    rows = pc.list_flatten(table["features"]).to_numpy().reshape(-1, len(start))
     for _ in range(100):
         scores = sigmoid(rows @ weights)
-        gradient = rows.T @ (scores - labels) + _RIDGE * (weights - start)
-        step = np.linalg.solve(
-            (rows.T * (scores * (1 - scores))) @ rows + _RIDGE * np.eye(len(start)), gradient
-        )
+        gradient = rows.T @ (scores - table["label"].to_numpy()) + _RIDGE * (weights - start)
+        hessian = (rows.T * (scores * (1 - scores))) @ rows + _RIDGE * np.eye(len(start))
+        step = np.linalg.solve(hessian, gradient)
         weights = weights - step / max(1.0, np.abs(step).sum() / 2)
         if np.abs(step).max() < 1e-8:
             break

@@ -61,51 +61,59 @@ def top_inner_products(
     own. A row takes no part if its id, its vector or a component is null, or if its squared length
     is above 2**62, where scores could overflow.
     """
-    rows = _with_lengths(
-        vectors.select(id_column, vector_column, is_query).toDF("vec_id", "vector", "asks")
-    )
+    named = vectors.select(id_column, vector_column, is_query).toDF("vec_id", "vector", "asks")
+    queries, items = _blocks_and_shards(_with_lengths(named), block_queries, shard_vectors)
+
+    unbounded = queries.withColumns({"shard": F.lit(0), "floor": F.lit(_NO_SCORE)})
+    first = materialize(_best(_search(unbounded, items, k), k))
+    floors = first.where(F.col("place") == k).select("key", F.col("score").alias("floor"))
+    rest = _search(_promising_visits(queries.join(floors, "key", "left"), items), items, k)
+
+    found = _best(first.drop("place").unionByName(rest), k)
+    return found.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
+
+
+def _blocks_and_shards(
+    rows: DataFrame, block_queries: int, shard_vectors: int
+) -> tuple[DataFrame, DataFrame]:
+    """The queries with their ``block``, and all rows with their ``shard``, longest first."""
     count, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
-    partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Both sides are cut until their pairs can keep all tasks busy.
-    spread = math.isqrt(4 * partitions)
+    # Both sides are cut at least until their pairs can keep all tasks busy.
+    spread = math.isqrt(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     blocks = max(spread, math.ceil(asking / block_queries))
-    by_length = rows.repartitionByRange(
-        max(spread, math.ceil(count / shard_vectors)), F.desc("length"), "key"
+    shards = max(spread, math.ceil(count / shard_vectors))
+    by_length = rows.drop("asks").repartitionByRange(shards, F.desc("length"), "key")
+    return (
+        rows.where("asks").withColumn("block", F.pmod(F.hash("key"), F.lit(blocks))),
+        materialize(by_length.withColumn("shard", F.spark_partition_id())),
     )
-    items = materialize(by_length.drop("asks").withColumn("shard", F.spark_partition_id()))
+
+
+def _promising_visits(queries: DataFrame, items: DataFrame) -> DataFrame:
+    """Each query with every later ``shard`` whose longest vector could reach its ``floor``."""
     shards = materialize(items.groupBy("shard").agg(F.max("length").alias("longest")))
-    queries = rows.where("asks").withColumn("block", F.pmod(F.hash("key"), F.lit(blocks)))
+    last = shards.agg(F.max("shard")).first()[0]
+    return (
+        queries.withColumn("floor", F.coalesce("floor", F.lit(_NO_SCORE)))
+        .withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(last or 1))))
+        .join(shards, "shard")
+        .where(F.col("length") * F.col("longest") * (1 + _MARGIN) >= F.col("floor"))
+    )
 
-    def search(visits: DataFrame) -> DataFrame:
-        needed = items.join(materialize(visits.select("shard", "block").distinct()), "shard")
-        tiles = visits.groupBy("shard", "block").cogroup(needed.groupBy("shard", "block"))
-        schema = "key long, query_id long, vec_id long, score long"
-        return tiles.applyInArrow(lambda asked, shard: search_shard(asked, shard, k), schema)
 
-    def best(found: DataFrame) -> DataFrame:
-        return top_per_group(found, ["key"], [F.desc("score"), "vec_id"], k)
+def _search(visits: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    needed = items.join(materialize(visits.select("shard", "block").distinct()), "shard")
+    tiles = visits.groupBy("shard", "block").cogroup(needed.groupBy("shard", "block"))
+    schema = "key long, query_id long, vec_id long, score long"
+    return tiles.applyInArrow(lambda asked, shard: _search_shard(asked, shard, k), schema)
 
-    first = materialize(
-        best(search(queries.withColumns({"shard": F.lit(0), "floor": F.lit(_NO_SCORE)})))
-    )
-    floors = first.where(F.col("place") == k).select("key", F.col("score").alias("floor"))
-    later_shards = F.explode(
-        F.sequence(F.lit(1), F.lit(shards.agg(F.max("shard")).first()[0] or 1))
-    )
-    visits = queries.join(
-        floors, "key", "left"
-    ).withColumn("shard", later_shards).join(shards, "shard")
-    visits = visits.withColumn("floor", F.coalesce("floor", F.lit(_NO_SCORE)))
-    rest = search(
-        visits.where(F.col("length") * F.col("longest") * (1 + _MARGIN) >= F.col("floor"))
-    )
-    return best(first.drop("place").unionByName(rest)).select(
-        "query_id", F.col("place").alias("rank"), "vec_id", "score"
-    )
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return top_per_group(found, ["key"], [F.desc("score"), "vec_id"], k)
 
 
 def _with_lengths(vectors: DataFrame) -> DataFrame:
-    """The rows that take part, as ``key``, ``id``, ``value``, ``asks`` and ``length``."""
+    """The rows that take part, as ``key``, ``id``, ``vector``, ``asks`` and ``length``."""
     keyed = Keyed.by(vectors.where("vec_id IS NOT NULL"), "vec_id", "vector")
     rows = evaluate_once(keyed.rows, "vector", F.col("value").cast("array<long>"))
     square = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + x.cast("double") * x)
@@ -115,7 +123,7 @@ def _with_lengths(vectors: DataFrame) -> DataFrame:
     )
 
 
-def search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
+def _search_shard(queries: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     """Each query's best ``k`` of a shard among the scores that reach its ``floor``."""
     shard = shard.sort_by([("length", "descending"), ("id", "ascending")])
     width = max(

@@ -37,6 +37,13 @@ def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
 
 
+def small_batches(
+    batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches cut into :func:`chunks` of their text column."""
+    return (batch[part] for batch in batches for part in chunks(batch[column], limit))
+
+
 def map_texts(function: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
     """A column computed from chunks of texts, which are the first of ``columns``."""
 
@@ -61,6 +68,15 @@ def flat_bytes(texts: pa.Array, terminator: bytes = b"") -> tuple[bytes, np.ndar
     return (ended.buffers()[2][: offsets[-1]].to_pybytes() if offsets[-1] else b""), offsets
 
 
+def byte_slices(
+    texts: pa.Array, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.Array:
+    """The bytes from each start to its end, in the text of its row."""
+    raw, offsets = flat_bytes(texts)
+    bounds = zip((offsets[rows] + starts).tolist(), (offsets[rows] + ends).tolist())
+    return pa.array([raw[start:end] for start, end in bounds], pa.binary())
+
+
 def strings_of(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """An Arrow array of the strings whose UTF-8 bytes follow one another in ``data``."""
     buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(data)]
