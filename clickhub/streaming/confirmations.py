@@ -50,9 +50,8 @@ class OrderMatches:
 
     def read(self) -> DataFrame:
         """The web orders. Of an id that was deleted and inserted again, the first insert counts."""
-        firsts = self._matches.read().groupBy("order_id").agg(
-            F.min_by(F.struct("*"), "position").alias("first")
-        )
+        first = F.min_by(F.struct("*"), "position").alias("first")
+        firsts = self._matches.read().groupBy("order_id").agg(first)
         return firsts.select("first.*").where(is_given(F.col("guid"))).drop("position")
 
 

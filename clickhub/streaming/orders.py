@@ -71,9 +71,8 @@ def maintain_order_totals(
         this_batch.alias("arrived"),
     )
     changes = identify_rows(unseen_entries(read_change_feed(spark, source, pace), ORDERS))
-    states = changes.withColumn("state", state).groupBy("row_id").agg(
-        F.collect_list("state").alias("states")
-    )
+    by_order = changes.withColumn("state", state).groupBy("row_id")
+    states = by_order.agg(F.collect_list("state").alias("states"))
     orders = states.select(
         F.array_max("states").alias("now"),
         F.array_max(F.filter("states", lambda past: past["arrived"] != this_batch)).alias("before"),
