@@ -20,6 +20,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        # Each of the many tiny state stores would otherwise reserve megabytes of disk.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         # No result may depend on the session's zone, so the tests run in one with daylight saving.
         "spark.sql.session.timeZone": "America/New_York",
     }
