@@ -112,8 +112,8 @@ def _as_items(benchmark: DataFrame) -> DataFrame:
 
 
 def _search(items: DataFrame, rule: LeakRule, text: Column) -> Column:
-    index = items.sparkSession.sparkContext.broadcast(ItemIndex(items.collect(), rule))
-    return map_texts(lambda texts: index.value.leaks(texts), _LEAKS, text)
+    """Spark broadcasts the index with the function, so executors needn't import its class."""
+    return map_texts(ItemIndex(items.collect(), rule).leaks, _LEAKS, text)
 
 
 def split_item(text: str) -> tuple[str, str]:
