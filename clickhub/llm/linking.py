@@ -48,14 +48,18 @@ def text_digest(text: Column) -> Column:
 
 
 def seeds() -> Column:
-    """Sums up a text's repeated postings in three fingerprints: any one, and two crowded ones.
+    """Of a text's repeated fingerprints, a ``rare`` one and the ``low`` and ``high`` crowded one.
 
     They steer the text to tiles, and have no effect on the result.
     """
+    rare = F.when(~F.col("crowded"), F.col("fingerprint"))
     crowded = F.when(F.col("crowded"), F.col("fingerprint"))
-    # The complement keeps the last two apart where a text has just one crowded fingerprint.
-    chosen = [F.min("fingerprint"), F.min(crowded), F.bitwise_not(F.max(crowded))]
-    return F.array(*chosen).alias("seeds")
+    return F.struct(
+        F.min(rare).alias("rare"),
+        F.min(crowded).alias("low"),
+        # The complement keeps the two apart where a text has just one crowded fingerprint.
+        F.bitwise_not(F.max(crowded)).alias("high"),
+    ).alias("seeds")
 
 
 def distinct_texts(rows: DataFrame, *aggregates: Column) -> DataFrame:
@@ -88,7 +92,7 @@ def _components(texts: DataFrame, scheme: Scheme, tile_bytes: int) -> DataFrame:
 
 def linked_pairs(texts: DataFrame, scheme: Scheme, tile_bytes: int = TILE_BYTES) -> DataFrame:
     """Each link once: ``one``, ``other``, and their ``shared`` and ``combined`` shingles."""
-    ranked = texts.withColumns({"rank": F.col("node"), "home": F.get("seeds", 0)})
+    ranked = texts.withColumn("rank", F.col("node"))
     return _links(ranked, scheme, _Tiling.of(texts, tile_bytes), spanning=False)
 
 
@@ -110,18 +114,31 @@ class _Tiling:
     def place(self, rows: DataFrame) -> DataFrame:
         """Add the ``tile`` of each row's ``home``, or of its shard of a large one."""
         rows = rows.join(self.crowded(rows, "home", 1 / 2), "home", "left")
-        tile = F.pmod(F.xxhash64("home", _shard("home")), F.lit(self.tiles))
+        shard = _shard("home", F.coalesce("seeds.rare", "node"))
+        tile = F.pmod(F.xxhash64("home", shard), F.lit(self.tiles))
         return rows.select(tile.alias("tile"), "node", "rank", "weight", "text")
 
 
-def _shard(group: str) -> Column:
-    return F.pmod(F.xxhash64("node", group), F.coalesce("shards", F.lit(1)))
+def _shard(group: str, member: Column) -> Column:
+    return F.pmod(F.xxhash64(member, group), F.coalesce("shards", F.lit(1)))
+
+
+def _with_homes(texts: DataFrame) -> DataFrame:
+    """Add a ``home`` that most texts of a crowd share, so that they fill few tiles to be visited.
+
+    They hold different ones of the crowd's fingerprints. The least that occurs together with a
+    text's own is mostly the same for all.
+    """
+    texts = texts.withColumn("seed", F.coalesce("seeds.high", "seeds.rare", "node"))
+    in_crowds = texts.where("seeds.low IS NOT NULL").groupBy("seed")
+    crowds = materialize(in_crowds.agg(F.min("seeds.low").alias("crowd")))
+    return texts.join(crowds, "seed", "left").withColumn("home", F.coalesce("crowd", "seed"))
 
 
 @stored
 def _link_crowds(texts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFrame:
     """Components from links inside tiles. Each text is in two, which ties the tiles together."""
-    homes = F.explode(F.array_compact(F.slice("seeds", 2, 2))).alias("home")
+    homes = F.explode(F.array_compact(F.array("seeds.low", "seeds.high"))).alias("home")
     rows = tiling.place(texts.select("*", F.col("node").alias("rank"), homes))
     rows = rows.withColumns({"hosted": F.lit(True), "probing": F.lit(True)})
     links = rows.groupBy("tile").applyInArrow(lambda tile: join_tile(tile, scheme, True), LINKS)
@@ -129,26 +146,27 @@ def _link_crowds(texts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFrame
 
 
 def _ranked(texts: DataFrame, known: DataFrame) -> DataFrame:
-    """Add the ``rank`` of each text's known component, and a ``home`` that keeps it together."""
+    """Add the ``rank`` of each text's known component: first its size class, then its node."""
     size_class = F.shiftleft(F.ceil(F.log2(F.count("*") + 1)), NODE_BITS)
     ranks = materialize(
         known.groupBy("component").agg((size_class + F.col("component")).alias("rank"))
     )
     members = known.join(ranks, "component").select("node", "rank").union(ranks)
-    return texts.join(members, "node", "left").withColumns(
-        {"rank": F.coalesce("rank", "node"), "home": F.coalesce("rank", F.get("seeds", 0))}
-    )
+    return texts.join(members, "node", "left").withColumn("rank", F.coalesce("rank", "node"))
 
 
 @stored
 def _links(ranked: DataFrame, scheme: Scheme, tiling: _Tiling, spanning: bool) -> DataFrame:
     """Join every tile with its own texts and its visitors. A busy tile is copied to take them."""
-    hosts = materialize(tiling.place(ranked).repartition("tile").sortWithinPartitions("tile"))
-    visitors = hosts.drop("tile").join(_visits(hosts, scheme, tiling), "node")
-    busy = tiling.crowded(visitors, "tile", 1)
+    hosts = tiling.place(_with_homes(ranked))
+    hosts = materialize(hosts.repartition("tile").sortWithinPartitions("tile"))
+    visits = _visits(hosts, scheme, tiling)
+    visitors = hosts.select("node", "rank", "text").join(visits, "node")
+    busy = tiling.crowded(visits, "tile", 1)
     every_shard = F.explode(F.sequence(F.lit(0), F.coalesce("shards", F.lit(1)) - 1))
     hosts = hosts.join(busy, "tile", "left").withColumn("shard", every_shard)
-    visitors = visitors.join(busy, "tile", "left").withColumn("shard", _shard("tile"))
+    own_shard = _shard("tile", F.col("node"))
+    visitors = visitors.join(busy, "tile", "left").withColumn("shard", own_shard)
     rows = stack(
         hosts.withColumns({"hosted": F.lit(True), "probing": F.col("shard") == 0}),
         visitors.withColumns({"hosted": F.lit(False), "probing": F.lit(True)}),
@@ -159,18 +177,18 @@ def _links(ranked: DataFrame, scheme: Scheme, tiling: _Tiling, spanning: bool) -
 
 @stored
 def _visits(hosts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFrame:
-    """Each ``node`` with every other ``tile`` in which one of its probes hits a higher rank."""
+    """Each ``node`` and ``weight``, with every other ``tile`` where a probe hits a higher rank."""
 
     def plan(tile: pa.Table, known: pa.Table) -> pa.Table:
-        found = [np.empty((4, 0), np.int64)]
+        found = [np.empty((5, 0), np.int64)]
         lists = PostingLists(*(known[name].to_numpy() for name in ("key", "length", "top_rank")))
         for part in (tile[rows] for rows in chunks(tile["text"]) if len(known)):
-            about = np.stack([part[name].to_numpy() for name in ("node", "rank", "tile")])
+            about = np.stack([part[name].to_numpy() for name in ("node", "rank", "weight", "tile")])
             rows, slots = lists.hits(scheme.sign(Words.between_spaces(part["text"])), about[1])
             found.append(np.vstack([about[:, rows], lists.keys[slots]]))
-        probes = pa.table(list(np.hstack(found)), ["node", "rank", "origin", "key"])
+        probes = pa.table(list(np.hstack(found)), ["node", "rank", "weight", "origin", "key"])
         by_key = probes.group_by(["origin", "key"], use_threads=False)
-        return by_key.aggregate([("node", "list"), ("rank", "list")])
+        return by_key.aggregate([("node", "list"), ("rank", "list"), ("weight", "list")])
 
     index = _index_of_tiles(hosts, scheme, tiling)
     twins = F.shiftright("key", 1).alias("twins")
@@ -180,13 +198,13 @@ def _visits(hosts: DataFrame, scheme: Scheme, tiling: _Tiling) -> DataFrame:
     known = index.select(twins, "tile").join(materialize(lists), "twins")
     tiles = hosts.groupBy("tile").cogroup(known.repartition("tile").distinct().groupBy("tile"))
     # A tile's texts look up each key together, so the join makes no row for a single probe.
-    probes = tiles.applyInArrow(
-        plan, "origin long, key long, node_list array<long>, rank_list array<long>"
-    )
-    lower = F.filter("node_list", lambda _, place: F.get("rank_list", place) < F.col("top_rank"))
-    hits = probes.join(index, "key").where("tile != origin").groupBy("origin", "tile")
-    travelling = hits.agg(F.array_distinct(F.flatten(F.collect_list(lower))).alias("nodes"))
-    return travelling.select(F.explode("nodes").alias("node"), "tile")
+    about = ["node_list", "rank_list", "weight_list"]
+    schema = ", ".join(["origin long, key long", *(f"{name} array<long>" for name in about)])
+    hits = tiles.applyInArrow(plan, schema).join(index, "key").where("tile != origin")
+    lower = F.filter(F.arrays_zip(*about), lambda text: text["rank_list"] < F.col("top_rank"))
+    texts = F.array_distinct(F.flatten(F.collect_list(lower))).alias("texts")
+    travelling = hits.groupBy("origin", "tile").agg(texts)
+    return travelling.select("tile", F.inline("texts").alias("node", "rank", "weight")).drop("rank")
 
 
 @stored

@@ -159,9 +159,8 @@ def _colliding_paragraphs(
             yield found.append_column("text", texts.cast(pa.string()))
 
     found = rows.join(_collisions(rows, scheme, min_words, words).hint("shuffle_hash"), "key")
-    paragraphs = found.mapInArrow(
-        fetch, "key long, start long, end long, seeds array<long>, text string"
-    )
+    places = found.schema["found"].dataType.elementType.toDDL()
+    paragraphs = found.mapInArrow(fetch, f"{places}, text string")
     return paragraphs.withColumn("digest", linking.text_digest(F.col("text")))
 
 
