@@ -16,7 +16,7 @@ from clickhub.llm.arrays import ranges
 from clickhub.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf
 from clickhub.llm.secret_examples import Example, planted_examples
 from clickhub.llm.secret_features import Tokens
-from clickhub.llm.tables import Renamed
+from clickhub.llm.tables import Renamed, hash_sample
 from clickhub.llm.words import map_texts
 
 # Per kind: a pattern whose last group is the secret, and the least length of that secret.
@@ -45,7 +45,8 @@ def train_secret_tagger(
     text = F.col(text_column)
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - _SNIPPET_CHARS, F.lit(1))) + 1
     snippets = docs.select(F.substring(text, start, F.lit(_SNIPPET_CHARS)).alias("snippet"))
-    sample = snippets.orderBy(F.xxhash64("snippet")).limit(examples).toArrow()["snippet"]
+    hashed = snippets.withColumn("hash", F.xxhash64("snippet"))
+    sample = hash_sample(hashed, "hash", examples).toArrow()["snippet"]
     harmless = [text for text in sample.to_pylist() if text and not re.search(r"\d", text)]
     return fit_secret_tagger(planted_examples(harmless, examples))
 

@@ -39,6 +39,16 @@ def total(rows: DataFrame, amount: Column | str) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
+def hash_sample(rows: DataFrame, column: str, limit: int) -> DataFrame:
+    """At most ``limit`` distinct rows: those with the least values of a 64-bit hash column.
+
+    The rows are thinned out first, or every task would send ``limit`` of its own to the last one.
+    """
+    share = 2 * limit / max(rows.count(), 1)
+    thinned = rows.where(F.col(column) / 2.0**64 + 0.5 <= share)
+    return thinned.distinct().orderBy(column).limit(limit)
+
+
 def later_copies(rows: DataFrame, content: str) -> DataFrame:
     """Of stored rows with equal ``content``, all but the one with the least ``key`` and ``start``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickhub.llm.label_model import ABSTAIN, NEGATIVE, POSITIVE, UNLABELLED, LabelModel, sigmoid
 from clickhub.llm.lexicons import Lexicon, Terms, mine_lexicons
-from clickhub.llm.tables import Renamed
+from clickhub.llm.tables import Renamed, hash_sample
 from clickhub.llm.words import map_texts
 from clickhub.sources.scratch import materialize, scratch_scope
 
@@ -154,7 +154,7 @@ def _labels_of_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """``text`` and ``label`` of at most ``limit`` texts, which also bounds the broadcast."""
-    chosen = docs.join(F.broadcast(labels.orderBy("text_id").limit(limit)), "text_id")
+    chosen = docs.join(F.broadcast(hash_sample(labels, "text_id", limit)), "text_id")
     return materialize(chosen.dropDuplicates(["text_id"]).select("text_id", "text", "label"))
 
 
