@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickhub.llm.arrays import owners_of, runs
+from clickhub.llm.tables import total
 from clickhub.llm.words import Words, small_batches
 
 Lexicon = Sequence[str]
@@ -27,6 +28,10 @@ _ENOUGH_MARKS = 2
 _MIN_PRECISION = 0.6
 # A term must add more marks than a single text can take.
 _MIN_GAIN = _ENOUGH_MARKS + 0.5
+# So many hits within so many words are an outburst.
+_BURST_HITS, _BURST_WORDS = 4, 100
+# Negative texts count for at least this many times the positive ones, however few are labelled.
+_MIN_NEGATIVE_ODDS = 4
 # Terms are summed up over this much text before they are shuffled.
 _COUNTING_BYTES = 1 << 22
 
@@ -47,8 +52,24 @@ class Terms:
         stems = pc.utf8_replace_slice(self.vocabulary, stem_length, 1 << 30, "*")
         return pc.if_else(pc.greater(pc.utf8_length(self.vocabulary), stem_length), stems, None)
 
-    def hits(self, lexicons: Sequence[Lexicon]) -> np.ndarray:
-        """Per text, the number of words in each lexicon and, last, in any of them."""
+    def hits(self, lexicons: Sequence[Lexicon]) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the number and the density of the words in each lexicon and, last, in any.
+
+        A text is at least as dense as its densest passage, so that length can't hide an outburst.
+        """
+        members = self._memberships(lexicons)
+        matched = np.flatnonzero((members != 0)[self.numbers])
+        hits, densities = np.zeros((2, len(self.counts), len(lexicons) + 1))
+        for number in range(len(lexicons) + 1):
+            own = matched[members[self.numbers[matched]] >> number & 1 == 1]
+            hits[:, number] = np.bincount(self.docs[own], minlength=len(self.counts))
+            first, last = own[: 1 - _BURST_HITS], own[_BURST_HITS - 1 :]
+            is_burst = (last - first < _BURST_WORDS) & (self.docs[first] == self.docs[last])
+            densities[self.docs[first[is_burst]], number] = _BURST_HITS / _BURST_WORDS
+        return hits, np.maximum(densities, hits / np.maximum(self.counts, 1)[:, None])
+
+    def _memberships(self, lexicons: Sequence[Lexicon]) -> np.ndarray:
+        """For each word of the vocabulary, one bit per lexicon and one for all together."""
         flags: dict[int | None, dict[str, int]] = {}
         for number, lexicon in enumerate(lexicons):
             for term in lexicon:
@@ -58,11 +79,7 @@ class Terms:
         for stem_length, own in flags.items():
             places = pc.index_in(self.spelled(stem_length), pa.array(own)).fill_null(-1).to_numpy()
             members |= np.array([*own.values(), 0])[places]
-        matched = np.flatnonzero((members != 0)[self.numbers])
-        hits = np.zeros((len(self.counts), len(lexicons) + 1), np.int64)
-        bits = members[self.numbers[matched], None] >> np.arange(len(lexicons) + 1) & 1
-        np.add.at(hits, self.docs[matched], bits)
-        return hits
+        return members
 
     def marks(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
         """For words and each stem length: the terms, and rows of term, text and marks."""
@@ -110,6 +127,8 @@ def mine_lexicons(examples: DataFrame) -> dict[str, Lexicon]:
 
 def _candidates(examples: DataFrame) -> pa.Table:
     """Precise terms by falling support, each with the weight of negative texts as its ``noise``."""
+    positive, texts = total(examples, "label"), examples.count()
+    emphasis = round(max(1.0, _MIN_NEGATIVE_ODDS * positive / max(texts - positive, 1)), 2)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", _COUNTING_BYTES):
@@ -129,8 +148,8 @@ def _candidates(examples: DataFrame) -> pa.Table:
         *((F.sum(side) / 1000).alias(side) for side in ("support", "noise"))
     )
     support, noise = F.col("support"), F.col("noise")
-    precise = counts.where(
-        (support >= _MIN_GAIN) & (support >= _MIN_PRECISION * (support + noise + 1))
+    precise = counts.withColumn("noise", emphasis * noise).where(
+        (support >= _MIN_GAIN) & (support >= _MIN_PRECISION * (support + noise + emphasis))
     )
     # Of terms that do equally well here, the most specific is the safest elsewhere.
     specific = F.length(F.btrim("term", F.lit("*"))).desc()

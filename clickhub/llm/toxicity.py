@@ -53,9 +53,8 @@ class Voters:
         return [*self.lexicons, *PATTERNS, "repeated_abuse", "little_abuse"]
 
     def vote(self, texts: pa.Array) -> np.ndarray:
-        terms = Terms(texts)
-        hits = terms.hits(list(self.lexicons.values()))
-        dense = hits >= np.maximum(_VOTING_DENSITY * terms.counts, 1)[:, None]
+        hits, densities = Terms(texts).hits(list(self.lexicons.values()))
+        dense = densities >= _VOTING_DENSITY
         patterns = _pattern_matches(texts)
         accusing = np.column_stack([dense[:, :-1], patterns, dense[:, -1] & (hits[:, -1] > 1)])
         clearing = ~dense[:, -1] & ~patterns.any(axis=1)
@@ -183,9 +182,7 @@ def _pattern_matches(texts: pa.Array) -> np.ndarray:
 
 def _features(texts: pa.Array, lexicons: list[Lexicon]) -> np.ndarray:
     """A constant, the density and repetition of all lexicons and of each, and the patterns."""
-    terms = Terms(texts)
-    hits = terms.hits(lexicons)[:, ::-1]
-    density = hits / np.maximum(terms.counts, 1)[:, None]
+    hits, density = (figures[:, ::-1] for figures in Terms(texts).hits(lexicons))
     marked = np.minimum(density / (2 * _VOTING_DENSITY), 1)
     return np.column_stack(
         [np.ones(len(texts)), marked * (hits > 1), marked, _pattern_matches(texts)]

@@ -65,7 +65,7 @@ def test_held_out_labels_have_no_effect(spark, tmp_path):
 
 def test_odd_rows_and_no_usable_labels(spark):
     rng = random.Random(2)
-    rude = ["You stupid idiot!", f"{prose(rng, 40_000)} {'pathetic loser ' * 400}"]
+    rude = ["You stupid idiot!", f"{prose(rng, 40_000)} {'pathetic loser ' * 2}"]
     texts = [*corpora.ODD_TEXTS, f"{prose(rng, 3000)} take out the trash", *rude, rude[0]]
     docs = documents(spark, texts, [None, 1, 1, *range(3, len(texts))])
     docs = corpora.with_clashing_columns(docs, "score", "label", "toxic")
@@ -82,6 +82,14 @@ def test_odd_rows_and_no_usable_labels(spark):
         assert (predicted, label) == (text in rude, "mine") and 0 <= score <= 1
 
 
+def test_labels_of_one_class_do_not_make_every_word_toxic(spark):
+    rng = random.Random(3)
+    texts = [prose(rng, 80, vocabulary=50) + " stupid idiot" * (n < 30) for n in range(200)]
+    docs, labels = documents(spark, texts), spark.range(30).selectExpr("id doc_id", "1 toxic")
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels))
+    assert by_id(scored, "predicted") == [n < 30 for n in range(200)]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     model = train_toxicity_model(docs, spark.createDataFrame([], LABELS))
