@@ -87,7 +87,7 @@ class Pace:
 
 
 UNTIL_DRAINED = Pace()
-# For jobs that expect rows in order of receipt, on a table whose files are in no such order.
+# For a table whose files are neither in order of receipt nor cut between polls.
 ALL_AT_ONCE = Pace(files_per_batch=None, messages_per_batch=None)
 
 

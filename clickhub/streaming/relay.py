@@ -21,7 +21,7 @@ from clickhub.operators.encoding import (
 from clickhub.operators.polls import last_change_per_batch
 from clickhub.sources.change_feed import read_change_feed
 from clickhub.sources.inputs import stream_source
-from clickhub.sources.streams import UNTIL_DRAINED, Pace, await_all, job_folders
+from clickhub.sources.streams import ALL_AT_ONCE, UNTIL_DRAINED, Pace, await_all, job_folders
 from clickhub.sources.topics import Topic, read_published
 
 POLL_HEADERS = ("batch_id", "records")
@@ -96,6 +96,7 @@ def relay_last_change_per_batch(spark: SparkSession, data_dir: str) -> DataFrame
     """Relay one message per poll batch, and show what each decodes to."""
     sink, checkpoint = job_folders(spark)
     source = stream_source(data_dir, "change_entries")
-    await_all(relay_poll_stream(spark, source, Topic(sink, STANDARD_TOPIC), checkpoint))
+    topic = Topic(sink, STANDARD_TOPIC)
+    await_all(relay_poll_stream(spark, source, topic, checkpoint, pace=ALL_AT_ONCE))
     messages = decode_changes(read_published(spark, sink, POLL_HEADERS), "standard")
     return messages.select("batch_id", *CHANGE, "records")
