@@ -1,23 +1,19 @@
 """What the operators share in handling a caller's table: row keys and stored steps."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickhub.sources.scratch import materialize, scratch_folder, scratch_scope, store
 
 # Rows that have no id of their own get keys from here on.
 _SPARE_KEYS = 1 << 62
-# Applied to a session on first use, unless it has its own values.
-_SESSION_DEFAULTS = {
-    # Otherwise shuffle files stay on the executors' disks until the next garbage collection.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Batches of whole documents would otherwise take hundreds of megabytes outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -29,12 +25,29 @@ def stored(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     @wraps(build)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         folder = scratch_folder(rows.sparkSession, build.__name__.strip("_"))
-        with scratch_scope():
+        with scratch_scope(), _prompt_shuffle_cleanup(rows.sparkSession):
             return store(build(rows, *arguments, **options), f"{folder}/rows")
 
     return run
 
 
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, unless the session has its own rule.
+
+    They would stay until the next garbage collection. The setting mustn't outlast the block, as it
+    slows down callers who run one DataFrame twice.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def total(rows: DataFrame, amount: Column | str) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
@@ -72,9 +85,9 @@ class Renamed:
 
     @classmethod
     def of(cls, table: DataFrame, value_column: str) -> "Renamed":
+        # Batches of whole documents would otherwise take hundreds of megabytes outside the heap.
         settings = table.sparkSession.conf
-        for name, default in _SESSION_DEFAULTS.items():
-            settings.set(name, settings.get(name, default))
+        settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, "4m"))
         neutral = [f"_c{place}" for place in range(len(table.columns))]
         neutral[table.columns.index(value_column)] = "value"
         return cls(table.toDF(*neutral), dict(zip(neutral, table.columns)))
