@@ -1,10 +1,13 @@
-"""Removing runs of lines that occurred before, found by winnowing (Schleimer et al., 2003).
+"""Removing lines that occurred before, with runs found by winnowing (Schleimer et al., 2003).
 
 Only Spark's built-in functions are used. The least line hash of every window of lines is a
 fingerprint, so two copies of a window always share one. Fingerprints that repeat are extended both
 ways to the windows that they stand for, and a window goes unless it is the first of its kind.
 Overlapping windows add up to the whole repeated run, however long.
 
+A line may be a whole paragraph or a lone piece of boilerplate. Single lines and other runs shorter
+than a window are therefore fingerprinted directly, and go if they are long or frequent.
+
 Occurrences are joined with one aggregated row for their fingerprint or window, never with each
 other. A run that a third of all documents share therefore makes no pairs and no large group.
 """
@@ -17,12 +20,24 @@ from clickhub.operators.frames import evaluate_once
 from clickhub.sources.scratch import materialize
 
 _BLANKS = " \t\r\f\x0b"
+# A Chinese or Japanese sign is a word.
+_SIGNS = r"぀-ヿ㐀-鿿"
+_WORD = rf"(?:[^\s{_SIGNS}]++|[{_SIGNS}])"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 3, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    min_lines: int = 3,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    long_words: int | None = 5,
+    frequent_copies: int | None = 3,
 ) -> DataFrame:
-    """Delete every run of ``min_lines`` or more lines that also starts earlier in the corpus.
+    """Delete the lines and runs of lines that also start earlier in the corpus.
+
+    A repeat goes if it has ``min_lines`` lines, or ``long_words`` words in all, or stands in the
+    corpus ``frequent_copies`` times; ``None`` turns either of the last two off. What stays is both
+    short and rare, like a heading that two authors chose by chance.
 
     Earlier means in a document with a smaller id, or higher up in the same one; runs are judged on
     the input and may overlap. Lines end at ``\\n`` and are compared by a 64-bit hash, without the
@@ -37,7 +52,7 @@ def remove_repeated_lines(
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
     keyed = Keyed.by(docs, id_column, text_column)
-    rows = keyed.with_findings(_repeated_lines(keyed.rows, min_lines))
+    rows = keyed.with_findings(_repeated_lines(keyed.rows, min_lines, long_words, frequent_copies))
     rows = evaluate_once(rows, "lines", F.split("value", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     cleaned = F.array_join(F.transform(kept, lambda number: F.get("lines", number)), "\n")
@@ -52,39 +67,97 @@ def remove_repeated_lines(
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_lines: int = 3, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    min_lines: int = 3,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    **options,
 ) -> DataFrame:
     """:func:`remove_repeated_lines` without added columns, and without the rows that it empties."""
     table = Renamed.of(docs, text_column)
-    cleaned = remove_repeated_lines(table.rows, min_lines, table.name_of(id_column), "value")
+    cleaned = remove_repeated_lines(
+        table.rows, min_lines, table.name_of(id_column), "value", **options
+    )
     cleaned = evaluate_once(cleaned, "cleaned", F.col("value"))
     emptied = (F.col("n_removed_lines") > 0) & (F.btrim("cleaned", F.lit(f"{_BLANKS}\n")) == "")
     return table.restore(cleaned.where(~emptied), F.col("cleaned"))
 
 
 @stored
-def _repeated_lines(rows: DataFrame, window: int) -> DataFrame:
+def _repeated_lines(
+    rows: DataFrame, window: int, long_words: int | None, frequent_copies: int | None
+) -> DataFrame:
     """``key`` and the numbers of the ``removed`` lines, for the documents that lose any."""
-    hashed = materialize(_hash_lines(rows).where(F.size("hashes") >= window))
-    matches = hashed.join(_matching_positions(hashed, window), "key")
-    later = later_copies(materialize(_extend(matches, window)), "content")
+    hashed = materialize(_hash_lines(rows, long_words or 1).where(F.size("hashes") > 0))
+    later = _later_windows(hashed, window)
+    if window > 1:
+        later = later.union(_later_short_runs(hashed, window, long_words, frequent_copies))
     lines = F.flatten(F.collect_list(F.sequence("start", "last")))
     return later.groupBy("key").agg(F.sort_array(F.array_distinct(lines)).alias("removed"))
 
 
-def _hash_lines(rows: DataFrame) -> DataFrame:
-    """``key``, with the ``numbers`` and ``hashes`` of its lines that aren't blank."""
+def _hash_lines(rows: DataFrame, enough_words: int) -> DataFrame:
+    """``key``, with the ``numbers``, ``hashes`` and ``words`` of its lines that aren't blank.
+
+    Words are counted up to ``enough_words``.
+    """
 
     def described(line: Column, number: Column) -> Column:
+        opening = F.regexp_extract(line, rf"\A(?:{_WORD}\s*+){{1,{enough_words}}}", 0)
+        words = F.regexp_count(opening, F.lit(_WORD))
         return F.struct(
-            number.alias("number"), F.xxhash64(F.btrim(line, F.lit(_BLANKS))).alias("hash")
+            number.alias("number"), F.xxhash64(line).alias("hash"), words.alias("words")
         )
 
-    lines = F.transform(F.split("value", "\n"), described)
+    trimmed = F.transform(F.split("value", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
+    lines = F.transform(trimmed, described)
     filled = F.filter(lines, lambda line: line["hash"] != F.xxhash64(F.lit("")))
     return evaluate_once(rows, "lines", filled).select(
-        "key", F.col("lines.number").alias("numbers"), F.col("lines.hash").alias("hashes")
+        "key",
+        F.col("lines.number").alias("numbers"),
+        F.col("lines.hash").alias("hashes"),
+        F.col("lines.words").alias("words"),
+    )
+
+
+def _later_short_runs(
+    hashed: DataFrame, window: int, long_words: int | None, frequent_copies: int | None
+) -> DataFrame:
+    """``key``, ``start`` and ``last`` of the long or frequent repeats shorter than a window."""
+    found = F.concat(*(_short_runs(length, long_words) for length in range(1, window)))
+    runs = materialize(hashed.select("key", F.inline(found)))
+    place = F.struct("key", "start")
+    firsts = runs.groupBy("content", "is_long").agg(
+        F.min(place).alias("first"), F.count("*").alias("copies")
     )
+    is_frequent = F.col("copies") >= frequent_copies if frequent_copies else F.lit(False)
+    firsts = firsts.where("copies > 1").where(F.col("is_long") | is_frequent)
+    joined = runs.join(materialize(firsts.select("content", "first")), "content")
+    return joined.where(place > F.col("first")).select("key", "start", "last")
+
+
+def _short_runs(length: int, long_words: int | None) -> Column:
+    """All of a document's runs of ``length`` lines."""
+
+    def described(start: Column) -> Column:
+        words = sum(F.element_at("words", start + skip) for skip in range(length))
+        return F.struct(
+            F.xxhash64(F.slice("hashes", start, length)).alias("content"),
+            (words >= long_words if long_words else F.lit(False)).alias("is_long"),
+            F.element_at("numbers", start).alias("start"),
+            F.element_at("numbers", start + length - 1).alias("last"),
+        )
+
+    count = F.greatest(F.size("hashes") - length + 1, F.lit(0))
+    return F.transform(F.slice(F.sequence(F.lit(1), F.size("hashes")), 1, count), described)
+
+
+def _later_windows(hashed: DataFrame, window: int) -> DataFrame:
+    """``key``, ``start`` and ``last`` of each window that isn't the first of its kind."""
+    hashed = hashed.where(F.size("hashes") >= window)
+    matches = hashed.join(_matching_positions(hashed, window), "key")
+    later = later_copies(materialize(_extend(matches, window)), "content")
+    return later.select("key", "start", "last")
 
 
 def _selected(start: Column, window: int) -> Column:

@@ -37,7 +37,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occurred before."""
+    """Each document without the runs of lines and long or frequent lines that occurred before."""
     cleaned = remove_repeated_lines(read_corpus_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 

@@ -1,24 +1,39 @@
 import random
+from collections import Counter
 
 import pytest
 
-from clickhub.llm.line_dedup import remove_repeated_lines
+from clickhub.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from clickhub.llm.queries import repeated_line_removal
 from tests.llm import corpora
-from tests.llm.corpora import by_id, documents
+from tests.llm.corpora import by_id, documents, prose
 from tests.support import values
 
 
-def brute_force(texts: list[str | None], min_lines: int) -> list[str | None]:
+def brute_force(
+    texts: list[str | None],
+    min_lines: int,
+    long_words: int | None = None,
+    frequent_copies: int | None = None,
+) -> list[str | None]:
+    def runs_of(lines: list[str]) -> list[tuple]:
+        filled = [number for number, line in enumerate(lines) if line.strip()]
+        places = [
+            filled[start : start + length]
+            for length in range(1, min_lines + 1)
+            for start in range(len(filled) - length + 1)
+        ]
+        return [(numbers, tuple(lines[n].strip() for n in numbers)) for numbers in places]
+
+    copies = Counter(run for text in texts for _, run in runs_of((text or "").split("\n")))
     seen, cleaned = set(), []
     for text in texts:
         lines = (text or "").split("\n")
-        filled = [number for number, line in enumerate(lines) if line.strip()]
         removed = set()
-        for start in range(len(filled) - min_lines + 1):
-            numbers = filled[start : start + min_lines]
-            run = tuple(lines[number].strip() for number in numbers)
-            if run in seen:
+        for numbers, run in runs_of(lines):
+            is_long = long_words and len(" ".join(run).split()) >= long_words
+            is_frequent = frequent_copies and copies[run] >= frequent_copies
+            if run in seen and (len(run) == min_lines or is_long or is_frequent):
                 removed.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
         cleaned.append(text and "\n".join(x for n, x in enumerate(lines) if n not in removed))
@@ -31,13 +46,36 @@ def test_winnowing_finds_every_repeated_run(spark, min_lines):
     lines = ["a", "b", " b\r", "c", "d", "é", "", "  "]
     texts = ["\n".join(rng.choices(lines, k=rng.randrange(25))) for _ in range(120)]
     texts += [*corpora.ODD_TEXTS, "\n".join(str(rng.randrange(30)) for _ in range(30_000))]
-    cleaned = remove_repeated_lines(documents(spark, texts), min_lines)
-    assert by_id(cleaned, "text") == brute_force(texts, min_lines)
+    docs = documents(spark, texts)
+    runs_only = remove_repeated_lines(docs, min_lines, long_words=None, frequent_copies=None)
+    assert by_id(runs_only, "text") == brute_force(texts, min_lines)
+    cleaned = remove_repeated_lines(docs, min_lines)
+    assert by_id(cleaned, "text") == brute_force(texts, min_lines, 5, 3)
+
+
+def test_repeats_of_one_or_two_lines_go_if_long_or_frequent(spark):
+    long, chinese = prose(random.Random(0), 150), "世界上最高的山是哪一座"
+    cases = [
+        (long, long),
+        (f"before\n {long}\nafter", "before\nafter"),
+        (long, ""),
+        ("a b c\nd e", "a b c\nd e"),
+        ("a b c\n\nd e\nown", "own"),
+        ("Share\nfirst", "Share\nfirst"),
+        ("Share\nsecond\nShare", "second"),
+        ("Short and rare\nthird", "Short and rare\nthird"),
+        ("Short and rare\nfourth", "Short and rare\nfourth"),
+        (f"{chinese}\n{chinese}", chinese),
+    ]
+    docs, expected = documents(spark, [text for text, _ in cases]), [left for _, left in cases]
+    assert by_id(remove_repeated_lines(docs), "text") == expected
+    assert by_id(drop_repeated_lines(docs), "text") == [left for left in expected if left]
 
 
 def test_the_sample_corpus_equals_brute_force(sample):
     texts = [row["text"] for row in corpora.table_rows(sample.path, "documents")]
-    assert by_id(repeated_line_removal(sample.spark, sample.path), "text") == brute_force(texts, 3)
+    cleaned = repeated_line_removal(sample.spark, sample.path)
+    assert by_id(cleaned, "text") == brute_force(texts, 3, 5, 3)
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):

@@ -42,7 +42,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, tmp_path)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     docs = corpora.with_clashing_columns(docs, "score", "n_lines", "is_first", "contaminated")
     columns, left = docs.dtypes, values(docs, "doc_id")
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [[100], [101], [1, 103], [104]]):
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, [[100], [1, 101], [103], [104]]):
         docs = materialize(stage(spark, docs, folder))
         for doc_id in gone:
             left.remove((doc_id,))
