@@ -5,7 +5,8 @@ surely agrees in one. Paragraphs that collide in a band are verified by their ex
 similarity and clustered into components, of which only the earliest paragraph stays.
 
 A passage that was pasted into the middle of a long paragraph barely changes its similarity to
-others. Winnowed excerpts are therefore posted beside the bands, and go where they repeat exactly.
+others. Winnowed excerpts are therefore posted beside the bands. Those that repeat exactly are
+extended both ways to the ends of the shared passage, which goes as a whole.
 """
 
 import math
@@ -16,7 +17,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickhub.llm import linking
@@ -36,6 +37,9 @@ from clickhub.llm.tile_join import Cost
 from clickhub.llm.words import Words, byte_slices, chunks, flat_bytes, small_batches
 from clickhub.sources.scratch import materialize
 
+# Stands for the words beside an excerpt where its text ends too soon.
+_TEXT_ENDS = -1
+
 
 def remove_repeated_paragraphs(
     docs: DataFrame,
@@ -53,7 +57,7 @@ def remove_repeated_paragraphs(
     alone. Words and shingles are those of :func:`~clickhub.llm.jaccard_join.jaccard_components`.
     A link is found with a probability of at least ``recall``, and none is false. A repeated passage
     of ``passage_words`` words is also found inside paragraphs that differ otherwise, and removed
-    but for a few words at its ends; ``None`` turns that off.
+    from its first word to its last; ``None`` turns that off.
 
     Returns every row with its text cleaned, and adds ``n_removed_paragraphs``, ``n_removed``
     (bytes) and ``removed_spans`` (in bytes), replacing columns of these names. Null and empty texts
@@ -130,7 +134,7 @@ def _removals(
     words = total(rows, F.octet_length("value")) // 5
     spans = paragraphs = _later_paragraphs(rows, scheme, min_words, words)
     if passage_words:
-        spans = spans.union(_later_excerpts(rows, passage_words, words))
+        spans = spans.union(_later_passages(rows, passage_words, words))
     counts = paragraphs.groupBy("key").agg(F.count("*").alias("paragraphs"))
     return spans_per_key(spans).join(counts, "key", "left")
 
@@ -205,34 +209,104 @@ def _paragraphs(
 
 
 @stored
-def _later_excerpts(rows: DataFrame, passage_words: int, words: int) -> DataFrame:
+def _later_passages(rows: DataFrame, passage_words: int, words: int) -> DataFrame:
+    """Overlapping spans that add up to the passages that also stand earlier."""
+    shared = _shared_excerpts(rows, passage_words, words)
+    stretches = shared.drop("before", "after").union(_extensions(rows, shared, passage_words))
+    return later_copies(materialize(stretches), "hash").select("key", "start", "end")
+
+
+@stored
+def _shared_excerpts(rows: DataFrame, passage_words: int, words: int) -> DataFrame:
     def post(batch: pa.RecordBatch) -> Iterator[Postings]:
         for part in chunks(batch["value"]):
-            yield _excerpts(batch["key"][part].to_numpy(), batch["value"][part], passage_words)
+            excerpts = _Excerpts(batch["value"][part], passage_words)
+            yield excerpts.winnowed(batch["key"][part].to_numpy())
 
-    shared = repeated_postings(
-        rows, post, ["key", "start", "size", "hash"], 6 * words // passage_words
-    )
-    later = later_copies(materialize(shared.select("key", "start", "size", "hash")), "hash")
-    return later.select("key", "start", (F.col("start") + F.col("size")).alias("end"))
+    columns = ["key", "start", "size", "hash", "before", "after"]
+    shared = repeated_postings(rows, post, columns, 6 * words // passage_words)
+    return shared.selectExpr("key", "start", "start + size AS end", "hash", "before", "after")
 
 
-def _excerpts(keys: np.ndarray, texts: pa.Array, passage_words: int) -> Postings:
-    """Of each passage's excerpts, at least half as long as it, the one with the least hash."""
-    words = Words.between_spaces(texts)
-    hashes, size = words.hashes(), 1
-    while 2 * size < passage_words:
-        hashes, size = mix(hashes[:-size]) + hashes[size:], 2 * size
-    hashes = mix(hashes)
-    placed = hashes << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
-    least = sliding_minima(placed, passage_words - size + 1)
-    passages = np.maximum(words.counts - passage_words + 1, 0)
-    picks = least[ranges(offsets_of(words.counts)[:-1], passages)].astype(np.uint32)
-    firsts, _ = runs(picks)
-    picks, docs = picks[firsts], owners_of(passages)[firsts]
-    starts, last = words.starts[picks], picks + size - 1
-    bases = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)[docs]
-    sizes = words.starts[last] + words.lengths[last] - starts
-    return Postings(
-        hashes[picks], [keys[docs], starts - bases, sizes, hashes[picks].view(np.int64)]
-    )
+def _extensions(rows: DataFrame, shared: DataFrame, passage_words: int) -> DataFrame:
+    """Shared excerpts grown word by word, on each side where their copies don't all go on alike.
+
+    Where they do, the next excerpt carries the passage on. Each length has a hash of its own, so a
+    copy is matched as far as any earlier one goes, without pairing them.
+    """
+
+    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "value"):
+            docs = pc.list_parent_indices(batch["edges"]).to_numpy()
+            starts, sides = (field.to_numpy() for field in batch["edges"].flatten().flatten())
+            docs, *grown = _Excerpts(batch["value"], passage_words).grown(docs, starts, sides)
+            keys = batch["key"].take(docs)
+            yield pa.record_batch([keys, *grown], ["key", "start", "end", "hash"])
+
+    def if_parting(context: str, side: int) -> Column:
+        return F.when((F.min(context) != F.max(context)) | (F.min(context) == _TEXT_ENDS), side)
+
+    sides = F.array_compact(F.array(if_parting("before", -1), if_parting("after", 1)))
+    parting = materialize(shared.groupBy("hash").agg(sides.alias("sides")).where("size(sides) > 0"))
+    edges = shared.join(parting, "hash").select("key", "start", F.explode("sides").alias("side"))
+    edges = edges.groupBy("key").agg(F.collect_list(F.struct("start", "side")).alias("edges"))
+    found = rows.join(materialize(edges).hint("shuffle_hash"), "key")
+    return found.mapInArrow(grow, "key long, start long, end long, hash long")
+
+
+class _Excerpts:
+    """The hash of the excerpt that starts at each word; an excerpt is over half a passage long."""
+
+    def __init__(self, texts: pa.Array, passage_words: int):
+        self._words, self._passage_words = Words.between_spaces(texts), passage_words
+        hashes, size = self._words.hashes(), 1
+        while 2 * size <= passage_words:
+            hashes, size = mix(hashes[:-size]) + hashes[size:], 2 * size
+        self._hashes, self._size, self._window = mix(hashes), size, passage_words - size + 1
+        self._firsts = offsets_of(self._words.counts)
+        self._bases = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
+
+    def winnowed(self, keys: np.ndarray) -> Postings:
+        """Of each passage's excerpts the one with the least hash, with hashes of its two sides."""
+        placed = self._hashes << np.uint64(32) | np.arange(len(self._hashes), dtype=np.uint64)
+        least = sliding_minima(placed, self._window)
+        passages = np.maximum(self._words.counts - self._passage_words + 1, 0)
+        picks = least[ranges(self._firsts[:-1], passages)].astype(np.uint32)
+        firsts, _ = runs(picks)
+        picks, docs = picks[firsts].astype(np.int64), owners_of(passages)[firsts]
+        starts, ends = self._bounds(docs, picks, picks)
+        contexts = [self._context(docs, picks, side) for side in (-1, 1)]
+        hashes = self._hashes[picks]
+        return Postings(
+            hashes, [keys[docs], starts, ends - starts, hashes.view(np.int64), *contexts]
+        )
+
+    def grown(
+        self, docs: np.ndarray, starts: np.ndarray, sides: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Text, start, end and hash of each excerpt at every greater length up to a passage's."""
+        picks = np.searchsorted(self._words.starts, self._bases[docs] + starts)
+        counts = np.minimum(self._room(docs, picks, sides), self._window - 1)
+        docs, picks = docs.repeat(counts), picks.repeat(counts)
+        moved = picks + sides.repeat(counts) * ranges(1, counts)
+        first, last = np.minimum(picks, moved), np.maximum(picks, moved)
+        hashes = mix(self._hashes[first] + mix(last - first)) + self._hashes[last]
+        return docs, *self._bounds(docs, first, last), hashes.view(np.int64)
+
+    def _context(self, docs: np.ndarray, picks: np.ndarray, side: int) -> np.ndarray:
+        """A short hash of the words on one side, one more of them than an excerpt can grow by."""
+        hashes = self._hashes.take(picks + side * self._window, mode="clip") >> np.uint64(32)
+        fits = self._room(docs, picks, side) >= self._window
+        return np.where(fits, hashes.view(np.int64), _TEXT_ENDS)
+
+    def _room(self, docs: np.ndarray, picks: np.ndarray, sides: np.ndarray | int) -> np.ndarray:
+        """How many words of its text stand before (-1) or after (1) each excerpt."""
+        before, after = picks - self._firsts[docs], self._firsts[docs + 1] - picks - self._size
+        return np.where(sides < 0, before, after)
+
+    def _bounds(
+        self, docs: np.ndarray, first: np.ndarray, last: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """In bytes of their text, where the ``first`` excerpt starts and the ``last`` one ends."""
+        words, bases, final = self._words, self._bases[docs], last + self._size - 1
+        return words.starts[first] - bases, words.starts[final] + words.lengths[final] - bases

@@ -63,6 +63,23 @@ def test_a_passage_is_found_inside_different_paragraphs(spark):
         assert text.startswith(before) and text.endswith(after) and len(text.split()) <= 418
 
 
+@pytest.mark.parametrize("passage_words", [50, 16])
+def test_a_passage_goes_as_far_as_any_earlier_copy_reaches(spark, passage_words):
+    rng = random.Random(4)
+    texts, expected = [], []
+    for extra in range(0, 80, 2):
+        words = prose(rng, passage_words + extra + 9).split()
+        whole, middle = " ".join(words), " ".join(words[4:-5])
+        cases = [(middle, middle), (whole, whole.replace(middle, "")), (whole, ""), (middle, "")]
+        for passage, left in cases:
+            before = rng.choice(["", f"{prose(rng, 5)} ", f"{prose(rng, 150)} "])
+            after = "" if len(before.split()) == 150 else f" {prose(rng, 150)}"
+            texts.append(before + passage + after)
+            expected.append(before + left + after)
+    cleaned = remove_repeated_paragraphs(documents(spark, texts), passage_words=passage_words)
+    assert by_id(cleaned, "text") == expected
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     line = prose(random.Random(3), 30)
     docs = documents(spark, [line, line, f"x\n{line}\ny", None, ""], [5, 5, None, 1, 2])
