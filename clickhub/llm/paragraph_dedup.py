@@ -45,7 +45,7 @@ def remove_repeated_paragraphs(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    min_words: int = 25,
+    min_words: int = 1,
     recall: float = 0.999,
     passage_words: int | None = 50,
     id_column: str = "doc_id",
@@ -53,8 +53,9 @@ def remove_repeated_paragraphs(
 ) -> DataFrame:
     """Remove each paragraph that a chain of similar ones links to an earlier paragraph.
 
-    A paragraph is a line; those of fewer than ``min_words`` words, such as headings, are left
-    alone. Words and shingles are those of :func:`~clickhub.llm.jaccard_join.jaccard_components`.
+    A paragraph is a line of at least ``min_words`` words; raise that to spare headings. Words and
+    shingles are those of :func:`~clickhub.llm.jaccard_join.jaccard_components`, so a paragraph
+    shorter than a shingle links only to those with the very same words.
     A link is found with a probability of at least ``recall``, and none is false. A repeated passage
     of ``passage_words`` words is also found inside paragraphs that differ otherwise, and removed
     from its first word to its last; ``None`` turns that off.
@@ -177,8 +178,9 @@ def _collisions(rows: DataFrame, scheme: Banding, min_words: int, words: int) ->
             places = [batch["key"][part].to_numpy()[docs], starts, ends - starts]
             yield Postings(keys.view(np.uint64), [column[owners] for column in places])
 
+    lines = total(rows, F.regexp_count("value", F.lit("\n")) + 1)
     shared = repeated_postings(
-        rows, post, ["key", "start", "size"], words * scheme.bands // (2 * min_words)
+        rows, post, ["key", "start", "size"], min(lines, words // min_words) * scheme.bands
     )
     paragraphs = (
         shared.repartition("key")

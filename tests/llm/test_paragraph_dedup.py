@@ -11,7 +11,7 @@ from tests.llm.corpora import by_id, documents, edited, prose
 from tests.support import values
 
 
-def brute_force(texts: list[str | None], min_words: int = 25) -> list[str | None]:
+def brute_force(texts: list[str | None], min_words: int = 1) -> list[str | None]:
     lines = [
         (doc, line) for doc, text in enumerate(texts) for line in (text or "").splitlines(True)
     ]
@@ -41,15 +41,23 @@ def test_pairs_right_on_the_threshold_collide_as_often_as_promised():
     assert np.mean((keys[::2] == keys[1::2]).any(axis=1)) >= 0.997
 
 
-def test_removal_equals_brute_force(spark):
+@pytest.mark.parametrize("options", [{}, {"min_words": 25}], ids=["all", "long only"])
+def test_removal_equals_brute_force(spark, options):
     rng = random.Random(1)
     pool = [prose(rng, rng.randrange(10, 150)) for _ in range(40)] + [prose(rng, 90)] * 20
     lines = [edited(rng, rng.choice(pool), rng.randrange(4)) for _ in range(600)]
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, 600, 4)] + corpora.ODD_TEXTS
     long = prose(rng, 80_000)
     texts += [f"{long}\n{edited(rng, long, 100)}\nend"]
-    cleaned = remove_repeated_paragraphs(documents(spark, texts), passage_words=None)
-    assert by_id(cleaned, "text") == brute_force(texts)
+    cleaned = remove_repeated_paragraphs(documents(spark, texts), passage_words=None, **options)
+    assert by_id(cleaned, "text") == brute_force(texts, **options)
+
+
+def test_short_paragraphs_go_as_exact_and_near_copies(spark):
+    rng = random.Random(5)
+    text, line = "\n".join(prose(rng, words) for words in (21, 16, 2)), prose(rng, 20)
+    cleaned = remove_repeated_paragraphs(documents(spark, [text, text, line, f"{line} more\nown"]))
+    assert by_id(cleaned, "text") == [text, "", line, "own"]
 
 
 def test_a_passage_is_found_inside_different_paragraphs(spark):
