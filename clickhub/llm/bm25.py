@@ -7,6 +7,7 @@ opened and moved from pivot to pivot.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -19,18 +20,37 @@ _ROUNDING = 1e-9
 _STEP = 1 << 18
 
 
+@dataclass(frozen=True)
+class Collection:
+    """All entries that set the weights: their number, mean length, and how many hold each term."""
+
+    entries: int
+    mean_length: float
+    holders: np.ndarray
+
+
 class Bm25Index:
     """Postings by term and entry, and for each term the blocks that hold any of them."""
 
-    def __init__(self, terms: np.ndarray, lengths: np.ndarray, block_entries: int = 4):
-        """Index entries given as their terms, numbered from 0 without gaps, and their lengths."""
+    def __init__(
+        self,
+        terms: np.ndarray,
+        lengths: np.ndarray,
+        block_entries: int = 4,
+        whole: Collection | None = None,
+    ):
+        """Index entries given as their terms, numbered from 0 without gaps, and their lengths.
+
+        Entries that are a shard of a ``whole`` collection score as they would in an index of it.
+        """
         pairs, frequencies = np.unique(
             terms * len(lengths) + owners_of(lengths), return_counts=True
         )
         terms, entries = np.divmod(pairs, len(lengths))
-        holders = np.bincount(terms)[terms]
-        rarity = np.log1p((len(lengths) - holders + 0.5) / (holders + 0.5))
-        norms = 1 - _LENGTH_NORMALIZATION * (1 - lengths[entries] / lengths.mean())
+        whole = whole or Collection(len(lengths), lengths.mean(), np.bincount(terms))
+        holders = whole.holders[terms]
+        rarity = np.log1p((whole.entries - holders + 0.5) / (holders + 0.5))
+        norms = 1 - _LENGTH_NORMALIZATION * (1 - lengths[entries] / whole.mean_length)
         weights = rarity * frequencies * (_SATURATION + 1) / (frequencies + _SATURATION * norms)
         self.terms, self.entries = terms, entries
         self.weights = weights / np.bincount(entries, weights)[entries]

@@ -9,6 +9,7 @@ the document. Documents are never shuffled.
 import math
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickhub.llm.arrays import offsets_of, owners_of, ranges, runs
-from clickhub.llm.bm25 import Bm25Index
+from clickhub.llm.bm25 import Bm25Index, Collection
 from clickhub.llm.tables import Renamed, total
 from clickhub.llm.words import Words, map_texts
 from clickhub.sources.scratch import materialize
@@ -73,7 +74,7 @@ def find_leaks(
     ``benchmark`` has ``item_id`` and either ``question`` and ``answer``, or a ``text`` that is
     split into them. Case and punctuation are ignored. A benchmark larger than ``index_bytes`` is
     indexed in shards of that size, with one pass over the documents for each, which bounds the
-    broadcast.
+    broadcast. All shards weigh terms by the whole benchmark, so they don't affect the result.
 
     Returns every row; columns of the two names are replaced. Null and empty texts have no leaks,
     and null, empty and repeated items are ignored. Documents need no id.
@@ -84,10 +85,11 @@ def find_leaks(
         items, F.octet_length("question") + F.octet_length(F.coalesce("answer", F.lit("")))
     )
     shards = math.ceil(size / index_bytes)
+    statistics = _Statistics.of(items, rule) if shards > 1 else None
     rows = table.rows.withColumn("leaks", F.array().cast(_LEAKS))
     for shard in range(shards):
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard)
-        found = _search(own, rule, F.col("value"))
+        found = _search(own, rule, F.col("value"), statistics)
         rows = (materialize(rows) if shard else rows).withColumn("leaks", F.concat("leaks", found))
     return table.restore(rows, leaks=F.sort_array("leaks"), contaminated=F.size("leaks") > 0)
 
@@ -111,9 +113,38 @@ def _as_items(benchmark: DataFrame) -> DataFrame:
     return items.toDF("item_id", "question", "answer").distinct()
 
 
-def _search(items: DataFrame, rule: LeakRule, text: Column) -> Column:
+@dataclass(frozen=True)
+class _Statistics:
+    """A whole benchmark's numbers of parts and words, and a stored table of its terms."""
+
+    parts: int
+    words: int
+    terms: DataFrame
+
+    @classmethod
+    def of(cls, items: DataFrame, rule: LeakRule) -> "_Statistics":
+        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield _Items(list(zip(*batch.to_pydict().values())), rule).parts()
+
+        parts = materialize(items.mapInArrow(describe, "terms array<long>"))
+        held = parts.select(F.explode(F.array_distinct("terms")).alias("term"))
+        terms = materialize(held.groupBy("term").agg(F.count("*").alias("holders")))
+        return cls(parts.count(), total(parts, F.size("terms")), terms)
+
+    def for_terms(self, hashes: np.ndarray) -> Collection:
+        """Only the counts of these terms are collected, as the whole vocabulary has no bound."""
+        asked = pa.table({"term": hashes.view(np.int64), "place": np.arange(len(hashes))})
+        found = self.terms.join(self.terms.sparkSession.createDataFrame(asked), "term").toArrow()
+        holders = found.sort_by("place")["holders"].to_numpy()
+        return Collection(self.parts, self.words / self.parts, holders)
+
+
+def _search(
+    items: DataFrame, rule: LeakRule, text: Column, statistics: _Statistics | None
+) -> Column:
     """Spark broadcasts the index with the function, so executors needn't import its class."""
-    return map_texts(ItemIndex(items.collect(), rule).leaks, _LEAKS, text)
+    return map_texts(ItemIndex(items.collect(), rule, statistics).leaks, _LEAKS, text)
 
 
 def split_item(text: str) -> tuple[str, str]:
@@ -124,8 +155,8 @@ def split_item(text: str) -> tuple[str, str]:
     return text, ""
 
 
-class ItemIndex:
-    """Benchmark items, given as ``(item_id, question, answer)``, ready to be searched for."""
+class _Items:
+    """Benchmark items, given as ``(item_id, question, answer)``, cut into terms and parts."""
 
     def __init__(self, items: list[tuple], rule: LeakRule):
         self._rule, self._ids = rule, [item[0] for item in items]
@@ -143,8 +174,24 @@ class ItemIndex:
         lengths = counts.sum(axis=1) * usable
         parts = -(-lengths // _PART_WORDS)
         self._item_of_part = owners_of(parts)
-        even_lengths = (lengths.repeat(parts) + ranges(0, parts)) // parts.repeat(parts)
-        self._index = Bm25Index(self._terms, even_lengths) if usable.any() else None
+        self._part_lengths = (lengths.repeat(parts) + ranges(0, parts)) // parts.repeat(parts)
+
+    def parts(self) -> pa.RecordBatch:
+        """The hashes of each part's ``terms``."""
+        hashes = self._vocabulary.to_numpy()[self._terms].view(np.int64)
+        offsets = offsets_of(self._part_lengths).astype(np.int32)
+        return pa.record_batch([pa.ListArray.from_arrays(offsets, hashes)], ["terms"])
+
+
+class ItemIndex(_Items):
+    """Items ready to be searched for. A shard needs the ``statistics`` of the whole benchmark."""
+
+    def __init__(self, items: list[tuple], rule: LeakRule, statistics: _Statistics | None = None):
+        super().__init__(items, rule)
+        self._index = None
+        if len(self._terms):
+            whole = statistics and statistics.for_terms(self._vocabulary.to_numpy())
+            self._index = Bm25Index(self._terms, self._part_lengths, whole=whole)
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = Words.normalized(texts)

@@ -72,6 +72,17 @@ def test_copied_and_disguised_items_are_found_and_look_alikes_are_not(spark, ind
     ) == [ids for _, ids in cases]
 
 
+def test_shards_change_neither_scores_nor_leaks(spark):
+    rng = random.Random(1)
+    items = [f"{prose(rng, 12 + 2 * n, 300)}? {prose(rng, 25, 300)}" for n in range(40)]
+    docs = documents(spark, [item.partition("?")[0] for item in items])
+    benchmark = spark.createDataFrame(list(enumerate([*items, "too short", None])), ITEMS)
+    whole, sharded = (
+        by_id(find_leaks(docs, benchmark, index_bytes=size), "leaks") for size in (1 << 20, 8000)
+    )
+    assert any(whole) and not all(whole) and sharded == whole
+
+
 def test_question_and_answer_are_verified_separately(spark):
     question = "Which of the seven old harbours on the northern coast stays free of ice all year"
     benchmark = spark.createDataFrame(
