@@ -5,6 +5,7 @@ as passwords in connection strings, bearer tokens and vendors' key formats.
 """
 
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -66,30 +67,34 @@ def fit_secret_tagger(examples: list[Example]) -> ChainCrf:
     return ChainCrf.fit(np.stack(list(tokens.features())), tags, tokens.counts[tokens.counts > 0])
 
 
-def scan_secrets(docs: DataFrame, tagger: ChainCrf, text_column: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, tagger: ChainCrf, text_column: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: spans of ``kind``, ``start`` and ``end`` in code points, the end exclusive.
 
-    They are ordered by start, then by kind as in ``KINDS``. The span of an assignment is its value.
+    They are ordered by start, then by kind as in ``KINDS``. The span of an assignment is its value,
+    or with ``whole_matches``, all from its keyword to the end of its value.
     The tagger's spans are left out where a pattern's span holds them already.
 
     Returns every row; a column ``secrets`` is replaced. Null and empty texts have none.
     """
     table = Renamed.of(docs, text_column)
     schema = "array<struct<kind:string,start:long,end:long>>"
-    spans = map_texts(lambda texts: find_secrets(texts, tagger), schema, F.col("value"))
+    find = partial(find_secrets, tagger=tagger, whole_matches=whole_matches)
+    spans = map_texts(find, schema, F.col("value"))
     return table.restore(table.rows, secrets=spans)
 
 
-def find_secrets(texts: pa.Array, tagger: ChainCrf) -> pa.Array:
+def find_secrets(texts: pa.Array, tagger: ChainCrf, whole_matches: bool = False) -> pa.Array:
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, min_length) in PATTERNS.items():
         # Arrow's automaton picks the few texts that are worth Python's slower search.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            spans = (
-                match.span(match.lastindex)
+            found[row] += [
+                (kind, *match.span(0 if whole_matches else match.lastindex))
                 for match in re.finditer(pattern, texts[row].as_py(), re.ASCII)
-            )
-            found[row] += [(kind, start, end) for start, end in spans if end - start >= min_length]
+                if len(match[match.lastindex]) >= min_length
+            ]
     for row, start, end in zip(*_tagged_spans(Tokens(texts), tagger)):
         found[row].append((TAGGED, start, end))
     return pa.array([_without_covered(spans) for spans in found], _SPANS)

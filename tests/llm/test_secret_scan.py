@@ -27,9 +27,9 @@ PLAIN_PATTERNS = [
 ]
 
 
-def pattern_spans(text: str) -> list[tuple[str, int, int]]:
+def pattern_spans(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in PLAIN_PATTERNS
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -129,7 +129,8 @@ def test_pattern_spans_equal_plain_regular_expressions(tagger):
 def test_the_sample_corpus(sample):
     expected = []
     for row in corpora.table_rows(sample.path, "documents"):
-        listed = ",".join(":".join(map(str, span)) for span in pattern_spans(row["text"]))
+        spans = pattern_spans(row["text"], whole_matches=True)
+        listed = ",".join(":".join(map(str, span)) for span in spans)
         expected.append(
             (
                 listed.count("assign"),
@@ -143,6 +144,22 @@ def test_the_sample_corpus(sample):
     )
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    cases = {
+        'é😀 Token = "0123456789abcdef"': "assign:3:28,hex:12:28",
+        "api_key:AKIAMADEUPMADEUP00": "assign:0:26,access:8:26",
+        "password = only_eleven": "",
+        "": "",
+        None: "",
+    }
+    documents(spark, list(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    report = secret_spans(spark, str(tmp_path))
+    assert by_id(report, "n_assign", "n_access", "n_hex", "base_sha256") == [
+        (*map(base.count, ["assign", "access", "hex"]), hashlib.sha256(base.encode()).hexdigest())
+        for base in cases.values()
+    ]
+
+
 def test_odd_rows_and_clashing_columns(spark, tagger):
     long = "é " * 500_000 + "f" * 16
     docs = documents(spark, [*corpora.ODD_TEXTS, long, long], [None] * (len(corpora.ODD_TEXTS) + 2))
