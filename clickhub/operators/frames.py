@@ -1,5 +1,6 @@
 """General DataFrame steps that many jobs share."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickhub.functions.times import period
+from clickhub.session import TASK_ROWS
 from clickhub.sources.scratch import materialize
 
 
@@ -24,6 +26,17 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda top, part: top.unionByName(part, allowMissingColumns=True), parts)
 
 
+def spread(rows: DataFrame, keys: Sequence[str], expected: int) -> DataFrame:
+    """Deal about ``expected`` rows by their keys over so many tasks that each gets a fixed number.
+
+    Spark sizes a task by the bytes that it reads, and never adds shuffle partitions. After a step
+    that multiplies rows, the memory of an aggregate or sort would therefore grow with the input.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(expected / TASK_ROWS.read(spark))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

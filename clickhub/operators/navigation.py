@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickhub.functions.pages import is_asset, is_item, page_of
+from clickhub.operators.frames import spread
 from clickhub.operators.sessions import VISIT, by_visitor, sessionize
 from clickhub.operators.timeline import Timeline, following, previous, trailing
+from clickhub.sources.scratch import materialize
 
 
 def browsed_pages(requests: DataFrame, *keep: str) -> Timeline:
@@ -49,10 +51,11 @@ def count_co_views(requests: DataFrame, reach: int) -> DataFrame:
     Every view meets only its few predecessors, so the work is linear even for an endless crawl.
     """
     items = browsed_pages(requests).where(is_item(F.col("page")))
-    return (
-        with_recent_pages(items, reach + 1)
-        .withColumn("other", F.explode("recent"))
+    views = materialize(with_recent_pages(items, reach + 1).select(*VISIT, "page", "recent"))
+    pairs = (
+        views.withColumn("other", F.explode("recent"))
         .where(F.col("other").isNotNull())
-        .groupBy(F.least("page", "other").alias("low"), F.greatest("page", "other").alias("high"))
-        .agg(F.count_distinct(*VISIT).alias("visits"))
+        .withColumns({"low": F.least("page", "other"), "high": F.greatest("page", "other")})
     )
+    pairs = spread(pairs, ["low", "high", *VISIT], views.count() * (reach + 1))
+    return pairs.groupBy("low", "high").agg(F.count_distinct(*VISIT).alias("visits"))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from clickhub.functions.pages import is_item, page_of, section_of
 from clickhub.functions.times import to_epoch_seconds
-from clickhub.operators.frames import join_summary, stack, top_overall, top_per_group
+from clickhub.operators.frames import join_summary, spread, stack, top_overall, top_per_group
 from clickhub.operators.navigation import page_moves
 from clickhub.plans.models.training import TRAINING_END
 from clickhub.plans.navigation.routes import nearest_items
 from clickhub.plans.weblog.requests import read_timed_requests
+from clickhub.session import TASK_ROWS
 from clickhub.sources.ordered import number_rows
 from clickhub.sources.scratch import materialize
 
@@ -78,47 +79,57 @@ def recommend_items(
     An item scores the chance of being viewed close to each item that the visitor has seen, summed.
     Each item speaks for its closest ``neighbours``. The most popular unseen items add a little,
     and fill the list where neighbours run out.
+
+    Candidates are scored in tasks of a fixed size. Those of a visitor who has too many for one
+    task are split into shards by item, and only each shard's best ones meet.
     """
     viewed = requests.select("guid", page_of("request").alias("item")).where(is_item(F.col("item")))
     seen = materialize(viewed.distinct())
+    visitors = materialize(seen.groupBy("guid").agg(F.count("*").alias("seen_items")))
+    seen = materialize(seen.join(visitors, "guid"))
+    nearest = materialize(nearest_items(requests, neighbours))
     # Ten imagined visits keep an item that was seen once or twice from speaking too firmly.
-    nearest = nearest_items(requests, neighbours).select(
-        "item", "other_item", (F.col("visits") / (F.col("item_visits") + 10)).alias("score")
+    chance = (F.col("visits") / (F.col("item_visits") + 10)).alias("chance")
+    similar = seen.join(nearest, "item")
+    candidates = stack(
+        similar.select("guid", "seen_items", F.col("other_item").alias("item"), chance),
+        _popular_items(seen, visitors, count),
+        seen.withColumn("seen", F.lit(True)),
     )
-    similar = seen.join(materialize(nearest), "item")
+
+    per_item = (nearest.agg(F.max("place")).first()[0] or 0) + 2 * count + 1
+    shards = F.ceil(2 * per_item * F.col("seen_items") / TASK_ROWS.read(requests.sparkSession))
+    candidates = candidates.withColumn("shard", F.pmod(F.xxhash64("item"), shards))
+    score = F.zeroifnull(F.sum("chance")) + F.zeroifnull(F.max("bonus"))
     scores = (
-        stack(
-            similar.select("guid", F.col("other_item").alias("item"), "score"),
-            _popular_items(seen, count),
-            seen.withColumn("seen", F.lit(True)),
-        )
-        .groupBy("guid", "item")
-        .agg(F.round(F.sum("score"), 12).alias("score"), F.count("seen").alias("seen"))
+        spread(candidates, ["guid", "shard"], seen.count() * per_item)
+        .groupBy("guid", "shard", "item")
+        .agg(F.round(score, 12).alias("score"), F.count("seen").alias("seen"))
         .where(F.col("seen") == 0)
     )
-    best = top_per_group(scores, ["guid"], [F.desc("score"), "item"], count)
+    best_first = [F.desc("score"), "item"]
+    of_shards = top_per_group(scores, ["guid", "shard"], best_first, count)
+    of_shards = spread(of_shards, ["guid"], visitors.count() * count)
+    best = top_per_group(of_shards, ["guid"], best_first, count)
     return best.select("guid", "place", "item", "score")
 
 
-def _popular_items(seen: DataFrame, count: int) -> DataFrame:
-    """Per visitor, popular items that include the ``count`` most popular unseen ones.
+def _popular_items(seen: DataFrame, visitors: DataFrame, count: int) -> DataFrame:
+    """Per visitor, popular items that include the ``count`` most popular unseen ones, with repeats.
 
     Each of those is among the first ``count`` ranks, or at most that far behind a seen item. And
     for a visitor who has seen ``n`` items, none of them ranks beyond ``n + count``.
     """
     popularity = seen.groupBy("item").count()
     ranks = number_rows(popularity, [F.desc("count"), "item"], "rank").drop("count")
-    visitors = seen.groupBy("guid").agg((F.count("*") + count).alias("last_rank"))
-    in_reach = F.col("rank") <= F.col("last_rank")
-    seen_ranks = join_summary(seen.join(ranks, "item"), visitors, ["guid"]).where(in_reach)
+    in_reach = F.col("rank") <= F.col("seen_items") + count
     return (
-        stack(seen_ranks, visitors.withColumn("rank", F.lit(0)))
+        stack(seen.join(ranks, "item").where(in_reach), visitors.withColumn("rank", F.lit(0)))
         .withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + count)))
         .where(in_reach)
-        .select("guid", "rank")
-        .distinct()
+        .select("guid", "seen_items", "rank")
         .join(ranks, "rank")
-        .select("guid", "item", (0.01 / F.col("rank")).alias("score"))
+        .select("guid", "seen_items", "item", (0.01 / F.col("rank")).alias("bonus"))
     )
 
 

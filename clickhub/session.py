@@ -33,6 +33,8 @@ class Setting:
 
 # A hot key is never cut into slices that are smaller than this on average.
 MIN_SLICE_ROWS = Setting("spark.clickhub.minSliceRows", 25_000)
+# About how many rows one task takes after a step that multiplies them.
+TASK_ROWS = Setting("spark.clickhub.taskRows", 500_000)
 
 
 def build_session(name: str = "clickhub", settings: dict[str, str] | None = None) -> SparkSession:

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from clickhub.plans.models.suggestions import item_recommendations
 from clickhub.plans.models.training import TRAINING_END
 from tests.support import (
     Dataset,
@@ -154,6 +155,18 @@ def test_recommendations_beat_popularity(shop):
     assert hits >= 1.1 * baseline
 
 
+def test_recommendations_are_the_same_from_more_and_smaller_tasks(spark, tmp_path):
+    views = [(f"v{n}", at, (n + at * at) % 90) for n in range(200) for at in range(3)]
+    views += [("robot", at, at) for at in range(70)]
+    lines = collected([log_line(guid, at, f"/item/{item}") for guid, at, item in views])
+    folder, session = write_tables(tmp_path, {"access_log": lines}), spark.newSession()
+    session.conf.set("spark.clickhub.taskRows", "200")
+    in_small_tasks = item_recommendations(session, folder)
+    sizes = in_small_tasks.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(values(sizes, "count"))[0] < 400
+    assert_same_rows(in_small_tasks, item_recommendations(spark, folder))
+
+
 def standardized(visitors: pd.DataFrame) -> pd.DataFrame:
     logs = np.log1p(visitors[HABITS])
     return ((logs - logs.mean()) / logs.std(ddof=0)).fillna(0)
