@@ -1,5 +1,8 @@
 """Route, clean, de-duplicate and count log lines as they arrive."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -116,22 +119,25 @@ class DistinctLines:
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Take a micro-batch's rows, and once more, as ``is_first``, those that are no copies."""
-        rows = materialize(rows)
         # Two folders take turns, so a batch that is run again still finds the one before it.
         now, before = (f"{self._path}/clock/{number % 2}" for number in (batch, batch - 1))
         clock = F.lit(read_parquet(self._spark, before, "ts bigint").first().ts if batch else None)
         is_behind = F.coalesce(F.col("ts") <= clock - _WATERMARK_SECONDS, F.lit(False))
-        received, as_received = rows.where(~F.col("is_first")), ["seq", "received_at", "line"]
+        destination = (
+            F.when(F.col("is_first"), F.when(~is_behind, "lines"))
+            .when(~is_on_time(), "not_on_time")
+            .when(is_behind, "behind")
+        )
+        rows = materialize(rows.withColumn("destination", destination).dropna(subset="destination"))
+        firsts, as_received = rows.where("destination = 'lines'"), ["seq", "received_at", "line"]
         tables = {
-            "lines": rows.where(F.col("is_first") & ~is_behind).select(
-                "line", "guid", "time_local"
-            ),
-            "behind": received.where(is_on_time() & is_behind).select(*as_received),
-            "not_on_time": received.where(~is_on_time()).select(*as_received),
+            "lines": split_fields(firsts).select("line", "guid", "time_local"),
+            "behind": rows.where("destination = 'behind'").select(*as_received),
+            "not_on_time": rows.where("destination = 'not_on_time'").select(*as_received),
         }
         for name, table in tables.items():
             table.write.parquet(f"{self._path}/{name}/batch={batch}", mode="overwrite")
-        latest = received.where(is_on_time()).agg(F.greatest(F.max("ts"), clock).alias("ts"))
+        latest = firsts.agg(F.greatest(F.max("ts"), clock).alias("ts"))
         latest.write.parquet(now, mode="overwrite")
 
     def read(self, table: str = "lines") -> DataFrame:
@@ -148,23 +154,31 @@ def dedup_log_stream(
     """
     lines = pace.read(spark, source, ACCESS_LOG)
     timed = add_time(split_fields(lines))
-    # The state holds digests in place of lines. A salted pass first spreads a flood of copies.
+    # The state holds digests in place of lines.
     firsts = (
-        timed.where(is_on_time())
-        .select(
-            "line", "guid", "time_local", "ts", "seq", F.timestamp_seconds("ts").alias("event_at")
-        )
+        _thin_out_copies(timed.where(is_on_time()).select("line", "ts"))
+        .select("line", F.timestamp_seconds("ts").alias("event_at"))
         .withWatermark("event_at", f"{_WATERMARK_SECONDS} seconds")
-        .withColumns({"digest": F.unhex(F.sha2("line", 256)), "salt": F.pmod("seq", _SALTS)})
-        .dropDuplicates(["digest", "event_at", "salt"])
+        .withColumn("digest", F.unhex(F.sha2("line", 256)))
         .dropDuplicates(["digest", "event_at"])
-        .select("line", "guid", "time_local", "ts", F.lit(True).alias("is_first"))
+        .select("line", F.unix_seconds("event_at").alias("ts"), F.lit(True).alias("is_first"))
     )
     # Spark drops rows behind the watermark without a trace, so all rows also go around it.
     both = stack(firsts, timed.select(*lines.columns, "ts", F.lit(False).alias("is_first")))
     return [pace.for_each_batch(both, DistinctLines(spark, output).add, output, checkpoint)]
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, so that a flood sends few rows to its one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def stream_dedup_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's on-time lines without the copies that the collector resent."""
     output, checkpoint = job_folders(spark)

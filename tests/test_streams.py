@@ -137,6 +137,18 @@ def test_deduplication_accounts_for_a_file_that_lands_out_of_order(spark, feed):
     assert_same_rows(written.read("behind"), [received(1, 0)])
 
 
+def test_deduplication_moves_each_line_once_and_a_flood_hardly_at_all(spark, feed):
+    distinct = [log_line(at=at) for at in range(1000)]
+    lines = enumerate(distinct + distinct[:1] * 5000)
+    feed.drop("access_log", 0, [{"seq": n, "received_at": NOON, "line": x} for n, x in lines])
+    with spark_work(spark) as work:
+        folders = (feed.source("access_log"), feed.output, feed.checkpoint)
+        await_all(logs.dedup_log_stream(spark, *folders))
+    written = logs.DistinctLines(spark, feed.output).read()
+    assert values(written, "line") == [(line,) for line in distinct]
+    assert work.rows_shuffled < 1.1 * len(distinct)
+
+
 def test_traffic_windows_from_files_in_any_order(spark, odd, feed):
     feed.run(job(logs.count_traffic_stream, spark), access_log=shuffled(by_receipt(odd)))
     windows = logs.traffic_window_table(spark, feed.output).read()
