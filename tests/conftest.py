@@ -20,6 +20,9 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        # Work is counted from the records of jobs and stages, of which Spark keeps only 1,000.
+        "spark.ui.retainedJobs": "100000",
+        "spark.ui.retainedStages": "100000",
         # Each of the many tiny state stores would otherwise reserve megabytes of disk.
         "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         # No result may depend on the session's zone, so the tests run in one with daylight saving.
