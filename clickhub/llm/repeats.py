@@ -98,34 +98,57 @@ def _matrix(postings: Postings, bucket_bits: int) -> np.ndarray:
 
 def _pack(parts: Iterable[np.ndarray], bits: int, shift: int) -> Iterator[pa.RecordBatch]:
     """Packets for the buckets, whose numbers have ``bits`` bits less the lowest ``shift``."""
-    for matrix in _buffered(parts):
-        matrix = matrix.take(np.argsort(matrix[_FINGERPRINT]), axis=1)
-        starts, _ = _mark_crowds(matrix)
-        is_settled = matrix[_CROWDED] == 1
-        is_settled[starts] = False
-        settled, matrix = (matrix.compress(mask, axis=1) for mask in (is_settled, ~is_settled))
-        buckets = matrix[_FINGERPRINT] >> 32 + shift
-        packets = [
-            _packet(buckets[start], matrix[:, start : start + length])
-            for start, length in zip(*runs(buckets))
-        ]
-        for start in range(0, settled.shape[1], _SETTLED_POSTINGS):
-            part = settled[:, start : start + _SETTLED_POSTINGS]
-            packets.append(_packet(int(mix(part).sum()) >> 64 - bits + shift, part))
-        schema = pa.schema({"bucket": "int64", "postings": "int32", "data": "binary"})
-        yield pa.record_batch([list(column) for column in zip(*packets)], schema=schema)
+    _release_memory()
+    yield from (_packets(matrix, bits, shift) for matrix in _buffered(parts))
+    _release_memory()
+
+
+def _release_memory() -> None:
+    """Spark reuses its Python workers, whose allocators would keep what earlier tasks freed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def _buffered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-    held, count = [], 0
+    """The postings in matrices of bounded size, each of which overwrites the one before."""
+    buffer, count = None, 0
     for part in parts:
-        held.append(part)
-        count += part.shape[1]
-        if count >= _BUFFER_POSTINGS:
-            whole, held, count = np.hstack(held), [], 0
-            yield whole
+        if buffer is None:
+            buffer = np.empty((len(part), _BUFFER_POSTINGS), np.int64)
+        while part.shape[1]:
+            head, part = np.hsplit(part, [_BUFFER_POSTINGS - count])
+            buffer[:, count : count + head.shape[1]] = head
+            count += head.shape[1]
+            if count == _BUFFER_POSTINGS:
+                yield buffer
+                count = 0
     if count:
-        yield np.hstack(held)
+        yield buffer[:, :count]
+
+
+def _packets(matrix: np.ndarray, bits: int, shift: int) -> pa.RecordBatch:
+    """Sorts the postings in place, and copies only one packet of them at a time."""
+    _sort(matrix)
+    starts = _mark_crowds(matrix)[0]
+    is_settled = matrix[_CROWDED] == 1
+    is_settled[starts] = False
+    settled, unsettled = np.flatnonzero(is_settled), np.flatnonzero(~is_settled)
+    buckets = matrix[_FINGERPRINT, unsettled] >> 32 + shift
+    packets = [
+        _packet(buckets[start], matrix[:, unsettled[start : start + length]])
+        for start, length in zip(*runs(buckets))
+    ]
+    for start in range(0, len(settled), _SETTLED_POSTINGS):
+        part = matrix[:, settled[start : start + _SETTLED_POSTINGS]]
+        packets.append(_packet(int(mix(part).sum()) >> 64 - bits + shift, part))
+    schema = pa.schema({"bucket": "int64", "postings": "int32", "data": "binary"})
+    return pa.record_batch([list(column) for column in zip(*packets)], schema=schema)
+
+
+def _sort(matrix: np.ndarray) -> None:
+    order = np.argsort(matrix[_FINGERPRINT])
+    for row in matrix:
+        row[:] = row[order]
 
 
 def _packet(bucket: int, matrix: np.ndarray) -> tuple:

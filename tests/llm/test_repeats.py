@@ -1,7 +1,10 @@
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from clickhub.llm import repeats
 from clickhub.llm.arrays import mix
 from clickhub.llm.repeats import CROWD, Postings, repeated_postings
 from tests.support import values
@@ -25,3 +28,17 @@ def test_exactly_the_repeated_postings_come_back_in_one_hop_or_several(spark, fa
         for holder in group
         if len(group) > 1
     )
+
+
+def test_packing_holds_no_second_copy_of_the_postings():
+    total, step, payload = 1_200_000, 30_000, 6
+    numbers = (np.arange(start, start + step) for start in range(0, total, step))
+    parts = (repeats._matrix(Postings(mix(part), [part % 7] * payload), 8) for part in numbers)
+    tracemalloc.start()
+    try:
+        packed = sum(batch["postings"].sum().as_py() for batch in repeats._pack(parts, 8, 0))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert packed == total
+    assert peak < 2 * 8 * (2 + payload) * repeats._BUFFER_POSTINGS
