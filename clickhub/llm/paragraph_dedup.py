@@ -235,6 +235,9 @@ def _extensions(rows: DataFrame, shared: DataFrame, passage_words: int) -> DataF
 
     Where they do, the next excerpt carries the passage on. Each length has a hash of its own, so a
     copy is matched as far as any earlier one goes, without pairing them.
+
+    Of the copies that go on with the same words, only the earliest is grown. It stands for them
+    all, and in the later ones the next excerpt carries the passage on as well.
     """
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +253,14 @@ def _extensions(rows: DataFrame, shared: DataFrame, passage_words: int) -> DataF
 
     sides = F.array_compact(F.array(if_parting("before", -1), if_parting("after", 1)))
     parting = materialize(shared.groupBy("hash").agg(sides.alias("sides")).where("size(sides) > 0"))
-    edges = shared.join(parting, "hash").select("key", "start", F.explode("sides").alias("side"))
+    edges = shared.join(parting, "hash").withColumn("side", F.explode("sides"))
+    context = F.when(F.col("side") < 0, F.col("before")).otherwise(F.col("after"))
+    place = F.struct("key", "start")
+    # Grouping by the bare hash would reuse the join's shuffle, which Spark then couldn't split.
+    continued = F.struct("hash", context)
+    # At the end of a text there is no next excerpt, so each copy stands for itself.
+    alike = edges.groupBy(continued, "side", F.when(context == _TEXT_ENDS, place))
+    edges = alike.agg(F.min(place).alias("first")).select("first.*", "side")
     edges = edges.groupBy("key").agg(F.collect_list(F.struct("start", "side")).alias("edges"))
     found = rows.join(materialize(edges).hint("shuffle_hash"), "key")
     return found.mapInArrow(grow, "key long, start long, end long, hash long")
@@ -297,7 +307,7 @@ class _Excerpts:
 
     def _context(self, docs: np.ndarray, picks: np.ndarray, side: int) -> np.ndarray:
         """A short hash of the words on one side, one more of them than an excerpt can grow by."""
-        hashes = self._hashes.take(picks + side * self._window, mode="clip") >> np.uint64(32)
+        hashes = self._hashes.take(picks + side * self._window, mode="clip") >> np.uint64(16)
         fits = self._room(docs, picks, side) >= self._window
         return np.where(fits, hashes.view(np.int64), _TEXT_ENDS)
 

@@ -4,11 +4,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from clickhub.llm import paragraph_dedup
 from clickhub.llm.paragraph_dedup import Banding, remove_repeated_paragraphs, tune_bands
+from clickhub.llm.spans import cut_spans, spans_per_key
 from clickhub.llm.words import Words
 from tests.llm import corpora
 from tests.llm.corpora import by_id, documents, edited, prose
-from tests.support import values
+from tests.support import spark_work, values
 
 
 def brute_force(texts: list[str | None], min_words: int = 1) -> list[str | None]:
@@ -88,6 +90,25 @@ def test_a_passage_goes_as_far_as_any_earlier_copy_reaches(spark, passage_words)
     assert by_id(cleaned, "text") == expected
 
 
+def test_one_edited_copy_adds_little_work_to_many_equal_ones(spark):
+    words = prose(random.Random(6), 1200).split()
+    text = " ".join(words)
+    variant = " ".join("edit" if place % 60 == 59 else word for place, word in enumerate(words))
+
+    def without_passages(texts: list[str]) -> tuple[list[list[str]], int]:
+        rows = documents(spark, texts).toDF("key", "value")
+        with spark_work(spark) as work:
+            spans = paragraph_dedup._later_passages(rows, 50, len(texts) * len(words))
+        rows = rows.join(spans_per_key(spans), "key", "left")
+        rows = rows.withColumn("kept", cut_spans(rows.value, rows.spans)["kept"].cast("string"))
+        return [kept.split() for kept in by_id(rows, "kept", id_column="key")], work.rows_read
+
+    _, for_equal_copies = without_passages([text] * 101)
+    kept, with_variant = without_passages([text] * 50 + [variant] + [text] * 50)
+    assert kept == [words] + [[]] * 49 + [["edit"] * 20] + [[]] * 50
+    assert with_variant < 1.5 * for_equal_copies
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     line = prose(random.Random(3), 30)
     docs = documents(spark, [line, line, f"x\n{line}\ny", None, ""], [5, 5, None, 1, 2])
